@@ -21,6 +21,10 @@ class ConflictError(TallyfallError):
     """Another writer has used the same store."""
 
 
+class ConvergenceError(TallyfallError):
+    """An iterative fit did not reach its tolerance."""
+
+
 def require_same_count(what: str, expected: int, found: int) -> None:
     """Stop a job whose output has gained or lost rows."""
     if expected != found:

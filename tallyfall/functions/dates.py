@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyfall.functions import ColumnOrName, as_column
 
 FISCAL_START_MONTH = 9
+MONTHS_PER_YEAR = 12
 
 _EPOCH_YEAR = 1970
 _SECONDS_PER_DAY = 86_400
@@ -44,7 +45,7 @@ def month_start(day: ColumnOrName) -> Column:
 
 def month_index(day: ColumnOrName) -> Column:
     """Months since January 1970, so that consecutive months are consecutive integers."""
-    return (F.year(day) - _EPOCH_YEAR) * 12 + F.month(day) - 1
+    return (F.year(day) - _EPOCH_YEAR) * MONTHS_PER_YEAR + F.month(day) - 1
 
 
 def first_day(index: ColumnOrName) -> Column:

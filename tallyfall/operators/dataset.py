@@ -16,6 +16,7 @@ from tallyfall.schemas import (
     FORECASTS,
     FREIGHT,
     MARKETS,
+    MONTHLY_TABLES,
     POST_INVOICE,
     PRE_INVOICE,
     PRICES,
@@ -59,3 +60,9 @@ def cleaned_tables(tables: Tables) -> dict[str, DataFrame]:
         PRODUCTS: move_to_front(tables[PRODUCTS], "product_code", "product"),
         **{name: tables[name] for name in (MARKETS, PRICES, UNIT_COSTS, FREIGHT)},
     }
+
+
+def yearly_partitions(tables: Tables) -> dict[str, str]:
+    """The partition column for storing each of the large tables: its fiscal year, once it has one."""
+    large = (*MONTHLY_TABLES, EARLY_DEDUCTIONS, LATE_DEDUCTIONS)
+    return {name: "fiscal_year" for name in large if name in tables and "fiscal_year" in tables[name].columns}

@@ -67,3 +67,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     summed before it moves. Wherever that can stand in for a join, it does.
     """
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def cluster_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Sort the rows into even ranges of the keys, so that each written file covers a narrow range.
+
+    The input partition breaks ties. A hot key therefore spreads over several files, which it could not if
+    rows were hashed into buckets.
+    """
+    ranged = df.withColumn("origin", F.spark_partition_id()).repartitionByRange(*keys, "origin")
+    return ranged.drop("origin").sortWithinPartitions(*keys)

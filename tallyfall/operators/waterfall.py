@@ -10,11 +10,14 @@ from tallyfall.functions import ColumnOrName
 from tallyfall.functions.measures import MEASURES, SUBTOTALS
 from tallyfall.functions.numbers import percent
 from tallyfall.functions.predicates import all_present
-from tallyfall.operators.cleaning import normalize_fact
+from tallyfall.operators.cleaning import normalize_fact, with_fiscal_year
 from tallyfall.operators.lookups import attach_prices, attach_rates, lookup_tables
 from tallyfall.schemas import PRODUCT_YEAR, SALES
 from tallyfall.sources.base import Tables
 
+# The name under which jobs store the waterfall when it is a table of its own.
+WATERFALL = "sales_pnl"
+
 WATERFALL_COLUMNS = (
     "date",
     "fiscal_year",
@@ -70,7 +73,7 @@ def waterfall_rows(tables: Tables) -> DataFrame:
 
 def yearly_quantities(sales: DataFrame) -> DataFrame:
     """``sold_quantity`` per product and fiscal year, and the number of ``sales_rows`` that have one."""
-    usable = normalize_fact(sales.where(all_present("date", "product_code", "sold_quantity")))
+    usable = with_fiscal_year(sales.where(all_present("date", "product_code", "sold_quantity")))
     return usable.groupBy(*PRODUCT_YEAR).agg(
         F.sum("sold_quantity").alias("sold_quantity"), F.count("*").alias("sales_rows")
     )

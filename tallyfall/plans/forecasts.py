@@ -3,18 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyfall.functions.dates import first_day, fiscal_year, month_index
-from tallyfall.functions.numbers import WIDE_INTEGER, or_zero, percent, ratio
+from tallyfall.functions.dates import MONTHS_PER_YEAR, first_day, fiscal_year
+from tallyfall.functions.numbers import or_zero, percent
 from tallyfall.functions.predicates import all_present, first_label
-from tallyfall.functions.trend import centred_month, trend_value
-from tallyfall.operators.joins import union_all
+from tallyfall.operators.forecasting import category_series, product_units, with_seasonal_trend
 from tallyfall.operators.lookups import product_categories
-from tallyfall.operators.series import fill_months, forecast_lines, latest_month, sold_and_planned, with_span
-from tallyfall.schemas import FORECASTS, PRODUCT_CUSTOMER, PRODUCTS, SALES
+from tallyfall.operators.series import forecast_lines, latest_month, sold_and_planned
+from tallyfall.schemas import PRODUCT_CUSTOMER, PRODUCTS, SALES
 from tallyfall.sources import Data, open_tables
-from tallyfall.sources.base import Tables
-
-_YEAR = 12
 
 
 def forecast_vs_actual(spark: SparkSession, data: Data) -> DataFrame:
@@ -79,28 +75,28 @@ def forecast_backtest(spark: SparkSession, data: Data) -> DataFrame:
 
     recent = monthly.groupBy("product_code").agg(
         F.max(F.when(all_present("sold_quantity"), F.col("age") + 1)).alias("history"),
-        *(months_ago("sold_quantity", months).alias(f"sold{months}") for months in range(2 * _YEAR)),
-        *(months_ago("forecast_quantity", months).alias(f"plan{months}") for months in range(_YEAR)),
+        *(months_ago("sold_quantity", months).alias(f"sold{months}") for months in range(2 * MONTHS_PER_YEAR)),
+        *(months_ago("forecast_quantity", months).alias(f"plan{months}") for months in range(MONTHS_PER_YEAR)),
     )
 
     # Predictions are tripled, which keeps the three-month mean whole and the comparison exact.
-    sold = [F.col(f"sold{months}") for months in range(2 * _YEAR)]
+    sold = [F.col(f"sold{months}") for months in range(2 * MONTHS_PER_YEAR)]
     tripled = {
         "plan": lambda months: 3 * F.col(f"plan{months}"),
         "last_month": lambda months: 3 * sold[months + 1],
         "three_month": lambda months: sum(sold[months + 1 : months + 4]),
-        "last_year": lambda months: 3 * sold[months + _YEAR],
+        "last_year": lambda months: 3 * sold[months + MONTHS_PER_YEAR],
     }
-    errors = recent.where(F.col("history") >= 2 * _YEAR).select(
+    errors = recent.where(F.col("history") >= 2 * MONTHS_PER_YEAR).select(
         "product_code",
         *(
-            sum(F.abs(predict(months) - 3 * sold[months]) for months in range(_YEAR)).alias(method)
+            sum(F.abs(predict(months) - 3 * sold[months]) for months in range(MONTHS_PER_YEAR)).alias(method)
             for method, predict in tripled.items()
         ),
     )
     return errors.select(
         "product_code",
-        *((F.col(method) / (3 * _YEAR)).alias(f"{method}_error") for method in tripled),
+        *((F.col(method) / (3 * MONTHS_PER_YEAR)).alias(f"{method}_error") for method in tripled),
         first_label(**{method: F.col(method) == F.least(*tripled) for method in tripled}).alias("best_method"),
     )
 
@@ -111,27 +107,16 @@ def forecast_demand(spark: SparkSession, data: Data) -> DataFrame:
     The forecast stands beside what was sold and what the planners expected. Less than two years of data
     give no rows.
     """
-    month, sold = F.col("month"), F.col("sold_quantity")
-    first, last_trained = F.col("first_month"), F.col("last_month") - _YEAR
-    training = month <= last_trained
-    trained_units = F.when(training, sold.cast(WIDE_INTEGER))
-    centred = centred_month(month, first, last_trained)
-
-    category = Window.partitionBy("category")
-    line = trend_value(
-        last_trained - first + 1, F.sum(trained_units).over(category), F.sum(centred * trained_units).over(category), centred
-    )
-    season = F.avg(F.when(training & (F.col("line") > 0), ratio(sold, "line")))
-    index = F.coalesce(season.over(Window.partitionBy("category", F.pmod(month, _YEAR))), F.lit(1.0))
+    tables = open_tables(spark, data)
+    units = product_units(tables).join(product_categories(tables[PRODUCTS]), "product_code")
+    sold, last_trained = F.col("sold_quantity"), F.col("last_month") - MONTHS_PER_YEAR
+    series = category_series(units, tables[SALES]).where(last_trained - F.col("first_month") + 1 >= MONTHS_PER_YEAR)
     return (
-        _category_units(open_tables(spark, data))
-        .where(last_trained - first + 1 >= _YEAR)
-        .withColumn("line", line)
-        .withColumn("predicted_quantity", F.greatest("line", F.lit(0.0)) * F.greatest(index, F.lit(0.0)))
-        .where(~training)
+        with_seasonal_trend(series, last_trained, "predicted_quantity")
+        .where(F.col("month") > last_trained)
         .select(
             "category",
-            first_day(month).alias("month_start"),
+            first_day("month").alias("month_start"),
             sold,
             "planned_quantity",
             "predicted_quantity",
@@ -139,28 +124,3 @@ def forecast_demand(spark: SparkSession, data: Data) -> DataFrame:
             F.abs(F.col("planned_quantity") - sold).alias("plan_error"),
         )
     )
-
-
-def _category_units(tables: Tables) -> DataFrame:
-    """Sold and planned units in every month of the sales' span, for each category with a dated sale."""
-    keys = ("product_code", month_index("date").alias("month"))
-    quantities = ("sold_quantity", "planned_quantity")
-    sales = tables[SALES].select(*keys, or_zero("sold_quantity").alias("sold_quantity"))
-    plans = tables[FORECASTS].select(*keys, F.col("forecast_quantity").alias("planned_quantity"))
-    sums = [F.sum(name).alias(name) for name in quantities]
-    monthly = (
-        union_all([sales, plans])
-        .groupBy("product_code", "month")
-        .agg(*sums)
-        .join(product_categories(tables[PRODUCTS]), "product_code")
-        .groupBy("category", "month")
-        .agg(*sums)
-    )
-    first, last = F.col("first_month"), F.col("last_month")
-    selling = (
-        with_span(monthly, tables[SALES])
-        .where(F.col("month").between(first, last))
-        .withColumn("months_sold", F.count("sold_quantity").over(Window.partitionBy("category")))
-        .where(F.col("months_sold") > 0)
-    )
-    return fill_months(selling, "category", quantities, last, first)

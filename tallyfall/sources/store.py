@@ -12,12 +12,13 @@ A store takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any, TypedDict
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfall.session import map_concurrently
@@ -32,6 +33,11 @@ _TABLE = "store_table"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def quarantine_of(name: str) -> str:
+    """The name of the table that holds the rows rejected from this one."""
+    return f"{name}_quarantine"
+
+
 class _Entry(TypedDict):
     schema: dict
     folders: list[str]
@@ -65,6 +71,10 @@ class Snapshot(Source):
 class Draft(Snapshot):
     """The next version while it is being written. Its tables can be read back and checked."""
 
+    def create(self, name: str, schema: StructType) -> None:
+        """Declare an empty, typed table, unless there is one of that name."""
+        self.entries.setdefault(name, _Entry(schema=schema.jsonValue(), folders=[]))
+
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make ``rows`` the whole content of a table."""
         self.replace_partitions(name, rows, partition_by, lambda value: True)
@@ -91,15 +101,19 @@ class Draft(Snapshot):
         columns = partition_by or {}
         map_concurrently(self._spark, lambda name: self.write(name, tables[name], columns.get(name)), tables)
 
-    def write_split(
-        self, names: Iterable[str], rows: DataFrame, destination: Column, partition_by: str | None = None
+    def write_with_quarantine(
+        self, name: str, rows: DataFrame, rejected: Column, partition_by: str | None = None, hide: Sequence[str] = ()
     ) -> None:
-        """Write several tables in one pass. ``destination`` gives each row one of ``names``."""
+        """In one pass, write the ``rejected`` rows to ``quarantine_of(name)`` and the others to ``name``.
+
+        The columns in ``hide`` show in the quarantine only.
+        """
         written = self._new_write()
+        destination = F.when(rejected, quarantine_of(name)).otherwise(name)
         levels = [_TABLE, partition_by] if partition_by else [_TABLE]
         rows.withColumn(_TABLE, destination).write.parquet(self._folder.locate(written), partitionBy=levels)
-        for name in names:
-            self._record(name, rows, self._data_folders(f"{written}/{_TABLE}={name}", partition_by))
+        for table, shown in ((name, rows.drop(*hide)), (quarantine_of(name), rows)):
+            self._record(table, shown, self._data_folders(f"{written}/{_TABLE}={table}", partition_by))
 
     def _new_write(self) -> str:
         return f"{_WRITE}=v{self.version}-{uuid.uuid4().hex}"
