@@ -21,13 +21,17 @@ def parse_code(text: ColumnOrName) -> Column:
 def as_text(value: ColumnOrName, data_type: DataType) -> Column:
     """A value as text. Decimals show all their places and never an exponent."""
     if isinstance(data_type, DecimalType) and data_type.scale > 0:
-        return F.replace(F.format_number(value, data_type.scale), F.lit(","))
+        return _fixed_places(value, data_type.scale)
     return as_column(value).cast("string")
 
 
 def format_label(value: ColumnOrName, suffix: str = "") -> Column:
     """A chart label: two decimals, rounded half to even, without thousands separators."""
-    return F.concat(F.format_string("%.2f", F.bround(value, 2).cast("double")), F.lit(suffix))
+    return F.concat(_fixed_places(F.bround(value, 2), 2), F.lit(suffix))
+
+
+def _fixed_places(value: ColumnOrName, places: int) -> Column:
+    return F.replace(F.format_number(value, places), F.lit(","))
 
 
 def or_unknown(name: str) -> Column:

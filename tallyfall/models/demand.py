@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfall.functions.dates import MONTHS_PER_YEAR, first_day
+from tallyfall.functions.numbers import or_zero, total
 from tallyfall.models.linear import LinearModel, fit_least_squares
 from tallyfall.operators.series import sold_and_planned
 from tallyfall.sources import Data, open_tables
@@ -26,8 +27,8 @@ PREDICTIONS = "demand_predictions"
 SCORES = "demand_scores"
 
 _QUARTER = 3
-_SIGNALS = ("plan", "sold_year", "sold_quarter", "plan_year", "plan_before", "plan_after")
-_FEATURES = ("has_plan", *_SIGNALS, *(f"{signal}_without_plan" for signal in _SIGNALS[1:]))
+_SIGNALS = ("sold_year", "sold_quarter", "plan_year", "plan_before", "plan_after")
+_FEATURES = ("has_plan", "plan", *_SIGNALS, *(f"{signal}_without_plan" for signal in _SIGNALS))
 
 
 def demand_model(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -80,51 +81,52 @@ class _History:
 
         Sales after the origin appear as ``actual_units`` only, never in a feature.
         """
-        offsets = range(1 - MONTHS_PER_YEAR, HORIZON + _QUARTER + 1)
-        offset = F.col("month") - F.col("origin")
+        offset, step = F.col("offset"), F.col("step")
+        sold, planned = (F.greatest(name, F.lit(0)) for name in ("sold_quantity", "forecast_quantity"))
+        steps, plan_offsets = range(1, HORIZON + 1), range(1 - _QUARTER, HORIZON + _QUARTER + 1)
 
-        def by_offset(quantity: str) -> Column:
-            cells = (f"greatest(max({quantity}) FILTER (WHERE month - origin = {months}), 0)" for months in offsets)
-            return F.expr(f"array({', '.join(cells)})")
+        def recent(units: Column, months: int) -> Column:
+            return total(F.when(offset.between(1 - months, 0), F.log1p(units))) / months
 
-        def at(series: str, months: Column | int) -> Column:
-            return F.col(series)[months - offsets.start]
+        def listed(units: Column, offsets: range) -> Column:
+            return F.array(*(or_zero(F.max(F.when(offset == months, units))) for months in offsets))
 
-        def mean_log(series: str, months: list) -> Column:
-            return sum(F.log1p(at(series, month)) for month in months) / len(months)
+        def plan_at(months: Column) -> Column:
+            return F.col("plans")[months - plan_offsets.start]
 
-        past_year = list(range(offsets.start, 1))
         around_origin = (
             self._monthly.withColumn("origin", F.explode(F.lit(origins)))
-            .where(offset.between(offsets[0], offsets[-1]))
+            .withColumn("offset", F.col("month") - F.col("origin"))
+            .where(offset.between(1 - MONTHS_PER_YEAR, plan_offsets[-1]))
+            .repartition("product_code")
             .groupBy("product_code", "origin")
-            .agg(by_offset("sold_quantity").alias("sold"), by_offset("forecast_quantity").alias("planned"))
-            .withColumns(
-                {
-                    "sold_year": mean_log("sold", past_year),
-                    "sold_quarter": mean_log("sold", past_year[-_QUARTER:]),
-                    "plan_year": mean_log("planned", past_year),
-                }
+            .agg(
+                recent(sold, MONTHS_PER_YEAR).alias("sold_year"),
+                recent(sold, _QUARTER).alias("sold_quarter"),
+                recent(planned, MONTHS_PER_YEAR).alias("plan_year"),
+                listed(sold, steps).alias("outcomes"),
+                listed(planned, plan_offsets).alias("plans"),
             )
             .where(F.col("sold_year") > 0)
         )
 
-        step, neighbours = F.col("step"), range(1, _QUARTER + 1)
+        neighbours = range(1, _QUARTER + 1)
         # Beyond the end of the plan, its last month stands in, so that the end doesn't look like a sales stop.
         plan_end = F.greatest(self.last_planned - F.col("origin"), step)
         has_plan = (F.col("planned_units") > 0).cast("double")
+        without_plan = {f"{name}_without_plan": F.col(name) * (1 - has_plan) for name in _SIGNALS}
         return (
-            around_origin.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(HORIZON))))
+            around_origin.withColumn("step", F.explode(F.lit(list(steps))))
             .withColumns(
                 {
                     "month": F.col("origin") + step,
-                    "actual_units": at("sold", step),
-                    "planned_units": at("planned", step),
-                    "plan": mean_log("planned", [step]),
-                    "plan_before": mean_log("planned", [step - months for months in neighbours]),
-                    "plan_after": mean_log("planned", [F.least(step + months, plan_end) for months in neighbours]),
+                    "actual_units": F.element_at("outcomes", step),
+                    "planned_units": plan_at(step),
+                    "plan": F.log1p(plan_at(step)),
+                    "plan_before": sum(F.log1p(plan_at(step - n)) for n in neighbours) / _QUARTER,
+                    "plan_after": sum(F.log1p(plan_at(F.least(step + n, plan_end))) for n in neighbours) / _QUARTER,
                 }
             )
-            .withColumns({"has_plan": has_plan} | {f"{name}_without_plan": F.col(name) * (1 - has_plan) for name in _SIGNALS})
+            .withColumns({"has_plan": has_plan, **without_plan})
             .select("product_code", "month", "actual_units", "planned_units", *_FEATURES)
         )

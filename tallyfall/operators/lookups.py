@@ -85,13 +85,15 @@ def attach_rates(sales: DataFrame, lookups: Tables) -> DataFrame:
     if fits_broadcast(lookups[CUSTOMERS]) or fits_broadcast(lookups[PRE_INVOICE]):
         return attach(rated, lookups, PRE_INVOICE, CUSTOMERS, FREIGHT)
 
-    keys = ["customer_code", "terms_year"]
     terms_year = F.coalesce("fiscal_year", F.lit(_NO_YEAR))
-    accounts = repeat_per_period(lookups[CUSTOMERS], sales.select(terms_year.alias("terms_year")))
-    discounts = lookups[PRE_INVOICE].withColumnRenamed("fiscal_year", "terms_year")
-    terms = accounts.where(all_present(*keys)).join(discounts.where(all_present(*keys)), keys, "full")
-    rated = rated.withColumn("terms_year", terms_year).join(terms, keys, "left").drop("terms_year")
-    return attach(rated, lookups, FREIGHT)
+    accounts = repeat_per_period(lookups[CUSTOMERS], sales.select(terms_year.alias("fiscal_year")).distinct())
+    keyed = all_present(*CUSTOMER_YEAR)
+    terms = attach(accounts.where(keyed), lookups, FREIGHT).join(lookups[PRE_INVOICE].where(keyed), CUSTOMER_YEAR, "full")
+    return (
+        rated.withColumn("terms_year", terms_year)
+        .join(terms.withColumnRenamed("fiscal_year", "terms_year"), ["customer_code", "terms_year"], "left")
+        .drop("terms_year")
+    )
 
 
 def lowest_per_key(lookup: DataFrame, keys: list[str], value: str) -> DataFrame:

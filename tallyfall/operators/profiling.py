@@ -9,9 +9,10 @@ from pyspark.sql.types import DataType, IntegralType, StringType
 from tallyfall.functions.numbers import total
 from tallyfall.functions.predicates import all_present, any_of
 from tallyfall.functions.text import as_text, parse_code
-from tallyfall.operators.joins import forget_partitioning, join_summary, union_all
+from tallyfall.operators.joins import fits_broadcast, forget_partitioning, union_all
 from tallyfall.sources.base import Tables
 from tallyfall.sources.literals import literal_rows
+from tallyfall.sources.scratch import materialize
 
 COLUMN = ["table_name", "column_name"]
 
@@ -130,9 +131,13 @@ def holds_integers(width: int) -> Column:
 def repeated_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The complete keys held by several rows, with their ``row_count`` and ``version_count`` of distinct rows.
 
-    Keys are counted on their own first. Only the rows of those that repeat are then compared in full.
+    In a large table the keys are counted on their own first, and only the rows of those that repeat are
+    compared in full. The repeats are written down, so that Spark sees how few they are before it joins them.
     """
-    keyed = table.where(all_present(*keys))
-    repeats = keyed.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
-    versions = forget_partitioning(join_summary(keyed, repeats, list(keys), "left_semi")).groupBy(*table.columns).count()
-    return versions.groupBy(*keys).agg(total("count").alias("row_count"), F.count("*").alias("version_count"))
+    rows = table.where(all_present(*keys))
+    if not fits_broadcast(table):
+        repeats = materialize(rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys))
+        rows = forget_partitioning(rows.join(repeats, list(keys), "left_semi"))
+    versions = rows.groupBy(*table.columns).count()
+    counts = versions.groupBy(*keys).agg(total("count").alias("row_count"), F.count("*").alias("version_count"))
+    return counts.where(F.col("row_count") > 1)

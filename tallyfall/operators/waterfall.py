@@ -11,8 +11,8 @@ from tallyfall.functions.measures import MEASURES, SUBTOTALS
 from tallyfall.functions.numbers import percent
 from tallyfall.functions.predicates import all_present
 from tallyfall.operators.cleaning import normalize_fact, with_fiscal_year
-from tallyfall.operators.lookups import attach_prices, attach_rates, lookup_tables
-from tallyfall.schemas import PRODUCT_YEAR, SALES
+from tallyfall.operators.lookups import LOOKUPS, attach, attach_prices, attach_rates, lookup_table, lookup_tables
+from tallyfall.schemas import CUSTOMERS, FREIGHT, POST_INVOICE, PRE_INVOICE, PRICES, PRODUCT_YEAR, SALES, UNIT_COSTS
 from tallyfall.sources.base import Tables
 
 # The name under which jobs store the waterfall when it is a table of its own.
@@ -32,6 +32,14 @@ WATERFALL_COLUMNS = (
     "net_profit",
 )
 
+_NEEDED_LOOKUPS = {
+    "gross_sales": (PRICES,),
+    "net_invoice_sales": (PRICES, PRE_INVOICE),
+    "net_sales": (PRICES, PRE_INVOICE, POST_INVOICE),
+    "cost_of_goods": (PRICES, UNIT_COSTS, CUSTOMERS, FREIGHT),
+    "net_profit": tuple(LOOKUPS),
+}
+
 
 def is_waterfall(sales: DataFrame) -> bool:
     """Whether a sales table already carries the waterfall, as that of a prepared dataset does."""
@@ -58,6 +66,19 @@ def with_amounts(sales: DataFrame, measures: Iterable[str] = SUBTOTALS) -> DataF
     return sales.withColumns({name: MEASURES[name].amount() for name in measures})
 
 
+def partial_waterfall(tables: Tables, *measures: str) -> DataFrame:
+    """Sales with just these amounts, joined only to the lookups that they need.
+
+    Spark cannot drop an unused join by itself, since a repeated key in it would still multiply rows.
+    """
+    needed = {name for measure in measures for name in _NEEDED_LOOKUPS[measure]}
+    lookups = {name: lookup_table(tables, name) for name in LOOKUPS if name in needed}
+    sales = unpriced_sales(tables)
+    rated = attach(sales, lookups, *(name for name in (POST_INVOICE, PRE_INVOICE, CUSTOMERS, FREIGHT) if name in needed))
+    priced = attach_prices(rated, lookups) if UNIT_COSTS in needed else attach(rated, lookups, PRICES)
+    return with_amounts(priced, measures).select(*sales.columns, *measures)
+
+
 def with_row_margin(waterfall: DataFrame) -> DataFrame:
     """Add ``gross_margin_pct``: profit as a percentage of net sales, null where those are 0."""
     return waterfall.withColumn("gross_margin_pct", percent("net_profit", "net_sales"))

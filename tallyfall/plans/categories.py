@@ -53,6 +53,11 @@ def category_financials(spark: SparkSession, data: Data, by: str = "category", w
     return categories.in_millions(categories.category_sums(open_tables(spark, data), by, weighted))
 
 
+def category_margins(spark: SparkSession, data: Data, by: str = "category", weighted: bool = False) -> DataFrame:
+    """``category_financials`` with four margins and each category's share of its year's profit."""
+    return categories.cost_review(categories.category_sums(open_tables(spark, data), by, weighted))
+
+
 def shortlist_margins(spark: SparkSession, data: Data, shortlist: Sequence[str] = HIGH_COST_CATEGORIES) -> DataFrame:
     """Manufacturing cost and margins of hand-picked categories, in the list's order and with bar labels."""
     return categories.shortlist(categories.category_sums(open_tables(spark, data)), shortlist)
@@ -85,7 +90,6 @@ def cost_profit_correlation(spark: SparkSession, data: Data) -> DataFrame:
 
 def category_year_matrix(spark: SparkSession, data: Data, years: Sequence[int] = _CHARTED_YEARS) -> DataFrame:
     """Cost, profit and the four margins by category, with one column ``fy<year>`` per fiscal year."""
-    review = categories.cost_review(categories.category_sums(open_tables(spark, data)))
-    cells = review.unpivot(["category", "fiscal_year"], _CHARTED_MEASURES, "measure", "value")
+    cells = category_margins(spark, data).unpivot(["category", "fiscal_year"], _CHARTED_MEASURES, "measure", "value")
     columns = (F.max(F.when(F.col("fiscal_year") == year, F.col("value"))).alias(f"fy{year}") for year in years)
     return cells.groupBy("measure", "category").agg(*columns)

@@ -1,10 +1,13 @@
 """How good the planners' forecast is, and how simple methods compare with it."""
 
+import math
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfall.functions.dates import MONTHS_PER_YEAR, first_day, fiscal_year
-from tallyfall.functions.numbers import or_zero, percent
+from tallyfall.functions.numbers import WIDE_INTEGER, as_double, or_zero, percent, total
 from tallyfall.functions.predicates import all_present, first_label
 from tallyfall.operators.forecasting import category_series, product_units, with_seasonal_trend
 from tallyfall.operators.lookups import product_categories
@@ -68,7 +71,7 @@ def forecast_backtest(spark: SparkSession, data: Data) -> DataFrame:
     """
     tables = open_tables(spark, data)
     age = latest_month(tables[SALES], ["product_code"]) - F.col("month")
-    monthly = sold_and_planned(tables, ["product_code"]).withColumn("age", age)
+    monthly = sold_and_planned(tables, ["product_code"]).withColumn("age", age).repartition("product_code")
 
     def months_ago(quantity: str, months: int) -> Column:
         return or_zero(F.max(F.when(F.col("age") == months, F.col(quantity))))
@@ -101,6 +104,35 @@ def forecast_backtest(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def safety_stock(spark: SparkSession, data: Data, service_level: float = 0.95, lead_months: float = 1.0) -> DataFrame:
+    """The units to hold beyond the plan, per product, so that it lasts the lead time with chance ``service_level``.
+
+    It rests on the last twelve months' sales minus forecast, taken as normal and independent from month to
+    month: the stock covers their mean and the matching multiple of their standard deviation, and is never
+    negative. A month with neither sales nor forecast counts as exact.
+    """
+    tables = open_tables(spark, data)
+    age = latest_month(tables[SALES], ["product_code"]) - F.col("month")
+    excess = (or_zero("sold_quantity") - or_zero("forecast_quantity")).cast(WIDE_INTEGER)
+    sums = (
+        sold_and_planned(tables, ["product_code"])
+        .where(age.between(0, MONTHS_PER_YEAR - 1))
+        .groupBy("product_code")
+        .agg(total("sold_quantity").alias("sold"), F.sum(excess).alias("sum"), F.sum(excess * excess).alias("squares"))
+    )
+    scatter = F.col("squares") * MONTHS_PER_YEAR - F.col("sum") * F.col("sum")
+    mean = as_double("sum") / MONTHS_PER_YEAR
+    stddev = F.sqrt(as_double(scatter) / (MONTHS_PER_YEAR * (MONTHS_PER_YEAR - 1)))
+    cover = mean * lead_months + stddev * (NormalDist().inv_cdf(service_level) * math.sqrt(lead_months))
+    return sums.select(
+        "product_code",
+        (F.col("sold") / MONTHS_PER_YEAR).alias("monthly_units"),
+        mean.alias("mean_excess"),
+        stddev.alias("excess_stddev"),
+        F.ceil(F.greatest(cover, F.lit(0.0))).alias("safety_units"),
+    )
+
+
 def forecast_demand(spark: SparkSession, data: Data) -> DataFrame:
     """Each category's units in the last year of the data, forecast as trend times season from the time before.
 

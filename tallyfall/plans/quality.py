@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfall.functions.numbers import or_zero, total
+from tallyfall.functions.numbers import as_double, or_zero, total
 from tallyfall.functions.predicates import all_present
 from tallyfall.operators.cleaning import with_fiscal_year, with_integer_customer
-from tallyfall.operators.joins import forget_partitioning, join_summary, union_all
-from tallyfall.operators.lookups import lookup_tables
+from tallyfall.operators.joins import join_summary, union_all
+from tallyfall.operators.lookups import lookup_tables, lowest_prices
 from tallyfall.operators.profiling import COLUMN, repeated_keys
-from tallyfall.operators.waterfall import unpriced_sales
+from tallyfall.operators.waterfall import unpriced_sales, yearly_quantities
 from tallyfall.schemas import (
     CUSTOMER_COPIES,
     CUSTOMER_YEAR,
@@ -142,3 +142,34 @@ def orphan_deductions(spark: SparkSession, data: Data) -> DataFrame:
     reason = F.when(all_present(*SALE_KEY), "no_sale").otherwise("unusable_key")
     restored = orphans.withColumns({"reason": reason, "customer_code": F.col("raw_customer_code")})
     return restored.select(*raw.columns, "reason")
+
+
+def misspelt_product_codes(spark: SparkSession, data: Data) -> DataFrame:
+    """Sold product codes that the dimension knows only in another case or without their outer spaces.
+
+    Lookups match exactly, so such sales drop out of the category reports. Each code comes with the
+    ``listed_code`` it stands for, and with the dated sales that repairing it would bring back, valued at that
+    product's lowest prices. A code that could stand for several listed ones is not guessed at.
+    """
+    tables = open_tables(spark, data)
+    folded = F.upper(F.trim("product_code")).alias("folded_code")
+    listed = (
+        tables[PRODUCTS]
+        .groupBy(folded)
+        .agg(F.min("product_code").alias("listed_code"), F.max("product_code").alias("other_code"))
+        .where(F.col("listed_code") == F.col("other_code"))
+    )
+    prices = lowest_prices(tables).withColumnRenamed("product_code", "listed_code")
+    return (
+        yearly_quantities(tables[SALES])
+        .withColumn("folded_code", folded)
+        .join(listed, "folded_code")
+        .where(F.col("product_code") != F.col("listed_code"))
+        .join(prices, ["listed_code", "fiscal_year"], "left")
+        .groupBy("product_code", "listed_code")
+        .agg(
+            F.sum("sales_rows").alias("sales_rows"),
+            F.sum("sold_quantity").alias("sold_quantity"),
+            as_double(total(F.col("sold_quantity") * F.col("gross_price"))).alias("gross_sales"),
+        )
+    )

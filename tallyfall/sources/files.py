@@ -1,6 +1,8 @@
 """Small metadata operations on any file system that Spark can reach (local, HDFS, object stores)."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,5 +63,16 @@ class Folder:
         self._file_system.deleteOnExit(self._path(name))
         return self.locate(name)
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Make a subfolder with a new, unique name that is removed when the block ends."""
+        location = self.create_temporary(prefix)
+        try:
+            yield location
+        finally:
+            created = self._path_class(location)
+            self._file_system.delete(created, True)
+            self._file_system.cancelDeleteOnExit(created)
+
     def _path(self, name: str = ""):
         return self._path_class(self.locate(name))

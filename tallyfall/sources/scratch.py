@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +33,16 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage as ``checkpoint()`` does, but the copy is columnar and has a known size, from
     which Spark chooses later joins.
     """
-    spark = df.sparkSession
-    location = f"{scratch_folder(spark, 'step')}/rows"
-    df.write.parquet(location)
-    return spark.read.schema(df.schema).parquet(location)
+    return _written_copy(df.sparkSession, df, scratch_folder(df.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
+    """As ``materialize``, for work that repeats without end: the copy, read by ``spark``, lasts only for the block."""
+    with Folder(spark, shared_folder(spark)).temporary("tallyfall-step") as folder:
+        yield _written_copy(spark, df, folder)
+
+
+def _written_copy(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(f"{folder}/rows")
+    return spark.read.schema(df.schema).parquet(f"{folder}/rows")

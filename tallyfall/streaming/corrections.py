@@ -8,7 +8,7 @@ from tallyfall.operators.changes import correction_fault, distinct_periods, is_d
 from tallyfall.operators.joins import union_all
 from tallyfall.schemas import CORRECTIONS, SALE_KEY
 from tallyfall.sources.store import Draft, TableStore, quarantine_of
-from tallyfall.streaming.runner import LiveTable, cached, keep_current
+from tallyfall.streaming.runner import LiveTable, keep_current
 
 CORRECTION_STATE = "correction_state"
 DAILY_CORRECTIONS = "daily_corrections"
@@ -33,11 +33,11 @@ def stream_correction_state(log: DataFrame, output: str | None = None, every: st
     )
 
     def upsert(batch: DataFrame, draft: Draft) -> None:
-        with cached(batch) as rows:
-            changed = rows.where(F.isnull("reject_reason"))
-            months = distinct_periods(changed, "month_start")
-            merge_into(draft, CORRECTION_STATE, changed.select(*SALE_KEY), changed, "month_start", months)
-            draft.append(quarantine_of(CORRECTIONS), rows.where(F.isnotnull("reject_reason")).select(*invalid.columns))
+        changed = batch.where(F.isnull("reject_reason"))
+        by_month = changed.hint("rebalance", "month_start")
+        months = distinct_periods(changed, "month_start")
+        merge_into(draft, CORRECTION_STATE, changed.select(*SALE_KEY), by_month, "month_start", months)
+        draft.append(quarantine_of(CORRECTIONS), batch.where(F.isnotnull("reject_reason")).select(*invalid.columns))
 
     schemas = {CORRECTION_STATE: state.schema, quarantine_of(CORRECTIONS): invalid.schema}
     store = TableStore(log.sparkSession, output)

@@ -1,7 +1,7 @@
 """Reading arriving files, and committing each micro-batch to a store exactly once."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyfall.schemas import SCHEMAS
+from tallyfall.sources.scratch import materialized
 from tallyfall.sources.store import Draft, TableStore
 
 # Since nothing is dropped for lateness, state grows with the keys seen and must not live on the heap.
@@ -17,6 +18,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -74,8 +76,11 @@ def keep_current(
             # Spark's own state only advances when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.publish() as version:
-            apply(batch, version)
+        # Updated rows are written down once. Each further use of them would update Spark's state again, and
+        # would run without adaptive execution, which stateful queries switch off.
+        once = materialized(stream.sparkSession, batch) if mode == "update" else nullcontext(batch)
+        with once as rows, store.publish() as version:
+            apply(rows, version)
             version.notes["last_batch"] = number
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -85,15 +90,6 @@ def keep_current(
     return LiveTable(query, store, next(iter(tables)), hide)
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """A batch that is used several times, computed once."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
 @contextmanager
 def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Lend the session the settings that it leaves open. A query copies them when it starts."""

@@ -18,7 +18,7 @@ from tallyfall.schemas import FORECASTS, PRICES, PRODUCT_YEAR, PRODUCTS, SALE_KE
 from tallyfall.sources import Data, open_tables
 from tallyfall.sources.literals import literal_rows
 from tallyfall.sources.store import Draft, TableStore
-from tallyfall.streaming.runner import LiveTable, cached, keep_current
+from tallyfall.streaming.runner import LiveTable, keep_current
 
 CATEGORY_REVENUE = "category_revenue"
 CATEGORY_TOTALS = "category_totals"
@@ -94,11 +94,10 @@ def stream_forecast_overruns(
         plan = _monthly_sums(open_tables(spark, data)[FORECASTS], "forecast_quantity").where(F.col("forecast_quantity") > 0)
         draft.write(MONTHLY_PLAN, plan.withColumn("fiscal_year", fiscal_year("month_start")), "fiscal_year")
 
-    def judge(batch: DataFrame, draft: Draft) -> None:
-        with cached(batch) as changed:
-            years = distinct_periods(changed.withColumn("fiscal_year", fiscal_year("month_start")), "fiscal_year")
-            alerts = _overruns(changed, draft[MONTHLY_PLAN].where(F.col("fiscal_year").isin(*years)), limit_pct)
-            draft.write(OVERRUNS, draft[OVERRUNS].join(changed, _PRODUCT_MONTH, "left_anti").unionByName(alerts))
+    def judge(changed: DataFrame, draft: Draft) -> None:
+        years = distinct_periods(changed.withColumn("fiscal_year", fiscal_year("month_start")), "fiscal_year")
+        alerts = _overruns(changed, draft[MONTHLY_PLAN].where(F.col("fiscal_year").isin(*years)), limit_pct)
+        draft.write(OVERRUNS, draft[OVERRUNS].join(changed, _PRODUCT_MONTH, "left_anti").unionByName(alerts))
 
     sold = _monthly_sums(sales, "sold_quantity")
     schema = _overruns(sold, plan, limit_pct).schema

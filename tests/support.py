@@ -30,7 +30,7 @@ def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
+    exact = [str(value) for value in row if value is not None and not isinstance(value, float)]
     rough = [f"{round(value, 7) + 0.0:.6e}" if isinstance(value, float) else "" for value in row]
     return exact, rough, [value is None for value in row]
 
@@ -49,14 +49,21 @@ def assert_same_rows(found, expected) -> None:
         assert all(_same_value(*pair) for pair in zip(left, right, strict=True)), f"{left} differs from {right}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str, sql: str) -> None:
     """The result has the statement's column names, types and rows."""
-    found, expected = result.toArrow(), run_sql(folder, sql)
+    found = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(folder, sql)
     assert found.schema.names == expected.schema.names, f"{found.schema.names} are not {expected.schema.names}"
     assert found.schema.types == expected.schema.types, f"{found.schema.types} are not {expected.schema.types}"
     assert_same_rows(found, expected)
 
 
+def final_plan(df: DataFrame) -> str:
+    """Run the query, and return the physical plan that adaptive execution settled on."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def day(text: str) -> datetime.date:
     """A date from ``2020-09-15``, or the first of the month from ``2020-09``."""
     return datetime.date.fromisoformat(text if text.count("-") == 2 else f"{text}-01")
