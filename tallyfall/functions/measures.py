@@ -1,76 +1,104 @@
 """The formulas of the profit-and-loss waterfall.
 
-Every amount has the form ``quantity * (price * rate + cost_sign * unit cost)``. All rates apply to gross
-sales, not to the subtotal before them, and net profit takes off no operating expenses. A null anywhere
-in a formula makes its amount null.
+All rates apply to gross sales, not to the subtotal before them, and net profit takes off no operating
+expenses. A null anywhere in a formula makes its amount null.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyfall.functions.money import EXACT_MONEY, times_price
 from tallyfall.functions.numbers import as_double, unsigned_zero
+from tallyfall.schemas import CUSTOMERS, FREIGHT, POST_INVOICE, PRE_INVOICE, PRICES, UNIT_COSTS
 
 # When price and cost cancel to less than this part of the cost, doubles have too few good digits left.
 _NEAR_BREAK_EVEN = 1e-3
 
 
 @dataclass(frozen=True)
-class Measure:
-    """One amount of the waterfall. ``rate`` is a SQL expression over the lookups' decimal rates."""
+class Rate:
+    """A share of gross sales: the sum of some columns of one lookup table."""
 
-    rate: str
-    cost_sign: int = 0
+    lookup: str
+    columns: tuple[str, ...]
 
-    def amount(self) -> Column:
-        """A sale's amount as a double, which is 0 exactly when the true amount is."""
-        rate = F.expr(self.rate)
-        per_unit = as_double("gross_price") * as_double(rate)
-        if self.cost_sign:
-            cost = self._signed_cost()
-            rough = per_unit + as_double(cost)
-            exact = as_double(F.col("gross_price") * rate + cost)
-            per_unit = F.when(F.abs(rough) < F.abs(as_double(cost)) * _NEAR_BREAK_EVEN, exact).otherwise(rough)
-        return unsigned_zero(F.col("sold_quantity") * per_unit)
+    @property
+    def name(self) -> str:
+        """A column name for sums of this rate."""
+        return "_and_".join(self.columns)
+
+    def value(self) -> Column:
+        """The rate of one lookup row."""
+        return F.expr(" + ".join(self.columns))
 
-    def rated_units(self) -> Column:
-        """A sale's quantity times its rate. These can be summed before the price is known."""
-        return F.col("sold_quantity") * F.expr(self.rate)
 
-    def exact_amount(self, rated_units: Column) -> Column:
-        """The amount as an exact decimal, from ``sold_quantity`` and the rated units of one sale or of many."""
-        amount = times_price(rated_units, F.col("gross_price"))
-        if self.cost_sign:
-            amount += (F.col("sold_quantity") * self._signed_cost()).cast(EXACT_MONEY)
-        return amount
+@dataclass(frozen=True)
+class Measure:
+    """An amount made of ``rates`` on gross sales and, if ``with_unit_cost``, of the manufacturing cost.
+
+    A ``remainder`` is what is left of gross sales once those are taken off.
+    """
+
+    rates: tuple[Rate, ...] = ()
+    with_unit_cost: bool = False
+    remainder: bool = False
+
+    @property
+    def lookups(self) -> set[str]:
+        """The tables that the amount needs. Freight is found through the customer's market."""
+        needed = {PRICES, *(rate.lookup for rate in self.rates)}
+        if FREIGHT in needed:
+            needed.add(CUSTOMERS)
+        if self.with_unit_cost:
+            needed.add(UNIT_COSTS)
+        return needed
+
+    def combine(self, whole: Column, parts: Sequence[Column]) -> Column:
+        """The sum of the parts or, for a remainder, the whole without them."""
+        result = whole if self.remainder else F.lit(0)
+        for part in parts:
+            result = self.take(result, part)
+        return result
+
+    def take(self, so_far: Column, part: Column) -> Column:
+        """Count one more part: off a remainder, or towards a sum."""
+        return so_far - part if self.remainder else so_far + part
 
-    def _signed_cost(self) -> Column:
-        return F.col("manufacturing_cost") if self.cost_sign > 0 else -F.col("manufacturing_cost")
+    def amount(self) -> Column:
+        """One sale's amount as a double, which is 0 exactly when the true amount is."""
+        share = self.combine(F.lit(1), [rate.value() for rate in self.rates])
+        per_unit = as_double("gross_price") * as_double(share)
+        if self.with_unit_cost:
+            cost = F.col("manufacturing_cost")
+            rough = self.take(per_unit, as_double(cost))
+            exact = as_double(self.take(F.col("gross_price") * share, cost))
+            per_unit = F.when(F.abs(rough) < F.abs(as_double(cost)) * _NEAR_BREAK_EVEN, exact).otherwise(rough)
+        return unsigned_zero(F.col("sold_quantity") * per_unit)
 
 
-_INVOICED = "1 - pre_invoice_discount_pct"
-_RECEIVED = f"{_INVOICED} - (discounts_pct + other_deductions_pct)"
-_DELIVERY = "(freight_pct + other_cost_pct)"
+_ON_INVOICE = Rate(PRE_INVOICE, ("pre_invoice_discount_pct",))
+_AFTER_INVOICE = Rate(POST_INVOICE, ("discounts_pct", "other_deductions_pct"))
+_DELIVERY = Rate(FREIGHT, ("freight_pct", "other_cost_pct"))
 
 # The subtotals, from gross sales down to net profit.
 SUBTOTALS = {
-    "gross_sales": Measure("1"),
-    "net_invoice_sales": Measure(_INVOICED),
-    "net_sales": Measure(_RECEIVED),
-    "cost_of_goods": Measure(_DELIVERY, cost_sign=1),
-    "net_profit": Measure(f"{_RECEIVED} - {_DELIVERY}", cost_sign=-1),
+    "gross_sales": Measure(remainder=True),
+    "net_invoice_sales": Measure((_ON_INVOICE,), remainder=True),
+    "net_sales": Measure((_ON_INVOICE, _AFTER_INVOICE), remainder=True),
+    "cost_of_goods": Measure((_DELIVERY,), with_unit_cost=True),
+    "net_profit": Measure((_ON_INVOICE, _AFTER_INVOICE, _DELIVERY), with_unit_cost=True, remainder=True),
 }
 
 # The amounts that lie between gross sales and net profit.
 DEDUCTIONS = {
-    "pre_invoice_discounts": Measure("pre_invoice_discount_pct"),
-    "post_invoice_discounts": Measure("discounts_pct"),
-    "other_deductions": Measure("other_deductions_pct"),
-    "manufacturing": Measure("0", cost_sign=1),
-    "freight": Measure("freight_pct"),
-    "other_costs": Measure("other_cost_pct"),
+    "pre_invoice_discounts": Measure((_ON_INVOICE,)),
+    "post_invoice_discounts": Measure((Rate(POST_INVOICE, ("discounts_pct",)),)),
+    "other_deductions": Measure((Rate(POST_INVOICE, ("other_deductions_pct",)),)),
+    "manufacturing": Measure(with_unit_cost=True),
+    "freight": Measure((Rate(FREIGHT, ("freight_pct",)),)),
+    "other_costs": Measure((Rate(FREIGHT, ("other_cost_pct",)),)),
 }
 
 MEASURES = SUBTOTALS | DEDUCTIONS

@@ -1,33 +1,34 @@
 """Exact money arithmetic.
 
-Prices and rates have ten decimals, so their product has twenty. Spark silently drops decimals from a
-product whose declared precision exceeds 38 digits; the casts here keep every product within that.
+Spark silently drops decimals from a product whose declared precision exceeds 38 digits, but it never drops
+digits of a whole number. So amounts that are multiplied and summed several times are held in ticks: whole
+numbers of their last decimal. A price or a rate has ten decimals, and their product twenty.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyfall.functions import ColumnOrName
+from tallyfall.functions.numbers import WIDE_INTEGER
+
+TICKS_PER_UNIT = 10**10
+
 # One digit short of the maximum, so that two amounts can be added without losing a decimal.
 EXACT_MONEY = "decimal(37,20)"
 
-# Stored fixed-point amounts. This is also the widest type that multiplies exactly with a price.
+# Stored fixed-point amounts. This is also the widest type that multiplies exactly with a rate.
 FIXED_MONEY = "decimal(22,10)"
-_FIXED_MONEY_LIMIT = 10**12
 
 
-def times_price(units: Column, price: Column) -> Column:
-    """``units`` (with up to ten decimals) times a decimal(15,10) price, exact below 10^17."""
-    units = units.cast("decimal(32,10)")
-    whole = units.cast("decimal(22,0)")
-    fraction = (units - whole).cast("decimal(11,10)")
-    in_two_parts = (whole * price).cast(EXACT_MONEY) + fraction * price
-    at_once = units.cast(FIXED_MONEY) * price
-    return F.when(F.abs(units) < _FIXED_MONEY_LIMIT, at_once).otherwise(in_two_parts).cast(EXACT_MONEY)
+def to_ticks(value: Column) -> Column:
+    """A number below 10^16 with up to ten decimals, in ticks of ten decimals."""
+    return (value.cast("decimal(26,10)") * TICKS_PER_UNIT).cast(WIDE_INTEGER)
 
 
-def times_count(amount: Column, count: Column) -> Column:
-    """An amount below 10^12 with ten decimals times a whole number below 10^15, exactly."""
-    return (amount.cast(FIXED_MONEY) * count.cast("decimal(15,0)")).cast("decimal(36,10)")
+def sum_of_ticks(ticks: ColumnOrName, decimals: int = 20) -> Column:
+    """Aggregate: the exact amount, below 10^17, that ticks add up to. Null if there are none."""
+    # Only an exponent can move the point that far: dividing would round to six places.
+    return F.concat(F.sum(ticks).cast("string"), F.lit(f"E-{decimals}")).cast(EXACT_MONEY)
 
 
 def to_money(amount: Column) -> Column:

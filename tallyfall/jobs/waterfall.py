@@ -14,15 +14,7 @@ from tallyfall.functions.money import deduct, to_money
 from tallyfall.functions.numbers import total
 from tallyfall.functions.predicates import all_present, any_of, first_label
 from tallyfall.operators.joins import forget_partitioning
-from tallyfall.operators.lookups import (
-    LOOKUPS,
-    attach,
-    attach_prices,
-    attach_rates,
-    lookup_table,
-    lowest_per_key,
-    lowest_prices,
-)
+from tallyfall.operators.lookups import LOOKUPS, attach_all, lookup_table, lowest_per_key, lowest_prices
 from tallyfall.operators.periods import only_between
 from tallyfall.operators.reconciliation import require_parts_add_up
 from tallyfall.operators.waterfall import WATERFALL, unpriced_sales, waterfall_rows
@@ -50,7 +42,7 @@ def validated_sales_pnl(spark: SparkSession, data: Data, output: str | None = No
     failed_lookup = first_label(**{name: verdict != "ok" for name, verdict in verdicts.items()})
     accepted = F.col("status") == "ok"
     judged = (
-        attach_prices(attach_rates(sales, lookups), lookups)
+        attach_all(sales, lookups)
         .withColumn("status", F.when(complete, first_fault).otherwise("incomplete_row"))
         .select(
             *sales.columns,
@@ -107,7 +99,7 @@ def with_fixed_point_amounts(sales: DataFrame, tables: Tables) -> DataFrame:
     }
     gross = F.col("gross_sale")
     filled = (
-        attach(sales, lowest, *lowest)
+        attach_all(sales, lowest)
         .withColumn("gross_sale", to_money(F.col("sold_quantity") * F.col("gross_price")))
         .withColumn("net_invoice_sale", deduct(gross, gross, F.col("pre_invoice_discount_pct")))
         .withColumn("net_sale", deduct(F.col("net_invoice_sale"), gross, F.col("post_invoice_pct")))

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfall.functions.dates import fiscal_year
-from tallyfall.functions.numbers import percent, to_millions, total, zero_invalid
+from tallyfall.functions.money import sum_of_ticks, to_ticks
+from tallyfall.functions.numbers import or_zero, percent, to_millions, total, zero_invalid
 from tallyfall.functions.predicates import all_present
 from tallyfall.functions.text import format_label
 from tallyfall.operators.joins import repeat_per_period, union_all
-from tallyfall.operators.lookups import lookup_table, product_listings
+from tallyfall.operators.lookups import product_categories
 from tallyfall.operators.ranking import filter_in_order, share_of_total
 from tallyfall.operators.statistics import correlation_matrix
-from tallyfall.operators.waterfall import waterfall_totals
+from tallyfall.operators.totals import matches, repeated, summed_lookup, waterfall_totals
 from tallyfall.schemas import PRODUCT_YEAR, PRODUCTS, SALES, UNIT_COSTS
 from tallyfall.sources.base import Tables
 
@@ -53,16 +54,17 @@ def dense_sum(rows: DataFrame, measure: str, tables: Tables, by: str = "category
     )
 
 
-def with_category(totals: DataFrame, products: DataFrame, by: str = "category") -> DataFrame:
-    """Dated rows, once for each dimension row that gives their product a category."""
-    return totals.where(all_present("fiscal_year")).join(product_listings(products, by), "product_code")
+def sum_by_category(totals: DataFrame, products: DataFrame, amounts: Sequence[str], by: str, period: str) -> DataFrame:
+    """Exact sums of dated totals per category and period. They count once for each listing of their product."""
+    listed = totals.where(all_present(period)).join(product_categories(products, by), "product_code")
+    return listed.groupBy(by, period).agg(*(sum_of_ticks(F.col(name) * F.col("listings")).alias(name) for name in amounts))
 
 
 def yearly_millions(tables: Tables, measure: str, by: str = "category") -> DataFrame:
     """``<measure>_millions``, to four places, for every fiscal year and category."""
-    rows = with_category(waterfall_totals(tables, [measure]), tables[PRODUCTS], by)
+    sums = sum_by_category(waterfall_totals(tables, [measure]), tables[PRODUCTS], [measure], by, "fiscal_year")
     millions = to_millions(measure, places=4).alias(f"{measure}_millions")
-    return dense_sum(rows, measure, tables, by).select("fiscal_year", by, millions)
+    return dense_sum(sums, measure, tables, by).select("fiscal_year", by, millions)
 
 
 def with_yearly_places(yearly: DataFrame, value: str, by: str = "category") -> DataFrame:
@@ -89,10 +91,11 @@ def category_sums(tables: Tables, by: str = "category", weighted: bool = False)
     quantity; ``weighted`` multiplies it by the quantity instead. The unit cost is looked up anew, so a
     repeated cost key multiplies its sales once more. Each sum skips its own nulls.
     """
-    totals = waterfall_totals(tables, _SUMMED).join(lookup_table(tables, UNIT_COSTS), PRODUCT_YEAR, "left")
-    spend = F.col("manufacturing_cost") * F.col("sold_quantity" if weighted else "pnl_rows")
-    rows = with_category(totals.withColumn("manufacturing_cost", spend), tables[PRODUCTS], by)
-    return rows.groupBy(by, "fiscal_year").agg(*(total(name).alias(name) for name in AMOUNTS))
+    totals = waterfall_totals(tables, _SUMMED).join(summed_lookup(tables, UNIT_COSTS), PRODUCT_YEAR, "left")
+    spend = F.col("manufacturing_cost") * to_ticks(F.col("sold_quantity" if weighted else "pnl_rows"))
+    recosted = repeated(totals, _SUMMED, matches(UNIT_COSTS)).withColumn("manufacturing_cost", spend)
+    sums = sum_by_category(recosted, tables[PRODUCTS], AMOUNTS, by, "fiscal_year")
+    return sums.withColumns({name: or_zero(name) for name in AMOUNTS})
 
 
 def in_millions(sums: DataFrame) -> DataFrame:

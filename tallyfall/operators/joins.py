@@ -11,8 +11,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfall.functions.predicates import all_present
-
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
@@ -38,18 +36,6 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str
     return rows.join(forget_partitioning(summary), keys, how)
 
 
-def lookup_both(rows: DataFrame, first: DataFrame, second: DataFrame, keys: list[str]) -> DataFrame:
-    """Left-join two lookups that share their keys, shuffling ``rows`` at most once.
-
-    Two large lookups are joined to each other first. That gives the same rows through one join that can
-    be split, where two joins in a row on the same keys cannot.
-    """
-    if fits_broadcast(first) or fits_broadcast(second):
-        return rows.join(first, keys, "left").join(second, keys, "left")
-    keyed = all_present(*keys)
-    return rows.join(first.where(keyed).join(second.where(keyed), keys, "full"), keys, "left")
-
-
 def repeat_per_period(df: DataFrame, periods: DataFrame) -> DataFrame:
     """Repeat each row for every distinct non-null value in the one column of ``periods``.
 

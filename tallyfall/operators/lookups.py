@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyfall.functions.predicates import all_present
 from tallyfall.operators.cleaning import with_integer_customer
-from tallyfall.operators.joins import fits_broadcast, forget_partitioning, lookup_both, repeat_per_period
+from tallyfall.operators.joins import fits_broadcast, forget_partitioning, repeat_per_period
 from tallyfall.operators.ranking import top_k_per_group
 from tallyfall.schemas import (
     CUSTOMER_YEAR,
@@ -57,75 +57,74 @@ def lookup_table(tables: Tables, name: str) -> DataFrame:
     return table.select(*keys, *values, *labels)
 
 
-def lookup_tables(tables: Tables) -> dict[str, DataFrame]:
-    """All six lookups, ready for ``attach_rates`` and ``attach_prices``."""
-    return {name: lookup_table(tables, name) for name in LOOKUPS}
+def attach_all(sales: DataFrame, lookups: Tables) -> DataFrame:
+    """Left-join whichever of the six lookups are given, shuffling sales at most three times.
 
+    The post-invoice deductions are as large as sales, so they come first, while rows are narrow.
+    """
+    deducted = _attach(sales, lookups, POST_INVOICE)
+    return attach_prices(attach_customer_terms(deducted, lookups, sales), lookups)
 
-def attach(sales: DataFrame, lookups: Tables, *names: str) -> DataFrame:
-    """Left-join the named lookups one after the other."""
-    for name in names:
-        sales = sales.join(lookups[name], LOOKUPS[name].keys, "left")
-    return sales
 
+def attach_prices(rows: DataFrame, lookups: Tables) -> DataFrame:
+    """Add what depends on product and year: the list price and the unit cost.
 
-def attach_prices(sales: DataFrame, lookups: Tables) -> DataFrame:
-    """Add what depends on product and year: the list price and the unit cost."""
-    return lookup_both(sales, lookups[PRICES], lookups[UNIT_COSTS], PRODUCT_YEAR)
+    Two large lookups are joined to each other first. That gives the same rows through one join, in which a hot
+    product can be split; two joins in a row on the same keys could not split it.
+    """
+    if not _are_large(lookups, PRICES, UNIT_COSTS):
+        return _attach(rows, lookups, PRICES, UNIT_COSTS)
+    return rows.join(_side_by_side(lookups[PRICES], lookups[UNIT_COSTS], PRODUCT_YEAR), PRODUCT_YEAR, "left")
 
 
-def attach_rates(sales: DataFrame, lookups: Tables) -> DataFrame:
-    """Add what depends on the customer: both kinds of deductions, the account and its market's freight.
+def attach_customer_terms(rows: DataFrame, lookups: Tables, sales: DataFrame) -> DataFrame:
+    """Add what depends on customer and year: the agreed discount, the account and its market's freight.
 
-    The post-invoice deductions are as large as sales, so they come first, while rows are narrow. If the
-    two customer lookups are too large to broadcast, they are merged into one row per customer and
-    year, which saves a whole shuffle of sales.
+    Large lookups are first merged into one table over the fiscal years of ``sales``, which saves a whole
+    shuffle of ``rows``.
     """
-    rated = attach(sales, lookups, POST_INVOICE)
-    if fits_broadcast(lookups[CUSTOMERS]) or fits_broadcast(lookups[PRE_INVOICE]):
-        return attach(rated, lookups, PRE_INVOICE, CUSTOMERS, FREIGHT)
-
+    if not _are_large(lookups, PRE_INVOICE, CUSTOMERS):
+        return _attach(rows, lookups, PRE_INVOICE, CUSTOMERS, FREIGHT)
     terms_year = F.coalesce("fiscal_year", F.lit(_NO_YEAR))
     accounts = repeat_per_period(lookups[CUSTOMERS], sales.select(terms_year.alias("fiscal_year")).distinct())
-    keyed = all_present(*CUSTOMER_YEAR)
-    terms = attach(accounts.where(keyed), lookups, FREIGHT).join(lookups[PRE_INVOICE].where(keyed), CUSTOMER_YEAR, "full")
+    terms = _side_by_side(_attach(accounts, lookups, FREIGHT), lookups[PRE_INVOICE], CUSTOMER_YEAR)
     return (
-        rated.withColumn("terms_year", terms_year)
+        rows.withColumn("terms_year", terms_year)
         .join(terms.withColumnRenamed("fiscal_year", "terms_year"), ["customer_code", "terms_year"], "left")
         .drop("terms_year")
     )
 
 
+def _attach(rows: DataFrame, lookups: Tables, *names: str) -> DataFrame:
+    for name in names:
+        if name in lookups:
+            rows = rows.join(lookups[name], LOOKUPS[name].keys, "left")
+    return rows
+
+
+def _are_large(lookups: Tables, *names: str) -> bool:
+    return all(name in lookups and not fits_broadcast(lookups[name]) for name in names)
+
+
+def _side_by_side(first: DataFrame, second: DataFrame, keys: list[str]) -> DataFrame:
+    return first.where(all_present(*keys)).join(second.where(all_present(*keys)), keys, "full")
+
+
 def lowest_per_key(lookup: DataFrame, keys: list[str], value: str) -> DataFrame:
     """One row per complete key with its lowest non-null value, for lookups that must not multiply rows."""
     lowest = lookup.where(all_present(*keys, value)).groupBy(*keys).agg(F.min(value).alias(value))
     return forget_partitioning(lowest)
 
 
-def summed_per_key(tables: Tables, name: str, count: str) -> DataFrame:
-    """A lookup of one value with one row per key: the sum of its non-null values, and their ``count``.
-
-    Multiplying by this sum equals summing over a join in which repeated keys multiply rows.
-    """
-    keys, (value,), _ = LOOKUPS[name]
-    usable = lookup_table(tables, name).where(all_present(*keys, value))
-    return usable.groupBy(*keys).agg(F.sum(value).alias(value), F.count("*").alias(count))
-
-
 def lowest_prices(tables: Tables) -> DataFrame:
     """The lowest ``gross_price`` per product and fiscal year."""
     return lowest_per_key(tables[PRICES], PRODUCT_YEAR, "gross_price")
 
 
-def product_listings(products: DataFrame, by: str = "category") -> DataFrame:
-    """``product_code`` and category of every dimension row that has both, repeats included."""
-    return products.where(all_present("product_code", by)).select("product_code", by)
-
-
-def product_categories(products: DataFrame) -> DataFrame:
+def product_categories(products: DataFrame, by: str = "category") -> DataFrame:
     """Each product's distinct categories, with the number of dimension rows that say so (``listings``)."""
-    counted = product_listings(products).groupBy("product_code", "category").agg(F.count("*").alias("listings"))
-    return forget_partitioning(counted)
+    listed = products.where(all_present("product_code", by))
+    return forget_partitioning(listed.groupBy("product_code", by).agg(F.count("*").alias("listings")))
 
 
 def market_geography(markets: DataFrame) -> DataFrame:

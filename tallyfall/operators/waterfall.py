@@ -1,18 +1,15 @@
-"""The profit-and-loss waterfall: row by row as doubles, or summed as exact decimals."""
+"""The profit-and-loss waterfall, row by row. For sums of it, see ``tallyfall.operators.totals``."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyfall.errors import SchemaError
-from tallyfall.functions import ColumnOrName
 from tallyfall.functions.measures import MEASURES, SUBTOTALS
 from tallyfall.functions.numbers import percent
-from tallyfall.functions.predicates import all_present
-from tallyfall.operators.cleaning import normalize_fact, with_fiscal_year
-from tallyfall.operators.lookups import LOOKUPS, attach, attach_prices, attach_rates, lookup_table, lookup_tables
-from tallyfall.schemas import CUSTOMERS, FREIGHT, POST_INVOICE, PRE_INVOICE, PRICES, PRODUCT_YEAR, SALES, UNIT_COSTS
+from tallyfall.operators.cleaning import normalize_fact
+from tallyfall.operators.lookups import attach_all, lookup_table
+from tallyfall.schemas import SALES
 from tallyfall.sources.base import Tables
 
 # The name under which jobs store the waterfall when it is a table of its own.
@@ -32,14 +29,6 @@ WATERFALL_COLUMNS = (
     "net_profit",
 )
 
-_NEEDED_LOOKUPS = {
-    "gross_sales": (PRICES,),
-    "net_invoice_sales": (PRICES, PRE_INVOICE),
-    "net_sales": (PRICES, PRE_INVOICE, POST_INVOICE),
-    "cost_of_goods": (PRICES, UNIT_COSTS, CUSTOMERS, FREIGHT),
-    "net_profit": tuple(LOOKUPS),
-}
-
 
 def is_waterfall(sales: DataFrame) -> bool:
     """Whether a sales table already carries the waterfall, as that of a prepared dataset does."""
@@ -54,29 +43,16 @@ def unpriced_sales(tables: Tables) -> DataFrame:
     return normalize_fact(sales)
 
 
-def sales_with_terms(tables: Tables) -> DataFrame:
-    """Every sale with the price, cost, rates and account of each combination of its lookup matches."""
-    sales = unpriced_sales(tables)
-    lookups = lookup_tables(tables)
-    return attach_prices(attach_rates(sales, lookups), lookups)
-
-
-def with_amounts(sales: DataFrame, measures: Iterable[str] = SUBTOTALS) -> DataFrame:
-    """Add the named amounts to sales that have the lookups those amounts need."""
-    return sales.withColumns({name: MEASURES[name].amount() for name in measures})
+def priced_sales(tables: Tables, measures: Iterable[str]) -> DataFrame:
+    """Every sale with these amounts, once for each combination of its matches in the lookups that they need.
 
-
-def partial_waterfall(tables: Tables, *measures: str) -> DataFrame:
-    """Sales with just these amounts, joined only to the lookups that they need.
-
-    Spark cannot drop an unused join by itself, since a repeated key in it would still multiply rows.
+    The other lookups are not joined. Spark could not drop them itself, as a repeated key would multiply rows.
     """
-    needed = {name for measure in measures for name in _NEEDED_LOOKUPS[measure]}
-    lookups = {name: lookup_table(tables, name) for name in LOOKUPS if name in needed}
+    amounts = {name: MEASURES[name].amount() for name in measures}
+    needed = {lookup for name in amounts for lookup in MEASURES[name].lookups}
     sales = unpriced_sales(tables)
-    rated = attach(sales, lookups, *(name for name in (POST_INVOICE, PRE_INVOICE, CUSTOMERS, FREIGHT) if name in needed))
-    priced = attach_prices(rated, lookups) if UNIT_COSTS in needed else attach(rated, lookups, PRICES)
-    return with_amounts(priced, measures).select(*sales.columns, *measures)
+    joined = attach_all(sales, {name: lookup_table(tables, name) for name in needed})
+    return joined.withColumns(amounts).select(*sales.columns, *amounts)
 
 
 def with_row_margin(waterfall: DataFrame) -> DataFrame:
@@ -85,44 +61,8 @@ def with_row_margin(waterfall: DataFrame) -> DataFrame:
 
 
 def waterfall_rows(tables: Tables) -> DataFrame:
-    """The waterfall of every sale: derived from the raw tables, or read from a prepared dataset."""
+    """The whole waterfall of every sale: derived from the raw tables, or read from a prepared dataset."""
     rows = tables[SALES]
     if not is_waterfall(rows):
-        rows = with_row_margin(with_amounts(sales_with_terms(tables)))
+        rows = with_row_margin(priced_sales(tables, SUBTOTALS))
     return rows.select(*WATERFALL_COLUMNS)
-
-
-def yearly_quantities(sales: DataFrame) -> DataFrame:
-    """``sold_quantity`` per product and fiscal year, and the number of ``sales_rows`` that have one."""
-    usable = with_fiscal_year(sales.where(all_present("date", "product_code", "sold_quantity")))
-    return usable.groupBy(*PRODUCT_YEAR).agg(
-        F.sum("sold_quantity").alias("sold_quantity"), F.count("*").alias("sales_rows")
-    )
-
-
-def waterfall_totals(tables: Tables, measures: Sequence[str], by: Sequence[ColumnOrName] = ()) -> DataFrame:
-    """The waterfall condensed to a few rows per product, fiscal year and ``by``, for reports to sum further.
-
-    Each row stands for ``pnl_rows`` waterfall rows and holds their ``sold_quantity`` and ``measures``.
-    Rows are only merged if the same measures are null in them, so filtering on a measure being null works
-    as it does on single rows. Sums are decimals, which makes ties and break-evens independent of how the
-    data is partitioned.
-
-    Price and unit cost are the same for all sales of a product and year. So sales are summed first and
-    priced afterwards: they are never shuffled by product, and a best-seller shrinks to a few rows.
-    """
-    if is_waterfall(tables[SALES]):
-        stored = {name: F.col(name).cast("decimal(28,10)") for name in measures}
-        return _condense(tables[SALES].withColumns(stored), measures, by)
-
-    lookups = lookup_tables(tables)
-    rated = attach_rates(unpriced_sales(tables), lookups)
-    units = _condense(rated.withColumns({name: MEASURES[name].rated_units() for name in measures}), measures, by)
-    amounts = {name: MEASURES[name].exact_amount(F.col(name)) for name in measures}
-    return attach_prices(units, lookups).withColumns(amounts).select(*units.columns)
-
-
-def _condense(rows: DataFrame, measures: Sequence[str], by: Sequence[ColumnOrName]) -> DataFrame:
-    gaps = sum(F.isnull(name).cast("int") * 2**place for place, name in enumerate(measures))
-    sums = (F.sum(name).alias(name) for name in ("sold_quantity", *measures))
-    return rows.groupBy(*PRODUCT_YEAR, *by, gaps.alias("gaps")).agg(F.count("*").alias("pnl_rows"), *sums).drop("gaps")

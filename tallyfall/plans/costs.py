@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfall.functions.money import times_count
+from tallyfall.functions.money import sum_of_ticks
 from tallyfall.functions.numbers import as_double, or_zero, percent, ratio
 from tallyfall.functions.predicates import all_present
-from tallyfall.operators.lookups import product_categories, summed_per_key
+from tallyfall.operators.lookups import product_categories
 from tallyfall.operators.ranking import top_k
 from tallyfall.operators.statistics import distribution
-from tallyfall.operators.waterfall import yearly_quantities
+from tallyfall.operators.totals import matches, summed_lookup, yearly_quantities
 from tallyfall.schemas import PRICES, PRODUCT_YEAR, PRODUCTS, SALES, UNIT_COSTS
 from tallyfall.sources import Data, open_tables
 from tallyfall.sources.base import Tables
@@ -47,17 +47,18 @@ def weighted_manufacturing_margin(spark: SparkSession, data: Data) -> DataFrame:
     counted, not formed: all four tables are summed per key before they meet.
     """
     tables = open_tables(spark, data)
-    units, prices, costs = F.col("sold_quantity") * F.col("listings"), F.col("prices"), F.col("costs")
+    units, prices, costs = F.col("sold_quantity") * F.col("listings"), matches(PRICES), matches(UNIT_COSTS)
     sums = (
         yearly_quantities(tables[SALES])
-        .join(summed_per_key(tables, PRICES, "prices"), PRODUCT_YEAR)
-        .join(summed_per_key(tables, UNIT_COSTS, "costs"), PRODUCT_YEAR)
+        .join(summed_lookup(tables, PRICES), PRODUCT_YEAR)
+        .join(summed_lookup(tables, UNIT_COSTS), PRODUCT_YEAR)
+        .where(all_present("gross_price", "manufacturing_cost"))
         .join(product_categories(tables[PRODUCTS]), "product_code")
         .groupBy("category", "fiscal_year")
         .agg(
             F.sum(units * prices * costs).alias("sold_quantity"),
-            F.sum(times_count(F.col("gross_price"), units * costs)).alias("gross"),
-            F.sum(times_count(F.col("manufacturing_cost"), units * prices)).alias("spend"),
+            sum_of_ticks(F.col("gross_price") * (units * costs), decimals=10).alias("gross"),
+            sum_of_ticks(F.col("manufacturing_cost") * (units * prices), decimals=10).alias("spend"),
         )
     )
     return sums.select(

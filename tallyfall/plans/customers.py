@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyfall.functions.dates import first_day, month_index
-from tallyfall.functions.measures import MEASURES
+from tallyfall.functions.dates import first_day
+from tallyfall.functions.money import sum_of_ticks
 from tallyfall.functions.numbers import as_double, or_zero, percent, total
 from tallyfall.functions.predicates import all_present, first_label
 from tallyfall.functions.text import or_unknown
 from tallyfall.operators.cleaning import normalize_fact
 from tallyfall.operators.lookups import market_geography, product_categories
 from tallyfall.operators.ranking import top_k_per_group
-from tallyfall.operators.waterfall import sales_with_terms, waterfall_totals, with_amounts
+from tallyfall.operators.totals import waterfall_totals
 from tallyfall.schemas import CUSTOMER_YEAR, MARKETS, PRODUCTS, SALE_KEY, SALES
 from tallyfall.sources import Data, open_tables
 from tallyfall.sources.scratch import materialize
@@ -27,20 +27,21 @@ def regional_pnl_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """
     tables = open_tables(spark, data)
     markets = (
-        with_amounts(sales_with_terms(tables).where(all_present("date")), _REGIONAL_AMOUNTS)
+        waterfall_totals(tables, _REGIONAL_AMOUNTS, by=["market"])
+        .where(all_present("fiscal_year"))
         .groupBy("fiscal_year", "market")
-        .agg(F.count("*").alias("pnl_rows"), *(F.sum(name).alias(name) for name in _REGIONAL_AMOUNTS))
+        .agg(F.sum("pnl_rows").alias("pnl_rows"), *(sum_of_ticks(name).alias(name) for name in _REGIONAL_AMOUNTS))
         .join(market_geography(tables[MARKETS]), "market", "left")
         .withColumns({name: or_unknown(name) for name in _GEOGRAPHY})
     )
     levels = [["fiscal_year", *_GEOGRAPHY[:depth]] for depth in range(len(_GEOGRAPHY) + 1)]
     level = first_label(**{name: F.grouping(name) == 0 for name in reversed(_GEOGRAPHY)}, total=F.lit(True))
-    sums = ("pnl_rows", *_REGIONAL_AMOUNTS)
+    sums = (as_double(total(name)).alias(name) for name in _REGIONAL_AMOUNTS)
     return (
         markets.groupingSets(levels, "fiscal_year", *_GEOGRAPHY)
-        .agg(level.alias("geo_level"), *(total(name).alias(name) for name in sums))
+        .agg(level.alias("geo_level"), F.sum("pnl_rows").alias("pnl_rows"), *sums)
         .fillna("all", _GEOGRAPHY)
-        .select("fiscal_year", "geo_level", *_GEOGRAPHY, *sums)
+        .select("fiscal_year", "geo_level", *_GEOGRAPHY, "pnl_rows", *_REGIONAL_AMOUNTS)
     )
 
 
@@ -51,7 +52,7 @@ def top_customers_per_market(spark: SparkSession, data: Data, k: int = 5) -> Dat
         waterfall_totals(open_tables(spark, data), ["net_sales", "net_profit"], by=["customer_code", "market"])
         .where(all_present("market"))
         .groupBy(*market_year, "customer_code")
-        .agg(F.sum("net_sales").alias("net_sales"), total("net_profit").alias("net_profit"))
+        .agg(sum_of_ticks("net_sales").alias("net_sales"), or_zero(sum_of_ticks("net_profit")).alias("net_profit"))
         .where(all_present("net_sales"))
     )
     markets = customers.groupBy(*market_year).agg(F.sum("net_sales").alias("market_sales"))
@@ -68,12 +69,10 @@ def top_customers_per_market(spark: SparkSession, data: Data, k: int = 5) -> Dat
 
 def fiscal_year_to_date(spark: SparkSession, data: Data) -> DataFrame:
     """Each customer's net sales by month and since September, against the same point a year earlier."""
-    net_sales = MEASURES["net_sales"]
     monthly = (
-        sales_with_terms(open_tables(spark, data))
-        .withColumn("units", net_sales.rated_units())
-        .groupBy(*CUSTOMER_YEAR, month_index("date").alias("month"))
-        .agg(F.sum(net_sales.exact_amount(F.col("units"))).alias("sales"))
+        waterfall_totals(open_tables(spark, data), ["net_sales"], by=["customer_code", "month"])
+        .groupBy(*CUSTOMER_YEAR, "month")
+        .agg(sum_of_ticks("net_sales").alias("sales"))
         .where(all_present("sales"))
         .repartition("customer_code")
     )
@@ -102,6 +101,8 @@ def customer_category_lists(spark: SparkSession, data: Data) -> DataFrame:
     tables = open_tables(spark, data)
     return (
         normalize_fact(tables[SALES].where(all_present(*SALE_KEY)))
+        .groupBy(*CUSTOMER_YEAR, "product_code")
+        .agg(F.sum("sold_quantity").alias("sold_quantity"))
         .join(product_categories(tables[PRODUCTS]), "product_code")
         .groupBy(*CUSTOMER_YEAR, "category")
         .agg(total(F.col("sold_quantity") * F.col("listings")).alias("units"))

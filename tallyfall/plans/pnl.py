@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfall.functions.measures import DEDUCTIONS
+from tallyfall.functions.money import sum_of_ticks
+from tallyfall.functions.numbers import as_double
 from tallyfall.functions.predicates import all_present
 from tallyfall.functions.text import or_unknown
 from tallyfall.operators.statistics import correlation_matrix
-from tallyfall.operators.waterfall import partial_waterfall, sales_with_terms, waterfall_rows, with_amounts
+from tallyfall.operators.totals import waterfall_totals
+from tallyfall.operators.waterfall import priced_sales, waterfall_rows
 from tallyfall.sources import Data, open_tables
 
 _CORRELATED = ("sold_quantity", "gross_sales", "net_sales", "cost_of_goods", "gross_margin_pct", "net_profit")
@@ -23,22 +26,22 @@ def sales_pnl(spark: SparkSession, data: Data) -> DataFrame:
 
 def gross_sales(spark: SparkSession, data: Data) -> DataFrame:
     """Each sale at its list price. Only the price table is joined."""
-    return partial_waterfall(open_tables(spark, data), "gross_sales")
+    return priced_sales(open_tables(spark, data), ["gross_sales"])
 
 
 def net_invoice_sales(spark: SparkSession, data: Data) -> DataFrame:
     """Each sale before and after the customer's agreed discount, which is known as soon as it is invoiced."""
-    return partial_waterfall(open_tables(spark, data), "gross_sales", "net_invoice_sales")
+    return priced_sales(open_tables(spark, data), ["gross_sales", "net_invoice_sales"])
 
 
 def net_sales(spark: SparkSession, data: Data) -> DataFrame:
     """The revenue side of each sale's waterfall, down to net sales. No cost or account table is joined."""
-    return partial_waterfall(open_tables(spark, data), "gross_sales", "net_invoice_sales", "net_sales")
+    return priced_sales(open_tables(spark, data), ["gross_sales", "net_invoice_sales", "net_sales"])
 
 
 def cost_of_goods(spark: SparkSession, data: Data) -> DataFrame:
     """What each sale cost to make and deliver, beside its gross sales. No deduction table is joined."""
-    return partial_waterfall(open_tables(spark, data), "gross_sales", "cost_of_goods")
+    return priced_sales(open_tables(spark, data), ["gross_sales", "cost_of_goods"])
 
 
 def gross_to_net_bridge(spark: SparkSession, data: Data) -> DataFrame:
@@ -47,9 +50,11 @@ def gross_to_net_bridge(spark: SparkSession, data: Data) -> DataFrame:
     Only sales with a complete waterfall count, so every row adds up.
     """
     amounts = ["gross_sales", *DEDUCTIONS, "net_profit"]
-    complete = with_amounts(sales_with_terms(open_tables(spark, data)), amounts).where(all_present("net_profit"))
-    return complete.groupBy("fiscal_year", or_unknown("channel"), or_unknown("platform")).agg(
-        F.count("*").alias("pnl_rows"), *(F.sum(name).alias(name) for name in amounts)
+    totals = waterfall_totals(open_tables(spark, data), amounts, by=["channel", "platform"])
+    return (
+        totals.where(all_present("net_profit"))
+        .groupBy("fiscal_year", or_unknown("channel"), or_unknown("platform"))
+        .agg(F.sum("pnl_rows").alias("pnl_rows"), *(as_double(sum_of_ticks(name)).alias(name) for name in amounts))
     )
 
 

@@ -9,9 +9,10 @@ from tallyfall.functions.numbers import as_double, or_zero, total
 from tallyfall.functions.predicates import all_present
 from tallyfall.operators.cleaning import with_fiscal_year, with_integer_customer
 from tallyfall.operators.joins import join_summary, union_all
-from tallyfall.operators.lookups import lookup_tables, lowest_prices
+from tallyfall.operators.lookups import LOOKUPS, lookup_table, lowest_prices
 from tallyfall.operators.profiling import COLUMN, repeated_keys
-from tallyfall.operators.waterfall import unpriced_sales, yearly_quantities
+from tallyfall.operators.totals import yearly_quantities
+from tallyfall.operators.waterfall import unpriced_sales
 from tallyfall.schemas import (
     CUSTOMER_COPIES,
     CUSTOMER_YEAR,
@@ -55,7 +56,8 @@ def lookup_coverage(spark: SparkSession, data: Data) -> DataFrame:
     that would make the waterfall explode.
     """
     tables = open_tables(spark, data)
-    sides = lookup_tables(tables) | {SALES: unpriced_sales(tables), PRODUCTS: tables[PRODUCTS]}
+    sides = {name: lookup_table(tables, name) for name in LOOKUPS}
+    sides |= {SALES: unpriced_sales(tables), PRODUCTS: tables[PRODUCTS]}
 
     by_sale = with_fiscal_year(_matches_per_key(sides, SALE_KEY, POST_INVOICE))
 

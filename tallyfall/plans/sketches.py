@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyfall.functions.dates import first_day, month_index
 from tallyfall.functions.predicates import all_present
-from tallyfall.operators.categories import with_category
 from tallyfall.operators.joins import union_all
 from tallyfall.operators.lookups import product_categories
 from tallyfall.operators.waterfall import waterfall_rows
@@ -78,7 +77,8 @@ def approx_frequent_keys(spark: SparkSession, data: Data, min_share: float = 0.0
 def approx_margin_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """The 5th, 50th and 95th percentile of single sales' margins, per category and fiscal year."""
     tables = open_tables(spark, data)
-    margins = with_category(waterfall_rows(tables), tables[PRODUCTS])
+    listings = tables[PRODUCTS].select("product_code", "category")
+    margins = waterfall_rows(tables).join(listings, "product_code").where(all_present("category", "fiscal_year"))
     estimates = F.percentile_approx("gross_margin_pct", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         margins.groupBy("category", "fiscal_year")

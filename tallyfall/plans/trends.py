@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyfall.functions.dates import first_day, month_index
+from tallyfall.functions.dates import first_day
 from tallyfall.functions.numbers import as_double, exceeds_noise, percent, ratio, to_millions
 from tallyfall.functions.predicates import all_present
 from tallyfall.functions.trend import centred_month, trend_slope
-from tallyfall.operators.categories import category_sums, with_category
+from tallyfall.operators.categories import category_sums, sum_by_category
 from tallyfall.operators.series import fill_months, with_span
 from tallyfall.operators.statistics import correlation_matrix
-from tallyfall.operators.waterfall import waterfall_totals
+from tallyfall.operators.totals import waterfall_totals
 from tallyfall.schemas import PRODUCTS, SALES
 from tallyfall.sources import Data, open_tables
 from tallyfall.sources.scratch import materialize
@@ -55,10 +55,10 @@ def cost_change_correlation(spark: SparkSession, data: Data) -> DataFrame:
 def sales_trend(spark: SparkSession, data: Data, by: str = "category") -> DataFrame:
     """Each category's gross sales in every month of the data, with a twelve-month average and a linear trend."""
     tables = open_tables(spark, data)
-    totals = waterfall_totals(tables, ["gross_sales"], by=[month_index("date").alias("month")])
-    monthly = with_category(totals, tables[PRODUCTS], by).groupBy(by, "month")
+    totals = waterfall_totals(tables, ["gross_sales"], by=["month"])
+    monthly = sum_by_category(totals, tables[PRODUCTS], ["gross_sales"], by, "month")
     first, last = F.col("first_month"), F.col("last_month")
-    observed = with_span(monthly.agg(F.sum("gross_sales").cast("decimal(30,10)").alias("sales")), tables[SALES])
+    observed = with_span(monthly.withColumn("sales", F.col("gross_sales").cast("decimal(30,10)")), tables[SALES])
 
     whole_series = Window.partitionBy(by)
     trailing_year = F.sum("sales").over(whole_series.orderBy("month").rowsBetween(-11, 0))

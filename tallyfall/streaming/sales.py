@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfall.functions.dates import fiscal_year, month_start
-from tallyfall.functions.money import times_count
+from tallyfall.functions.money import sum_of_ticks
 from tallyfall.functions.numbers import as_double
 from tallyfall.functions.predicates import all_present
 from tallyfall.operators.changes import distinct_periods
-from tallyfall.operators.joins import union_all
-from tallyfall.operators.lookups import product_categories, summed_per_key
+from tallyfall.operators.lookups import product_categories
 from tallyfall.operators.periods import only_days
-from tallyfall.operators.waterfall import WATERFALL, waterfall_rows, yearly_quantities
+from tallyfall.operators.totals import matches, summed_lookup, yearly_quantities
+from tallyfall.operators.waterfall import WATERFALL, waterfall_rows
 from tallyfall.schemas import FORECASTS, PRICES, PRODUCT_YEAR, PRODUCTS, SALE_KEY, SALES
 from tallyfall.sources import Data, open_tables
 from tallyfall.sources.literals import literal_rows
@@ -25,7 +25,8 @@ CATEGORY_TOTALS = "category_totals"
 OVERRUNS = "forecast_overruns"
 MONTHLY_PLAN = "monthly_plan"
 
-_TOTALS_SCHEMA = "fiscal_year int, category string, sales_rows bigint, gross_sales decimal(38,10)"
+_TOTALS_SCHEMA = "fiscal_year int, category string, sales_rows bigint, gross_sales decimal(38,20)"
+_YEAR_CATEGORY = ["fiscal_year", "category"]
 _PRODUCT_MONTH = ["product_code", "month_start"]
 
 
@@ -55,18 +56,22 @@ def stream_category_revenue(
     """
     spark = sales.sparkSession
     tables = open_tables(spark, data)
-    prices, categories = summed_per_key(tables, PRICES, "prices"), product_categories(tables[PRODUCTS])
-    combinations = {
-        "sales_rows": F.col("sales_rows") * F.col("prices") * F.col("listings"),
-        "gross_sales": times_count(F.col("gross_price"), F.col("sold_quantity") * F.col("listings")),
-    }
+    prices = summed_lookup(tables, PRICES).where(all_present("gross_price"))
+    listings = F.col("listings")
 
     def add(batch: DataFrame, draft: Draft) -> None:
-        totals = draft[CATEGORY_TOTALS]
-        priced = yearly_quantities(batch).join(prices, PRODUCT_YEAR).join(categories, "product_code")
-        both = union_all([totals, priced.withColumns(combinations).select(*totals.columns)])
-        sums = (F.sum(name).alias(name) for name in combinations)
-        draft.write(CATEGORY_TOTALS, both.groupBy("fiscal_year", "category").agg(*sums))
+        added = (
+            yearly_quantities(batch)
+            .join(prices, PRODUCT_YEAR)
+            .join(product_categories(tables[PRODUCTS]), "product_code")
+            .groupBy(*_YEAR_CATEGORY)
+            .agg(
+                F.sum(F.col("sales_rows") * matches(PRICES) * listings).alias("sales_rows"),
+                sum_of_ticks(F.col("gross_price") * F.col("sold_quantity") * listings, decimals=10).alias("gross_sales"),
+            )
+        )
+        sums = (F.sum(name).alias(name) for name in ("sales_rows", "gross_sales"))
+        draft.write(CATEGORY_TOTALS, draft[CATEGORY_TOTALS].unionByName(added).groupBy(*_YEAR_CATEGORY).agg(*sums))
         draft.write(CATEGORY_REVENUE, _with_top_three(draft[CATEGORY_TOTALS]))
 
     nothing = literal_rows(spark, [], _TOTALS_SCHEMA)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tallyfall.functions.dates import first_day, fiscal_date, fiscal_month, fiscal_year, month_index, utc_date
-from tallyfall.functions.money import deduct, times_price
+from tallyfall.functions.money import deduct, sum_of_ticks, to_ticks
 from tallyfall.functions.numbers import percent, to_millions, zero_invalid
 from tallyfall.functions.text import as_text, format_label, parse_code
 from tallyfall.sources.literals import literal_rows
@@ -60,7 +60,7 @@ def test_codes_are_ascii_digits_between_spaces(evaluate):
     assert evaluate(parse_code("c"), "c string", unreadable) == [None] * len(unreadable)
 
 
-def test_times_price_keeps_all_twenty_decimals_even_for_huge_volumes(evaluate):
+def test_ticks_keep_all_twenty_decimals_even_for_huge_volumes(evaluate):
     rows = [
         (Decimal("0.0000000001"), Decimal("0.0000000001")),
         (Decimal("-999999999999.9999999999"), Decimal("99999.9999999999")),
@@ -70,7 +70,8 @@ def test_times_price_keeps_all_twenty_decimals_even_for_huge_volumes(evaluate):
     with localcontext() as context:
         context.prec = 60
         expected = [units * price for units, price in rows]
-    assert evaluate(times_price(F.col("u"), F.col("p")), "u decimal(38,10), p decimal(15,10)", rows) == expected
+    amount = sum_of_ticks(to_ticks(F.col("u")) * to_ticks(F.col("p")))
+    assert [evaluate(amount, "u decimal(38,10), p decimal(15,10)", [row])[0] for row in rows] == expected
 
 
 def test_deduct_rounds_once_and_gives_null_on_overflow(evaluate):
