@@ -52,8 +52,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyfall", description="Sales profitability analytics on Spark.")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in commands().items():
-        description = inspect.getdoc(function)
-        command = subcommands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        description = inspect.getdoc(function).replace("``", "")
+        command = subcommands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in inspect.signature(function).parameters.values():
             if parameter.name != "spark":
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
@@ -71,7 +71,7 @@ def _option(parameter: inspect.Parameter) -> dict:
     if isinstance(default, bool):
         return option | {"action": argparse.BooleanOptionalAction}
     if parameter.name == "loads":
-        return option | {"nargs": "+", "type": _parse_load, "help": "each as NUMBER:[FIRST]:[LAST][:undated], with ISO dates"}
+        return option | {"nargs": "+", "type": _parse_load, "help": "each as NUMBER:[FIRST_DAY]:[LAST_DAY][:undated]"}
     if isinstance(default, tuple):
         return option | {"nargs": "*", "type": type(default[0])}
     return option | {"type": str if default is None else type(default)}

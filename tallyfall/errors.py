@@ -6,7 +6,7 @@ class TallyfallError(Exception):
 
 
 class ConfigurationError(TallyfallError):
-    """The Spark session lacks a setting that the work needs."""
+    """A setting or a source is not what the work needs."""
 
 
 class SchemaError(TallyfallError):

@@ -1,5 +1,7 @@
 """Column expressions. All are built from Spark's own functions and run inside the JVM."""
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +11,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def each(function: Callable[[str], Column], names: Iterable[str]) -> list[Column]:
+    """A function or aggregate applied to each of these columns, under the column's own name."""
+    return [function(name).alias(name) for name in names]

@@ -30,25 +30,30 @@ def median_polish(units: Column, first_fiscal_month: Column, sweeps: int) -> Col
 
 
 def polish_batch(series: pa.Array, offsets: np.ndarray, sweeps: int) -> pa.Array:
-    """Polish many series at once, laid out as series x year x month with NaN where one has no month."""
-    lengths = series.value_lengths().to_numpy()
-    years = -(-int((offsets + lengths).max(initial=1)) // 12)
-    cells = np.arange(years * 12).reshape(years, 12)
-    present = (cells >= offsets[:, None, None]) & (cells < (offsets + lengths)[:, None, None])
+    """Polish many series. Those that touch equally many years share one series x year x month grid."""
+    lengths, units = series.value_lengths().to_numpy(), series.flatten().to_numpy()
+    years = (offsets + lengths + 11) // 12
+    effects = np.zeros((2, len(units)))
+    for span in np.unique(years):
+        alike = years == span
+        cells = np.arange(span * 12).reshape(span, 12) - offsets[alike, None, None]
+        present = (cells >= 0) & (cells < lengths[alike, None, None])
+        months = np.repeat(alike, lengths)
+        effects[:, months] = _polish_grid(units[months], present, sweeps)
+    ends = np.concatenate([[0], lengths.cumsum()])
+    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(list(effects), ["year_level", "month_effect"]))
+
 
+def _polish_grid(units: np.ndarray, present: np.ndarray, sweeps: int) -> list[np.ndarray]:
     remainder = np.full(present.shape, np.nan)
-    remainder[present] = series.flatten().to_numpy()
-    year_level = np.zeros((len(series), years, 1))
-    month_effect = np.zeros((len(series), 1, 12))
+    remainder[present] = units
+    year_level, month_effect = np.zeros_like(remainder[:, :, :1]), np.zeros_like(remainder[:, :1, :])
     for _ in range(sweeps):
         for effect, axis in ((year_level, 2), (month_effect, 1)):
             median = _median(remainder, present.sum(axis, keepdims=True), axis)
             effect += median
             remainder -= median
-
-    effects = [np.broadcast_to(effect, present.shape)[present] for effect in (year_level, month_effect)]
-    ends = np.concatenate([[0], lengths.cumsum()])
-    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(effects, ["year_level", "month_effect"]))
+    return [np.broadcast_to(effect, present.shape)[present] for effect in (year_level, month_effect)]
 
 
 def _median(values: np.ndarray, counts: np.ndarray, axis: int) -> np.ndarray:

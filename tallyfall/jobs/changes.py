@@ -5,6 +5,7 @@ from collections import ChainMap
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfall.functions import each
 from tallyfall.functions.numbers import total
 from tallyfall.functions.predicates import all_present
 from tallyfall.operators.changes import distinct_periods, is_delete, merge_into, record_winners, split_corrections
@@ -34,7 +35,8 @@ def merge_sales_corrections(spark: SparkSession, data: Data, output: str | None
     store = TableStore(spark, output)
     if SALES not in store.current():
         with store.publish() as draft:
-            draft.write(SALES, unpriced_sales(tables).withColumn("change_id", F.lit(None).cast("bigint")), "fiscal_year")
+            uncorrected = unpriced_sales(tables).withColumn("change_id", F.lit(None).cast("bigint"))
+            draft.write(SALES, uncorrected, "fiscal_year")
 
     with store.publish() as draft:
         draft.write(quarantine_of(CORRECTIONS), invalid)
@@ -74,6 +76,6 @@ def restate_pnl_for_prices(spark: SparkSession, data: Data, output: str | None =
         for when, rows in versions.items()
     )
     names = [f"{name}_{when}" for name in _RESTATED_AMOUNTS for when in versions]
-    sums = amounts.groupBy(*PRODUCT_YEAR).agg(*(total(name).alias(name) for name in names))
+    sums = amounts.groupBy(*PRODUCT_YEAR).agg(*each(total, names))
     revisions = draft[APPLIED_REVISIONS].select(*PRODUCT_YEAR, "revision_id", F.col("gross_price").alias("new_price"))
     return revisions.join(sums, PRODUCT_YEAR)

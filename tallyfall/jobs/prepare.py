@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyfall.functions import each
 from tallyfall.functions.numbers import total
 from tallyfall.functions.predicates import all_present, any_of, first_label
 from tallyfall.functions.text import parse_code
@@ -58,8 +59,11 @@ def write_cleaned(dataset: Draft, tables: Tables) -> None:
     dataset.write_all(cleaned, yearly_partitions(cleaned))
 
     unreadable = F.isnotnull("customer_code") & F.isnull(parse_code("customer_code"))
-    losses = {f"unreadable customer codes in {name}": tables[name].where(unreadable) for name in (PRE_INVOICE, POST_INVOICE)}
-    losses[f"undated rows in {POST_INVOICE}"] = tables[POST_INVOICE].where(F.isnull("date"))
+    losses = {
+        f"unreadable customer codes in {PRE_INVOICE}": tables[PRE_INVOICE].where(unreadable),
+        f"unreadable customer codes in {POST_INVOICE}": tables[POST_INVOICE].where(unreadable),
+        f"undated rows in {POST_INVOICE}": tables[POST_INVOICE].where(F.isnull("date")),
+    }
     dataset.notes["losses"] = count_rows(losses)
     for what, rows in dataset.notes["losses"].items():
         logger.log(logging.WARNING if rows else logging.INFO, "%d %s", rows, what)
@@ -105,16 +109,18 @@ def narrow_quantities(spark: SparkSession, data: Data, output: str | None = None
     with TableStore(spark, output).publish() as draft:
         draft.write_all(narrowed, yearly_partitions(narrowed))
 
-    rows = union_all(
-        table.select(F.lit(name).alias("table_name"), "fiscal_year", F.lit(side).alias("side"), F.col(quantity).alias("units"))
-        for name, quantity in QUANTITIES.items()
-        for side, table in (("stored", draft[name]), ("rejected", with_fiscal_year(draft[quarantine_of(name)])))
-    )
-    measures = []
-    for side in ("stored", "rejected"):
-        on_side = F.col("side") == side
-        measures += [F.count_if(on_side).alias(f"{side}_rows"), total(F.when(on_side, F.col("units"))).alias(f"{side}_quantity")]
-    return rows.groupBy("table_name", "fiscal_year").agg(*measures)
+    def tallied(name: str, side: str, rows: DataFrame) -> DataFrame:
+        return rows.select(
+            F.lit(name).alias("table_name"),
+            "fiscal_year",
+            F.lit(1).alias(f"{side}_rows"),
+            F.col(QUANTITIES[name]).alias(f"{side}_quantity"),
+        )
+
+    stored = [tallied(name, "stored", draft[name]) for name in QUANTITIES]
+    rejected = [tallied(name, "rejected", with_fiscal_year(draft[quarantine_of(name)])) for name in QUANTITIES]
+    sums = each(total, ("stored_rows", "stored_quantity", "rejected_rows", "rejected_quantity"))
+    return union_all(stored + rejected).groupBy("table_name", "fiscal_year").agg(*sums)
 
 
 def split_deductions_by_year(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -160,6 +166,6 @@ def keyed_fact_layout(spark: SparkSession, data: Data, output: str | None = None
         .agg(
             F.count_if("is_sale").alias("sales_rows"),
             F.count_if(~F.col("is_sale")).alias("forecast_rows"),
-            *(total(quantity).alias(quantity) for quantity in QUANTITIES.values()),
+            *each(total, QUANTITIES.values()),
         )
     )

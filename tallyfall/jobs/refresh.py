@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfall.functions import each
 from tallyfall.functions.measures import SUBTOTALS
 from tallyfall.functions.numbers import total
 from tallyfall.jobs.ingest import checked_sources, write_consolidated, write_snapshot
@@ -58,7 +59,7 @@ def refresh_all_stages(
     prepared = stage("prepared", lambda draft: write_cleaned(draft, snapshot))
     stage("reports", lambda draft: draft.write_all(_reports(spark, prepared)))
 
-    sums = (total(name).alias(name) for name in ("sold_quantity", *SUBTOTALS))
+    sums = each(total, ("sold_quantity", *SUBTOTALS))
     yearly = prepared[SALES].groupBy("fiscal_year")
     return yearly.agg(F.count("*").alias("pnl_rows"), F.count("net_profit").alias("complete_rows"), *sums)
 

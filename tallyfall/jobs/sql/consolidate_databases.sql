@@ -9,7 +9,8 @@ WITH stored AS (
     GROUP BY table_name
 ), years AS (
     SELECT DISTINCT table_name,
-           CASE column_name WHEN 'date' THEN year(cell::DATE + INTERVAL 4 MONTH)::INT WHEN 'fiscal_year' THEN cell::INT END AS year
+           CASE column_name WHEN 'date' THEN year(cell::DATE + INTERVAL 4 MONTH)::INT
+                WHEN 'fiscal_year' THEN cell::INT END AS year
     FROM raw_cells
 )
 SELECT table_name, rows AS source_rows, rows AS target_rows, true AS counts_match, column_list,

@@ -9,8 +9,10 @@ WITH stored (table_name, no_customer, profit) AS (
     UNION ALL SELECT 'manufacturing_cost', false, NULL FROM manufacturing_cost
     UNION ALL SELECT 'freight_cost', false, NULL FROM freight_cost
     UNION ALL SELECT 'pre_invoice_deductions', customer_code IS NULL, NULL FROM coded_pre_invoice
-    UNION ALL SELECT 'post_invoice_deductions_18_20', customer_code IS NULL, NULL FROM coded_post_invoice WHERE year(date) <= 2020
-    UNION ALL SELECT 'post_invoice_deductions_21_22', customer_code IS NULL, NULL FROM coded_post_invoice WHERE year(date) > 2020
+    UNION ALL SELECT 'post_invoice_deductions_18_20', customer_code IS NULL, NULL
+    FROM coded_post_invoice WHERE year(date) <= 2020
+    UNION ALL SELECT 'post_invoice_deductions_21_22', customer_code IS NULL, NULL
+    FROM coded_post_invoice WHERE year(date) > 2020
 )
 SELECT table_name, count(no_customer) AS row_count, column_list,
        count(*) FILTER (no_customer) AS null_customer_codes, coalesce(sum(profit), 0)::DOUBLE AS net_profit

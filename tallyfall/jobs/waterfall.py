@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfall.functions import each
 from tallyfall.functions.dates import month_start
 from tallyfall.functions.measures import MEASURES
 from tallyfall.functions.money import deduct, to_money
@@ -62,7 +63,7 @@ def _one_row_per_key(tables: Tables, name: str) -> DataFrame:
     keys, values, _ = LOOKUPS[name]
     verdict = F.when(any_of(F.min(value) != F.max(value) for value in values), "conflict").otherwise("ok")
     usable = lookup_table(tables, name).where(all_present(*keys, *values))
-    per_key = usable.groupBy(*keys).agg(*(F.min(value).alias(value) for value in values), verdict.alias(f"{name}_verdict"))
+    per_key = usable.groupBy(*keys).agg(*each(F.min, values), verdict.alias(f"{name}_verdict"))
     return forget_partitioning(per_key)
 
 
@@ -154,7 +155,7 @@ def incremental_pnl_load(
     return (
         store.current()[WATERFALL]
         .groupBy("month_start", "load_number")
-        .agg(F.count("*").alias("pnl_rows"), *(total(name).alias(name) for name in ("gross_sales", "net_profit")))
+        .agg(F.count("*").alias("pnl_rows"), *each(total, ("gross_sales", "net_profit")))
     )
 
 

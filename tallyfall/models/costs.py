@@ -92,7 +92,7 @@ def _improve(points: DataFrame, lines: DataFrame, by: str, threshold: float) ->
     pull = F.greatest(F.least(residual, F.lit(threshold)), F.lit(-threshold))
     is_near = F.abs(residual) <= threshold
     weights = {"near": is_near.cast("double"), "far": F.when(is_near, 0.0).otherwise(pull / residual)}
-    powers = (F.lit(1.0), x, x * x)
+    powers = list(enumerate((F.lit(1.0), x, x * x)))
     measured = (
         forget_partitioning(points.join(forget_partitioning(lines), by))
         .select(by, "x", "y", "middle", "reach", F.inline("candidates"))
@@ -102,7 +102,7 @@ def _improve(points: DataFrame, lines: DataFrame, by: str, threshold: float) ->
             F.sum(pull * (residual - pull / 2)).alias("loss"),
             F.sum(pull).alias("pull0"),
             F.sum(pull * x).alias("pull1"),
-            *(F.sum(weight * power).alias(f"{name}{k}") for name, weight in weights.items() for k, power in enumerate(powers)),
+            *(F.sum(weight * power).alias(f"{name}{k}") for name, weight in weights.items() for k, power in powers),
         )
     )
 

@@ -64,7 +64,11 @@ def predict_demand(spark: SparkSession, data: Data, model: str) -> DataFrame:
 def _predict(examples: DataFrame, model: LinearModel) -> DataFrame:
     units = F.expm1(F.greatest(F.col("plan") + model.value(), F.lit(0.0)))
     return examples.select(
-        "product_code", first_day("month").alias("month_start"), "actual_units", "planned_units", units.alias("predicted_units")
+        "product_code",
+        first_day("month").alias("month_start"),
+        "actual_units",
+        "planned_units",
+        units.alias("predicted_units"),
     )
 
 

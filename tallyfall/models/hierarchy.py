@@ -77,7 +77,8 @@ def hierarchical_demand_forecast(
     widths = members.groupBy("level").agg(F.percentile_approx(miss, coverage).alias("width"))
     units = or_zero("forecast")
     margin = F.col("width") * _typical_error(units)
-    return join_summary(members, widths, ["level"]).select(
+    width_by_level = widths.agg(F.map_from_entries(F.collect_list(F.struct("level", "width")))).scalar()
+    return members.withColumn("width", F.try_element_at(width_by_level, F.col("level"))).select(
         "level",
         *_MEMBER,
         first_day(last + F.col("step")).alias("month_start"),
@@ -97,8 +98,8 @@ def _category_forecasts(tables: Tables, categories: DataFrame, last: int, plan_m
 
     The plan is first scaled by how sales compared with it over the year up to the run's origin.
     """
-    units = product_units(tables).join(categories, "product_code", "left").withColumn("category", or_unknown("category"))
-    series = category_series(units, tables[SALES], MONTHS_PER_YEAR)
+    units = product_units(tables).join(categories, "product_code", "left")
+    series = category_series(units.withColumn("category", or_unknown("category")), tables[SALES], MONTHS_PER_YEAR)
     category = Window.partitionBy("category")
     for run, lag in _RUNS.items():
         step = F.col("month") - (last - lag)
@@ -110,7 +111,7 @@ def _category_forecasts(tables: Tables, categories: DataFrame, last: int, plan_m
         blended = F.when((step <= plan_months) & (plan > 0), (F.col(run) + plan) / 2).otherwise(F.col(run))
         has_trend = F.col("first_month") < last - lag
         series = with_seasonal_trend(series, F.lit(last - lag), run).withColumn(run, F.when(has_trend, blended))
-    aligned = series.withColumns({run: F.lag(run, lag).over(category.orderBy("month")) for run, lag in _RUNS.items() if lag})
+    aligned = series.withColumn("replay", F.lag("replay", _RUNS["replay"]).over(category.orderBy("month")))
     return aligned.where(F.col("month") > last).select("category", (F.col("month") - last).alias("step"), *_RUNS)
 
 

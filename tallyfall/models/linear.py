@@ -39,7 +39,8 @@ class LinearModel:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as rows of ``feature`` and ``weight``."""
-        return literal_rows(spark, [(_INTERCEPT, self.intercept), *self.weights.items()], "feature string, weight double")
+        rows = [(_INTERCEPT, self.intercept), *self.weights.items()]
+        return literal_rows(spark, rows, "feature string, weight double")
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "LinearModel":

@@ -1,4 +1,4 @@
-"""Telling a product's own margin from that of the customers who happen to buy it, and the other way round."""
+"""Telling a product's own margin from that of the customers who happen to buy it, and vice versa."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,8 @@ def mix_adjusted_margins(spark: SparkSession, data: Data, sweeps: int = 10) -> D
         against_customers = _with_effect(pairs, customers, "customer_code")
 
     overall = pairs.agg(_weighted_mean(F.col("weighted_margin"))).scalar()
-    return _report("product", products, F.col("effect")).union(_report("customer", customers, overall + F.col("effect")))
+    effect = F.col("effect")
+    return _report("product", products, effect).union(_report("customer", customers, overall + effect))
 
 
 def _weighted_mean(weighted: Column) -> Column:
@@ -55,7 +56,9 @@ def _refit(pairs: DataFrame, key: str) -> DataFrame:
 
 
 def _report(kind: str, effects: DataFrame, adjusted: Column) -> DataFrame:
-    code = F.col(f"{kind}_code").cast("string")
     return effects.select(
-        F.lit(kind).alias("entity_kind"), code.alias("entity_code"), "raw_margin_pct", adjusted.alias("adjusted_margin_pct")
+        F.lit(kind).alias("entity_kind"),
+        F.col(f"{kind}_code").cast("string").alias("entity_code"),
+        "raw_margin_pct",
+        adjusted.alias("adjusted_margin_pct"),
     )

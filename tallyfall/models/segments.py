@@ -6,6 +6,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfall.functions import each
 from tallyfall.functions.numbers import as_double, exceeds_noise
 from tallyfall.functions.predicates import all_present
 from tallyfall.models.linear import feature_vector
@@ -65,7 +66,7 @@ def _profiles(tables: Tables) -> DataFrame:
         plausible_rates(PRE_INVOICE, "pre_invoice_discount_pct", pre_discount),
         plausible_rates(POST_INVOICE, "discounts_pct", post_discount),
     ]
-    means = union_all(observations).groupBy("customer_code").agg(*(F.avg(trait).alias(trait) for trait in _TRAITS))
+    means = union_all(observations).groupBy("customer_code").agg(*each(F.avg, _TRAITS))
     return means.where(all_present("customer_code", *_TRAITS))
 
 
@@ -80,7 +81,7 @@ def _scaling(profiles: DataFrame) -> DataFrame:
 
 def _standardised(profiles: DataFrame, scaling: DataFrame) -> DataFrame:
     scaled = {trait: (F.col(trait) - mean) / stddev for trait, mean, stddev in scaling.collect() if stddev}
-    return profiles.withColumns({name: scaled.get(trait, F.lit(0.0)) for name, trait in zip(_SCALED, _TRAITS, strict=True)})
+    return profiles.withColumns({f"scaled_{trait}": scaled.get(trait, F.lit(0.0)) for trait in _TRAITS})
 
 
 def _fit_centres(points: DataFrame, segments: int) -> list[list[float]]:
@@ -89,7 +90,8 @@ def _fit_centres(points: DataFrame, segments: int) -> list[list[float]]:
         return []
     # The seeded start depends on how rows are laid out, so the layout is made to depend on the rows alone.
     tasks = math.ceil(customers / _CUSTOMERS_PER_TASK)
-    vectors = points.repartition(tasks, "customer_code").sortWithinPartitions("customer_code").select(feature_vector(_SCALED))
+    laid_out = points.repartition(tasks, "customer_code").sortWithinPartitions("customer_code")
+    vectors = laid_out.select(feature_vector(_SCALED))
 
     def fit(seed: int) -> tuple[float, list[list[float]]]:
         fitted = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3).fit(vectors)

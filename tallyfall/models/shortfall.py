@@ -13,7 +13,6 @@ from tallyfall.functions.dates import MONTHS_PER_YEAR, first_day
 from tallyfall.functions.numbers import or_zero, ratio
 from tallyfall.functions.predicates import all_present
 from tallyfall.models.linear import LinearModel, fit_logistic
-from tallyfall.operators.joins import join_summary
 from tallyfall.operators.lookups import lowest_per_key
 from tallyfall.operators.series import latest_month, sold_and_planned
 from tallyfall.schemas import PRODUCT_CUSTOMER, PRODUCTS, SALES
@@ -49,8 +48,9 @@ def shortfall_risk_model(spark: SparkSession, data: Data, output: str | None = N
     cut_off = last - MONTHS_PER_YEAR
     lines = materialize(_planned_lines(tables).where(month <= last))
 
-    earlier_records = _track_records(lines.where(month <= cut_off - MONTHS_PER_YEAR))
-    examples = _with_records(lines.where(month.between(cut_off - MONTHS_PER_YEAR + 1, cut_off)), earlier_records)
+    year_before = cut_off - MONTHS_PER_YEAR
+    records = {name: materialize(rows) for name, rows in _track_records(lines.where(month <= year_before)).items()}
+    examples = _with_records(lines.where(month.between(year_before + 1, cut_off)), records)
     model = fit_logistic(materialize(examples.select(*_FEATURES, "exceeded")), _FEATURES, F.col("exceeded"))
 
     with TableStore(spark, output).publish() as draft:
@@ -94,7 +94,7 @@ def _track_records(past_lines: DataFrame) -> dict[str, DataFrame]:
 
 def _with_records(lines: DataFrame, records: Tables) -> DataFrame:
     for name, key in _RECORDS.items():
-        lines = join_summary(lines, records[name], [key])
+        lines = lines.join(records[name], key, "left")
     plan = F.greatest("forecast_quantity", F.lit(0))
     return lines.fillna(0.0, list(_RECORDS)).withColumns({"log_plan": F.log1p(plan), "inverse_plan": 1 / (1 + plan)})
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfall.functions import each
 from tallyfall.functions.dates import fiscal_year
 from tallyfall.functions.money import sum_of_ticks, to_ticks
 from tallyfall.functions.numbers import or_zero, percent, to_millions, total, zero_invalid
@@ -57,7 +58,7 @@ def dense_sum(rows: DataFrame, measure: str, tables: Tables, by: str = "category
 def sum_by_category(totals: DataFrame, products: DataFrame, amounts: Sequence[str], by: str, period: str) -> DataFrame:
     """Exact sums of dated totals per category and period. They count once for each listing of their product."""
     listed = totals.where(all_present(period)).join(product_categories(products, by), "product_code")
-    return listed.groupBy(by, period).agg(*(sum_of_ticks(F.col(name) * F.col("listings")).alias(name) for name in amounts))
+    return repeated(listed, amounts, F.col("listings")).groupBy(by, period).agg(*each(sum_of_ticks, amounts))
 
 
 def yearly_millions(tables: Tables, measure: str, by: str = "category") -> DataFrame:
@@ -100,7 +101,8 @@ def category_sums(tables: Tables, by: str = "category", weighted: bool = False)
 
 def in_millions(sums: DataFrame) -> DataFrame:
     """Replace each of the ``AMOUNTS`` by its unrounded ``<name>_millions``."""
-    return sums.select(*(to_millions(name).alias(f"{name}_millions") if name in AMOUNTS else name for name in sums.columns))
+    scaled = {name: to_millions(name).alias(f"{name}_millions") for name in AMOUNTS}
+    return sums.select(*(scaled.get(name, name) for name in sums.columns))
 
 
 def with_margins(sums: DataFrame) -> DataFrame:

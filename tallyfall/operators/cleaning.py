@@ -72,8 +72,8 @@ def _checked_cast(field: StructField, target: DataType) -> Column:
     if isinstance(field.dataType, (FloatType, DoubleType)):
         value = finite_or_null(value)
     cast = value.try_cast(target)
-    failure = F.raise_error(F.concat(F.lit(f"{field.name} does not fit {target.simpleString()}: "), value.cast("string")))
-    return F.when(value.isNotNull() & cast.isNull(), failure).otherwise(cast).alias(field.name)
+    message = F.concat(F.lit(f"{field.name} does not fit {target.simpleString()}: "), value.cast("string"))
+    return F.when(value.isNotNull() & cast.isNull(), F.raise_error(message)).otherwise(cast).alias(field.name)
 
 
 def conform_tables(spark: SparkSession, source: Tables, names: Sequence[str]) -> dict[str, DataFrame]:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfall.functions import each
 from tallyfall.functions.dates import MONTHS_PER_YEAR, month_index
 from tallyfall.functions.numbers import WIDE_INTEGER, or_zero, ratio
 from tallyfall.functions.trend import centred_month, trend_value
@@ -19,7 +20,7 @@ def product_units(tables: Tables) -> DataFrame:
     keys = ("product_code", month_index("date").alias("month"))
     sales = tables[SALES].select(*keys, or_zero("sold_quantity").alias("sold_quantity"))
     plans = tables[FORECASTS].select(*keys, F.col("forecast_quantity").alias("planned_quantity"))
-    return union_all([sales, plans]).groupBy("product_code", "month").agg(*(F.sum(name).alias(name) for name in _QUANTITIES))
+    return union_all([sales, plans]).groupBy("product_code", "month").agg(*each(F.sum, _QUANTITIES))
 
 
 def category_series(units: DataFrame, sales: DataFrame, months_ahead: int = 0) -> DataFrame:
@@ -27,7 +28,7 @@ def category_series(units: DataFrame, sales: DataFrame, months_ahead: int = 0) -
 
     It runs from the ``first_month`` of all sales to ``months_ahead`` after their ``last_month``.
     """
-    monthly = units.groupBy("category", "month").agg(*(F.sum(name).alias(name) for name in _QUANTITIES))
+    monthly = units.groupBy("category", "month").agg(*each(F.sum, _QUANTITIES))
     first, last = F.col("first_month"), F.col("last_month") + months_ahead
     selling = (
         with_span(monthly, sales)
@@ -50,7 +51,8 @@ def with_seasonal_trend(series: DataFrame, last_trained: Column, name: str) -> D
     centred = centred_month(month, first, last_trained)
 
     category = Window.partitionBy("category")
-    line = trend_value(last_trained - first + 1, F.sum(units).over(category), F.sum(centred * units).over(category), centred)
+    values, moment = F.sum(units).over(category), F.sum(centred * units).over(category)
+    line = trend_value(last_trained - first + 1, values, moment, centred)
     season = F.avg(F.when(training & (F.col("line") > 0), ratio("sold_quantity", "line")))
     index = F.coalesce(season.over(Window.partitionBy("category", F.pmod(month, MONTHS_PER_YEAR))), F.lit(1.0))
     forecast = F.greatest("line", F.lit(0.0)) * F.greatest(index, F.lit(0.0))

@@ -8,16 +8,59 @@ joins in that shape. None forces a broadcast: Spark broadcasts a side only once
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfall.functions.predicates import all_present
+
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
+# A key is crowded if it holds one in this many rows of a lookup, so no more than this many keys are.
+_CROWDED_ONE_IN = 1_000
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _setting_in_bytes(spark: SparkSession, key: str) -> int:
+    value = spark.conf.get(key)
+    return -1 if value.startswith("-") else spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(value)
+
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate of ``df`` is within the session's broadcast threshold."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return _estimated_bytes(df) <= _setting_in_bytes(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def crowded_keys(lookup: DataFrame, keys: list[str]) -> Column | None:
+    """A condition that picks the few keys which hold a large part of a lookup, or None if it has none.
+
+    They are found by a sketch in one scan of the keys. A lookup too small to overload a task is not scanned.
+    """
+    limit = _setting_in_bytes(lookup.sparkSession, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
+    if _estimated_bytes(lookup) <= limit:
+        return None
+    # Each part is preceded by its length, so that different keys never give the same text.
+    parts = [F.col(key).cast("string") for key in keys]
+    key = F.concat(*(F.concat(F.length(part).cast("string"), F.lit(":"), part) for part in parts))
+    commonest = F.call_function("approx_top_k", key, F.lit(_CROWDED_ONE_IN))
+    counted = lookup.where(all_present(*keys)).agg(F.count("*").alias("rows"), commonest.alias("commonest"))
+    crowded = counted.select("rows", F.inline("commonest")).where(F.col("count") > 1 + F.col("rows") / _CROWDED_ONE_IN)
+    found = [row.item for row in crowded.collect()]
+    return F.coalesce(key.isin(found), F.lit(False)) if found else None
+
+
+def left_join(rows: DataFrame, lookup: DataFrame, keys: list[str], crowded: Column | None = None) -> DataFrame:
+    """A left join that can also split the lookup's own ``crowded_keys``.
+
+    Spark splits only the left side of a left join, but both sides of an inner one. A crowded key always has a
+    match, so for those keys the two joins give the same rows.
+    """
+    if crowded is None:
+        return rows.join(lookup, keys, "left")
+    ordinary = rows.where(~crowded).join(lookup.where(~crowded), keys, "left")
+    return forget_partitioning(ordinary).union(rows.where(crowded).join(lookup.where(crowded), keys))
 
 
 def forget_partitioning(df: DataFrame) -> DataFrame:

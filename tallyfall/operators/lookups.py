@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyfall.functions.predicates import all_present
 from tallyfall.operators.cleaning import with_integer_customer
-from tallyfall.operators.joins import fits_broadcast, forget_partitioning, repeat_per_period
+from tallyfall.operators.joins import crowded_keys, fits_broadcast, forget_partitioning, left_join, repeat_per_period
 from tallyfall.operators.ranking import top_k_per_group
 from tallyfall.schemas import (
     CUSTOMER_YEAR,
@@ -57,6 +57,16 @@ def lookup_table(tables: Tables, name: str) -> DataFrame:
     return table.select(*keys, *values, *labels)
 
 
+def attach_unsummed(sales: DataFrame, lookups: Tables) -> DataFrame:
+    """As ``attach_all``, for lookups as they were delivered, in which one key may hold a great many rows."""
+    crowded = {name: crowded_keys(lookup, LOOKUPS[name].keys) for name, lookup in lookups.items()}
+    if all(keys is None for keys in crowded.values()):
+        return attach_all(sales, lookups)
+    for name in filter(lookups.__contains__, LOOKUPS):
+        sales = left_join(sales, lookups[name], LOOKUPS[name].keys, crowded[name])
+    return sales
+
+
 def attach_all(sales: DataFrame, lookups: Tables) -> DataFrame:
     """Left-join whichever of the six lookups are given, shuffling sales at most three times.
 

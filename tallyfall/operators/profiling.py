@@ -114,8 +114,8 @@ class ValueTally:
         has to sort all the values of a column.
         """
         values = self._tally.where(self._has_value)
-        most_first = Window.partitionBy("column_id").orderBy(F.desc("rows"))
-        ranks = values.select("column_id", "rows").distinct().withColumn("frequency_rank", F.dense_rank().over(most_first))
+        rank = F.dense_rank().over(Window.partitionBy("column_id").orderBy(F.desc("rows")))
+        ranks = values.select("column_id", "rows").distinct().withColumn("frequency_rank", rank)
         value_text = F.coalesce(*(as_text(slot, data_type) for slot, data_type in self._slots.items()))
         return values.join(ranks.join(self._columns, "column_id"), ["column_id", "rows"]).select(
             *COLUMN, value_text.alias("value_text"), F.col("rows").alias("row_count"), "frequency_rank"

@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfall.functions import each
 from tallyfall.functions.dates import month_index
 from tallyfall.functions.numbers import or_zero
-from tallyfall.functions.predicates import all_present
+from tallyfall.functions.predicates import all_present, first_label
 from tallyfall.operators.joins import union_all
-from tallyfall.schemas import FORECASTS, PRODUCT_CUSTOMER, SALES
+from tallyfall.schemas import PRODUCT_CUSTOMER, QUANTITIES, SALES
 from tallyfall.sources.base import Tables
 
 
@@ -71,7 +72,8 @@ def product_arrays(sales: DataFrame, min_months: int = 1) -> DataFrame:
 
     def with_idle_months(entry: Column, place: Column) -> Column:
         following = F.coalesce(F.get("sold", place + 1)["month"], F.col("last_month") + 1)
-        return F.concat(F.array(entry["units"]), F.array_repeat(F.lit(0).cast("bigint"), following - entry["month"] - 1))
+        idle = F.array_repeat(F.lit(0).cast("bigint"), following - entry["month"] - 1)
+        return F.concat(F.array(entry["units"]), idle)
 
     return (
         observed.withColumn("last_month", latest_month(sales, ["product_code"]))
@@ -82,16 +84,15 @@ def product_arrays(sales: DataFrame, min_months: int = 1) -> DataFrame:
 
 def sold_and_planned(tables: Tables, keys: Sequence[str]) -> DataFrame:
     """Both facts summed per ``keys`` and month, in one shuffle. A side without rows has a null quantity."""
-    both = [monthly_rows(tables[SALES], keys, "sold_quantity"), monthly_rows(tables[FORECASTS], keys, "forecast_quantity")]
-    sums = (F.sum(name).alias(name) for name in ("sold_quantity", "forecast_quantity"))
-    return union_all(both).groupBy(*keys, "month").agg(*sums)
+    both = union_all(monthly_rows(tables[fact], keys, quantity) for fact, quantity in QUANTITIES.items())
+    return both.groupBy(*keys, "month").agg(*each(F.sum, QUANTITIES.values()))
 
 
 def forecast_lines(tables: Tables) -> DataFrame:
     """Sold and forecast units per product, customer and month, up to the latest month with sales."""
     sold, planned = or_zero("sold_quantity"), or_zero("forecast_quantity")
-    found_in = (
-        F.when(F.isnull("forecast_quantity"), "sales_only").when(F.isnull("sold_quantity"), "forecast_only").otherwise("both")
+    found_in = first_label(
+        sales_only=F.isnull("forecast_quantity"), forecast_only=F.isnull("sold_quantity"), both=F.lit(True)
     )
     return (
         sold_and_planned(tables, PRODUCT_CUSTOMER)

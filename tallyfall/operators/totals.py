@@ -6,7 +6,7 @@ only multiplies sums by its number of matches. Repeated keys cannot blow the wor
 lookups meet yearly sums, not single sales.
 
 A row here stands for ``pnl_rows`` waterfall rows. They are merged only if the same values are null in them, so
-nulls propagate and can be filtered on just as in single rows.
+nulls propagate just as in single rows.
 """
 
 import math
@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfall.functions import each
 from tallyfall.functions.dates import month_index
 from tallyfall.functions.measures import MEASURES, SUBTOTALS, Rate
 from tallyfall.functions.money import TICKS_PER_UNIT, to_ticks
@@ -37,6 +38,7 @@ from tallyfall.schemas import (
 from tallyfall.sources.base import Tables
 
 _COUNTS = ("pnl_rows", "sold_quantity")
+_PAIR_YEAR = (*PRODUCT_YEAR, "customer_code")
 
 
 def waterfall_totals(tables: Tables, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -44,7 +46,8 @@ def waterfall_totals(tables: Tables, measures: Sequence[str], by: Sequence[str]
 
     The measures are in ticks; add them up with ``sum_of_ticks``. Ties and break-evens therefore don't depend on
     how the data is partitioned. ``by`` may name ``month``, ``customer_code`` and columns of the customer's account.
-    A prepared dataset is summed as stored, if it holds all that is asked for.
+    ``is_complete`` marks the rows that have all the measures. A prepared dataset is summed as stored, if it holds
+    all that is asked for.
     """
     keys = [*PRODUCT_YEAR, *by]
     if is_waterfall(tables[SALES]) and {*measures, *by} <= {*SUBTOTALS, "month", "customer_code"}:
@@ -52,11 +55,12 @@ def waterfall_totals(tables: Tables, measures: Sequence[str], by: Sequence[str]
 
     rates = list(dict.fromkeys(rate for name in measures for rate in MEASURES[name].rates))
     sales = unpriced_sales(tables)
-    totals = _with_deductions(sales, tables, [rate for rate in rates if rate.lookup == POST_INVOICE], "month" in by)
+    deducted = [rate for rate in rates if rate.lookup == POST_INVOICE]
+    totals = _with_deductions(sales, tables, deducted, by) if deducted else _with_deduction_repeats(sales, tables, by)
     totals = _with_customer_rates(totals, sales, tables, rates, by)
     if "customer_code" not in by:
-        totals = _merge(totals, keys, ["sold_quantity", *(rate.name for rate in rates)])
-    return forget_partitioning(_priced(totals, tables, measures).select(*keys, *_COUNTS, *measures))
+        totals = _merge(totals, [*keys, "is_complete"], ["sold_quantity", *(rate.name for rate in rates)])
+    return forget_partitioning(_priced(totals, tables, measures).select(*keys, "is_complete", *_COUNTS, *measures))
 
 
 def yearly_quantities(sales: DataFrame) -> DataFrame:
@@ -93,17 +97,29 @@ def repeated(totals: DataFrame, sums: Sequence[str], times: Column) -> DataFrame
     return totals.withColumns({name: F.col(name) * times for name in sums})
 
 
-def _with_deductions(sales: DataFrame, tables: Tables, rates: Sequence[Rate], monthly: bool) -> DataFrame:
-    """Line sales up with their post-invoice deductions. From here on, a rate's column holds quantity times rate."""
+def _with_deduction_repeats(sales: DataFrame, tables: Tables, by: Sequence[str]) -> DataFrame:
+    """When no post-invoice rate is wanted, only the few keys that repeat in that table make a difference."""
+    times = matches(POST_INVOICE)
+    repeats = summed_lookup(tables, POST_INVOICE, rates=()).where(times > 1)
+    counted = repeated(sales.withColumn("pnl_rows", F.lit(1)).join(repeats, SALE_KEY, "left"), _COUNTS, times)
+    if "month" in by:
+        return counted.withColumn("month", month_index("date"))
+    return _merge(counted, _PAIR_YEAR, ["sold_quantity"])
+
+
+def _with_deductions(sales: DataFrame, tables: Tables, rates: Sequence[Rate], by: Sequence[str]) -> DataFrame:
+    """Line sales up with their post-invoice deductions. From here on, a rate's column holds quantity times rate.
+
+    A key gives up to three rows: for its combinations with usable rates, without them, and without a quantity.
+    """
     deductions = lookup_table(tables, POST_INVOICE).where(all_present(*SALE_KEY))
-    is_rated = all_present(*LOOKUPS[POST_INVOICE].values) if rates else F.lit(False)
+    is_rated = all_present(*LOOKUPS[POST_INVOICE].values)
     sides = [
         sales.select(*SALE_KEY, "sold_quantity", F.lit(True).alias("is_sale")),
         deductions.select(*SALE_KEY, *(F.when(is_rated, rate.value()).alias(rate.name) for rate in rates)),
     ]
     quantity, quantified = F.sum("sold_quantity"), F.count("sold_quantity")
-    matched = F.greatest(F.count("*") - F.count("is_sale"), F.lit(1))
-    rated = F.count(rates[0].name) if rates else F.lit(0)
+    matched, rated = F.greatest(F.count("*") - F.count("is_sale"), F.lit(1)), F.count(rates[0].name)
     sums = {
         "rated_rows": quantified * rated,
         "rated_quantity": quantity * rated,
@@ -114,9 +130,8 @@ def _with_deductions(sales: DataFrame, tables: Tables, rates: Sequence[Rate], mo
     }
     per_key = union_all(sides).groupBy(*SALE_KEY).agg(*(value.alias(name) for name, value in sums.items()))
     totals = with_fiscal_year(per_key).withColumn("month", month_index("date"))
-    keys = [*PRODUCT_YEAR, "customer_code", *(["month"] if monthly else [])]
-    if not monthly:
-        totals = totals.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums))
+    if "month" not in by:
+        totals = totals.groupBy(*_PAIR_YEAR).agg(*each(F.sum, sums))
 
     names = [rate.name for rate in rates]
     nulls = [F.lit(None)] * len(rates)
@@ -126,15 +141,17 @@ def _with_deductions(sales: DataFrame, tables: Tables, rates: Sequence[Rate], mo
         *("unrated_rows", "unrated_quantity", *nulls),
         *("empty_rows", F.lit(None), *nulls),
     )
+    keys = [name for name in totals.columns if name not in sums]
     return totals.select(*keys, kinds.alias(*_COUNTS, *names)).where(F.col("pnl_rows") > 0)
 
 
 def _with_customer_rates(
     totals: DataFrame, sales: DataFrame, tables: Tables, rates: Sequence[Rate], by: Sequence[str]
 ) -> DataFrame:
-    own_rates = {name: [rate for rate in rates if rate.lookup == name] for name in (PRE_INVOICE, CUSTOMERS, FREIGHT)}
     account = ["market", *(label for label in LOOKUPS[CUSTOMERS].labels if label in by)]
-    lookups = {name: summed_lookup(tables, name, own, account if name == CUSTOMERS else ()) for name, own in own_rates.items()}
+    lookups = {CUSTOMERS: summed_lookup(tables, CUSTOMERS, rates=(), by=account)}
+    for name in (PRE_INVOICE, FREIGHT):
+        lookups[name] = summed_lookup(tables, name, [rate for rate in rates if rate.lookup == name])
 
     def combinations(without: str | None = None) -> Column:
         return math.prod(matches(name) for name in lookups if name != without)
@@ -143,7 +160,8 @@ def _with_customer_rates(
     for rate in rates:
         weight = F.col("sold_quantity") * combinations(rate.lookup) if rate.lookup in lookups else combinations()
         sums[rate.name] = F.col(rate.name) * weight
-    return attach_customer_terms(totals, lookups, sales).withColumns(sums)
+    is_complete = all_present("sold_quantity", *(rate.name for rate in rates))
+    return attach_customer_terms(totals, lookups, sales).withColumns({"is_complete": is_complete, **sums})
 
 
 def _priced(totals: DataFrame, tables: Tables, measures: Sequence[str]) -> DataFrame:
@@ -156,17 +174,21 @@ def _priced(totals: DataFrame, tables: Tables, measures: Sequence[str]) -> DataF
         amount = price * measure.combine(to_ticks(quantity), [F.col(rate.name) for rate in measure.rates])
         sums[name] = measure.take(amount, spend) if measure.with_unit_cost else amount
     lookups = {name: summed_lookup(tables, name) for name in (PRICES, UNIT_COSTS)}
-    return attach_prices(totals, lookups).withColumns(sums)
+    is_complete = F.col("is_complete") & all_present("gross_price")
+    if any(MEASURES[name].with_unit_cost for name in measures):
+        is_complete &= all_present("manufacturing_cost")
+    return attach_prices(totals, lookups).withColumns({"is_complete": is_complete, **sums})
 
 
 def _stored_totals(waterfall: DataFrame, measures: Sequence[str], keys: Sequence[str]) -> DataFrame:
     amounts = {name: F.col(name).cast("decimal(26,10)") for name in measures}
     rows = waterfall.withColumns({"month": month_index("date"), "pnl_rows": F.lit(1), **amounts})
     ticks = {name: to_ticks(F.col(name)) * TICKS_PER_UNIT for name in measures}
-    return _merge(rows, keys, ["sold_quantity", *measures]).withColumns(ticks)
+    merged = _merge(rows, keys, ["sold_quantity", *measures])
+    return merged.withColumns({"is_complete": all_present(*measures), **ticks})
 
 
 def _merge(totals: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
     gaps = sum(F.isnull(name).cast("int") * 2**place for place, name in enumerate(sums))
-    merged = totals.groupBy(*keys, gaps.alias("gaps")).agg(*(F.sum(name).alias(name) for name in ("pnl_rows", *sums)))
+    merged = totals.groupBy(*keys, gaps.alias("gaps")).agg(*each(F.sum, ("pnl_rows", *sums)))
     return merged.drop("gaps")

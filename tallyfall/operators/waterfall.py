@@ -8,7 +8,7 @@ from tallyfall.errors import SchemaError
 from tallyfall.functions.measures import MEASURES, SUBTOTALS
 from tallyfall.functions.numbers import percent
 from tallyfall.operators.cleaning import normalize_fact
-from tallyfall.operators.lookups import attach_all, lookup_table
+from tallyfall.operators.lookups import attach_unsummed, lookup_table
 from tallyfall.schemas import SALES
 from tallyfall.sources.base import Tables
 
@@ -51,7 +51,7 @@ def priced_sales(tables: Tables, measures: Iterable[str]) -> DataFrame:
     amounts = {name: MEASURES[name].amount() for name in measures}
     needed = {lookup for name in amounts for lookup in MEASURES[name].lookups}
     sales = unpriced_sales(tables)
-    joined = attach_all(sales, {name: lookup_table(tables, name) for name in needed})
+    joined = attach_unsummed(sales, {name: lookup_table(tables, name) for name in needed})
     return joined.withColumns(amounts).select(*sales.columns, *amounts)
 
 

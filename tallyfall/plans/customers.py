@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyfall.functions import each
 from tallyfall.functions.dates import first_day
 from tallyfall.functions.money import sum_of_ticks
 from tallyfall.functions.numbers import as_double, or_zero, percent, total
@@ -30,7 +31,7 @@ def regional_pnl_rollup(spark: SparkSession, data: Data) -> DataFrame:
         waterfall_totals(tables, _REGIONAL_AMOUNTS, by=["market"])
         .where(all_present("fiscal_year"))
         .groupBy("fiscal_year", "market")
-        .agg(F.sum("pnl_rows").alias("pnl_rows"), *(sum_of_ticks(name).alias(name) for name in _REGIONAL_AMOUNTS))
+        .agg(F.sum("pnl_rows").alias("pnl_rows"), *each(sum_of_ticks, _REGIONAL_AMOUNTS))
         .join(market_geography(tables[MARKETS]), "market", "left")
         .withColumns({name: or_unknown(name) for name in _GEOGRAPHY})
     )
@@ -71,9 +72,9 @@ def fiscal_year_to_date(spark: SparkSession, data: Data) -> DataFrame:
     """Each customer's net sales by month and since September, against the same point a year earlier."""
     monthly = (
         waterfall_totals(open_tables(spark, data), ["net_sales"], by=["customer_code", "month"])
+        .where("is_complete")
         .groupBy(*CUSTOMER_YEAR, "month")
         .agg(sum_of_ticks("net_sales").alias("sales"))
-        .where(all_present("sales"))
         .repartition("customer_code")
     )
     to_date = monthly.withColumn("to_date", F.sum("sales").over(Window.partitionBy(*CUSTOMER_YEAR).orderBy("month")))

@@ -1,6 +1,7 @@
 """How good the planners' forecast is, and how simple methods compare with it."""
 
 import math
+from collections.abc import Callable
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -73,29 +74,35 @@ def forecast_backtest(spark: SparkSession, data: Data) -> DataFrame:
     age = latest_month(tables[SALES], ["product_code"]) - F.col("month")
     monthly = sold_and_planned(tables, ["product_code"]).withColumn("age", age).repartition("product_code")
 
-    def months_ago(quantity: str, months: int) -> Column:
-        return or_zero(F.max(F.when(F.col("age") == months, F.col(quantity))))
+    def by_age(quantity: str, months: int) -> Column:
+        return F.transform(F.lit(list(range(months))), lambda ago: or_zero(F.try_element_at("recent", ago)[quantity]))
 
-    recent = monthly.groupBy("product_code").agg(
-        F.max(F.when(all_present("sold_quantity"), F.col("age") + 1)).alias("history"),
-        *(months_ago("sold_quantity", months).alias(f"sold{months}") for months in range(2 * MONTHS_PER_YEAR)),
-        *(months_ago("forecast_quantity", months).alias(f"plan{months}") for months in range(MONTHS_PER_YEAR)),
+    entry = F.struct("age", F.struct("sold_quantity", "forecast_quantity"))
+    series = (
+        monthly.groupBy("product_code")
+        .agg(
+            F.max(F.when(all_present("sold_quantity"), F.col("age") + 1)).alias("history"),
+            F.map_from_entries(F.collect_list(F.when(F.col("age") < 2 * MONTHS_PER_YEAR, entry))).alias("recent"),
+        )
+        .withColumn("sold", by_age("sold_quantity", 2 * MONTHS_PER_YEAR))
+        .withColumn("planned", by_age("forecast_quantity", MONTHS_PER_YEAR))
     )
 
     # Predictions are tripled, which keeps the three-month mean whole and the comparison exact.
-    sold = [F.col(f"sold{months}") for months in range(2 * MONTHS_PER_YEAR)]
+    sold = F.col("sold")
     tripled = {
-        "plan": lambda months: 3 * F.col(f"plan{months}"),
-        "last_month": lambda months: 3 * sold[months + 1],
-        "three_month": lambda months: sum(sold[months + 1 : months + 4]),
-        "last_year": lambda months: 3 * sold[months + MONTHS_PER_YEAR],
+        "plan": lambda ago: 3 * F.col("planned")[ago],
+        "last_month": lambda ago: 3 * sold[ago + 1],
+        "three_month": lambda ago: sold[ago + 1] + sold[ago + 2] + sold[ago + 3],
+        "last_year": lambda ago: 3 * sold[ago + MONTHS_PER_YEAR],
     }
-    errors = recent.where(F.col("history") >= 2 * MONTHS_PER_YEAR).select(
-        "product_code",
-        *(
-            sum(F.abs(predict(months) - 3 * sold[months]) for months in range(MONTHS_PER_YEAR)).alias(method)
-            for method, predict in tripled.items()
-        ),
+
+    def summed_error(predict: Callable[[Column], Column]) -> Column:
+        last_year, zero = F.lit(list(range(MONTHS_PER_YEAR))), F.lit(0).cast("bigint")
+        return F.aggregate(last_year, zero, lambda so_far, ago: so_far + F.abs(predict(ago) - 3 * sold[ago]))
+
+    errors = series.where(F.col("history") >= 2 * MONTHS_PER_YEAR).select(
+        "product_code", *(summed_error(predict).alias(method) for method, predict in tripled.items())
     )
     return errors.select(
         "product_code",

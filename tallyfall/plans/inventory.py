@@ -28,7 +28,7 @@ def fiscal_calendar(spark: SparkSession, data: Data, start_month: int = FISCAL_S
     """Where each distinct date of the three monthly tables falls in the fiscal calendar."""
     tables = open_tables(spark, data)
     dates = union_all(
-        tables[name].select("date").distinct().select(F.lit(name).alias("table_name"), "date") for name in MONTHLY_TABLES
+        tables[name].select(F.lit(name).alias("table_name"), "date").distinct() for name in MONTHLY_TABLES
     )
     return dates.withColumns(
         {

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallyfall.functions.measures import DEDUCTIONS
 from tallyfall.functions.money import sum_of_ticks
 from tallyfall.functions.numbers import as_double
-from tallyfall.functions.predicates import all_present
 from tallyfall.functions.text import or_unknown
 from tallyfall.operators.statistics import correlation_matrix
 from tallyfall.operators.totals import waterfall_totals
@@ -52,7 +51,7 @@ def gross_to_net_bridge(spark: SparkSession, data: Data) -> DataFrame:
     amounts = ["gross_sales", *DEDUCTIONS, "net_profit"]
     totals = waterfall_totals(open_tables(spark, data), amounts, by=["channel", "platform"])
     return (
-        totals.where(all_present("net_profit"))
+        totals.where("is_complete")
         .groupBy("fiscal_year", or_unknown("channel"), or_unknown("platform"))
         .agg(F.sum("pnl_rows").alias("pnl_rows"), *(as_double(sum_of_ticks(name)).alias(name) for name in amounts))
     )

@@ -36,7 +36,8 @@ def _raw_summary(spark: SparkSession, data: Data) -> DataFrame:
 def profile_tables(spark: SparkSession, data: Data) -> DataFrame:
     """Rows, nulls, exact distinct count and range of every column of the raw tables."""
     null_count = (F.col("row_count") - F.col("value_count")).alias("null_count")
-    return _raw_summary(spark, data).select(*COLUMN, "row_count", null_count, "distinct_count", "min_value", "max_value")
+    summary = _raw_summary(spark, data)
+    return summary.select(*COLUMN, "row_count", null_count, "distinct_count", "min_value", "max_value")
 
 
 def value_counts(spark: SparkSession, data: Data) -> DataFrame:

@@ -5,7 +5,8 @@ WITH marked AS (
     FROM forecast_vs_actual
     WINDOW pair AS (PARTITION BY product_code, customer_code ORDER BY month_start)
 ), numbered AS (
-    SELECT *, sum(starts_run::INT) OVER (PARTITION BY product_code, customer_code ORDER BY month_start) AS run FROM marked
+    SELECT *, sum(starts_run::INT) OVER (PARTITION BY product_code, customer_code ORDER BY month_start) AS run
+    FROM marked
 )
 SELECT product_code, customer_code, min(month_start) AS first_month, max(month_start) AS last_month,
        count(*)::INT AS run_months, CASE WHEN sum(forecast_error) > 0 THEN 'over' ELSE 'under' END AS direction,

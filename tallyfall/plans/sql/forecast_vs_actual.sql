@@ -1,5 +1,6 @@
 WITH sold AS (
-    SELECT date_trunc('month', date)::DATE AS month_start, product_code, customer_code, sum(sold_quantity)::BIGINT AS actual
+    SELECT date_trunc('month', date)::DATE AS month_start, product_code, customer_code,
+           sum(sold_quantity)::BIGINT AS actual
     FROM fact_sales_monthly
     WHERE date IS NOT NULL AND product_code IS NOT NULL AND customer_code IS NOT NULL AND sold_quantity IS NOT NULL
     GROUP BY ALL

@@ -10,7 +10,8 @@ SELECT product_code, listed_code, count(*) AS sales_rows, sum(s.sold_quantity)::
        coalesce(sum(s.sold_quantity * price::DECIMAL(38, 10)), 0)::DOUBLE AS gross_sales
 FROM slim_sales AS s
 JOIN repairs USING (product_code)
-LEFT JOIN (SELECT product_code AS listed_code, fiscal_year, min(t.gross_price) AS price FROM gross_price AS t GROUP BY ALL)
+LEFT JOIN (SELECT product_code AS listed_code, fiscal_year, min(t.gross_price) AS price
+FROM gross_price AS t GROUP BY ALL)
      USING (listed_code, fiscal_year)
 WHERE date IS NOT NULL AND s.sold_quantity IS NOT NULL
 GROUP BY product_code, listed_code

@@ -1,6 +1,7 @@
 -- uses: sales_pnl
 WITH names AS (
-    SELECT unnest(['sold_quantity', 'gross_sales', 'net_sales', 'cost_of_goods', 'gross_margin_pct', 'net_profit']) AS name,
+    SELECT unnest(['sold_quantity', 'gross_sales', 'net_sales', 'cost_of_goods', 'gross_margin_pct', 'net_profit'])
+        AS name,
            unnest(range(1, 7)) AS place
 ), measures AS (
     SELECT [sold_quantity, gross_sales, net_sales, cost_of_goods, gross_margin_pct, net_profit] AS cells FROM sales_pnl

@@ -15,5 +15,6 @@ SELECT category, count(*) AS observations,
        CASE WHEN min(x) < max(x) THEN regr_slope(y, x) END AS elasticity,
        CASE WHEN min(x) < max(x) THEN regr_intercept(y, x) END AS intercept,
        CASE WHEN min(x) < max(x) AND max(y) - min(y) > 1e-13 THEN corr(y, x) ** 2 END AS r_squared
-FROM changes JOIN (SELECT DISTINCT product_code, category FROM dim_product WHERE category IS NOT NULL) USING (product_code)
+FROM changes
+JOIN (SELECT DISTINCT product_code, category FROM dim_product WHERE category IS NOT NULL) USING (product_code)
 GROUP BY category

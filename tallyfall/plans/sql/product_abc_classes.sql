@@ -8,5 +8,6 @@ WITH ranked AS (
 )
 SELECT fiscal_year, product_code, gross::DOUBLE AS gross_sales, revenue_position,
        100 * reached::DOUBLE / whole AS cumulative_pct,
-       CASE WHEN reached - gross < 0.8 * whole THEN 'A' WHEN reached - gross < 0.95 * whole THEN 'B' ELSE 'C' END AS abc_class
+       CASE WHEN reached - gross < 0.8 * whole THEN 'A' WHEN reached - gross < 0.95 * whole THEN 'B'
+            ELSE 'C' END AS abc_class
 FROM ranked

@@ -15,7 +15,8 @@ WITH facts AS (
                     bool_or(d.customer IS NOT DISTINCT FROM f.customer_name) AS customer_name
              FROM dim_customer AS d WHERE d.customer_code = f.customer_code) AS c
 ), cells AS (
-    SELECT *, true AS present FROM verdicts UNPIVOT INCLUDE NULLS (agrees FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
+    SELECT *, true AS present
+    FROM verdicts UNPIVOT INCLUDE NULLS (agrees FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
 ), checked AS (
     SELECT table_name,
            unnest(['product', 'division', 'category', 'market', 'platform', 'channel', 'customer_name']) AS column_name

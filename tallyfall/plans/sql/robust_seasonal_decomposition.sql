@@ -8,7 +8,8 @@ WITH RECURSIVE polished (step, product_code, month_start, units, year_level, mon
            year_level + swept * (1 - step % 2), month_effect + swept * (step % 2), remainder - swept
     FROM (SELECT *, median(remainder) OVER (
                         PARTITION BY product_code,
-                                     CASE step % 2 WHEN 0 THEN year(month_start + INTERVAL 4 MONTH) ELSE month(month_start) END
+                                     CASE step % 2 WHEN 0 THEN year(month_start + INTERVAL 4 MONTH)
+                                          ELSE month(month_start) END
                     ) AS swept
           FROM polished WHERE step < 10)
 )

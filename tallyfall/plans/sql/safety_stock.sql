@@ -11,7 +11,8 @@ WITH quantities AS (
     WHERE product_code IS NOT NULL AND sold - planned IS NOT NULL
     GROUP BY ALL
 ), cells AS (
-    SELECT product_code, unnest(range(12)) AS age FROM (SELECT DISTINCT product_code FROM monthly WHERE age BETWEEN 0 AND 11)
+    SELECT product_code, unnest(range(12)) AS age
+    FROM (SELECT DISTINCT product_code FROM monthly WHERE age BETWEEN 0 AND 11)
 )
 SELECT product_code, avg(coalesce(units, 0)) AS monthly_units, avg(coalesce(excess, 0)) AS mean_excess,
        stddev_samp(coalesce(excess, 0)) AS excess_stddev,

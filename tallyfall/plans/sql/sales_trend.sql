@@ -6,7 +6,8 @@ WITH cells AS (
 ), monthly AS (
     SELECT category, month_start, coalesce(sum(gross_sales), 0) AS gross
     FROM cells
-    LEFT JOIN (SELECT *, date_trunc('month', date)::DATE AS month_start FROM categorised_waterfall) USING (category, month_start)
+    LEFT JOIN (SELECT *, date_trunc('month', date)::DATE AS month_start FROM categorised_waterfall)
+        USING (category, month_start)
     GROUP BY ALL
 )
 SELECT category, month_start, gross::DOUBLE AS gross_sales,

@@ -1,6 +1,7 @@
 -- uses: raw_cells
 WITH parsed AS (
-    SELECT *, CASE WHEN data_type IN ('int', 'bigint') OR (data_type = 'string' AND regexp_full_match(cell, ' *[0-9]+ *'))
+    SELECT *,
+           CASE WHEN data_type IN ('int', 'bigint') OR (data_type = 'string' AND regexp_full_match(cell, ' *[0-9]+ *'))
                    THEN TRY_CAST(cell AS BIGINT) END AS number
     FROM raw_cells
 )

@@ -6,7 +6,8 @@ WITH customers AS (
     GROUP BY ALL
 )
 SELECT fiscal_year, market,
-       (row_number() OVER (PARTITION BY fiscal_year, market ORDER BY net DESC, customer_code))::INT AS customer_position,
+       (row_number() OVER (PARTITION BY fiscal_year, market ORDER BY net DESC, customer_code))::INT
+           AS customer_position,
        customer_code, net::DOUBLE AS net_sales, profit::DOUBLE AS net_profit,
        100 * net::DOUBLE / nullif(sum(net) OVER (PARTITION BY fiscal_year, market), 0) AS market_share_pct
 FROM customers

@@ -11,7 +11,8 @@ WITH sums AS (
       AND category IS NOT NULL
     GROUP BY ALL
 )
-SELECT category, fiscal_year, units AS sold_quantity, gross::DOUBLE AS gross_sales, spend::DOUBLE AS manufacturing_spend,
+SELECT category, fiscal_year, units AS sold_quantity, gross::DOUBLE AS gross_sales,
+       spend::DOUBLE AS manufacturing_spend,
        spend::DOUBLE / nullif(units, 0) AS cost_per_unit,
        coalesce(100 * (gross - spend)::DOUBLE / nullif(gross, 0), 0) AS manufacturing_gross_margin_pct
 FROM sums

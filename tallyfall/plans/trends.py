@@ -74,7 +74,8 @@ def sales_trend(spark: SparkSession, data: Data, by: str = "category") -> DataFr
 
 def _trend_ratios(spark: SparkSession, data: Data, by: str) -> DataFrame:
     trended = sales_trend(spark, data, by).where(F.col("moving_average") > 0)
-    return trended.withColumns({"month_number": F.month("month_start"), "ratio": ratio("gross_sales", "moving_average")})
+    to_trend = ratio("gross_sales", "moving_average")
+    return trended.withColumns({"month_number": F.month("month_start"), "ratio": to_trend})
 
 
 def seasonal_index(spark: SparkSession, data: Data, by: str = "category") -> DataFrame:

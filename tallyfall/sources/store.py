@@ -40,6 +40,7 @@ def quarantine_of(name: str) -> str:
 
 class _Entry(TypedDict):
     schema: dict
+    partition_by: str | None
     folders: list[str]
 
 
@@ -59,13 +60,14 @@ class Snapshot(Source):
         return sorted(self.entries)
 
     def read_table(self, name: str) -> DataFrame:
-        entry = self.entries[name]
-        schema = StructType.fromJson(entry["schema"])
-        if not entry["folders"]:
+        return self._read(name, self.entries[name]["folders"])
+
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self.entries[name]["schema"])
+        if not folders:
             return literal_rows(self._spark, [], schema)
         reader = self._spark.read.schema(schema).option("basePath", self._folder.location)
-        stored = reader.parquet(*map(self._folder.locate, entry["folders"]))
-        return stored.select(*(f"`{column}`" for column in schema.names))
+        return reader.parquet(*map(self._folder.locate, folders)).select(*(f"`{column}`" for column in schema.names))
 
 
 class Draft(Snapshot):
@@ -73,28 +75,32 @@ class Draft(Snapshot):
 
     def create(self, name: str, schema: StructType) -> None:
         """Declare an empty, typed table, unless there is one of that name."""
-        self.entries.setdefault(name, _Entry(schema=schema.jsonValue(), folders=[]))
+        self.entries.setdefault(name, _Entry(schema=schema.jsonValue(), partition_by=None, folders=[]))
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make ``rows`` the whole content of a table."""
-        self.replace_partitions(name, rows, partition_by, lambda value: True)
+        self._record(name, rows, partition_by, self._write(name, rows, partition_by))
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Add rows to a table, creating it if need be."""
-        self.replace_partitions(name, rows, partition_by, lambda value: False)
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Add rows to a table, creating it if need be, and return their stored copy."""
+        added = self._write(name, rows, partition_by)
+        self._record(name, rows, partition_by, self._folders(name) + added)
+        return self._read(name, added)
 
     def replace_partitions(
-        self, name: str, rows: DataFrame, partition_by: str | None, is_replaced: Callable[[str | None], bool]
+        self, name: str, rows: DataFrame, partition_by: str, is_replaced: Callable[[str | None], bool]
     ) -> None:
         """Put ``rows`` in place of the partitions whose value, as text or None, ``is_replaced`` accepts.
 
         A replaced partition goes even if ``rows`` has nothing for it. The others are not rewritten.
         """
-        written = f"{self._new_write()}/{_TABLE}={name}"
-        rows.write.parquet(self._folder.locate(written), partitionBy=partition_by)
-        earlier = self.entries[name]["folders"] if name in self.entries else []
-        kept = [folder for folder in earlier if not is_replaced(_partition_value(folder))]
-        self._record(name, rows, kept + self._data_folders(written, partition_by))
+        kept = [folder for folder in self._folders(name) if not is_replaced(_partition_value(folder))]
+        self._record(name, rows, partition_by, kept + self._write(name, rows, partition_by))
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small appends have scattered."""
+        column = self.entries[name]["partition_by"]
+        self.write(name, self[name].hint("rebalance", column) if column else self[name].hint("rebalance"), column)
 
     def write_all(self, tables: Tables, partition_by: Mapping[str, str] | None = None) -> None:
         """Write several tables side by side. ``partition_by`` maps table names to partition columns."""
@@ -113,7 +119,15 @@ class Draft(Snapshot):
         levels = [_TABLE, partition_by] if partition_by else [_TABLE]
         rows.withColumn(_TABLE, destination).write.parquet(self._folder.locate(written), partitionBy=levels)
         for table, shown in ((name, rows.drop(*hide)), (quarantine_of(name), rows)):
-            self._record(table, shown, self._data_folders(f"{written}/{_TABLE}={table}", partition_by))
+            self._record(table, shown, partition_by, self._data_folders(f"{written}/{_TABLE}={table}", partition_by))
+
+    def _folders(self, name: str) -> list[str]:
+        return self.entries[name]["folders"] if name in self.entries else []
+
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
+        written = f"{self._new_write()}/{_TABLE}={name}"
+        rows.write.parquet(self._folder.locate(written), partitionBy=partition_by)
+        return self._data_folders(written, partition_by)
 
     def _new_write(self) -> str:
         return f"{_WRITE}=v{self.version}-{uuid.uuid4().hex}"
@@ -123,8 +137,8 @@ class Draft(Snapshot):
             return [f"{written}/{name}" for name in self._folder.names(written) if name.startswith(f"{partition_by}=")]
         return [written] if self._folder.exists(written) else []
 
-    def _record(self, name: str, rows: DataFrame, folders: list[str]) -> None:
-        self.entries[name] = _Entry(schema=rows.schema.jsonValue(), folders=folders)
+    def _record(self, name: str, rows: DataFrame, partition_by: str | None, folders: list[str]) -> None:
+        self.entries[name] = _Entry(schema=rows.schema.jsonValue(), partition_by=partition_by, folders=folders)
 
 
 class TableStore:
@@ -133,6 +147,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, location: str | None = None):
         self._spark = spark
         self._folder = Folder(spark, location or scratch_folder(spark, "store"))
+        published = [name for name in self._folder.names(_VERSIONS) if name.endswith(".json")]
+        self._newest = int(published[-1].removesuffix(".json")) if published else 0
 
     @property
     def location(self) -> str:
@@ -141,10 +157,9 @@ class TableStore:
 
     def current(self) -> Snapshot:
         """The newest published version. Before the first, it is version 0 and has no tables."""
-        published = [name for name in self._folder.names(_VERSIONS) if name.endswith(".json")]
-        if not published:
-            return Snapshot(self._spark, self._folder, 0, {}, {})
-        return self.at_version(int(published[-1].removesuffix(".json")))
+        while self._folder.exists(_version_file(self._newest + 1)):
+            self._newest += 1
+        return self.at_version(self._newest) if self._newest else Snapshot(self._spark, self._folder, 0, {}, {})
 
     def at_version(self, version: int) -> Snapshot:
         """An earlier version, counted from 1."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfall.functions import each
 from tallyfall.functions.dates import fiscal_year, month_start, utc_date
 from tallyfall.operators.changes import correction_fault, distinct_periods, is_delete, merge_into, split_corrections
 from tallyfall.operators.joins import union_all
@@ -28,7 +29,8 @@ def stream_correction_state(log: DataFrame, output: str | None = None, every: st
         .dropDuplicates(["change_id"])
         .groupBy(*SALE_KEY)
         .agg(F.max("change").alias("latest"), F.count("*").alias("change_count"))
-        .select(*SALE_KEY, "latest.change_id", "latest.changed_at", "latest.is_deleted", "latest.sold_quantity", "change_count")
+        .select("*", "latest.*")
+        .select(*SALE_KEY, "change_id", "changed_at", "is_deleted", "sold_quantity", "change_count")
         .withColumn("month_start", month_start("date"))
     )
 
@@ -60,7 +62,7 @@ def stream_daily_corrections(log: DataFrame, output: str | None = None, every: s
         log.select("change_id", day.alias("change_day"), *(flag.alias(name) for name, flag in kinds.items()))
         .dropDuplicates(["change_id"])
         .groupBy("change_day")
-        .agg(*(F.count_if(name).alias(name) for name in kinds))
+        .agg(*each(F.count_if, kinds))
     )
 
     def replace(days: DataFrame, draft: Draft) -> None:

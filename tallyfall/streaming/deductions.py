@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfall.functions.dates import fiscal_year
 from tallyfall.functions.predicates import all_present
 from tallyfall.operators.changes import distinct_periods
 from tallyfall.operators.cleaning import with_fiscal_year, with_integer_customer
@@ -31,19 +32,19 @@ def stream_deduction_match(
         with_integer_customer(deductions).select(*SALE_KEY, *_RATES, F.lit(False).alias("is_sale")),
     ]
     arriving = with_fiscal_year(union_all(sides).where(all_present(*SALE_KEY)))
-    matched = [*SALE_KEY, "sold_quantity", *_RATES]
-
-    def stamped(rows: DataFrame, version: int) -> DataFrame:
-        return rows.withColumn("arrived_in_version", F.lit(version))
 
     def match(batch: DataFrame, draft: Draft) -> None:
-        draft.append(ARRIVALS, stamped(batch, draft.version).sortWithinPartitions("fiscal_year", "date"), "fiscal_year")
-        is_new = F.col("arrived_in_version") == draft.version
-        days = distinct_periods(draft[ARRIVALS].where(is_new), "date")
-        candidates = draft[ARRIVALS].where(F.col("date").isin(*days))
-        sold = candidates.where("is_sale").select(*SALE_KEY, "sold_quantity", is_new.alias("new_sale"))
-        deducted = candidates.where("NOT is_sale").select(*SALE_KEY, *_RATES, is_new.alias("new_deduction"))
-        draft.append(MATCHES, sold.join(deducted, SALE_KEY).where("new_sale OR new_deduction").select(*matched))
-
-    schemas = {MATCHES: arriving.select(*matched).schema, ARRIVALS: stamped(arriving, 0).schema}
+        stored = draft[ARRIVALS]
+        new = draft.append(ARRIVALS, batch.sortWithinPartitions("fiscal_year", "date"), "fiscal_year")
+        days = distinct_periods(new, "date")
+        earliest_year = fiscal_year(F.lit(min(days, default=None)))
+        waiting = stored.where((F.col("fiscal_year") >= earliest_year) & F.col("date").isin(*days))
+        draft.append(MATCHES, _pairs(new, waiting.union(new)).union(_pairs(waiting, new)))
+
+    schemas = {MATCHES: arriving.select(*SALE_KEY, "sold_quantity", *_RATES).schema, ARRIVALS: arriving.schema}
     return keep_current(arriving, TableStore(sales.sparkSession, output), schemas, match, every)
+
+
+def _pairs(with_sales: DataFrame, with_deductions: DataFrame) -> DataFrame:
+    sold = with_sales.where("is_sale").select(*SALE_KEY, "sold_quantity")
+    return sold.join(with_deductions.where("NOT is_sale").select(*SALE_KEY, *_RATES), SALE_KEY)

@@ -5,11 +5,12 @@ from collections import ChainMap
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfall.functions import each
 from tallyfall.functions.dates import fiscal_year, month_start
 from tallyfall.functions.money import sum_of_ticks
 from tallyfall.functions.numbers import as_double
 from tallyfall.functions.predicates import all_present
-from tallyfall.operators.changes import distinct_periods
+from tallyfall.operators.changes import distinct_periods, merge_into
 from tallyfall.operators.lookups import product_categories
 from tallyfall.operators.periods import only_days
 from tallyfall.operators.totals import matches, summed_lookup, yearly_quantities
@@ -27,7 +28,7 @@ MONTHLY_PLAN = "monthly_plan"
 
 _TOTALS_SCHEMA = "fiscal_year int, category string, sales_rows bigint, gross_sales decimal(38,20)"
 _YEAR_CATEGORY = ["fiscal_year", "category"]
-_PRODUCT_MONTH = ["product_code", "month_start"]
+_PRODUCT_MONTH = ["product_code", "month_start", "fiscal_year"]
 
 
 def stream_sales_pnl(sales: DataFrame, data: Data, output: str | None = None, every: str | None = None) -> LiveTable:
@@ -57,7 +58,7 @@ def stream_category_revenue(
     spark = sales.sparkSession
     tables = open_tables(spark, data)
     prices = summed_lookup(tables, PRICES).where(all_present("gross_price"))
-    listings = F.col("listings")
+    revenue, listings = F.col("gross_price") * F.col("sold_quantity"), F.col("listings")
 
     def add(batch: DataFrame, draft: Draft) -> None:
         added = (
@@ -67,10 +68,10 @@ def stream_category_revenue(
             .groupBy(*_YEAR_CATEGORY)
             .agg(
                 F.sum(F.col("sales_rows") * matches(PRICES) * listings).alias("sales_rows"),
-                sum_of_ticks(F.col("gross_price") * F.col("sold_quantity") * listings, decimals=10).alias("gross_sales"),
+                sum_of_ticks(revenue * listings, decimals=10).alias("gross_sales"),
             )
         )
-        sums = (F.sum(name).alias(name) for name in ("sales_rows", "gross_sales"))
+        sums = each(F.sum, ("sales_rows", "gross_sales"))
         draft.write(CATEGORY_TOTALS, draft[CATEGORY_TOTALS].unionByName(added).groupBy(*_YEAR_CATEGORY).agg(*sums))
         draft.write(CATEGORY_REVENUE, _with_top_three(draft[CATEGORY_TOTALS]))
 
@@ -90,31 +91,35 @@ def stream_forecast_overruns(
 ) -> LiveTable:
     """Keep a list of the products and months whose sales exceed ``limit_pct`` percent of a positive forecast.
 
-    Spark's state holds the units sold so far. Each batch re-judges only the product-months that it changed,
+    Spark's state holds the units sold so far. Each batch checks only the product-months that it changed,
     so returns withdraw an alert.
     """
     spark = sales.sparkSession
     store = TableStore(spark, output)
+    plan = _monthly_sums(open_tables(spark, data)[FORECASTS], "forecast_quantity").where(F.col("forecast_quantity") > 0)
     with store.publish() as draft:
-        plan = _monthly_sums(open_tables(spark, data)[FORECASTS], "forecast_quantity").where(F.col("forecast_quantity") > 0)
-        draft.write(MONTHLY_PLAN, plan.withColumn("fiscal_year", fiscal_year("month_start")), "fiscal_year")
+        draft.write(MONTHLY_PLAN, plan, "fiscal_year")
 
-    def judge(changed: DataFrame, draft: Draft) -> None:
-        years = distinct_periods(changed.withColumn("fiscal_year", fiscal_year("month_start")), "fiscal_year")
+    def update_alerts(changed: DataFrame, draft: Draft) -> None:
+        years = distinct_periods(changed, "fiscal_year")
         alerts = _overruns(changed, draft[MONTHLY_PLAN].where(F.col("fiscal_year").isin(*years)), limit_pct)
-        draft.write(OVERRUNS, draft[OVERRUNS].join(changed, _PRODUCT_MONTH, "left_anti").unionByName(alerts))
+        merge_into(draft, OVERRUNS, changed.select(*_PRODUCT_MONTH), alerts, "fiscal_year", years)
 
     sold = _monthly_sums(sales, "sold_quantity")
-    schema = _overruns(sold, plan, limit_pct).schema
-    return keep_current(sold, store, {OVERRUNS: schema}, judge, every, mode="update")
+    schemas = {OVERRUNS: _overruns(sold, plan, limit_pct).schema}
+    return keep_current(sold, store, schemas, update_alerts, every, mode="update", hide=["fiscal_year"])
 
 
 def _monthly_sums(fact: DataFrame, quantity: str) -> DataFrame:
-    usable = fact.where(all_present("date", "product_code", quantity))
-    return usable.groupBy("product_code", month_start("date").alias("month_start")).agg(F.sum(quantity).alias(quantity))
+    return (
+        fact.where(all_present("date", "product_code", quantity))
+        .groupBy("product_code", month_start("date").alias("month_start"))
+        .agg(F.sum(quantity).alias(quantity))
+        .withColumn("fiscal_year", fiscal_year("month_start"))
+    )
 
 
 def _overruns(sold: DataFrame, plan: DataFrame, limit_pct: int) -> DataFrame:
     actual, planned = F.col("sold_quantity"), F.col("forecast_quantity")
-    beyond = plan.join(sold, _PRODUCT_MONTH).where(actual * 100 > planned * limit_pct)
-    return beyond.select(*_PRODUCT_MONTH, actual, planned, (actual - planned).alias("excess_quantity"))
+    beyond = sold.join(plan, _PRODUCT_MONTH).where(actual * 100 > planned * limit_pct)
+    return beyond.withColumn("excess_quantity", actual - planned)

@@ -36,7 +36,7 @@ def small_sample():
 
 @pytest.fixture(scope="session")
 def large_sample():
-    """The folder of enough realistic sales to judge estimates by."""
+    """The folder of enough realistic sales to test estimates on."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

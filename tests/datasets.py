@@ -164,8 +164,9 @@ def messy_rows(seed: int, density: float = 0.5) -> Rows:
         if rng.random() < density or (product, customer) == ("P1", 1)
     ]
     product_years = [(product, year) for product in products for year in years]
+    kinds = ["upsert"] * 5 + ["delete", "delete", "UPSERT", "hold"]
     corrections = [
-        (number, instant(), pick(["upsert"] * 5 + ["delete", "delete", "UPSERT", "hold"]), *spoil((*key, quantity(), "x")))
+        (number, instant(), pick(kinds), *spoil((*key, quantity(), "x")))
         for number, key in enumerate(rng.choices([*traded[::25], ("2023-01", "P7", 1)], k=90))
     ]
     return {
@@ -177,12 +178,16 @@ def messy_rows(seed: int, density: float = 0.5) -> Rows:
         UNIT_COSTS: table(product_years, lambda: (amount(),)),
         FREIGHT: table([(market, year) for market in markets for year in years], lambda: (rate(), rate())),
         CUSTOMERS: table(
-            [(code,) for code in [*customers, 2, 7]], lambda: (pick(markets), pick(names), pick(["Online", None]), "Reseller")
+            [(code,) for code in [*customers, 2, 7]],
+            lambda: (pick(markets), pick(names), pick(["Online", None]), "Reseller"),
         ),
         PRODUCTS: table(
-            [(code,) for code in [*products[:5], "P3", "P6"]], lambda: (pick(categories), "Gear", "Desk", *rng.sample(names, 2))
+            [(code,) for code in [*products[:5], "P3", "P6"]],
+            lambda: (pick(categories), "Gear", "Desk", *rng.sample(names, 2)),
+        ),
+        MARKETS: table(
+            [(market,) for market in markets[1:] * 2], lambda: (pick(["Rim", None]), pick(["Up", "Down", None]))
         ),
-        MARKETS: table([(market,) for market in markets[1:] * 2], lambda: (pick(["Rim", None]), pick(["Up", "Down", None]))),
         CORRECTIONS: corrections + corrections[::7],
         PRICE_REVISIONS: [(number, instant(), *spoil((*pick(product_years[::2]), amount()))) for number in range(40)],
     }

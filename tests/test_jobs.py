@@ -47,7 +47,10 @@ def test_two_databases_become_one(spark, example, output):
 
 
 def test_preparation_notes_what_it_could_not_keep(spark, output):
-    rows = {POST_INVOICE: [(None, "P1", 1), ("2021-01", "P1", "n/a"), ("2021-01", "P1", None)], PRE_INVOICE: [("1.0",)] * 2}
+    rows = {
+        POST_INVOICE: [(None, "P1", 1), ("2021-01", "P1", "n/a"), ("2021-01", "P1", None)],
+        PRE_INVOICE: [("1.0",)] * 2,
+    }
     prepare_dataset(spark, as_frames(spark, rows), output)
     dataset = TableStore(spark, output).current()
     assert len(dataset) == 11
@@ -137,7 +140,12 @@ def test_validation_forgives_copies_but_not_conflicts(spark, output):
     assert stored[WATERFALL].count() == 6
     assert_same_rows(
         stored[quarantine_of(WATERFALL)].select("product_code", "status", "failed_lookup"),
-        [("P2", "missing", PRICES), ("P3", "conflict", PRICES), ("P1", "missing", POST_INVOICE), ("P1", "missing", FREIGHT)],
+        [
+            ("P2", "missing", PRICES),
+            ("P3", "conflict", PRICES),
+            ("P1", "missing", POST_INVOICE),
+            ("P1", "missing", FREIGHT),
+        ],
     )
 
 
@@ -190,7 +198,11 @@ def test_a_stopped_merge_leaves_the_table_readable_and_can_be_redone(spark, outp
 
 
 def test_restating_equals_recomputing_and_is_done_once(spark, output):
-    revisions = [(1, "2021-05-02", "P1", 2021, 120), (2, "2021-05-01", "P1", 2021, 90), (3, "2021-05-01", "P2", 2020, 45)]
+    revisions = [
+        (1, "2021-05-02", "P1", 2021, 120),
+        (2, "2021-05-01", "P1", 2021, 90),
+        (3, "2021-05-01", "P2", 2020, 45),
+    ]
     tables = as_frames(spark, EXAMPLE | {PRICE_REVISIONS: revisions})
     prices = [price for price in EXAMPLE[PRICES] if price[:2] != ("P1", 2021)] + [("P1", 2021, 120), ("P2", 2020, 45)]
     revised = as_frames(spark, EXAMPLE | {PRICES: prices})

@@ -176,7 +176,8 @@ def assert_coherent(forecast):
         ("market", "region"),
         ("region", "total"),
     ]:
-        summed, stated = (levels[name].groupby([*LEVELS[parent], "month_start"]).forecast_units for name in (child, parent))
+        member_month = [*LEVELS[parent], "month_start"]
+        summed, stated = (levels[name].groupby(member_month).forecast_units for name in (child, parent))
         assert stated.size().max() == 1
         assert summed.sum().to_dict() == pytest.approx(stated.sum().to_dict())
 
@@ -198,5 +199,6 @@ class TestHierarchicalForecast:
         for level, keys in (("product", ["product_code", "month_start"]), ("total", ["month_start"])):
             sold = outcomes.groupby(keys)[["units", "units_year_before"]].sum()
             rows = forecast[forecast.level == level].join(sold, on=keys).fillna({"units": 0, "units_year_before": 0})
-            assert (rows.forecast_units - rows.units).abs().sum() < 0.9 * (rows.units_year_before - rows.units).abs().sum()
+            errors = rows[["forecast_units", "units_year_before"]].sub(rows.units, axis=0).abs().sum()
+            assert errors.forecast_units < 0.9 * errors.units_year_before
             assert rows.units.between(rows.lower_units, rows.upper_units).mean() >= 0.7

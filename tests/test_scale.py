@@ -1,6 +1,7 @@
 """The plans that large data gets: nothing broadcast, hot keys split, filters at the scan."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 from tallyfall.cli import commands
 from tallyfall.operators.joins import cluster_by, join_summary
 from tallyfall.plans.categories import profit_share_ranking, revenue_by_category
-from tallyfall.plans.pnl import sales_pnl
-from tallyfall.schemas import SALES
+from tallyfall.plans.pnl import gross_to_net_bridge, sales_pnl
+from tallyfall.schemas import CUSTOMERS, POST_INVOICE, PRE_INVOICE, PRICES, SALES
 from tallyfall.statements import statement
-from tests.datasets import messy_rows, write_folder
+from tests.datasets import EXAMPLE, as_frames, messy_rows, write_folder
 from tests.support import assert_matches_sql, final_plan
 
 
@@ -24,6 +25,7 @@ def as_if_large(configure):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.files.maxPartitionBytes": "8k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
             "spark.sql.maxMetadataStringLength": "1000",
@@ -33,18 +35,20 @@ def as_if_large(configure):
 
 @pytest.fixture(scope="module")
 def lopsided(tmp_path_factory):
-    """Messy tables in which one key holds most of the sales."""
+    """Messy tables in which one customer holds most sales, and one product and month half of those."""
     rows = messy_rows(seed=3)
-    hot = [("2021-03", "P1", 1, units) for units in range(6_000)]
-    return write_folder(tmp_path_factory.mktemp("lopsided"), rows | {SALES: rows[SALES] + hot}, rows_per_group=1_000)
+    hot = [("2021-03", product, 1, units) for units in range(6_000) for product in ("P1", f"rare{units}")]
+    deductions = [(*sale[:3], "0.1", "0.05") for sale in hot if sale[1] != "P1"]
+    rows |= {SALES: rows[SALES] + hot, POST_INVOICE: rows[POST_INVOICE] + deductions}
+    return write_folder(tmp_path_factory.mktemp("lopsided"), rows, rows_per_group=1_000)
 
 
 @pytest.mark.parametrize(
     ("name", "split_joins"),
     [
         ("sales_pnl", 3),
-        ("category_financials", 2),
-        ("loss_making_products", 2),
+        ("category_financials", 1),
+        ("loss_making_products", 1),
         ("top_customers_per_market", 0),
         ("sales_at_month_end_price", 1),
         ("validated_sales_pnl", 0),
@@ -57,6 +61,27 @@ def test_shuffled_plans_give_the_same_rows_and_split_the_hot_key(spark, lopsided
     assert_matches_sql(result, lopsided, statement(name))
 
 
+@pytest.mark.parametrize(
+    ("table", "key"), [(POST_INVOICE, ("2021-03", "P1", 1)), (PRICES, ("P2", 2020)), (CUSTOMERS, (3,))]
+)
+def test_a_key_that_crowds_a_lookup_is_split_too(spark, tmp_path, table, key):
+    sales = [*EXAMPLE[SALES], ("2021-03", "P1", 1, 5), (None, None, None, 1)]
+    crowd = [(*key, number / 10_000) for number in range(6_000)]
+    folder = write_folder(tmp_path, EXAMPLE | {SALES: sales, table: EXAMPLE[table] + crowd}, rows_per_group=1_000)
+    result = sales_pnl(spark, folder)
+    assert_matches_sql(result, folder, statement("sales_pnl"))
+    tasks = Counter(row.task for row in result.withColumn("task", F.spark_partition_id()).collect())
+    assert max(tasks.values()) <= 3_000
+
+
+def test_keys_that_repeat_in_every_table_are_counted_not_paired(spark):
+    # A thousand copies in each of five tables: 10^15 waterfall rows.
+    repeated = {name: EXAMPLE[name][:1] * 1_000 for name in (POST_INVOICE, PRE_INVOICE, CUSTOMERS)}
+    rows = EXAMPLE | repeated | {SALES: [("2020-08", "P1", 1, 1)] * 1_000, PRICES: [("P1", 2020, "0.1")] * 1_000}
+    bridge = gross_to_net_bridge(spark, as_frames(spark, rows)).first()
+    assert (bridge.pnl_rows, bridge.gross_sales, bridge.post_invoice_discounts) == (10**15, 1e14, 1.5e13)
+
+
 def test_a_hot_key_is_split_when_joined_to_a_summary(spark):
     key = F.when(F.col("id") < 8_000, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(0, 9_000, numPartitions=6).select(key, "id")
@@ -90,6 +115,6 @@ def test_revenue_reads_no_descriptions_and_no_rates(spark, messy):
 
 def test_one_years_report_filters_both_large_tables_at_the_scan(spark, messy):
     plan = final_plan(profit_share_ranking(spark, messy, fiscal_year=2021))
-    for table in (SALES, "post_invoice_deductions"):
+    for table in (SALES, POST_INVOICE):
         assert scans(plan, table)
         assert all("GreaterThanOrEqual(date,2020-09-01)" in scan for scan in scans(plan, table))

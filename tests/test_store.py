@@ -50,6 +50,15 @@ def test_replacing_partitions_leaves_the_other_files_alone(store, rows):
     assert store.at_version(1)["notes"].count() == 4
 
 
+def test_appends_return_their_own_rows_and_can_be_compacted(store, rows):
+    with store.publish() as draft:
+        assert_same_rows(draft.append("notes", rows((2020, "d")), "year"), [(2020, "d")])
+        scattered = draft["notes"]
+        draft.compact("notes")
+    assert_same_rows(store.current()["notes"], scattered)
+    assert len(store.current()["notes"].inputFiles()) == 3
+
+
 def test_starting_from_scratch_forgets_earlier_tables(store, rows):
     with store.publish(from_scratch=True) as draft:
         draft.write("empty", rows(), "year")
@@ -77,7 +86,8 @@ def test_a_copy_for_one_block_is_removed_after_it(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(ConfigurationError):

@@ -116,6 +116,9 @@ def test_an_exact_tie_goes_to_the_lower_customer_code(spark, knife_edge):
 
 def test_abc_classes_change_exactly_at_their_limits(spark):
     units = {"a": 80, "b": 15, "c": 5, "returned": -1}
-    rows = {SALES: [("2021-01", code, 1, n) for code, n in units.items()], PRICES: [(code, 2021, "0.07") for code in units]}
+    rows = {
+        SALES: [("2021-01", code, 1, sold) for code, sold in units.items()],
+        PRICES: [(code, 2021, "0.07") for code in units],
+    }
     found = product_abc_classes(spark, as_frames(spark, rows)).select("product_code", "abc_class")
     assert_same_rows(found, [("a", "A"), ("b", "B"), ("c", "C")])
