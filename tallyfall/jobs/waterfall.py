@@ -43,7 +43,7 @@ def validated_sales_pnl(spark: SparkSession, data: Data, output: str | None = No
     failed_lookup = first_label(**{name: verdict != "ok" for name, verdict in verdicts.items()})
     accepted = F.col("status") == "ok"
     judged = (
-        attach_all(sales, lookups)
+        forget_partitioning(attach_all(sales, lookups))
         .withColumn("status", F.when(complete, first_fault).otherwise("incomplete_row"))
         .select(
             *sales.columns,

@@ -22,7 +22,6 @@ from tallyfall.schemas import (
     PRE_INVOICE,
     PRICES,
     PRODUCT_YEAR,
-    SALE_KEY,
     UNIT_COSTS,
 )
 from tallyfall.sources.base import Tables
@@ -40,7 +39,8 @@ class Lookup(NamedTuple):
 LOOKUPS = {
     PRICES: Lookup(PRODUCT_YEAR, ["gross_price"]),
     PRE_INVOICE: Lookup(CUSTOMER_YEAR, ["pre_invoice_discount_pct"]),
-    POST_INVOICE: Lookup(SALE_KEY, ["discounts_pct", "other_deductions_pct"]),
+    # Sorted by these keys, neighbouring rows go on to hit the same entries of the other lookups.
+    POST_INVOICE: Lookup(["customer_code", "product_code", "date"], ["discounts_pct", "other_deductions_pct"]),
     UNIT_COSTS: Lookup(PRODUCT_YEAR, ["manufacturing_cost"]),
     CUSTOMERS: Lookup(["customer_code"], ["market"], ("platform", "channel")),
     FREIGHT: Lookup(["market", "fiscal_year"], ["freight_pct", "other_cost_pct"]),

@@ -8,6 +8,7 @@ from tallyfall.errors import SchemaError
 from tallyfall.functions.measures import MEASURES, SUBTOTALS
 from tallyfall.functions.numbers import percent
 from tallyfall.operators.cleaning import normalize_fact
+from tallyfall.operators.joins import forget_partitioning
 from tallyfall.operators.lookups import attach_unsummed, lookup_table
 from tallyfall.schemas import SALES
 from tallyfall.sources.base import Tables
@@ -52,7 +53,7 @@ def priced_sales(tables: Tables, measures: Iterable[str]) -> DataFrame:
     needed = {lookup for name in amounts for lookup in MEASURES[name].lookups}
     sales = unpriced_sales(tables)
     joined = attach_unsummed(sales, {name: lookup_table(tables, name) for name in needed})
-    return joined.withColumns(amounts).select(*sales.columns, *amounts)
+    return forget_partitioning(joined).withColumns(amounts).select(*sales.columns, *amounts)
 
 
 def with_row_margin(waterfall: DataFrame) -> DataFrame:

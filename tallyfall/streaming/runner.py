@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyfall.schemas import SCHEMAS
+from tallyfall.session import is_local
 from tallyfall.sources.scratch import materialized
 from tallyfall.sources.store import Draft, TableStore
 
@@ -20,6 +21,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def arriving_files(spark: SparkSession, location: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -85,19 +87,26 @@ def keep_current(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(commit).trigger(**trigger)
-    with _unless_configured(stream.sparkSession, _STATE_SETTINGS):
+    with _state_settings(stream.sparkSession):
         query = writer.option("checkpointLocation", f"{store.location}/_checkpoint").start()
     return LiveTable(query, store, next(iter(tables)), hide)
 
 
 @contextmanager
-def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session the settings that it leaves open. A query copies them when it starts."""
-    lent = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in lent:
-        spark.conf.set(key, settings[key])
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Change the session while a query starts and copies its settings. The user's own choice of store prevails."""
+    settings = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    if is_local(spark):
+        # Every state partition commits in every batch, and one machine will never have more cores to run them on.
+        settings[_PARTITIONS] = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in lent:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
