@@ -9,6 +9,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfall import jobs, models, plans, streaming
@@ -53,7 +54,12 @@ def build_parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in commands().items():
         description = inspect.getdoc(function).replace("``", "")
-        command = subcommands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = subcommands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for parameter in inspect.signature(function).parameters.values():
             if parameter.name != "spark":
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
@@ -116,14 +122,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logger = logging.getLogger("tallyfall")
     logger.setLevel(logging.INFO)
     try:
-        result = run(SparkSession.getActiveSession() or build_session(), options)
-    except TallyfallError as error:
+        _deliver(run(SparkSession.getActiveSession() or build_session(), options), options)
+    except (TallyfallError, AnalysisException) as error:
         logger.error("%s", error)
         return 1
+    return 0
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if not options.save:
         result.show(options.show, truncate=False)
     elif options.format == "csv":
         write_delimited(result, options.save)
     else:
         result.write.parquet(options.save)
-    return 0

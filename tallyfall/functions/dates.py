@@ -1,5 +1,9 @@
 """The fiscal calendar, and arithmetic on calendar months."""
 
+import calendar
+import datetime
+from collections.abc import Collection, Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,3 +60,26 @@ def first_day(index: ColumnOrName) -> Column:
 def utc_date(instant: ColumnOrName) -> Column:
     """The date of a timestamp in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+
+
+def date_literal(day: datetime.date | None) -> Column:
+    """A date, however early, or a typed null as a constant."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
+def in_periods(name: str, periods: Iterable[int | datetime.date]) -> Column:
+    """Whether a year or month column holds one of these values."""
+    return F.col(name).isin([date_literal(value) if isinstance(value, datetime.date) else value for value in periods])
+
+
+def in_months(months: Collection[datetime.date]) -> Column:
+    """Whether ``date`` lies in one of the months that start on these days. The outer bounds reach the scan."""
+    if not months:
+        return F.lit(False)
+    spanned = F.col("date").between(date_literal(min(months)), date_literal(month_end(max(months))))
+    return spanned & month_start("date").isin([date_literal(month) for month in months])
+
+
+def month_end(day: datetime.date) -> datetime.date:
+    """The last day of a date's month."""
+    return day.replace(day=calendar.monthrange(day.year, day.month)[1])

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from tallyfall.functions import each
 from tallyfall.functions.numbers import total
 from tallyfall.functions.predicates import all_present
-from tallyfall.operators.changes import distinct_periods, is_delete, merge_into, record_winners, split_corrections
+from tallyfall.operators.changes import is_delete, merge_into, record_winners, split_corrections
 from tallyfall.operators.cleaning import with_fiscal_year
 from tallyfall.operators.joins import union_all
+from tallyfall.operators.periods import distinct_periods, only_fiscal_years
 from tallyfall.operators.waterfall import WATERFALL, unpriced_sales, waterfall_rows
 from tallyfall.schemas import CORRECTIONS, PRICE_REVISIONS, PRICES, PRODUCT_YEAR, SALE_KEY, SALES
 from tallyfall.sources import Data, open_tables
-from tallyfall.sources.store import TableStore, quarantine_of
+from tallyfall.sources.base import Tables
+from tallyfall.sources.scratch import materialize
+from tallyfall.sources.store import Draft, TableStore, quarantine_of
 
 APPLIED_CORRECTIONS = "applied_corrections"
 APPLIED_REVISIONS = "applied_revisions"
@@ -64,18 +67,26 @@ def restate_pnl_for_prices(spark: SparkSession, data: Data, output: str | None =
     with store.publish() as draft:
         complete = log.where(all_present(*log.columns))
         winners = record_winners(draft, APPLIED_REVISIONS, complete, PRODUCT_YEAR, "revised_at", "revision_id")
-        keys, years = winners.select(*PRODUCT_YEAR), distinct_periods(winners, "fiscal_year")
-        revised_sales = unpriced_sales(tables).join(keys, PRODUCT_YEAR, "left_semi")
-        restated = waterfall_rows(ChainMap({SALES: revised_sales, PRICES: winners}, tables))
-        merge_into(draft, PRICES, keys, winners, "fiscal_year", years)
-        merge_into(draft, WATERFALL, keys, restated, "fiscal_year", years)
+        _restate(draft, tables, winners)
 
+    revisions = draft[APPLIED_REVISIONS].select(*PRODUCT_YEAR, "revision_id", F.col("gross_price").alias("new_price"))
     versions = {"before": store.at_version(draft.notes["booked_version"])[WATERFALL], "after": draft[WATERFALL]}
     amounts = union_all(
         rows.select(*PRODUCT_YEAR, *(F.col(name).alias(f"{name}_{when}") for name in _RESTATED_AMOUNTS))
         for when, rows in versions.items()
     )
-    names = [f"{name}_{when}" for name in _RESTATED_AMOUNTS for when in versions]
-    sums = amounts.groupBy(*PRODUCT_YEAR).agg(*each(total, names))
-    revisions = draft[APPLIED_REVISIONS].select(*PRODUCT_YEAR, "revision_id", F.col("gross_price").alias("new_price"))
-    return revisions.join(sums, PRODUCT_YEAR)
+    sums = each(total, (f"{name}_{when}" for name in _RESTATED_AMOUNTS for when in versions))
+    revised_years = amounts.where(F.col("fiscal_year").isin(distinct_periods(revisions, "fiscal_year")))
+    return revisions.join(revised_years.groupBy(*PRODUCT_YEAR).agg(*sums), PRODUCT_YEAR)
+
+
+def _restate(draft: Draft, tables: Tables, new_prices: DataFrame) -> None:
+    """Merge new prices, and their sales' new waterfall rows. Fiscal years without one are not read."""
+    keys, years = new_prices.select(*PRODUCT_YEAR), distinct_periods(new_prices, "fiscal_year")
+    if not years:
+        return
+    needed = only_fiscal_years(tables, years)
+    revised_sales = materialize(unpriced_sales(needed).join(keys, PRODUCT_YEAR, "left_semi"))
+    restated = waterfall_rows(ChainMap({SALES: revised_sales, PRICES: new_prices}, needed))
+    merge_into(draft, PRICES, keys, new_prices, "fiscal_year", years)
+    merge_into(draft, WATERFALL, keys, restated, "fiscal_year", years)

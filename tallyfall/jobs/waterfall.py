@@ -1,6 +1,5 @@
 """Three ways to keep a stored waterfall: validated, in fixed point, and loaded month by month."""
 
-import calendar
 import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfall.functions import each
-from tallyfall.functions.dates import month_start
+from tallyfall.functions.dates import month_end, month_start
 from tallyfall.functions.measures import MEASURES
 from tallyfall.functions.money import deduct, to_money
 from tallyfall.functions.numbers import total
@@ -125,7 +124,7 @@ class Load:
     @property
     def last_day(self) -> datetime.date | None:
         """The last day covered."""
-        return self.last and self.last.replace(day=calendar.monthrange(self.last.year, self.last.month)[1])
+        return self.last and month_end(self.last)
 
     def covers(self, month: str | None) -> bool:
         """Whether the load replaces the month that starts on this ISO date. None stands for undated sales."""

@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfall.functions.dates import in_periods
 from tallyfall.functions.predicates import all_present, first_label
 from tallyfall.operators.joins import join_summary
 from tallyfall.operators.ranking import top_k_per_group
@@ -44,11 +45,6 @@ def record_winners(draft: Draft, name: str, changes: DataFrame, keys: list[str],
     return draft[name].where(F.col("applied_in_version") == draft.version)
 
 
-def distinct_periods(df: DataFrame, column: str) -> list:
-    """The distinct non-null values of a year, month or date column. The calendar bounds their number."""
-    return [row[0] for row in df.select(column).where(all_present(column)).distinct().collect()]
-
-
 def merge_into(
     draft: Draft, name: str, keys: DataFrame, new_rows: DataFrame, partition_by: str, touched: Collection
 ) -> None:
@@ -58,7 +54,7 @@ def merge_into(
     """
     if not touched:
         return
-    stored = draft[name].where(F.col(partition_by).isin(*touched))
+    stored = draft[name].where(in_periods(partition_by, touched))
     merged = join_summary(stored, keys, keys.columns, "left_anti").select(*stored.columns)
     replaced = {str(value) for value in touched}
     draft.replace_partitions(name, merged.union(new_rows.select(*stored.columns)), partition_by, replaced.__contains__)

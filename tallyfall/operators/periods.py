@@ -4,22 +4,17 @@ import datetime
 from collections import ChainMap
 from collections.abc import Collection
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfall.functions.dates import FISCAL_START_MONTH, fiscal_year
-from tallyfall.schemas import POST_INVOICE, PRE_INVOICE, PRICES, SALES, UNIT_COSTS
+from tallyfall.functions import ColumnOrName
+from tallyfall.functions.dates import FISCAL_START_MONTH, date_literal, fiscal_year, in_months, month_end
+from tallyfall.schemas import POST_INVOICE, PRE_INVOICE, PRICES, RAW_TABLES, SALES, UNIT_COSTS
 from tallyfall.sources.base import Tables
 
 _YEAR_COLUMNS = {PRICES: "fiscal_year", PRE_INVOICE: "fiscal_year", UNIT_COSTS: "cost_year"}
 
 
-def _narrow(tables: Tables, conditions: dict[str, Column]) -> Tables:
-    available = set(tables)
-    narrowed = {name: tables[name].where(condition) for name, condition in conditions.items() if name in available}
-    return ChainMap(narrowed, tables)
-
-
 def only_between(
     tables: Tables, first: datetime.date | None, last: datetime.date | None, undated: bool = False
 ) -> Tables:
@@ -31,7 +26,7 @@ def only_between(
     def within(value: Column, low: Column, high: Column) -> Column:
         return value.isNotNull() & (low.isNull() | (value >= low)) & (high.isNull() | (value <= high))
 
-    first_day, last_day = F.lit(first).cast("date"), F.lit(last).cast("date")
+    first_day, last_day = date_literal(first), date_literal(last)
     dated = within(F.col("date"), first_day, last_day)
     conditions = {
         name: within(F.col(year), fiscal_year(first_day), fiscal_year(last_day)) for name, year in _YEAR_COLUMNS.items()
@@ -39,13 +34,35 @@ def only_between(
     return _narrow(tables, {**conditions, POST_INVOICE: dated, SALES: dated | F.isnull("date") if undated else dated})
 
 
-def only_fiscal_year(tables: Tables, year: int) -> Tables:
-    """The tables narrowed to one fiscal year."""
-    following = datetime.date(year, FISCAL_START_MONTH, 1)
-    return only_between(tables, following.replace(year=year - 1), following - datetime.timedelta(days=1))
+def only_fiscal_years(tables: Tables, years: Collection[int]) -> Tables:
+    """The tables with the sales of these fiscal years, of which there must be at least one."""
+    day_after = _first_day_of(max(years) + 1)
+    spanned = only_between(tables, _first_day_of(min(years)), day_after and day_after - datetime.timedelta(days=1))
+    return _narrow(spanned, {SALES: fiscal_year("date").isin(*years)})
+
+
+def only_months(tables: Tables, months: Collection[datetime.date]) -> Tables:
+    """The tables with only the lookup rows that sales can match in the months that start on these days."""
+    first, last = (min(months), month_end(max(months))) if months else (None, None)
+    return _narrow(only_between(tables, first, last, undated=True), {POST_INVOICE: in_months(months)})
+
 
+def distinct_periods(df: DataFrame, period: ColumnOrName) -> list:
+    """The distinct non-null years or months of some rows. The calendar bounds their number."""
+    return [row[0] for row in df.select(period).distinct().dropna().collect()]
 
-def only_days(tables: Tables, days: Collection[datetime.date]) -> Tables:
-    """The tables with only the lookup rows that sales of these days can match."""
-    spanned = only_between(tables, min(days, default=None), max(days, default=None), undated=True)
-    return _narrow(spanned, {POST_INVOICE: F.col("date").isin(*days)})
+
+def without_rows(tables: Tables) -> dict[str, DataFrame]:
+    """The raw tables emptied, for learning a result's columns without reading any data."""
+    return {name: tables[name].limit(0) for name in tables if name in RAW_TABLES}
+
+
+def _first_day_of(year: int) -> datetime.date | None:
+    """The day on which a fiscal year starts; None, an open end, if it lies outside Python's calendar."""
+    return datetime.date(year - 1, FISCAL_START_MONTH, 1) if datetime.MINYEAR < year <= datetime.MAXYEAR else None
+
+
+def _narrow(tables: Tables, conditions: dict[str, Column]) -> Tables:
+    available = set(tables)
+    narrowed = {name: tables[name].where(condition) for name, condition in conditions.items() if name in available}
+    return ChainMap(narrowed, tables)

@@ -71,9 +71,7 @@ def yearly_quantities(sales: DataFrame) -> DataFrame:
     )
 
 
-def summed_lookup(
-    tables: Tables, name: str, rates: Sequence[Rate] | None = None, by: Sequence[str] = ()
-) -> DataFrame:
+def summed_lookup(tables: Tables, name: str, rates: Sequence[Rate] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """A lookup with its rows counted, as ``matches(name)``, and its ``rates`` summed in ticks, per key and ``by``.
 
     Without ``rates``, its own values are summed. Rows that lack a value are counted apart, with a null sum.
@@ -148,6 +146,7 @@ def _with_deductions(sales: DataFrame, tables: Tables, rates: Sequence[Rate], by
 def _with_customer_rates(
     totals: DataFrame, sales: DataFrame, tables: Tables, rates: Sequence[Rate], by: Sequence[str]
 ) -> DataFrame:
+    """Bring in the three customer lookups. A lookup's own sum already covers its matches; the others multiply it."""
     account = ["market", *(label for label in LOOKUPS[CUSTOMERS].labels if label in by)]
     lookups = {CUSTOMERS: summed_lookup(tables, CUSTOMERS, rates=(), by=account)}
     for name in (PRE_INVOICE, FREIGHT):
@@ -165,6 +164,7 @@ def _with_customer_rates(
 
 
 def _priced(totals: DataFrame, tables: Tables, measures: Sequence[str]) -> DataFrame:
+    """Turn quantities and rated quantities into the measures, at the summed prices and unit costs."""
     quantity = F.col("sold_quantity")
     price = F.col("gross_price") * matches(UNIT_COSTS)
     spend = F.col("manufacturing_cost") * to_ticks(quantity * matches(PRICES))
@@ -189,6 +189,7 @@ def _stored_totals(waterfall: DataFrame, measures: Sequence[str], keys: Sequence
 
 
 def _merge(totals: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Add up the rows that share their keys and are null in the same sums."""
     gaps = sum(F.isnull(name).cast("int") * 2**place for place, name in enumerate(sums))
     merged = totals.groupBy(*keys, gaps.alias("gaps")).agg(*each(F.sum, ("pnl_rows", *sums)))
     return merged.drop("gaps")

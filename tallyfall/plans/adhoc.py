@@ -13,7 +13,7 @@ WITH priced AS (
            sold_quantity * double(price.gross_price) AS gross_sale,
            pre_invoice_discount_pct, discounts_pct, other_deductions_pct
     FROM fact_sales_monthly
-    LEFT JOIN post_invoice_deductions USING (date, fiscal_year, product_code, customer_code)
+    LEFT JOIN post_invoice_deductions USING (customer_code, product_code, date, fiscal_year)
     LEFT JOIN pre_invoice_deductions USING (customer_code, fiscal_year)
     LEFT JOIN gross_price AS price USING (product_code, fiscal_year)
 )

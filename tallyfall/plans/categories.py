@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyfall.functions.numbers import to_millions
 from tallyfall.operators import categories
 from tallyfall.operators.categories import HIGH_COST_CATEGORIES, MARGINS, MIN_LABELLED_SHARE
-from tallyfall.operators.periods import only_fiscal_year
+from tallyfall.operators.periods import only_fiscal_years
 from tallyfall.sources import Data, open_tables
 
 _CHARTED_MEASURES = ["manufacturing_cost_millions", "net_profit_millions", *MARGINS]
@@ -65,7 +65,7 @@ def shortlist_margins(spark: SparkSession, data: Data, shortlist: Sequence[str]
 
 def profit_share_ranking(spark: SparkSession, data: Data, fiscal_year: int = 2021) -> DataFrame:
     """The categories of one fiscal year by their share of its net profit, largest first."""
-    tables = only_fiscal_year(open_tables(spark, data), fiscal_year)
+    tables = only_fiscal_years(open_tables(spark, data), [fiscal_year])
     year = Window.partitionBy("fiscal_year")
     return categories.with_profit_share(categories.category_sums(tables)).select(
         "fiscal_year",

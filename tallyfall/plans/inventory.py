@@ -7,6 +7,7 @@ from tallyfall.functions.dates import FISCAL_START_MONTH, fiscal_date, fiscal_ye
 from tallyfall.operators.cleaning import normalize_fact
 from tallyfall.operators.dataset import cleaned_tables
 from tallyfall.operators.joins import union_all
+from tallyfall.operators.periods import without_rows
 from tallyfall.operators.profiling import describe_tables
 from tallyfall.operators.ranking import top_k
 from tallyfall.schemas import FORECASTS, MONTHLY_TABLES, QUANTITIES, SALE_KEY, SALES
@@ -48,7 +49,7 @@ def preview_sales(spark: SparkSession, data: Data, rows: int = 10) -> DataFrame:
 
 def column_name_index(spark: SparkSession, data: Data) -> DataFrame:
     """Each column name of the cleaned dataset, with the tables that have it. Only schemas are read."""
-    columns = describe_tables(cleaned_tables(open_tables(spark, data)))
+    columns = describe_tables(cleaned_tables(without_rows(open_tables(spark, data))))
     return columns.groupBy("column_name").agg(
         F.count("*").cast("int").alias("table_count"),
         F.expr("listagg(table_name, ',') WITHIN GROUP (ORDER BY table_name)").alias("table_list"),

@@ -23,7 +23,7 @@ _DIALECT = {
 }
 
 # A file with line breaks inside values cannot be split, so each must be small enough for one task.
-_ROWS_PER_FILE = 250_000
+_ROWS_PER_FILE = 1_000_000
 
 
 def write_delimited(rows: DataFrame, location: str) -> None:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyfall.functions import each
 from tallyfall.functions.dates import fiscal_year, month_start, utc_date
-from tallyfall.operators.changes import correction_fault, distinct_periods, is_delete, merge_into, split_corrections
+from tallyfall.operators.changes import correction_fault, is_delete, merge_into, split_corrections
 from tallyfall.operators.joins import union_all
+from tallyfall.operators.periods import distinct_periods
 from tallyfall.schemas import CORRECTIONS, SALE_KEY
 from tallyfall.sources.store import Draft, TableStore, quarantine_of
 from tallyfall.streaming.runner import LiveTable, keep_current

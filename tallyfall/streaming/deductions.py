@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfall.functions.dates import fiscal_year
+from tallyfall.functions.dates import date_literal, fiscal_year, in_months, month_start
 from tallyfall.functions.predicates import all_present
-from tallyfall.operators.changes import distinct_periods
 from tallyfall.operators.cleaning import with_fiscal_year, with_integer_customer
 from tallyfall.operators.joins import union_all
+from tallyfall.operators.periods import distinct_periods
 from tallyfall.schemas import SALE_KEY
 from tallyfall.sources.store import Draft, TableStore
 from tallyfall.streaming.runner import LiveTable, keep_current
@@ -25,7 +25,7 @@ def stream_deduction_match(
 
     A partner may come at any later time, so every row has to be kept. Spark's stream-stream join would hold
     them all in its state, where a hot key cannot be split. Here they are kept in a Parquet table, and each
-    batch is joined to the stored rows of its own dates.
+    batch is joined to the stored rows of its own months.
     """
     sides = [
         sales.select(*SALE_KEY, "sold_quantity", F.lit(True).alias("is_sale")),
@@ -36,9 +36,9 @@ def stream_deduction_match(
     def match(batch: DataFrame, draft: Draft) -> None:
         stored = draft[ARRIVALS]
         new = draft.append(ARRIVALS, batch.sortWithinPartitions("fiscal_year", "date"), "fiscal_year")
-        days = distinct_periods(new, "date")
-        earliest_year = fiscal_year(F.lit(min(days, default=None)))
-        waiting = stored.where((F.col("fiscal_year") >= earliest_year) & F.col("date").isin(*days))
+        months = distinct_periods(new, month_start("date"))
+        earliest_year = fiscal_year(date_literal(min(months, default=None)))
+        waiting = stored.where((F.col("fiscal_year") >= earliest_year) & in_months(months))
         draft.append(MATCHES, _pairs(new, waiting.union(new)).union(_pairs(waiting, new)))
 
     schemas = {MATCHES: arriving.select(*SALE_KEY, "sold_quantity", *_RATES).schema, ARRIVALS: arriving.schema}

@@ -10,9 +10,9 @@ from tallyfall.functions.dates import fiscal_year, month_start
 from tallyfall.functions.money import sum_of_ticks
 from tallyfall.functions.numbers import as_double
 from tallyfall.functions.predicates import all_present
-from tallyfall.operators.changes import distinct_periods, merge_into
+from tallyfall.operators.changes import merge_into
 from tallyfall.operators.lookups import product_categories
-from tallyfall.operators.periods import only_days
+from tallyfall.operators.periods import distinct_periods, only_months, without_rows
 from tallyfall.operators.totals import matches, summed_lookup, yearly_quantities
 from tallyfall.operators.waterfall import WATERFALL, waterfall_rows
 from tallyfall.schemas import FORECASTS, PRICES, PRODUCT_YEAR, PRODUCTS, SALE_KEY, SALES
@@ -34,17 +34,17 @@ _PRODUCT_MONTH = ["product_code", "month_start", "fiscal_year"]
 def stream_sales_pnl(sales: DataFrame, data: Data, output: str | None = None, every: str | None = None) -> LiveTable:
     """Append the waterfall of each arriving sale to a stored table.
 
-    The post-invoice deductions are as large as all sales, so a batch reads only those of its own dates.
+    The post-invoice deductions are as large as all sales, so a batch reads only those of its own months.
     """
     spark = sales.sparkSession
     tables = open_tables(spark, data)
     slim = sales.select(*SALE_KEY, "sold_quantity")
 
     def append(batch: DataFrame, draft: Draft) -> None:
-        needed = only_days(ChainMap({SALES: batch}, tables), distinct_periods(batch, "date"))
+        needed = only_months(ChainMap({SALES: batch}, tables), distinct_periods(batch, month_start("date")))
         draft.append(WATERFALL, waterfall_rows(needed), "fiscal_year")
 
-    schema = waterfall_rows(ChainMap({SALES: literal_rows(spark, [], slim.schema)}, tables)).schema
+    schema = waterfall_rows(without_rows(tables) | {SALES: literal_rows(spark, [], slim.schema)}).schema
     return keep_current(slim, TableStore(spark, output), {WATERFALL: schema}, append, every)
 
 

@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
             " -Dderby.stream.error.method=java.io.OutputStream.nullOutputStream"
         ),
     }

@@ -37,3 +37,5 @@ def test_sql_is_answered(spark, tmp_path, capsys):
 def test_a_missing_table_is_reported_without_a_traceback(spark, tmp_path, caplog):
     assert main(["prepare_dataset", "--data", str(tmp_path)]) == 1
     assert "table dim_customer is missing" in caplog.text
+    assert main(["sales_pnl", "--data", str(tmp_path)]) == 1
+    assert "Path does not exist" in caplog.text

@@ -117,10 +117,11 @@ def test_a_correction_counts_once_on_its_utc_day(deliver, output):
     assert_same_rows(days, [(day("2021-08-31"), 2, 0, 0, 0), (day("2021-09-01"), 0, 1, 1, 1)])
 
 
-def test_sales_and_deductions_pair_up_whichever_comes_first(deliver, output):
+@pytest.mark.parametrize("date", ["2021-01-01", "1582-10-10"])
+def test_sales_and_deductions_pair_up_whichever_comes_first(deliver, output, date):
     def pairs(sales, deductions):
-        sales = deliver(SALES, [("2021-01", code, 7, units) for code, units in sales])
-        deductions = deliver(POST_INVOICE, [("2021-01", code, customer) for code, customer in deductions])
+        sales = deliver(SALES, [(date, code, 7, units) for code, units in sales])
+        deductions = deliver(POST_INVOICE, [(date, code, customer) for code, customer in deductions])
         return stream_deduction_match(sales, deductions, output).drained().select("product_code", "sold_quantity")
 
     early = pairs([("both", 1), ("sale first", 2), (None, 3)], [("both", "7"), ("sale last", " 07"), (None, "7")])

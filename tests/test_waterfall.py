@@ -4,7 +4,12 @@ import pytest
 
 from tallyfall.errors import SchemaError
 from tallyfall.operators.dataset import cleaned_tables
-from tallyfall.plans.categories import category_margins, top_categories_by_profit, top_categories_by_revenue
+from tallyfall.plans.categories import (
+    category_margins,
+    profit_share_ranking,
+    top_categories_by_profit,
+    top_categories_by_revenue,
+)
 from tallyfall.plans.costs import top_unit_costs
 from tallyfall.plans.customers import top_customers_per_market
 from tallyfall.plans.pnl import gross_to_net_bridge, sales_pnl
@@ -74,6 +79,11 @@ def test_weighting_multiplies_unit_costs_by_quantity(spark, example):
     assert (alpha.manufacturing_cost_millions, alpha.manufacturing_gross_margin_pct) == pytest.approx((0.0396, 70))
 
 
+@pytest.mark.parametrize("year", [0, 2019, 123_456])
+def test_a_year_without_sales_has_no_ranking(spark, example, year):
+    assert profit_share_ranking(spark, example, year).collect() == []
+
+
 def test_unit_costs_leave_out_unlisted_products(spark, example):
     costs = sorted(top_unit_costs(spark, example).collect())
     assert (len(costs), tuple(costs[0])) == (6, (1, "Gamma", 2021, 40.0))
