@@ -36,19 +36,21 @@ def fits_broadcast(df: DataFrame) -> bool:
 def crowded_keys(lookup: DataFrame, keys: list[str]) -> Column | None:
     """A condition that picks the few keys which hold a large part of a lookup, or None if it has none.
 
-    They are found by a sketch in one scan of the keys. A lookup too small to overload a task is not scanned.
+    A sketch of the keys' hashes finds them without a shuffle. A lookup too small to overload a task is not read.
     """
     limit = _setting_in_bytes(lookup.sparkSession, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
     if _estimated_bytes(lookup) <= limit:
         return None
-    # Each part is preceded by its length, so that different keys never give the same text.
+    commonest = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(_CROWDED_ONE_IN))
+    counted = lookup.agg(F.count("*").alias("rows"), commonest.alias("commonest")).select("rows", F.inline("commonest"))
+    hashes = [row.item for row in counted.where(F.col("count") > 1 + F.col("rows") / _CROWDED_ONE_IN).collect()]
+
+    # Each part is preceded by its length, so that unlike a hash, the text stands for one key only.
     parts = [F.col(key).cast("string") for key in keys]
-    key = F.concat(*(F.concat(F.length(part).cast("string"), F.lit(":"), part) for part in parts))
-    commonest = F.call_function("approx_top_k", key, F.lit(_CROWDED_ONE_IN))
-    counted = lookup.where(all_present(*keys)).agg(F.count("*").alias("rows"), commonest.alias("commonest"))
-    crowded = counted.select("rows", F.inline("commonest")).where(F.col("count") > 1 + F.col("rows") / _CROWDED_ONE_IN)
-    found = [row.item for row in crowded.collect()]
-    return F.coalesce(key.isin(found), F.lit(False)) if found else None
+    key_text = F.concat(*(F.concat(F.length(part).cast("string"), F.lit(":"), part) for part in parts))
+    crowded = lookup.where(F.xxhash64(*keys).isin(hashes) & all_present(*keys)).select(key_text).distinct()
+    found = [row[0] for row in crowded.collect()] if hashes else []
+    return F.coalesce(key_text.isin(found), F.lit(False)) if found else None
 
 
 def left_join(rows: DataFrame, lookup: DataFrame, keys: list[str], crowded: Column | None = None) -> DataFrame:
