@@ -13,6 +13,10 @@ class SchemaError(TallyfallError):
     """An input lacks a table or a column, or holds a column of the wrong kind."""
 
 
+class MissingTableError(SchemaError, KeyError):
+    """A store was asked for a table that it doesn't hold."""
+
+
 class ReconciliationError(TallyfallError):
     """What was stored does not add up to what was read, so it was not published."""
 

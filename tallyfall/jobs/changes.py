@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyfall.functions import each
 from tallyfall.functions.numbers import total
 from tallyfall.functions.predicates import all_present
-from tallyfall.operators.changes import is_delete, merge_into, record_winners, split_corrections
+from tallyfall.operators.changes import is_delete, merge_into, quarantine_corrections, record_winners, split_corrections
 from tallyfall.operators.cleaning import with_fiscal_year
 from tallyfall.operators.joins import union_all
 from tallyfall.operators.periods import distinct_periods, only_fiscal_years
@@ -17,7 +17,7 @@ from tallyfall.schemas import CORRECTIONS, PRICE_REVISIONS, PRICES, PRODUCT_YEAR
 from tallyfall.sources import Data, open_tables
 from tallyfall.sources.base import Tables
 from tallyfall.sources.scratch import materialize
-from tallyfall.sources.store import Draft, TableStore, quarantine_of
+from tallyfall.sources.store import Draft, TableStore
 
 APPLIED_CORRECTIONS = "applied_corrections"
 APPLIED_REVISIONS = "applied_revisions"
@@ -42,7 +42,7 @@ def merge_sales_corrections(spark: SparkSession, data: Data, output: str | None
             draft.write(SALES, uncorrected, "fiscal_year")
 
     with store.publish() as draft:
-        draft.write(quarantine_of(CORRECTIONS), invalid)
+        quarantine_corrections(draft, invalid)
         winners = record_winners(draft, APPLIED_CORRECTIONS, candidates, SALE_KEY, "changed_at", "change_id")
         years = distinct_periods(winners, "fiscal_year")
         merge_into(draft, SALES, winners.select(*SALE_KEY), winners.where(~is_delete()), "fiscal_year", years)

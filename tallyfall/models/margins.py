@@ -1,14 +1,18 @@
 """Telling a product's own margin from that of the customers who happen to buy it, and vice versa."""
 
+from collections import ChainMap
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfall.functions.numbers import ratio
-from tallyfall.functions.predicates import all_present
-from tallyfall.operators.joins import join_summary
-from tallyfall.operators.waterfall import waterfall_rows
-from tallyfall.schemas import PRODUCT_CUSTOMER
+from tallyfall.functions.money import sum_of_ticks
+from tallyfall.functions.numbers import as_double, ratio
+from tallyfall.operators.joins import join_summary, union_all
+from tallyfall.operators.totals import waterfall_totals
+from tallyfall.operators.waterfall import is_waterfall
+from tallyfall.schemas import PRICES, PRODUCT_CUSTOMER, SALES
 from tallyfall.sources import Data, open_tables
+from tallyfall.sources.base import Tables
 from tallyfall.sources.scratch import materialize
 
 
@@ -17,14 +21,18 @@ def mix_adjusted_margins(spark: SparkSession, data: Data, sweeps: int = 10) -> D
 
     A sale's margin is modelled as the overall margin plus a product effect plus a customer effect, weighted
     by gross sales. Each sweep refits the products given the customers, then the customers given the products.
-    Sales are summed per product and customer first, which changes no weighted mean.
+    Only sales with positive gross sales and a profit count. They are summed per product and customer first, which
+    changes no weighted mean.
     """
     if sweeps < 1:
         raise ValueError("sweeps must be at least 1")
-    sales = waterfall_rows(open_tables(spark, data)).where((F.col("gross_sales") > 0) & all_present("net_profit"))
     pairs = materialize(
-        sales.groupBy(*PRODUCT_CUSTOMER).agg(
-            F.sum("gross_sales").alias("weight"), (100 * F.sum("net_profit")).alias("weighted_margin")
+        _positive_totals(open_tables(spark, data))
+        .where("is_complete")
+        .groupBy(*PRODUCT_CUSTOMER)
+        .agg(
+            as_double(sum_of_ticks("gross_sales")).alias("weight"),
+            (100 * as_double(sum_of_ticks("net_profit"))).alias("weighted_margin"),
         )
     )
 
@@ -40,6 +48,19 @@ def mix_adjusted_margins(spark: SparkSession, data: Data, sweeps: int = 10) -> D
     return _report("product", products, effect).union(_report("customer", customers, overall + effect))
 
 
+def _positive_totals(tables: Tables) -> DataFrame:
+    """Totals of the sales with gross sales above 0, which are those whose quantity and price share a sign."""
+    sales, prices, price = tables[SALES], tables[PRICES], F.col("gross_price")
+    if is_waterfall(sales):
+        parts = [{SALES: sales.where(F.col("gross_sales") > 0)}]
+    else:
+        parts = [{SALES: sales.where(F.col("sold_quantity") > 0), PRICES: prices.where(price > 0)}]
+        if not prices.where(price < 0).isEmpty():
+            parts.append({SALES: sales.where(F.col("sold_quantity") < 0), PRICES: prices.where(price < 0)})
+    measures = ["gross_sales", "net_profit"]
+    return union_all(waterfall_totals(ChainMap(part, tables), measures, by=["customer_code"]) for part in parts)
+
+
 def _weighted_mean(weighted: Column) -> Column:
     return ratio(F.sum(weighted), F.sum("weight"))
 

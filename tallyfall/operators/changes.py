@@ -9,8 +9,8 @@ from tallyfall.functions.dates import in_periods
 from tallyfall.functions.predicates import all_present, first_label
 from tallyfall.operators.joins import join_summary
 from tallyfall.operators.ranking import top_k_per_group
-from tallyfall.schemas import SALE_KEY
-from tallyfall.sources.store import Draft
+from tallyfall.schemas import CORRECTIONS, SALE_KEY
+from tallyfall.sources.store import Draft, quarantine_of
 
 
 def is_delete() -> Column:
@@ -33,6 +33,13 @@ def split_corrections(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return log.where(fault.isNull()), log.withColumn("reject_reason", fault).where(all_present("reject_reason"))
 
 
+def quarantine_corrections(draft: Draft, invalid: DataFrame) -> None:
+    """Add invalid corrections to their quarantine, each once however often it is delivered."""
+    name = quarantine_of(CORRECTIONS)
+    draft.create(name, invalid.schema)
+    draft.append(name, invalid.distinct().join(draft[name], "change_id", "left_anti"))
+
+
 def record_winners(draft: Draft, name: str, changes: DataFrame, keys: list[str], *recency: str) -> DataFrame:
     """Keep each key's latest change in table ``name``, and return those that are not in force yet.
 

@@ -74,7 +74,8 @@ def yearly_quantities(sales: DataFrame) -> DataFrame:
 def summed_lookup(tables: Tables, name: str, rates: Sequence[Rate] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """A lookup with its rows counted, as ``matches(name)``, and its ``rates`` summed in ticks, per key and ``by``.
 
-    Without ``rates``, its own values are summed. Rows that lack a value are counted apart, with a null sum.
+    By default its own values are summed. Rows that lack a value are counted apart, with a null sum. If only
+    the count is asked for, keys that occur once are left out, as they count just like a miss.
     """
     keys, values, _ = LOOKUPS[name]
     rates = [Rate(name, (value,)) for value in values] if rates is None else rates
@@ -82,7 +83,7 @@ def summed_lookup(tables: Tables, name: str, rates: Sequence[Rate] | None = None
     gaps = {f"without_{rate.name}": rate.value().isNull() for rate in rates}
     keyed = lookup_table(tables, name).where(all_present(*keys)).withColumns(gaps)
     summed = keyed.groupBy(*keys, *by, *gaps).agg(F.count("*").alias(f"{name}_matches"), *sums)
-    return forget_partitioning(summed.drop(*gaps))
+    return forget_partitioning(summed.drop(*gaps) if rates or by else summed.where(matches(name) > 1))
 
 
 def matches(lookup: str) -> Column:
@@ -97,9 +98,8 @@ def repeated(totals: DataFrame, sums: Sequence[str], times: Column) -> DataFrame
 
 def _with_deduction_repeats(sales: DataFrame, tables: Tables, by: Sequence[str]) -> DataFrame:
     """When no post-invoice rate is wanted, only the few keys that repeat in that table make a difference."""
-    times = matches(POST_INVOICE)
-    repeats = summed_lookup(tables, POST_INVOICE, rates=()).where(times > 1)
-    counted = repeated(sales.withColumn("pnl_rows", F.lit(1)).join(repeats, SALE_KEY, "left"), _COUNTS, times)
+    joined = sales.join(summed_lookup(tables, POST_INVOICE, rates=()), LOOKUPS[POST_INVOICE].keys, "left")
+    counted = repeated(joined.withColumn("pnl_rows", F.lit(1)), _COUNTS, matches(POST_INVOICE))
     if "month" in by:
         return counted.withColumn("month", month_index("date"))
     return _merge(counted, _PAIR_YEAR, ["sold_quantity"])
@@ -173,10 +173,10 @@ def _priced(totals: DataFrame, tables: Tables, measures: Sequence[str]) -> DataF
         measure = MEASURES[name]
         amount = price * measure.combine(to_ticks(quantity), [F.col(rate.name) for rate in measure.rates])
         sums[name] = measure.take(amount, spend) if measure.with_unit_cost else amount
-    lookups = {name: summed_lookup(tables, name) for name in (PRICES, UNIT_COSTS)}
-    is_complete = F.col("is_complete") & all_present("gross_price")
-    if any(MEASURES[name].with_unit_cost for name in measures):
-        is_complete &= all_present("manufacturing_cost")
+    costed = any(MEASURES[name].with_unit_cost for name in measures)
+    costs = summed_lookup(tables, UNIT_COSTS, rates=None if costed else ())
+    lookups = {PRICES: summed_lookup(tables, PRICES), UNIT_COSTS: costs}
+    is_complete = F.col("is_complete") & all_present("gross_price", *(["manufacturing_cost"] if costed else []))
     return attach_prices(totals, lookups).withColumns({"is_complete": is_complete, **sums})
 
 

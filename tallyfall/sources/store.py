@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyfall.errors import MissingTableError
 from tallyfall.session import map_concurrently
 from tallyfall.sources.base import Source, Tables
 from tallyfall.sources.files import Folder
@@ -60,6 +61,8 @@ class Snapshot(Source):
         return sorted(self.entries)
 
     def read_table(self, name: str) -> DataFrame:
+        if name not in self.entries:
+            raise MissingTableError(f"{self._folder.location} holds no table {name}")
         return self._read(name, self.entries[name]["folders"])
 
     def _read(self, name: str, folders: list[str]) -> DataFrame:

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyfall.functions import each
 from tallyfall.functions.dates import fiscal_year, month_start, utc_date
-from tallyfall.operators.changes import correction_fault, is_delete, merge_into, split_corrections
+from tallyfall.operators.changes import (
+    correction_fault,
+    is_delete,
+    merge_into,
+    quarantine_corrections,
+    split_corrections,
+)
 from tallyfall.operators.joins import union_all
 from tallyfall.operators.periods import distinct_periods
 from tallyfall.schemas import CORRECTIONS, SALE_KEY
@@ -40,7 +46,7 @@ def stream_correction_state(log: DataFrame, output: str | None = None, every: st
         by_month = changed.hint("rebalance", "month_start")
         months = distinct_periods(changed, "month_start")
         merge_into(draft, CORRECTION_STATE, changed.select(*SALE_KEY), by_month, "month_start", months)
-        draft.append(quarantine_of(CORRECTIONS), batch.where(F.isnotnull("reject_reason")).select(*invalid.columns))
+        quarantine_corrections(draft, batch.where(F.isnotnull("reject_reason")).select(*invalid.columns))
 
     schemas = {CORRECTION_STATE: state.schema, quarantine_of(CORRECTIONS): invalid.schema}
     store = TableStore(log.sparkSession, output)

@@ -134,7 +134,7 @@ def messy_rows(seed: int, density: float = 0.5) -> Rows:
         return pick(["0", "0.05", "0.1", "0.1", "0.2", "0.7", "0.0123456789", "-0.1", "1.2"])
 
     def amount() -> str:
-        return pick(["0", "10", "50", "50", "100", "2500", "33.3333333333"])
+        return pick(["0", "10", "50", "50", "100", "2500", "33.3333333333", "-5"])
 
     def quantity() -> int:
         return pick([1, 2, 3, 5, 5, 10, 10, 20, 0, -5] * 8 + [32767, 32768, -32769])

@@ -31,7 +31,7 @@ def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [str(value) for value in row if value is not None and not isinstance(value, float)]
-    rough = [f"{round(value, 7) + 0.0:.6e}" if isinstance(value, float) else "" for value in row]
+    rough = [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row]
     return exact, rough, [value is None for value in row]
 
 

@@ -180,7 +180,7 @@ _OLDER = [
 
 
 def test_late_and_repeated_corrections_undo_nothing(spark, output):
-    for log in (_NEWER, _OLDER, _NEWER * 2 + _OLDER):
+    for log in (_NEWER, _OLDER, _NEWER * 2 + _OLDER, _NEWER):
         merged = merge_sales_corrections(spark, as_frames(spark, {SALES: _SALES_TO_CORRECT, CORRECTIONS: log}), output)
         assert_same_rows(merged.select("product_code", "sold_quantity", "change_id"), [("P1", 50, 3), ("P3", 8, None)])
     rejected = open_tables(spark, output)[quarantine_of(CORRECTIONS)]

@@ -104,7 +104,7 @@ _INVALID = (7, "2021-09-01T08:00:00", "upsert", "2021-08", "P1", 1, None)
 
 def test_an_older_upsert_does_not_revive_a_deleted_key(deliver, crash, output):
     crash(lambda: stream_correction_state(deliver(CORRECTIONS, [_DELETE, _UPSERT, _INVALID]), output), published=True)
-    live = stream_correction_state(deliver(CORRECTIONS, [_OLDER_UPSERT, _DELETE]), output)
+    live = stream_correction_state(deliver(CORRECTIONS, [_OLDER_UPSERT, _DELETE, _INVALID]), output)
     state = live.drained().select("product_code", "change_id", "is_deleted", "sold_quantity", "change_count")
     assert_same_rows(state, [("P1", 5, True, None, 2), ("P2", 6, False, 8, 1)])
     rejected = live.store.current()[quarantine_of(CORRECTIONS)]

@@ -1,9 +1,12 @@
 """The waterfall and the category reports on figures that were worked out by hand."""
 
+from functools import partial
+
 import pytest
 
 from tallyfall.errors import SchemaError
-from tallyfall.operators.dataset import cleaned_tables
+from tallyfall.jobs.prepare import prepare_dataset
+from tallyfall.models.margins import mix_adjusted_margins
 from tallyfall.plans.categories import (
     category_margins,
     profit_share_ranking,
@@ -11,9 +14,11 @@ from tallyfall.plans.categories import (
     top_categories_by_revenue,
 )
 from tallyfall.plans.costs import top_unit_costs
-from tallyfall.plans.customers import top_customers_per_market
+from tallyfall.plans.customers import fiscal_year_to_date, top_customers_per_market
 from tallyfall.plans.pnl import gross_to_net_bridge, sales_pnl
 from tallyfall.plans.products import loss_making_products, product_abc_classes
+from tallyfall.plans.quality import orphan_deductions
+from tallyfall.plans.trends import sales_trend
 from tallyfall.schemas import CUSTOMERS, FREIGHT, POST_INVOICE, PRE_INVOICE, PRICES, SALES, UNIT_COSTS
 from tests.datasets import EXAMPLE, as_frames
 from tests.support import assert_same_rows, day
@@ -89,11 +94,33 @@ def test_unit_costs_leave_out_unlisted_products(spark, example):
     assert (len(costs), tuple(costs[0])) == (6, (1, "Gamma", 2021, 40.0))
 
 
-def test_reports_give_the_same_from_a_prepared_dataset(spark, example):
-    prepared = cleaned_tables(example)
-    assert_same_rows(category_margins(spark, prepared), category_margins(spark, example))
+@pytest.fixture(scope="module")
+def prepared(spark, example, tmp_path_factory):
+    location = str(tmp_path_factory.mktemp("prepared"))
+    prepare_dataset(spark, example, location)
+    return location
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        category_margins,
+        profit_share_ranking,
+        sales_trend,
+        loss_making_products,
+        fiscal_year_to_date,
+        partial(mix_adjusted_margins, sweeps=2),
+    ],
+)
+def test_reports_give_the_same_from_a_prepared_dataset(spark, example, prepared, report):
+    assert_same_rows(report(spark, prepared), report(spark, example))
+
+
+def test_reports_that_need_the_lookups_refuse_a_prepared_dataset(spark, prepared):
     with pytest.raises(SchemaError, match="raw tables"):
         gross_to_net_bridge(spark, prepared)
+    with pytest.raises(SchemaError, match="holds no table post_invoice_deductions"):
+        orphan_deductions(spark, prepared)
 
 
 @pytest.fixture(scope="module")
