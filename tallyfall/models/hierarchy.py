@@ -49,8 +49,8 @@ def hierarchical_demand_forecast(
     ``forecast_units`` add up from products to categories, divisions and the total, and from markets to regions
     and the same total. ``lower_units`` and ``upper_units`` aim to hold the outcome with the chance ``coverage``;
     they don't add up, and are null with less than fourteen months of sales. The planners are heeded for the
-    first ``plan_months``. Codes that the dimensions lack fall under ``unknown``, and products yet to be launched
-    are carried by the present ones of their category.
+    first ``plan_months``. Codes that the dimensions lack fall under ``unknown``. Products yet to be launched
+    are carried by the present ones of their category, and a category that has never sold is not forecast.
     """
     tables = open_tables(spark, data)
     last = tables[SALES].agg(or_zero(month_index(F.max("date")))).first()[0]

@@ -16,8 +16,12 @@ def spark(tmp_path_factory):
         # Far from UTC, so that a result that depends on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "4g",
+        # The rest trims the fixed cost of the many tiny queries and writes, and keeps Derby from logging to a file.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
             " -Dderby.stream.error.method=java.io.OutputStream.nullOutputStream"
