@@ -1,8 +1,9 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,14 +14,17 @@ from tallyfall.sources.files import Folder
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if not is_local(spark):
         raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyfall-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="tallyfall-")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -44,6 +48,13 @@ def materialized(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
         yield _written_copy(spark, df, folder)
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` whose copies all last only for the block."""
+    with ExitStack() as copies:
+        yield lambda df: copies.enter_context(materialized(spark, df))
+
+
 def _written_copy(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(f"{folder}/rows")
     return spark.read.schema(df.schema).parquet(f"{folder}/rows")
