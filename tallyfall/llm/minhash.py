@@ -44,10 +44,7 @@ def odd_sketches(samples: np.ndarray) -> np.ndarray:
 
 def differing_bits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The population count of the XOR of each left sketch with each right one."""
-    counts = np.zeros((len(left), len(right)), np.uint16)
-    for left_word, right_word in zip(left.T, np.ascontiguousarray(right.T), strict=True):
-        counts += np.bitwise_count(left_word[:, None] ^ right_word)
-    return counts
+    return np.bitwise_count(left[:, None, :] ^ right).sum(axis=2, dtype=np.uint16)
 
 
 def estimated_similarity(differing: np.ndarray, samples: int) -> np.ndarray:
