@@ -10,7 +10,7 @@ from tallyfall.operators.lookups import lookup_table, lowest_per_key, product_ca
 from tallyfall.operators.ranking import top_k_per_group
 from tallyfall.schemas import PRICES, PRODUCT_YEAR, PRODUCTS, UNIT_COSTS
 from tallyfall.sources import Data, open_tables
-from tallyfall.sources.scratch import materialize
+from tallyfall.sources.scratch import iterations, materialize
 
 # How much of their usual weight the outliers keep in a step's curvature. With all of it the step is
 # reweighted least squares, which always helps but can crawl; with none it would be Newton's.
@@ -64,14 +64,15 @@ def huber_lines(points: DataFrame, by: str, threshold: float) -> DataFrame:
         (F.max("x") - middle).alias("reach"),
         F.array(_line(F.avg("y") + slope * (middle - F.avg("x")), slope)).alias("candidates"),
     )
+    is_settled = F.col("movement") <= _TOLERANCE * threshold
     settled = []
-    for _ in range(_MAX_PASSES):
-        lines = materialize(_improve(points, unsettled, by, threshold))
-        is_settled = F.col("movement") <= _TOLERANCE * threshold
-        settled.append(lines.where(is_settled).select(by, "middle", "level", "slope"))
-        unsettled = lines.where(~is_settled).select(by, "middle", "reach", "candidates")
-        if unsettled.isEmpty():
-            return union_all(settled)
+    with iterations(points.sparkSession) as keep:
+        for _ in range(_MAX_PASSES):
+            lines = keep(union_all([_improve(points, unsettled, by, threshold), *settled]))
+            settled = [lines.where(is_settled)]
+            unsettled = lines.where(~is_settled).select(by, "middle", "reach", "candidates")
+            if unsettled.isEmpty():
+                return materialize(lines.select(by, "middle", "level", "slope"))
     raise ConvergenceError(f"the Huber fit has not settled after {_MAX_PASSES} passes")
 
 

@@ -55,6 +55,18 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
         yield lambda df: copies.enter_context(materialized(spark, df))
 
 
+@contextmanager
+def iterations(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for loops: each copy lasts until the next is written, and the last one for the block."""
+    with ExitStack() as copies:
+
+        def replace(df: DataFrame) -> DataFrame:
+            with copies.pop_all():
+                return copies.enter_context(materialized(spark, df))
+
+        yield replace
+
+
 def _written_copy(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(f"{folder}/rows")
     return spark.read.schema(df.schema).parquet(f"{folder}/rows")
