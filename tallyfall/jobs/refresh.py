@@ -16,8 +16,7 @@ from tallyfall.jobs.reports import cost_review_pack
 from tallyfall.plans.categories import top_categories_by_profit, top_categories_by_revenue
 from tallyfall.schemas import FINANCE_DATABASE, SALES, SALES_DATABASE
 from tallyfall.sources import Data, open_as_stored
-from tallyfall.sources.base import Tables
-from tallyfall.sources.parquet import ParquetFolder
+from tallyfall.sources.base import Tables, stamp_of
 from tallyfall.sources.scratch import scratch_folder
 from tallyfall.sources.store import Draft, Snapshot, TableStore
 
@@ -34,8 +33,8 @@ def refresh_all_stages(
     """Consolidate, snapshot, prepare and report, each from the stored output of the stage before.
 
     The stages are the stores ``consolidated``, ``snapshot``, ``prepared`` and ``reports`` under ``output``. Each
-    records the ``run_id`` it finished for, so a restart skips it. For Parquet folders the id defaults to the
-    state of their files; other sources start anew on every call unless an id is given.
+    records the ``run_id`` it finished for, so a restart skips it. For Parquet folders and stores the id defaults to
+    the state of their files; other sources start anew on every call unless an id is given.
 
     Returns the stored waterfall's rows and sums per fiscal year.
     """
@@ -76,7 +75,5 @@ def _state_of_files(spark: SparkSession, data: Data, finance_data: Data | None)
     stamps = []
     for location, names in ((data, SALES_DATABASE), (data if finance_data is None else finance_data, FINANCE_DATABASE)):
         source = open_as_stored(spark, location)
-        if not isinstance(source, ParquetFolder):
-            return None
-        stamps += map(source.stamp, names)
-    return ",".join(stamps)
+        stamps += (stamp_of(source, name) for name in names)
+    return None if None in stamps else ",".join(stamps)

@@ -19,6 +19,10 @@ class Source(Tables):
     def read_table(self, name: str) -> DataFrame:
         """Scan one table."""
 
+    def stamp(self, name: str) -> str | None:
+        """A text that changes whenever the table does, or None if the source cannot tell."""
+        return None
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.read_table(name)
 
@@ -30,3 +34,8 @@ class Source(Tables):
 
     def __len__(self) -> int:
         return len(self.list_tables())
+
+
+def stamp_of(tables: Tables, name: str) -> str | None:
+    """``Source.stamp``, for any tables."""
+    return tables.stamp(name) if isinstance(tables, Source) else None

@@ -1,5 +1,6 @@
 """Small metadata operations on any file system that Spark can reach (local, HDFS, object stores)."""
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -31,11 +32,17 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path(name)))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in an entry."""
+        return self._file_system.getContentSummary(self._path(name)).getLength()
+
     def stamp(self, name: str) -> str:
-        """The size, file count and change time of an entry, for telling whether it was rewritten."""
-        summary = self._file_system.getContentSummary(self._path(name))
-        changed = self._file_system.getFileStatus(self._path(name)).getModificationTime()
-        return f"{summary.getLength()}:{summary.getFileCount()}:{changed}"
+        """A digest of the name, size and change time of every file in an entry, which shows any rewrite."""
+        files, found = self._file_system.listFiles(self._path(name), True), []
+        while files.hasNext():
+            status = files.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -32,5 +32,4 @@ class ParquetFolder(Source):
         return reader.parquet(self._folder.locate(name + _SUFFIX))
 
     def stamp(self, name: str) -> str:
-        """A text that changes when the table's files do."""
         return self._folder.stamp(name + _SUFFIX)
