@@ -8,8 +8,8 @@ numbers of their last decimal. A price or a rate has ten decimals, and their pro
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyfall.functions import ColumnOrName
-from tallyfall.functions.numbers import WIDE_INTEGER
+from tallyfall.functions import ColumnOrName, as_column
+from tallyfall.functions.numbers import WIDE_INTEGER, as_double
 
 TICKS_PER_UNIT = 10**10
 
@@ -19,16 +19,35 @@ EXACT_MONEY = "decimal(37,20)"
 # Stored fixed-point amounts. This is also the widest type that multiplies exactly with a rate.
 FIXED_MONEY = "decimal(22,10)"
 
+_SUM_DECIMALS = 16
+
 
 def to_ticks(value: Column) -> Column:
     """A number below 10^16 with up to ten decimals, in ticks of ten decimals."""
-    return (value.cast("decimal(26,10)") * TICKS_PER_UNIT).cast(WIDE_INTEGER)
+    return (_unless_overflown(value.cast("decimal(26,10)"), value.isNotNull()) * TICKS_PER_UNIT).cast(WIDE_INTEGER)
+
+
+def multiply(ticks: ColumnOrName, factor: Column) -> Column:
+    """The exact product. If it has more than 38 digits the job fails, with or without ANSI mode."""
+    return _unless_overflown(as_column(ticks) * factor, F.isnotnull(ticks) & factor.isNotNull())
 
 
 def sum_of_ticks(ticks: ColumnOrName, decimals: int = 20) -> Column:
-    """Aggregate: the exact amount, below 10^17, that ticks add up to. Null if there are none."""
+    """Aggregate: the amount that ticks add up to, rounded once to at most 16 decimals. Null only if there are none.
+
+    The sum is exact while it has 38 digits, which is up to 10^18 for twenty decimals. Beyond that a sum of doubles
+    takes over. An amount that doesn't fit the result, 10^21 for twenty decimals, fails the job.
+    """
+    kind = f"decimal(37,{min(decimals, _SUM_DECIMALS)})"
     # Only an exponent can move the point that far: dividing would round to six places.
-    return F.concat(F.sum(ticks).cast("string"), F.lit(f"E-{decimals}")).cast(EXACT_MONEY)
+    exact = F.concat(F.try_sum(ticks).cast("string"), F.lit(f"E-{decimals}")).try_cast(kind)
+    rough = F.sum(as_double(ticks)) / 10.0**decimals
+    return _unless_overflown(F.coalesce(exact, rough.try_cast(kind)), rough.isNotNull())
+
+
+def _unless_overflown(result: Column, is_due: Column) -> Column:
+    """Without ANSI mode an overflow is a null, which later sums would skip as if there had been no sale."""
+    return F.coalesce(result, F.when(is_due, F.raise_error(F.lit("an amount is too large for exact arithmetic"))))
 
 
 def to_money(amount: Column) -> Column:

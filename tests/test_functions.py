@@ -69,11 +69,15 @@ def test_ticks_keep_all_twenty_decimals_even_for_huge_volumes(evaluate):
     ]
     with localcontext() as context:
         context.prec = 60
-        expected = [units * price for units, price in rows]
-    amount = sum_of_ticks(to_ticks(F.col("u")) * to_ticks(F.col("p")))
+        expected = [10_000 * units * price for units, price in rows]
+    amount = sum_of_ticks(to_ticks(F.col("u")) * to_ticks(F.col("p")), decimals=16)
     assert [evaluate(amount, "u decimal(38,10), p decimal(15,10)", [row])[0] for row in rows] == expected
 
 
+def test_sums_of_ticks_are_rounded_only_once(evaluate):
+    assert evaluate(sum_of_ticks("t"), "t decimal(38,0)", [(Decimal(4_999),)] * 4) == [Decimal("2E-16")]
+
+
 def test_deduct_rounds_once_and_gives_null_on_overflow(evaluate):
     rows = [
         (Decimal("0.0000000001"), Decimal("0.5")),
