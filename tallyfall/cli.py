@@ -79,7 +79,7 @@ def _option(parameter: inspect.Parameter) -> dict:
     if parameter.name == "loads":
         return option | {"nargs": "+", "type": _parse_load, "help": "each as NUMBER:[FIRST_DAY]:[LAST_DAY][:undated]"}
     if isinstance(default, tuple):
-        return option | {"nargs": "*", "type": type(default[0])}
+        return option | {"nargs": "*", "type": type(default[0]) if default else str}
     return option | {"type": str if default is None else type(default)}
 
 

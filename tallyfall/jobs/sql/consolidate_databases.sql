@@ -1,9 +1,9 @@
--- uses: import_database, raw_cells
+-- uses: import_raw_tables, raw_cells
 WITH stored AS (
     SELECT table_name, max(row_count) AS rows,
            string_agg(column_name, ',' ORDER BY column_position)
                || CASE WHEN bool_or(column_name = 'date') THEN ',fiscal_year' ELSE '' END AS column_list
-    FROM import_database
+    FROM import_raw_tables
     WHERE NOT (table_name LIKE 'fact%'
                AND column_name IN ('product', 'customer_name', 'division', 'category', 'market', 'platform', 'channel'))
     GROUP BY table_name

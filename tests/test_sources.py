@@ -1,6 +1,7 @@
 """Tables survive the way out and back through text files, a relational database and the catalog."""
 
 import itertools
+import os
 import uuid
 
 import pytest
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfall.errors import ReconciliationError
-from tallyfall.jobs.ingest import extract_from_database, import_database, load_text
+from tallyfall.jobs.ingest import extract_from_database, import_database, import_raw_tables, load_text
 from tallyfall.schemas import POST_INVOICE, PRICES, PRODUCT_YEAR
 from tallyfall.sources.catalog import CatalogDatabase
 from tallyfall.sources.delimited import MALFORMED, read_delimited, write_delimited
+from tallyfall.sources.files import Folder
 from tallyfall.sources.jdbc import JdbcDatabase
 from tallyfall.sources.literals import literal_rows
 from tallyfall.sources.store import TableStore, quarantine_of
@@ -100,3 +102,23 @@ def test_catalog_tables_bucketed_alike_join_without_a_shuffle(spark, prices, con
     assert "Exchange" not in final_plan(database["listed"].join(database["agreed"], PRODUCT_YEAR))
     with pytest.raises(AnalysisException, match="already exists"):
         database.create_table("listed", prices)
+
+
+def test_every_table_is_imported_unless_a_list_leaves_it_out(spark, example, output):
+    source = {PRICES: example[PRICES], "visitors": spark.range(3)}
+    assert {row.table_name for row in import_database(spark, source).collect()} == set(source)
+    import_raw_tables(spark, source, output)
+    snapshot = TableStore(spark, output).current()
+    assert (list(snapshot), snapshot.notes["left_out"], len(snapshot.notes["absent"])) == ([PRICES], ["visitors"], 9)
+
+
+def test_a_rewrite_of_the_same_size_inside_a_partition_changes_the_stamp(spark, tmp_path):
+    file = tmp_path / "table" / "year=2020" / "part"
+    file.parent.mkdir(parents=True)
+    file.write_text("old")
+    os.utime(file, (86_400, 86_400))
+    folder = Folder(spark, tmp_path)
+    before = folder.stamp("table")
+    assert folder.stamp("table") == before
+    file.write_text("new")
+    assert folder.stamp("table") != before
