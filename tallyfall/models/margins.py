@@ -1,19 +1,21 @@
 """Telling a product's own margin from that of the customers who happen to buy it, and vice versa."""
 
 from collections import ChainMap
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfall.functions.money import sum_of_ticks
 from tallyfall.functions.numbers import as_double, ratio
-from tallyfall.operators.joins import join_summary, union_all
+from tallyfall.operators.joins import fits_broadcast, key_salts, shuffle_partitions, union_all, with_every_salt
 from tallyfall.operators.totals import waterfall_totals
 from tallyfall.operators.waterfall import is_waterfall
 from tallyfall.schemas import PRICES, PRODUCT_CUSTOMER, SALES
 from tallyfall.sources import Data, open_tables
 from tallyfall.sources.base import Tables
-from tallyfall.sources.scratch import materialize
+from tallyfall.sources.scratch import iterations, materialize
 
 
 def mix_adjusted_margins(spark: SparkSession, data: Data, sweeps: int = 10) -> DataFrame:
@@ -38,14 +40,19 @@ def mix_adjusted_margins(spark: SparkSession, data: Data, sweeps: int = 10) -> D
 
     # A product's effect is held with the overall margin included, so the sweeps never need that figure.
     against_customers = pairs.withColumn("effect", F.lit(0.0))
-    for _ in range(sweeps):
-        products = materialize(_refit(against_customers, "product_code"))
-        customers = _refit(_with_effect(pairs, products, "product_code"), "customer_code")
-        against_customers = _with_effect(pairs, customers, "customer_code")
+    with (
+        _laid_out(pairs, "product_code") as with_products,
+        _laid_out(pairs, "customer_code") as with_customers,
+        iterations(spark) as keep,
+    ):
+        for _ in range(sweeps):
+            products = keep(_refit(against_customers, "product_code"))
+            customers = _refit(with_products(products), "customer_code")
+            against_customers = with_customers(customers)
 
-    overall = pairs.agg(_weighted_mean(F.col("weighted_margin"))).scalar()
-    effect = F.col("effect")
-    return _report("product", products, effect).union(_report("customer", customers, overall + effect))
+        overall = pairs.agg(_weighted_mean(F.col("weighted_margin"))).scalar()
+        effect = F.col("effect")
+        return materialize(_report("product", products, effect).union(_report("customer", customers, overall + effect)))
 
 
 def _positive_totals(tables: Tables) -> DataFrame:
@@ -65,8 +72,25 @@ def _weighted_mean(weighted: Column) -> Column:
     return ratio(F.sum(weighted), F.sum("weight"))
 
 
-def _with_effect(pairs: DataFrame, effects: DataFrame, key: str) -> DataFrame:
-    return join_summary(pairs, effects.select(key, "effect"), [key])
+@contextmanager
+def _laid_out(pairs: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Shuffle the pairs once by a salted key, and give a join to that key's effects in which only the effects move.
+
+    The layout is cached; after the loss of an executor, Spark rebuilds its part from the written pairs. Pairs that
+    could be broadcast themselves need no layout.
+    """
+    if fits_broadcast(pairs):
+        yield lambda effects: pairs.join(F.broadcast(effects.select(key, "effect")), key)
+        return
+    salts = key_salts(pairs, [key])
+    salts = F.lit(1) if salts is None else salts
+    salted = pairs.withColumn("salt", F.pmod(F.hash(*PRODUCT_CUSTOMER), salts))
+    placed = salted.repartition(shuffle_partitions(pairs.sparkSession), key, "salt").sortWithinPartitions(key, "salt")
+    try:
+        placed.persist().count()
+        yield lambda effects: placed.join(with_every_salt(effects.select(key, "effect"), salts), [key, "salt"])
+    finally:
+        placed.unpersist()
 
 
 def _refit(pairs: DataFrame, key: str) -> DataFrame:

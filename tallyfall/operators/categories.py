@@ -10,17 +10,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfall.functions import each
-from tallyfall.functions.dates import fiscal_year
-from tallyfall.functions.money import sum_of_ticks, to_ticks
-from tallyfall.functions.numbers import or_zero, percent, to_millions, total, zero_invalid
+from tallyfall.functions.money import multiply, sum_of_ticks, to_ticks
+from tallyfall.functions.numbers import or_zero, percent, to_millions, zero_invalid
 from tallyfall.functions.predicates import all_present
 from tallyfall.functions.text import format_label
-from tallyfall.operators.joins import repeat_per_period, union_all
 from tallyfall.operators.lookups import product_categories
 from tallyfall.operators.ranking import filter_in_order, share_of_total
 from tallyfall.operators.statistics import correlation_matrix
 from tallyfall.operators.totals import matches, repeated, summed_lookup, waterfall_totals
-from tallyfall.schemas import PRODUCT_YEAR, PRODUCTS, SALES, UNIT_COSTS
+from tallyfall.schemas import PRODUCT_YEAR, PRODUCTS, UNIT_COSTS
 from tallyfall.sources.base import Tables
 
 _SUMMED = ("cost_of_goods", "gross_sales", "net_sales", "net_profit")
@@ -40,30 +38,33 @@ MIN_LABELLED_MILLIONS = 0.01
 MIN_LABELLED_SHARE = 3.0
 
 
-def dense_sum(rows: DataFrame, measure: str, tables: Tables, by: str = "category") -> DataFrame:
-    """Sum a measure for every fiscal year with sales and every listed category, with 0 where there is nothing.
-
-    ``observed`` says whether any of ``rows`` fell into the cell.
-    """
-    years = tables[SALES].select("date").distinct().select(fiscal_year("date").alias("fiscal_year"))
-    cells = repeat_per_period(tables[PRODUCTS].where(all_present(by)).select(by).distinct(), years)
-    observed = rows.select("fiscal_year", by, measure, F.lit(True).alias("observed"))
+def dense_sum(sums: DataFrame, measure: str, tables: Tables, by: str = "category") -> DataFrame:
+    """Fill out sums per category and fiscal year to every listed category in each of their years, with 0."""
+    entry = F.when(all_present(by), F.struct(by, measure))
     return (
-        union_all([observed, cells.withColumn("observed", F.lit(False))])
-        .groupBy("fiscal_year", by)
-        .agg(total(measure).alias(measure), F.max("observed").alias("observed"))
+        sums.groupBy("fiscal_year")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("sums"))
+        .withColumn("listed", tables[PRODUCTS].agg(F.collect_set(by)).scalar())
+        .withColumn(by, F.explode("listed"))
+        .select("fiscal_year", by, or_zero(F.try_element_at("sums", F.col(by))).alias(measure))
     )
 
 
-def sum_by_category(totals: DataFrame, products: DataFrame, amounts: Sequence[str], by: str, period: str) -> DataFrame:
-    """Exact sums of dated totals per category and period. They count once for each listing of their product."""
-    listed = totals.where(all_present(period)).join(product_categories(products, by), "product_code")
-    return repeated(listed, amounts, F.col("listings")).groupBy(by, period).agg(*each(sum_of_ticks, amounts))
+def sum_by_category(
+    totals: DataFrame, products: DataFrame, amounts: Sequence[str], by: str, period: str, how: str = "inner"
+) -> DataFrame:
+    """Exact sums of dated totals per category and period. They count once for each listing of their product.
+
+    If ``how`` is "left", products without a listing are summed under a null category.
+    """
+    listed = totals.where(all_present(period)).join(product_categories(products, by), "product_code", how)
+    counted = repeated(listed, amounts, F.coalesce("listings", F.lit(1)))
+    return counted.groupBy(by, period).agg(*each(sum_of_ticks, amounts))
 
 
 def yearly_millions(tables: Tables, measure: str, by: str = "category") -> DataFrame:
-    """``<measure>_millions``, to four places, for every fiscal year and category."""
-    sums = sum_by_category(waterfall_totals(tables, [measure]), tables[PRODUCTS], [measure], by, "fiscal_year")
+    """``<measure>_millions``, to four places, for every fiscal year with sales and every listed category."""
+    sums = sum_by_category(waterfall_totals(tables, [measure]), tables[PRODUCTS], [measure], by, "fiscal_year", "left")
     millions = to_millions(measure, places=4).alias(f"{measure}_millions")
     return dense_sum(sums, measure, tables, by).select("fiscal_year", by, millions)
 
@@ -93,7 +94,7 @@ def category_sums(tables: Tables, by: str = "category", weighted: bool = False)
     repeated cost key multiplies its sales once more. Each sum skips its own nulls.
     """
     totals = waterfall_totals(tables, _SUMMED).join(summed_lookup(tables, UNIT_COSTS), PRODUCT_YEAR, "left")
-    spend = F.col("manufacturing_cost") * to_ticks(F.col("sold_quantity" if weighted else "pnl_rows"))
+    spend = multiply("manufacturing_cost", to_ticks(F.col("sold_quantity" if weighted else "pnl_rows")))
     recosted = repeated(totals, _SUMMED, matches(UNIT_COSTS)).withColumn("manufacturing_cost", spend)
     sums = sum_by_category(recosted, tables[PRODUCTS], AMOUNTS, by, "fiscal_year")
     return sums.withColumns({name: or_zero(name) for name in AMOUNTS})
@@ -143,7 +144,7 @@ def shortlist(sums: DataFrame, categories: Sequence[str] = HIGH_COST_CATEGORIES)
 def profit_slices(sums: DataFrame, tables: Tables, min_share: float = MIN_LABELLED_SHARE) -> DataFrame:
     """Every listed category's slice of the profit, in each year that ``sums`` covers, smallest first."""
     year = Window.partitionBy("fiscal_year")
-    cells = dense_sum(sums, "net_profit", tables).withColumn("observed", F.max("observed").over(year)).where("observed")
+    cells = dense_sum(sums, "net_profit", tables)
     # Without its last digits, a share of exactly 3 or 12.345 is not tipped over by the division's noise.
     share = F.round("net_profit_percentage", 10)
     return with_profit_share(cells).select(

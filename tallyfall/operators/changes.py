@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfall.functions.dates import in_periods
 from tallyfall.functions.predicates import all_present, first_label
-from tallyfall.operators.joins import join_summary
+from tallyfall.operators.joins import broadcast_if_few, join_summary, only_matching
 from tallyfall.operators.ranking import top_k_per_group
 from tallyfall.schemas import CORRECTIONS, SALE_KEY
 from tallyfall.sources.store import Draft, quarantine_of
@@ -37,7 +37,8 @@ def quarantine_corrections(draft: Draft, invalid: DataFrame) -> None:
     """Add invalid corrections to their quarantine, each once however often it is delivered."""
     name = quarantine_of(CORRECTIONS)
     draft.create(name, invalid.schema)
-    draft.append(name, invalid.distinct().join(draft[name], "change_id", "left_anti"))
+    known = only_matching(draft[name], broadcast_if_few(invalid.select("change_id")), ["change_id"])
+    draft.append(name, invalid.distinct().join(known, "change_id", "left_anti"))
 
 
 def record_winners(draft: Draft, name: str, changes: DataFrame, keys: list[str], *recency: str) -> DataFrame:

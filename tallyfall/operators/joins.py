@@ -5,6 +5,7 @@ straight from a shuffle and nothing after the join counts on its partitioning. T
 joins in that shape. None forces a broadcast: Spark broadcasts a side only once it knows it is small.
 """
 
+import math
 from collections.abc import Iterable
 from functools import reduce
 
@@ -15,11 +16,15 @@ from tallyfall.functions.predicates import all_present
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
-# A key is crowded if it holds one in this many rows of a lookup, so no more than this many keys are.
-_CROWDED_ONE_IN = 1_000
+# The frequency sketch tracks so many keys for each that could be crowded, up to Spark's limit.
+_TRACKED_PER_KEY = 16
+_MOST_TRACKED = 1_000_000
 
+_FEW_ROWS = 500_000
 
-def _estimated_bytes(df: DataFrame) -> int:
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the size of ``df``."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
@@ -30,39 +35,70 @@ def _setting_in_bytes(spark: SparkSession, key: str) -> int:
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate of ``df`` is within the session's broadcast threshold."""
-    return _estimated_bytes(df) <= _setting_in_bytes(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return estimated_bytes(df) <= _setting_in_bytes(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a join's keys are dealt to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Narrow, stored rows, marked for broadcast if counting them shows that they are few."""
+    return F.broadcast(rows) if rows.count() <= _FEW_ROWS else rows
+
+
+def only_matching(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The part of a table that has the keys of ``rows``. If those are broadcast, the rest never leaves the scan."""
+    return table.join(rows.select(*keys).distinct(), keys, "left_semi").select(*table.columns)
 
 
-def crowded_keys(lookup: DataFrame, keys: list[str]) -> Column | None:
-    """A condition that picks the few keys which hold a large part of a lookup, or None if it has none.
+def key_salts(lookup: DataFrame, keys: list[str]) -> Column | None:
+    """Into how many parts to cut each key's rows so that none exceeds half a task's share; None if all may stay whole.
 
-    A sketch of the keys' hashes finds them without a shuffle. A lookup too small to overload a task is not read.
+    A sketch of the keys' hashes finds the crowded ones without a shuffle. There are at most twice as many as tasks.
+    A lookup too small to overload a task is not read.
     """
     limit = _setting_in_bytes(lookup.sparkSession, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
-    if _estimated_bytes(lookup) <= limit:
+    if estimated_bytes(lookup) <= limit:
+        return None
+    shares = min(2 * shuffle_partitions(lookup.sparkSession), _MOST_TRACKED)
+    tracked = min(shares * _TRACKED_PER_KEY, _MOST_TRACKED)
+    keyed, hashed = lookup.where(all_present(*keys)), F.xxhash64(*keys)
+    commonest = F.call_function("approx_top_k", hashed, F.lit(shares), F.lit(tracked))
+    rows, leaders = keyed.agg(F.count("*"), commonest).first()
+    share = 1 + rows / shares
+    hashes = [item for item, count in leaders if count > share]
+    if not hashes:
         return None
-    commonest = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(_CROWDED_ONE_IN))
-    counted = lookup.agg(F.count("*").alias("rows"), commonest.alias("commonest")).select("rows", F.inline("commonest"))
-    hashes = [row.item for row in counted.where(F.col("count") > 1 + F.col("rows") / _CROWDED_ONE_IN).collect()]
 
     # Each part is preceded by its length, so that unlike a hash, the text stands for one key only.
     parts = [F.col(key).cast("string") for key in keys]
     key_text = F.concat(*(F.concat(F.length(part).cast("string"), F.lit(":"), part) for part in parts))
-    crowded = lookup.where(F.xxhash64(*keys).isin(hashes) & all_present(*keys)).select(key_text).distinct()
-    found = [row[0] for row in crowded.collect()] if hashes else []
-    return F.coalesce(key_text.isin(found), F.lit(False)) if found else None
+    counts = keyed.where(hashed.isin(hashes)).groupBy(key_text).count().collect()
+    salts = {text: math.ceil(count / share) for text, count in counts}
+    by_key = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
+    return F.when(key_text.isin(*salts), by_key[key_text]).otherwise(1)
+
 
+def with_every_salt(rows: DataFrame, salts: Column) -> DataFrame:
+    """Repeat each row once for every ``salt`` of its key."""
+    return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
 
-def left_join(rows: DataFrame, lookup: DataFrame, keys: list[str], crowded: Column | None = None) -> DataFrame:
-    """A left join that can also split the lookup's own ``crowded_keys``.
 
-    Spark splits only the left side of a left join, but both sides of an inner one. A crowded key always has a
-    match, so for those keys the two joins give the same rows.
+def left_join(rows: DataFrame, lookup: DataFrame, keys: list[str], salts: Column | None = None) -> DataFrame:
+    """One left join that also splits the lookup's crowded keys, by its ``key_salts``. Spark splits only the left side.
+
+    Only the rows with a crowded key are repeated, and no more often than they match. Such a key always has a
+    match, so a repeat whose part turns out empty is dropped.
     """
-    if crowded is None:
+    if salts is None:
         return rows.join(lookup, keys, "left")
-    ordinary = rows.where(~crowded).join(lookup.where(~crowded), keys, "left")
-    return forget_partitioning(ordinary).union(rows.where(crowded).join(lookup.where(crowded), keys))
+    # A row's place in its file tells apart even exact copies, and is the same when a lost task runs again.
+    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), salts).cast("int")
+    parts = lookup.withColumns({"salt": salt, "is_matched": F.lit(True)})
+    joined = with_every_salt(rows, salts).join(parts, [*keys, "salt"], "left")
+    return joined.where(F.col("is_matched") | (salts == 1)).drop("salt", "is_matched")
 
 
 def forget_partitioning(df: DataFrame) -> DataFrame:
@@ -81,16 +117,6 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str
     return rows.join(forget_partitioning(summary), keys, how)
 
 
-def repeat_per_period(df: DataFrame, periods: DataFrame) -> DataFrame:
-    """Repeat each row for every distinct non-null value in the one column of ``periods``.
-
-    The values travel as one array, so they must be bounded by the calendar: years or months.
-    """
-    (name,) = periods.columns
-    listed = df.withColumn(name, periods.agg(F.collect_set(name)).scalar())
-    return listed.withColumn(name, F.explode(name))
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, with null for the columns that a frame lacks.
 

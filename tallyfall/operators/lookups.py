@@ -5,14 +5,16 @@ that repeats in a lookup multiplies the sale. ``lookup_coverage`` measures how o
 ``validated_sales_pnl`` sets such sales aside.
 """
 
+from collections.abc import Mapping
+from types import MappingProxyType
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfall.functions.predicates import all_present
 from tallyfall.operators.cleaning import with_integer_customer
-from tallyfall.operators.joins import crowded_keys, fits_broadcast, forget_partitioning, left_join, repeat_per_period
+from tallyfall.operators.joins import fits_broadcast, forget_partitioning, key_salts, left_join
 from tallyfall.operators.ranking import top_k_per_group
 from tallyfall.schemas import (
     CUSTOMER_YEAR,
@@ -46,8 +48,11 @@ LOOKUPS = {
     FREIGHT: Lookup(["market", "fiscal_year"], ["freight_pct", "other_cost_pct"]),
 }
 
-# Stands for the year of an undated sale. It lies outside the range of an int, so no lookup holds it.
-_NO_YEAR = 2**31
+_STEPS = ((POST_INVOICE,), (PRE_INVOICE,), (CUSTOMERS, FREIGHT), (PRICES, UNIT_COSTS))
+
+# The ``key_salts`` of the lookups that have crowded keys.
+Salts = Mapping[str, Column]
+_UNSALTED: Salts = MappingProxyType({})
 
 
 def lookup_table(tables: Tables, name: str) -> DataFrame:
@@ -57,69 +62,48 @@ def lookup_table(tables: Tables, name: str) -> DataFrame:
     return table.select(*keys, *values, *labels)
 
 
-def attach_unsummed(sales: DataFrame, lookups: Tables) -> DataFrame:
-    """As ``attach_all``, for lookups as they were delivered, in which one key may hold a great many rows."""
-    crowded = {name: crowded_keys(lookup, LOOKUPS[name].keys) for name, lookup in lookups.items()}
-    if all(keys is None for keys in crowded.values()):
-        return attach_all(sales, lookups)
-    for name in filter(lookups.__contains__, LOOKUPS):
-        sales = left_join(sales, lookups[name], LOOKUPS[name].keys, crowded[name])
-    return sales
+def crowded_salts(lookups: Tables) -> Salts:
+    """The salts for lookups as they were delivered, in which one key may hold a great many rows."""
+    found = {name: key_salts(lookup, LOOKUPS[name].keys) for name, lookup in lookups.items()}
+    return {name: salts for name, salts in found.items() if salts is not None}
 
 
-def attach_all(sales: DataFrame, lookups: Tables) -> DataFrame:
-    """Left-join whichever of the six lookups are given, shuffling sales at most three times.
+def attach_all(sales: DataFrame, lookups: Tables, salts: Salts = _UNSALTED) -> DataFrame:
+    """Left-join whichever of the six lookups are given, in one chain over one scan of sales.
 
-    The post-invoice deductions are as large as sales, so they come first, while rows are narrow.
+    The post-invoice deductions are as large as sales, so they come first, while rows are narrow. But lookups with
+    crowded keys come last, so that the rows they multiply are not shuffled again.
     """
-    deducted = _attach(sales, lookups, POST_INVOICE)
-    return attach_prices(attach_customer_terms(deducted, lookups, sales), lookups)
+    for step in sorted(_STEPS, key=lambda names: any(name in salts for name in names)):
+        sales = attach_prices(sales, lookups, salts) if PRICES in step else _attach(sales, lookups, salts, *step)
+    return sales
 
 
-def attach_prices(rows: DataFrame, lookups: Tables) -> DataFrame:
+def attach_prices(rows: DataFrame, lookups: Tables, salts: Salts = _UNSALTED) -> DataFrame:
     """Add what depends on product and year: the list price and the unit cost.
 
-    Two large lookups are joined to each other first. That gives the same rows through one join, in which a hot
-    product can be split; two joins in a row on the same keys could not split it.
+    Two large lookups without crowded keys are joined to each other first. That gives the same rows through one
+    join, in which a hot product can be split; two joins in a row on the same keys could not split it.
     """
-    if not _are_large(lookups, PRICES, UNIT_COSTS):
-        return _attach(rows, lookups, PRICES, UNIT_COSTS)
-    return rows.join(_side_by_side(lookups[PRICES], lookups[UNIT_COSTS], PRODUCT_YEAR), PRODUCT_YEAR, "left")
+    both = (PRICES, UNIT_COSTS)
+    if any(name not in lookups or name in salts or fits_broadcast(lookups[name]) for name in both):
+        return _attach(rows, lookups, salts, *sorted(both, key=salts.__contains__))
+    prices, costs = (lookups[name].where(all_present(*PRODUCT_YEAR)) for name in both)
+    return rows.join(prices.join(costs, PRODUCT_YEAR, "full"), PRODUCT_YEAR, "left")
 
 
-def attach_customer_terms(rows: DataFrame, lookups: Tables, sales: DataFrame) -> DataFrame:
-    """Add what depends on customer and year: the agreed discount, the account and its market's freight.
+def attach_customer_terms(rows: DataFrame, lookups: Tables) -> DataFrame:
+    """Add what depends on customer and year: the agreed discount, the account and its market's freight."""
+    return _attach(rows, lookups, _UNSALTED, PRE_INVOICE, CUSTOMERS, FREIGHT)
 
-    Large lookups are first merged into one table over the fiscal years of ``sales``, which saves a whole
-    shuffle of ``rows``.
-    """
-    if not _are_large(lookups, PRE_INVOICE, CUSTOMERS):
-        return _attach(rows, lookups, PRE_INVOICE, CUSTOMERS, FREIGHT)
-    terms_year = F.coalesce("fiscal_year", F.lit(_NO_YEAR))
-    accounts = repeat_per_period(lookups[CUSTOMERS], sales.select(terms_year.alias("fiscal_year")).distinct())
-    terms = _side_by_side(_attach(accounts, lookups, FREIGHT), lookups[PRE_INVOICE], CUSTOMER_YEAR)
-    return (
-        rows.withColumn("terms_year", terms_year)
-        .join(terms.withColumnRenamed("fiscal_year", "terms_year"), ["customer_code", "terms_year"], "left")
-        .drop("terms_year")
-    )
-
-
-def _attach(rows: DataFrame, lookups: Tables, *names: str) -> DataFrame:
+
+def _attach(rows: DataFrame, lookups: Tables, salts: Salts, *names: str) -> DataFrame:
     for name in names:
         if name in lookups:
-            rows = rows.join(lookups[name], LOOKUPS[name].keys, "left")
+            rows = left_join(rows, lookups[name], LOOKUPS[name].keys, salts.get(name))
     return rows
 
 
-def _are_large(lookups: Tables, *names: str) -> bool:
-    return all(name in lookups and not fits_broadcast(lookups[name]) for name in names)
-
-
-def _side_by_side(first: DataFrame, second: DataFrame, keys: list[str]) -> DataFrame:
-    return first.where(all_present(*keys)).join(second.where(all_present(*keys)), keys, "full")
-
-
 def lowest_per_key(lookup: DataFrame, keys: list[str], value: str) -> DataFrame:
     """One row per complete key with its lowest non-null value, for lookups that must not multiply rows."""
     lowest = lookup.where(all_present(*keys, value)).groupBy(*keys).agg(F.min(value).alias(value))

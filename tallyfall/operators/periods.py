@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfall.functions import ColumnOrName
-from tallyfall.functions.dates import FISCAL_START_MONTH, date_literal, fiscal_year, in_months, month_end
+from tallyfall.functions.dates import FISCAL_START_MONTH, date_literal, fiscal_year
 from tallyfall.schemas import POST_INVOICE, PRE_INVOICE, PRICES, RAW_TABLES, SALES, UNIT_COSTS
 from tallyfall.sources.base import Tables
 
@@ -41,12 +41,6 @@ def only_fiscal_years(tables: Tables, years: Collection[int]) -> Tables:
     return _narrow(spanned, {SALES: fiscal_year("date").isin(*years)})
 
 
-def only_months(tables: Tables, months: Collection[datetime.date]) -> Tables:
-    """The tables with only the lookup rows that sales can match in the months that start on these days."""
-    first, last = (min(months), month_end(max(months))) if months else (None, None)
-    return _narrow(only_between(tables, first, last, undated=True), {POST_INVOICE: in_months(months)})
-
-
 def distinct_periods(df: DataFrame, period: ColumnOrName) -> list:
     """The distinct non-null years or months of some rows. The calendar bounds their number."""
     return [row[0] for row in df.select(period).distinct().dropna().collect()]

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from tallyfall.functions import each
 from tallyfall.functions.dates import month_index
 from tallyfall.functions.measures import MEASURES, SUBTOTALS, Rate
-from tallyfall.functions.money import TICKS_PER_UNIT, to_ticks
+from tallyfall.functions.money import TICKS_PER_UNIT, multiply, to_ticks
 from tallyfall.functions.predicates import all_present
 from tallyfall.operators.cleaning import with_fiscal_year
-from tallyfall.operators.joins import forget_partitioning, union_all
+from tallyfall.operators.joins import fits_broadcast, forget_partitioning, union_all
 from tallyfall.operators.lookups import LOOKUPS, attach_customer_terms, attach_prices, lookup_table
 from tallyfall.operators.waterfall import is_waterfall, unpriced_sales
 from tallyfall.schemas import (
@@ -36,6 +36,7 @@ from tallyfall.schemas import (
     UNIT_COSTS,
 )
 from tallyfall.sources.base import Tables
+from tallyfall.sources.scratch import materialize
 
 _COUNTS = ("pnl_rows", "sold_quantity")
 _PAIR_YEAR = (*PRODUCT_YEAR, "customer_code")
@@ -57,7 +58,7 @@ def waterfall_totals(tables: Tables, measures: Sequence[str], by: Sequence[str]
     sales = unpriced_sales(tables)
     deducted = [rate for rate in rates if rate.lookup == POST_INVOICE]
     totals = _with_deductions(sales, tables, deducted, by) if deducted else _with_deduction_repeats(sales, tables, by)
-    totals = _with_customer_rates(totals, sales, tables, rates, by)
+    totals = _with_customer_rates(totals, tables, rates, by)
     if "customer_code" not in by:
         totals = _merge(totals, [*keys, "is_complete"], ["sold_quantity", *(rate.name for rate in rates)])
     return forget_partitioning(_priced(totals, tables, measures).select(*keys, "is_complete", *_COUNTS, *measures))
@@ -93,15 +94,24 @@ def matches(lookup: str) -> Column:
 
 def repeated(totals: DataFrame, sums: Sequence[str], times: Column) -> DataFrame:
     """The totals as if each row occurred that many times."""
-    return totals.withColumns({name: F.col(name) * times for name in sums})
+    return totals.withColumns({name: multiply(name, times) for name in sums})
 
 
 def _with_deduction_repeats(sales: DataFrame, tables: Tables, by: Sequence[str]) -> DataFrame:
-    """When no post-invoice rate is wanted, only the few keys that repeat in that table make a difference."""
-    joined = sales.join(summed_lookup(tables, POST_INVOICE, rates=()), LOOKUPS[POST_INVOICE].keys, "left")
-    counted = repeated(joined.withColumn("pnl_rows", F.lit(1)), _COUNTS, matches(POST_INVOICE))
-    if "month" in by:
-        return counted.withColumn("month", month_index("date"))
+    """When no post-invoice rate is wanted, only the few keys that repeat in that table make a difference.
+
+    Those of a large table are written down, so that Spark sees how few they are before it shuffles any sale. Sales
+    are summed per customer only if that spares the joins to the customer lookups a shuffle of single rows.
+    """
+    repeats = summed_lookup(tables, POST_INVOICE, rates=())
+    if not fits_broadcast(tables[POST_INVOICE]):
+        repeats = materialize(repeats)
+    times = matches(POST_INVOICE)
+    counted = sales.join(repeats, LOOKUPS[POST_INVOICE].keys, "left").withColumns(
+        {"pnl_rows": times, "sold_quantity": F.col("sold_quantity") * times, "month": month_index("date")}
+    )
+    if "month" in by or all(fits_broadcast(tables[name]) for name in (PRE_INVOICE, CUSTOMERS)):
+        return counted
     return _merge(counted, _PAIR_YEAR, ["sold_quantity"])
 
 
@@ -143,9 +153,7 @@ def _with_deductions(sales: DataFrame, tables: Tables, rates: Sequence[Rate], by
     return totals.select(*keys, kinds.alias(*_COUNTS, *names)).where(F.col("pnl_rows") > 0)
 
 
-def _with_customer_rates(
-    totals: DataFrame, sales: DataFrame, tables: Tables, rates: Sequence[Rate], by: Sequence[str]
-) -> DataFrame:
+def _with_customer_rates(totals: DataFrame, tables: Tables, rates: Sequence[Rate], by: Sequence[str]) -> DataFrame:
     """Bring in the three customer lookups. A lookup's own sum already covers its matches; the others multiply it."""
     account = ["market", *(label for label in LOOKUPS[CUSTOMERS].labels if label in by)]
     lookups = {CUSTOMERS: summed_lookup(tables, CUSTOMERS, rates=(), by=account)}
@@ -158,20 +166,20 @@ def _with_customer_rates(
     sums = {name: F.col(name) * combinations() for name in _COUNTS}
     for rate in rates:
         weight = F.col("sold_quantity") * combinations(rate.lookup) if rate.lookup in lookups else combinations()
-        sums[rate.name] = F.col(rate.name) * weight
+        sums[rate.name] = multiply(rate.name, weight)
     is_complete = all_present("sold_quantity", *(rate.name for rate in rates))
-    return attach_customer_terms(totals, lookups, sales).withColumns({"is_complete": is_complete, **sums})
+    return attach_customer_terms(totals, lookups).withColumns({"is_complete": is_complete, **sums})
 
 
 def _priced(totals: DataFrame, tables: Tables, measures: Sequence[str]) -> DataFrame:
     """Turn quantities and rated quantities into the measures, at the summed prices and unit costs."""
     quantity = F.col("sold_quantity")
     price = F.col("gross_price") * matches(UNIT_COSTS)
-    spend = F.col("manufacturing_cost") * to_ticks(quantity * matches(PRICES))
+    spend = multiply("manufacturing_cost", to_ticks(quantity * matches(PRICES)))
     sums = {name: F.col(name) * matches(PRICES) * matches(UNIT_COSTS) for name in _COUNTS}
     for name in measures:
         measure = MEASURES[name]
-        amount = price * measure.combine(to_ticks(quantity), [F.col(rate.name) for rate in measure.rates])
+        amount = multiply(price, measure.combine(to_ticks(quantity), [F.col(rate.name) for rate in measure.rates]))
         sums[name] = measure.take(amount, spend) if measure.with_unit_cost else amount
     costed = any(MEASURES[name].with_unit_cost for name in measures)
     costs = summed_lookup(tables, UNIT_COSTS, rates=None if costed else ())

@@ -2,15 +2,16 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyfall.errors import SchemaError
 from tallyfall.functions.measures import MEASURES, SUBTOTALS
 from tallyfall.functions.numbers import percent
 from tallyfall.operators.cleaning import normalize_fact
 from tallyfall.operators.joins import forget_partitioning
-from tallyfall.operators.lookups import attach_unsummed, lookup_table
+from tallyfall.operators.lookups import attach_all, crowded_salts, lookup_table
 from tallyfall.schemas import SALES
+from tallyfall.sources import Data, open_tables
 from tallyfall.sources.base import Tables
 
 # The name under which jobs store the waterfall when it is a table of its own.
@@ -36,12 +37,24 @@ def is_waterfall(sales: DataFrame) -> bool:
     return set(WATERFALL_COLUMNS) <= set(sales.columns)
 
 
-def unpriced_sales(tables: Tables) -> DataFrame:
-    """The slim sales rows to which lookups can be joined."""
+def raw_sales(tables: Tables) -> DataFrame:
+    """Sales as they were booked. Those of a prepared dataset are refused: repeated lookup keys have multiplied them."""
     sales = tables[SALES]
     if is_waterfall(sales):
         raise SchemaError("this needs the raw tables: the sales of a prepared dataset are already priced")
-    return normalize_fact(sales)
+    return sales
+
+
+def open_raw_tables(spark: SparkSession, data: Data) -> Tables:
+    """``open_tables`` for work that counts sales themselves, which must therefore be ``raw_sales``."""
+    tables = open_tables(spark, data)
+    raw_sales(tables)
+    return tables
+
+
+def unpriced_sales(tables: Tables) -> DataFrame:
+    """The slim sales rows to which lookups can be joined."""
+    return normalize_fact(raw_sales(tables))
 
 
 def priced_sales(tables: Tables, measures: Iterable[str]) -> DataFrame:
@@ -52,7 +65,8 @@ def priced_sales(tables: Tables, measures: Iterable[str]) -> DataFrame:
     amounts = {name: MEASURES[name].amount() for name in measures}
     needed = {lookup for name in amounts for lookup in MEASURES[name].lookups}
     sales = unpriced_sales(tables)
-    joined = attach_unsummed(sales, {name: lookup_table(tables, name) for name in needed})
+    lookups = {name: lookup_table(tables, name) for name in needed}
+    joined = attach_all(sales, lookups, crowded_salts(lookups))
     return forget_partitioning(joined).withColumns(amounts).select(*sales.columns, *amounts)
 
 

@@ -10,8 +10,10 @@ job that stops leaves the earlier version in force. Nothing is overwritten or re
 A store takes one writer at a time.
 """
 
+import hashlib
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any, TypedDict
@@ -65,6 +67,9 @@ class Snapshot(Source):
             raise MissingTableError(f"{self._folder.location} holds no table {name}")
         return self._read(name, self.entries[name]["folders"])
 
+    def stamp(self, name: str) -> str:
+        return hashlib.sha256(json.dumps(self.entries[name], sort_keys=True).encode()).hexdigest()
+
     def _read(self, name: str, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self.entries[name]["schema"])
         if not folders:
@@ -100,10 +105,27 @@ class Draft(Snapshot):
         kept = [folder for folder in self._folders(name) if not is_replaced(_partition_value(folder))]
         self._record(name, rows, partition_by, kept + self._write(name, rows, partition_by))
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many small appends have scattered."""
-        column = self.entries[name]["partition_by"]
-        self.write(name, self[name].hint("rebalance", column) if column else self[name].hint("rebalance"), column)
+    def compact(
+        self, name: str, max_folders: int = 0, condense: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Rewrite the partitions that appends have scattered over more than ``max_folders``; by default all.
+
+        A folder larger than all smaller ones together is spared while there is room, so a row is rewritten only
+        when its folder at least doubles. ``condense`` may drop merged rows that others among them supersede.
+        """
+        partitions, merged = defaultdict(list), set()
+        for folder in self._folders(name):
+            partitions[folder.rpartition("/")[2]].append(folder)
+        for folders in (own for own in partitions.values() if len(own) > max_folders):
+            sized = sorted((self._folder.size(folder), folder) for folder in folders)
+            while len(sized) > len(folders) - max_folders + 1 and 2 * sized[-1][0] > sum(size for size, _ in sized):
+                sized.pop()
+            merged.update(folder for _, folder in sized)
+        if merged:
+            column, rows = self.entries[name]["partition_by"], self._read(name, sorted(merged))
+            rows = (condense(rows) if condense else rows).hint("rebalance", *filter(None, [column]))
+            spared = [folder for folder in self._folders(name) if folder not in merged]
+            self._record(name, rows, column, spared + self._write(name, rows, column))
 
     def write_all(self, tables: Tables, partition_by: Mapping[str, str] | None = None) -> None:
         """Write several tables side by side. ``partition_by`` maps table names to partition columns."""

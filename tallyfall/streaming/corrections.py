@@ -4,29 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfall.functions import each
-from tallyfall.functions.dates import fiscal_year, month_start, utc_date
-from tallyfall.operators.changes import (
-    correction_fault,
-    is_delete,
-    merge_into,
-    quarantine_corrections,
-    split_corrections,
-)
+from tallyfall.functions.dates import fiscal_year, utc_date
+from tallyfall.operators.changes import correction_fault, is_delete, quarantine_corrections, split_corrections
 from tallyfall.operators.joins import union_all
-from tallyfall.operators.periods import distinct_periods
 from tallyfall.schemas import CORRECTIONS, SALE_KEY
 from tallyfall.sources.store import Draft, TableStore, quarantine_of
-from tallyfall.streaming.runner import LiveTable, keep_current
+from tallyfall.streaming.runner import LiveTable, Upserts, keep_current
 
 CORRECTION_STATE = "correction_state"
+CORRECTION_UPSERTS = Upserts(SALE_KEY)
 DAILY_CORRECTIONS = "daily_corrections"
 
 
 def stream_correction_state(log: DataFrame, output: str | None = None, every: str | None = None) -> LiveTable:
     """Hold the latest valid correction of every sales key, and the number of corrections it has had.
 
-    A deleted key keeps its row, so an older upsert that arrives later cannot revive it. Each batch rewrites
-    only the months whose keys changed. Invalid corrections go to a quarantine table as they arrive.
+    A deleted key keeps its row, so an older upsert that arrives later cannot revive it. Each batch writes
+    only the keys that it changed, as ``CORRECTION_UPSERTS``. Invalid corrections go to a quarantine table.
     """
     valid, invalid = split_corrections(log)
     quantity = F.when(~is_delete(), F.col("sold_quantity"))
@@ -38,19 +32,16 @@ def stream_correction_state(log: DataFrame, output: str | None = None, every: st
         .agg(F.max("change").alias("latest"), F.count("*").alias("change_count"))
         .select("*", "latest.*")
         .select(*SALE_KEY, "change_id", "changed_at", "is_deleted", "sold_quantity", "change_count")
-        .withColumn("month_start", month_start("date"))
     )
 
     def upsert(batch: DataFrame, draft: Draft) -> None:
-        changed = batch.where(F.isnull("reject_reason"))
-        by_month = changed.hint("rebalance", "month_start")
-        months = distinct_periods(changed, "month_start")
-        merge_into(draft, CORRECTION_STATE, changed.select(*SALE_KEY), by_month, "month_start", months)
+        changed = batch.where(F.isnull("reject_reason")).select(*state.columns)
+        draft.append(CORRECTION_STATE, CORRECTION_UPSERTS.stamped(changed, draft.version))
         quarantine_corrections(draft, batch.where(F.isnotnull("reject_reason")).select(*invalid.columns))
 
-    schemas = {CORRECTION_STATE: state.schema, quarantine_of(CORRECTIONS): invalid.schema}
+    schemas = {CORRECTION_STATE: CORRECTION_UPSERTS.stamped(state).schema, quarantine_of(CORRECTIONS): invalid.schema}
     store = TableStore(log.sparkSession, output)
-    return keep_current(union_all([state, invalid]), store, schemas, upsert, every, mode="update", hide=["month_start"])
+    return keep_current(union_all([state, invalid]), store, schemas, upsert, every, "update", CORRECTION_UPSERTS)
 
 
 def stream_daily_corrections(log: DataFrame, output: str | None = None, every: str | None = None) -> LiveTable:

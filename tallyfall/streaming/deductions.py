@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfall.functions.dates import date_literal, fiscal_year, in_months, month_start
+from tallyfall.functions.dates import in_periods, month_start
 from tallyfall.functions.predicates import all_present
-from tallyfall.operators.cleaning import with_fiscal_year, with_integer_customer
-from tallyfall.operators.joins import union_all
+from tallyfall.operators.cleaning import with_integer_customer
+from tallyfall.operators.joins import broadcast_if_few, only_matching, union_all
 from tallyfall.operators.periods import distinct_periods
 from tallyfall.schemas import SALE_KEY
 from tallyfall.sources.store import Draft, TableStore
@@ -24,21 +24,20 @@ def stream_deduction_match(
     """Append each pair of a sale and a deduction with the same key, as soon as both have arrived.
 
     A partner may come at any later time, so every row has to be kept. Spark's stream-stream join would hold
-    them all in its state, where a hot key cannot be split. Here they are kept in a Parquet table, and each
-    batch is joined to the stored rows of its own months.
+    them all in its state, where a hot key cannot be split. Here they are kept in a Parquet table by month.
+    A batch reads only its own months, and shuffles only the stored rows that have its keys.
     """
     sides = [
         sales.select(*SALE_KEY, "sold_quantity", F.lit(True).alias("is_sale")),
         with_integer_customer(deductions).select(*SALE_KEY, *_RATES, F.lit(False).alias("is_sale")),
     ]
-    arriving = with_fiscal_year(union_all(sides).where(all_present(*SALE_KEY)))
+    arriving = union_all(sides).where(all_present(*SALE_KEY)).withColumn("month_start", month_start("date"))
 
     def match(batch: DataFrame, draft: Draft) -> None:
         stored = draft[ARRIVALS]
-        new = draft.append(ARRIVALS, batch.sortWithinPartitions("fiscal_year", "date"), "fiscal_year")
-        months = distinct_periods(new, month_start("date"))
-        earliest_year = fiscal_year(date_literal(min(months, default=None)))
-        waiting = stored.where((F.col("fiscal_year") >= earliest_year) & in_months(months))
+        new = draft.append(ARRIVALS, batch.sortWithinPartitions("month_start", "customer_code"), "month_start")
+        same_months = stored.where(in_periods("month_start", distinct_periods(new, "month_start")))
+        waiting = only_matching(same_months, broadcast_if_few(new), SALE_KEY)
         draft.append(MATCHES, _pairs(new, waiting.union(new)).union(_pairs(waiting, new)))
 
     schemas = {MATCHES: arriving.select(*SALE_KEY, "sold_quantity", *_RATES).schema, ARRIVALS: arriving.schema}

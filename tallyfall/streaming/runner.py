@@ -5,9 +5,11 @@ from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyfall.operators.ranking import latest_per_key
 from tallyfall.schemas import SCHEMAS
 from tallyfall.session import is_local
 from tallyfall.sources.scratch import materialized
@@ -23,6 +25,9 @@ _STATE_SETTINGS = {
 }
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
+# However long a stream runs, no partition of its tables is scattered over more folders than this.
+MAX_FOLDERS = 12
+
 
 def arriving_files(spark: SparkSession, location: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in or below a folder, as a stream with the table's declared schema."""
@@ -34,6 +39,42 @@ def arriving_files(spark: SparkSession, location: str, table: str, files_per_bat
     return reader.parquet(location)
 
 
+@dataclass(frozen=True)
+class Upserts:
+    """A table that is updated by appending: of a key's rows, the one from the latest version counts.
+
+    So a batch writes only the keys that it changed. A row that meets the condition ``deleted`` withdraws its key.
+    """
+
+    keys: Sequence[str]
+    deleted: str = "false"
+
+    def stamped(self, rows: DataFrame, version: int = 0) -> DataFrame:
+        """Changed rows as they are stored."""
+        return rows.withColumn("store_version", F.lit(version).cast("long"))
+
+    def latest(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that no other supersedes."""
+        return latest_per_key(stored, self.keys, "store_version")
+
+    def current(self, stored: DataFrame) -> DataFrame:
+        """The table as its readers see it."""
+        return self.latest(stored).where(~F.expr(self.deleted)).drop("store_version")
+
+
+def stage_by_month(store: TableStore, name: str, rows: DataFrame, stamp: str | None, *order: str) -> DataFrame:
+    """Keep a large, standing table in the store by ``month_start``, so that a batch reads only its own months.
+
+    A restart reuses the copy, unless the source's ``stamp`` has changed or is unknown.
+    """
+    if stamp is None or store.current().notes.get(f"{name}_source") != stamp:
+        with store.publish() as draft:
+            arranged = rows.hint("rebalance", "month_start").sortWithinPartitions("month_start", *order)
+            draft.write(name, arranged, "month_start")
+            draft.notes[f"{name}_source"] = stamp
+    return store.current()[name]
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A stored table, and the streaming query that keeps it current."""
@@ -41,11 +82,12 @@ class LiveTable:
     query: StreamingQuery
     store: TableStore
     name: str
-    hidden_columns: Sequence[str] = ()
+    upserts: Upserts | None = None
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        return self.store.current()[self.name].drop(*self.hidden_columns)
+        stored = self.store.current()[self.name]
+        return self.upserts.current(stored) if self.upserts else stored
 
     def drained(self) -> DataFrame:
         """Wait until the query ends, then read the table."""
@@ -60,14 +102,15 @@ def keep_current(
     apply: Callable[[DataFrame, Draft], None],
     every: str | None,
     mode: str = "append",
-    hide: Sequence[str] = (),
+    upserts: Upserts | None = None,
 ) -> LiveTable:
     """Start a query in which ``apply`` turns each batch into the next version of ``tables``; the first is the result.
 
     It looks for new input at the interval ``every``, such as "1 minute". Without one, it ends once it has
     caught up. A batch's number is published together with its rows, so one that is replayed after a stop
-    changes nothing. ``hide`` names columns that only serve to partition the result.
+    changes nothing. Small folders are merged on the way. ``upserts`` says that the result is such a table.
     """
+    result = next(iter(tables))
     if any(name not in store.current() for name in tables):
         with store.publish() as draft:
             for name, schema in tables.items():
@@ -83,13 +126,15 @@ def keep_current(
         once = materialized(stream.sparkSession, batch) if mode == "update" else nullcontext(batch)
         with once as rows, store.publish() as version:
             apply(rows, version)
+            for name in tables:
+                version.compact(name, MAX_FOLDERS, upserts.latest if upserts and name == result else None)
             version.notes["last_batch"] = number
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(commit).trigger(**trigger)
     with _state_settings(stream.sparkSession):
         query = writer.option("checkpointLocation", f"{store.location}/_checkpoint").start()
-    return LiveTable(query, store, next(iter(tables)), hide)
+    return LiveTable(query, store, result, upserts)
 
 
 @contextmanager

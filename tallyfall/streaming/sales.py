@@ -1,51 +1,64 @@
 """Live tables over arriving sales. The lookups in ``data`` stand still while a query runs."""
 
-from collections import ChainMap
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfall.functions import each
-from tallyfall.functions.dates import fiscal_year, month_start
+from tallyfall.functions.dates import in_periods, month_start
 from tallyfall.functions.money import sum_of_ticks
 from tallyfall.functions.numbers import as_double
 from tallyfall.functions.predicates import all_present
-from tallyfall.operators.changes import merge_into
-from tallyfall.operators.lookups import product_categories
-from tallyfall.operators.periods import distinct_periods, only_months, without_rows
+from tallyfall.operators.cleaning import normalize_fact
+from tallyfall.operators.joins import broadcast_if_few, fits_broadcast, only_matching
+from tallyfall.operators.lookups import LOOKUPS, lookup_table, product_categories
+from tallyfall.operators.periods import distinct_periods, without_rows
 from tallyfall.operators.totals import matches, summed_lookup, yearly_quantities
 from tallyfall.operators.waterfall import WATERFALL, waterfall_rows
-from tallyfall.schemas import FORECASTS, PRICES, PRODUCT_YEAR, PRODUCTS, SALE_KEY, SALES
+from tallyfall.schemas import FORECASTS, FREIGHT, POST_INVOICE, PRICES, PRODUCT_YEAR, PRODUCTS, SALE_KEY, SALES
 from tallyfall.sources import Data, open_tables
+from tallyfall.sources.base import stamp_of
 from tallyfall.sources.literals import literal_rows
+from tallyfall.sources.scratch import workspace
 from tallyfall.sources.store import Draft, TableStore
-from tallyfall.streaming.runner import LiveTable, keep_current
+from tallyfall.streaming.runner import LiveTable, Upserts, keep_current, stage_by_month
 
 CATEGORY_REVENUE = "category_revenue"
 CATEGORY_TOTALS = "category_totals"
 OVERRUNS = "forecast_overruns"
 MONTHLY_PLAN = "monthly_plan"
 
-_TOTALS_SCHEMA = "fiscal_year int, category string, sales_rows bigint, gross_sales decimal(38,20)"
+_TOTALS_SCHEMA = "fiscal_year int, category string, sales_rows bigint, gross_sales decimal(38,10)"
 _YEAR_CATEGORY = ["fiscal_year", "category"]
-_PRODUCT_MONTH = ["product_code", "month_start", "fiscal_year"]
+_PRODUCT_MONTH = ["product_code", "month_start"]
+
+OVERRUN_UPSERTS = Upserts(_PRODUCT_MONTH, deleted="excess_quantity IS NULL")
 
 
 def stream_sales_pnl(sales: DataFrame, data: Data, output: str | None = None, every: str | None = None) -> LiveTable:
     """Append the waterfall of each arriving sale to a stored table.
 
-    The post-invoice deductions are as large as all sales, so a batch reads only those of its own months.
+    The post-invoice deductions are as large as all sales, so they are staged by month, and a batch reads only its
+    own. Every large lookup is cut to the batch's keys before anything is shuffled.
     """
     spark = sales.sparkSession
-    tables = open_tables(spark, data)
-    slim = sales.select(*SALE_KEY, "sold_quantity")
+    tables, store = open_tables(spark, data), TableStore(spark, output)
+    slim = normalize_fact(sales)
+    lookups = {name: lookup_table(tables, name) for name in LOOKUPS}
+    dated = lookups[POST_INVOICE].where(all_present(*SALE_KEY)).withColumn("month_start", month_start("date"))
+    deductions = stage_by_month(store, POST_INVOICE, dated, stamp_of(tables, POST_INVOICE), "customer_code")
 
     def append(batch: DataFrame, draft: Draft) -> None:
-        needed = only_months(ChainMap({SALES: batch}, tables), distinct_periods(batch, month_start("date")))
-        draft.append(WATERFALL, waterfall_rows(needed), "fiscal_year")
+        with workspace(spark) as keep:
+            rows = keep(batch)
+            wanted, months = broadcast_if_few(rows), distinct_periods(rows, month_start("date"))
+            needed = lookups | {POST_INVOICE: deductions.where(in_periods("month_start", months))}
+            for name, lookup in needed.items():
+                if name != FREIGHT and not fits_broadcast(lookup):
+                    needed[name] = keep(only_matching(lookup, wanted, LOOKUPS[name].keys))
+            draft.append(WATERFALL, waterfall_rows(needed | {SALES: rows}), "fiscal_year")
 
-    schema = waterfall_rows(without_rows(tables) | {SALES: literal_rows(spark, [], slim.schema)}).schema
-    return keep_current(slim, TableStore(spark, output), {WATERFALL: schema}, append, every)
+    schema = waterfall_rows(without_rows(lookups) | {SALES: literal_rows(spark, [], slim.schema)}).schema
+    return keep_current(slim, store, {WATERFALL: schema}, append, every)
 
 
 def stream_category_revenue(
@@ -91,23 +104,23 @@ def stream_forecast_overruns(
 ) -> LiveTable:
     """Keep a list of the products and months whose sales exceed ``limit_pct`` percent of a positive forecast.
 
-    Spark's state holds the units sold so far. Each batch checks only the product-months that it changed,
-    so returns withdraw an alert.
+    Spark's state holds the units sold so far. Each batch checks and writes only the product-months that it
+    changed, as ``OVERRUN_UPSERTS``, so returns withdraw an alert.
     """
     spark = sales.sparkSession
-    store = TableStore(spark, output)
-    plan = _monthly_sums(open_tables(spark, data)[FORECASTS], "forecast_quantity").where(F.col("forecast_quantity") > 0)
-    with store.publish() as draft:
-        draft.write(MONTHLY_PLAN, plan, "fiscal_year")
+    tables, store = open_tables(spark, data), TableStore(spark, output)
+    planned = _monthly_sums(tables[FORECASTS], "forecast_quantity").where(F.col("forecast_quantity") > 0)
+    plan = stage_by_month(store, MONTHLY_PLAN, planned, stamp_of(tables, FORECASTS), "product_code")
 
     def update_alerts(changed: DataFrame, draft: Draft) -> None:
-        years = distinct_periods(changed, "fiscal_year")
-        alerts = _overruns(changed, draft[MONTHLY_PLAN].where(F.col("fiscal_year").isin(*years)), limit_pct)
-        merge_into(draft, OVERRUNS, changed.select(*_PRODUCT_MONTH), alerts, "fiscal_year", years)
+        same_months = plan.where(in_periods("month_start", distinct_periods(changed, "month_start")))
+        own_plan = only_matching(same_months, broadcast_if_few(changed), _PRODUCT_MONTH)
+        checked = _against_plan(changed, own_plan, limit_pct)
+        draft.append(OVERRUNS, OVERRUN_UPSERTS.stamped(checked, draft.version))
 
     sold = _monthly_sums(sales, "sold_quantity")
-    schemas = {OVERRUNS: _overruns(sold, plan, limit_pct).schema}
-    return keep_current(sold, store, schemas, update_alerts, every, mode="update", hide=["fiscal_year"])
+    schemas = {OVERRUNS: OVERRUN_UPSERTS.stamped(_against_plan(sold, plan, limit_pct)).schema}
+    return keep_current(sold, store, schemas, update_alerts, every, "update", OVERRUN_UPSERTS)
 
 
 def _monthly_sums(fact: DataFrame, quantity: str) -> DataFrame:
@@ -115,11 +128,11 @@ def _monthly_sums(fact: DataFrame, quantity: str) -> DataFrame:
         fact.where(all_present("date", "product_code", quantity))
         .groupBy("product_code", month_start("date").alias("month_start"))
         .agg(F.sum(quantity).alias(quantity))
-        .withColumn("fiscal_year", fiscal_year("month_start"))
     )
 
 
-def _overruns(sold: DataFrame, plan: DataFrame, limit_pct: int) -> DataFrame:
+def _against_plan(sold: DataFrame, plan: DataFrame, limit_pct: int) -> DataFrame:
+    """The planned product-months, with an ``excess_quantity`` only where they are beyond the limit."""
     actual, planned = F.col("sold_quantity"), F.col("forecast_quantity")
-    beyond = sold.join(plan, _PRODUCT_MONTH).where(actual * 100 > planned * limit_pct)
-    return beyond.withColumn("excess_quantity", actual - planned)
+    excess = F.when(actual * 100 > planned * limit_pct, actual - planned)
+    return sold.join(plan, _PRODUCT_MONTH).withColumn("excess_quantity", excess)

@@ -1,12 +1,17 @@
 """Comparing query results with SQL statements and with each other."""
 
 import datetime
+import json
 import math
-from collections.abc import Iterable, Sequence
+import tempfile
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyfall.schemas import SCHEMAS
 
@@ -64,6 +69,30 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Gives, once the block has ended, the rows that it has ``shuffled`` and ``written``, from Spark's event log."""
+    context, jvm, moved = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder), settings, context.hadoopConfiguration()
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield moved
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        for line in Path(folder, "events").read_text(encoding="utf-8").splitlines():
+            if task := json.loads(line).get("Task Metrics"):
+                moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                moved["written"] += task["Output Metrics"]["Records Written"]
+
+
 def day(text: str) -> datetime.date:
     """A date from ``2020-09-15``, or the first of the month from ``2020-09``."""
     return datetime.date.fromisoformat(text if text.count("-") == 2 else f"{text}-01")

@@ -1,19 +1,25 @@
 """The plans that large data gets: nothing broadcast, hot keys split, filters at the scan."""
 
 import re
-from collections import Counter
+from collections import ChainMap, Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyfall.cli import commands
+from tallyfall.models.margins import mix_adjusted_margins
 from tallyfall.operators.joins import cluster_by, join_summary
+from tallyfall.operators.lookups import LOOKUPS
 from tallyfall.plans.categories import profit_share_ranking, revenue_by_category
 from tallyfall.plans.pnl import gross_to_net_bridge, sales_pnl
-from tallyfall.schemas import CUSTOMERS, POST_INVOICE, PRE_INVOICE, PRICES, SALES
+from tallyfall.schemas import CUSTOMERS, POST_INVOICE, PRE_INVOICE, PRICES, PRODUCTS, SALES, UNIT_COSTS
+from tallyfall.sources import open_tables
 from tallyfall.statements import statement
 from tests.datasets import EXAMPLE, as_frames, messy_rows, write_folder
-from tests.support import assert_matches_sql, final_plan
+from tests.support import assert_matches_sql, final_plan, rows_moved
 
 
 @pytest.fixture(autouse=True)
@@ -49,10 +55,7 @@ def lopsided(tmp_path_factory):
         ("sales_pnl", 3),
         ("category_financials", 1),
         ("loss_making_products", 1),
-        ("top_customers_per_market", 0),
         ("sales_at_month_end_price", 1),
-        ("validated_sales_pnl", 0),
-        ("duplicate_keys", 0),
     ],
 )
 def test_shuffled_plans_give_the_same_rows_and_split_the_hot_key(spark, lopsided, name, split_joins):
@@ -61,6 +64,60 @@ def test_shuffled_plans_give_the_same_rows_and_split_the_hot_key(spark, lopsided
     assert_matches_sql(result, lopsided, statement(name))
 
 
+@pytest.mark.parametrize("name", ["top_customers_per_market", "duplicate_keys"])
+def test_summing_plans_give_the_same_rows_and_shuffle_no_more_for_a_hotter_key(spark, lopsided, name):
+    tables = open_tables(spark, lopsided)
+    hot = tables[SALES].where("product_code = 'P1' AND sold_quantity = 77")
+    copies = hot.withColumn("copy", F.expr("explode(sequence(1, 50000))")).drop("copy")
+    hotter = ChainMap({SALES: tables[SALES].union(copies)}, tables)
+    with rows_moved(spark) as before:
+        assert_matches_sql(commands()[name](spark, lopsided), lopsided, statement(name))
+    with rows_moved(spark) as after:
+        plan = final_plan(commands()[name](spark, hotter))
+    assert after["shuffled"] < before["shuffled"] + 5_000 or "skew=true" in plan
+
+
+def test_validation_spreads_a_hot_key_over_tasks(spark, lopsided, output):
+    result = commands()["validated_sales_pnl"](spark, lopsided, output)
+    assert_matches_sql(result, lopsided, statement("validated_sales_pnl"))
+    written = [pq.read_metadata(file).num_rows for file in Path(output).rglob("*.parquet")]
+    assert max(written) < sum(written) / 3
+
+
+def test_five_crowded_lookups_still_give_one_scan_of_sales(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1"})
+    crowded = (POST_INVOICE, PRE_INVOICE, CUSTOMERS, PRICES, UNIT_COSTS)
+    crowds = {name: EXAMPLE[name] + EXAMPLE[name][:1] * 5 for name in crowded}
+    folder = write_folder(tmp_path, EXAMPLE | crowds)
+    result = sales_pnl(spark, folder)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert [len(scans(plan, table)) for table in (SALES, *crowds)] == [1] * 6
+    assert sum("Join" in line and "salt" in line for line in plan.splitlines()) == 5
+    assert_matches_sql(result, folder, statement("sales_pnl"))
+    tasks = Counter(row.task for row in result.withColumn("task", F.spark_partition_id()).collect())
+    assert max(tasks.values()) < 0.7 * 6**5
+
+
+def test_further_sweeps_move_the_effects_but_not_the_pairs(spark, tmp_path):
+    products, customers = [f"P{number}" for number in range(120)], range(120)
+    sales = [("2021-01", product, customer, 1 + customer % 7) for product in products for customer in customers]
+    rows = {
+        SALES: sales,
+        POST_INVOICE: [(*sale[:3], sale[2] / 1_000, 0) for sale in sales],
+        PRICES: [(product, 2021, 200) for product in products],
+        UNIT_COSTS: [(product, 2021, cost) for cost, product in enumerate(products)],
+        PRE_INVOICE: [(customer, 2021, 0) for customer in customers],
+        CUSTOMERS: [(customer, "North") for customer in customers],
+    }
+    folder = write_folder(tmp_path, EXAMPLE | rows)
+    with rows_moved(spark) as one:
+        mix_adjusted_margins(spark, folder, sweeps=1)
+    with rows_moved(spark) as ten:
+        result = mix_adjusted_margins(spark, folder)
+    assert (ten["shuffled"] - one["shuffled"]) / 9 < len(sales) / 4
+    assert_matches_sql(result, folder, statement("mix_adjusted_margins"))
+
+
 @pytest.mark.parametrize(
     ("table", "key"), [(POST_INVOICE, ("2021-03", "P1", 1)), (PRICES, ("P2", 2020)), (CUSTOMERS, (3,))]
 )
@@ -82,6 +139,26 @@ def test_keys_that_repeat_in_every_table_are_counted_not_paired(spark):
     assert (bridge.pnl_rows, bridge.gross_sales, bridge.post_invoice_discounts) == (10**15, 1e14, 1.5e13)
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_huge_sums_are_right_or_fail_but_never_read_as_zero(spark, configure, ansi):
+    configure({"spark.sql.ansi.enabled": ansi})
+
+    def millions(products: int, copies: int) -> float:
+        codes = [f"P{number}" for number in range(products)]
+        rows = {
+            SALES: [("2020-08", code, 1, 2 * 10**9) for code in codes],
+            PRICES: [(code, 2020, 60_000) for code in codes],
+            PRODUCTS: [(code, "Alpha") for code in codes],
+            CUSTOMERS: [(1, "North")] * copies,
+        }
+        return revenue_by_category(spark, as_frames(spark, rows)).first().gross_sales_millions
+
+    assert millions(products=1, copies=1_000) == 1.2e11
+    assert millions(products=100, copies=1_000) == pytest.approx(1.2e13, rel=1e-12)
+    with pytest.raises(PySparkException, match="too large|cannot be represented"):
+        millions(products=1, copies=10_000)
+
+
 def test_a_hot_key_is_split_when_joined_to_a_summary(spark):
     key = F.when(F.col("id") < 8_000, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(0, 9_000, numPartitions=6).select(key, "id")
@@ -101,10 +178,12 @@ def scans(plan, table):
     return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
 
 
-def test_the_waterfall_shuffles_sales_three_times_for_six_lookups(spark, messy, configure):
+def test_the_waterfall_scans_sales_once_and_meets_prices_and_costs_in_one_shuffle(spark, messy, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
-    plan = spark._jvm.PythonSQLUtils.explainString(sales_pnl(spark, messy)._jdf.queryExecution(), "formatted")
-    assert len(re.findall(r"\) Exchange\nInput .*sold_quantity", plan)) == 3
+    result = sales_pnl(spark, messy)
+    plan = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*sold_quantity", plan)) == len(LOOKUPS) - 1
+    assert [len(scans(final_plan(own), SALES)) for own in (result, revenue_by_category(spark, messy))] == [1, 1]
 
 
 def test_revenue_reads_no_descriptions_and_no_rates(spark, messy):

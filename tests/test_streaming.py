@@ -11,12 +11,13 @@ from tallyfall.plans.pnl import sales_pnl
 from tallyfall.schemas import CORRECTIONS, FORECASTS, POST_INVOICE, SALES
 from tallyfall.sources.files import Folder
 from tallyfall.sources.store import quarantine_of
+from tallyfall.streaming import runner
 from tallyfall.streaming.corrections import stream_correction_state, stream_daily_corrections
 from tallyfall.streaming.deductions import stream_deduction_match
 from tallyfall.streaming.runner import arriving_files
 from tallyfall.streaming.sales import stream_category_revenue, stream_forecast_overruns, stream_sales_pnl
-from tests.datasets import EXAMPLE, as_arrow, as_frames
-from tests.support import assert_same_rows, day
+from tests.datasets import EXAMPLE, as_arrow, as_frames, write_folder
+from tests.support import assert_same_rows, day, rows_moved
 
 
 @pytest.fixture
@@ -128,3 +129,37 @@ def test_sales_and_deductions_pair_up_whichever_comes_first(deliver, output, dat
     assert_same_rows(early, [("both", 1)])
     late = pairs([("sale last", 4), ("both", None)], [("sale first", "7"), ("both", "7"), ("both", "7.0")])
     assert_same_rows(late, [("both", 1), ("both", None)] * 2 + [("sale first", 2), ("sale last", 4)])
+
+
+@pytest.mark.parametrize("stream", ["waterfall", "matches", "corrections", "overruns"])
+def test_a_small_late_batch_moves_few_rows_of_a_large_table(spark, deliver, configure, tmp_path, output, stream):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    keys = [(month, f"P{number}", 1) for month in ("2020-01", "2020-08", "2021-03") for number in range(1_000)]
+    lookups = {POST_INVOICE: [(*key, 0.1, 0) for key in keys], FORECASTS: [(*key, 1) for key in keys]}
+    data = write_folder(tmp_path / "data", EXAMPLE | lookups)
+
+    def run(own_keys, first_id):
+        sales = deliver(SALES, [(*key, 9) for key in own_keys])
+        changes = [(first_id + n, "2021-04-01T00:00:00", "upsert", *key, 9) for n, key in enumerate(own_keys)]
+        starts = {
+            "waterfall": lambda: stream_sales_pnl(sales, data, output),
+            "matches": lambda: stream_deduction_match(sales, deliver(POST_INVOICE, own_keys), output),
+            "corrections": lambda: stream_correction_state(deliver(CORRECTIONS, changes), output),
+            "overruns": lambda: stream_forecast_overruns(sales, data, output),
+        }
+        return starts[stream]().drained()
+
+    assert run(keys, 0).count() == len(keys)
+    with rows_moved(spark) as moved:
+        run([keys[0], *keys[-4:]], len(keys))
+    assert 0 < moved["written"] <= 50 and moved["shuffled"] <= 100
+
+
+def test_folders_stay_few_over_many_batches_and_merging_revives_no_alert(spark, deliver, output, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_FOLDERS", 2)
+    codes = [f"P{number}" for number in range(2_000)]
+    plan = as_frames(spark, {FORECASTS: [("2021-01", code, 1, 1) for code in codes]})
+    stream_forecast_overruns(deliver(SALES, [("2021-01", code, 1, 5) for code in codes]), plan, output).drained()
+    live = stream_forecast_overruns(deliver(SALES, *([("2021-01", code, 1, -5)] for code in codes[:4])), plan, output)
+    assert {row.product_code for row in live.drained().collect()} == set(codes[4:])
+    assert len(live.store.current().entries[live.name]["folders"]) <= 2
