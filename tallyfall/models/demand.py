@@ -14,7 +14,8 @@ from tallyfall.functions.dates import MONTHS_PER_YEAR, first_day
 from tallyfall.functions.numbers import or_zero, total
 from tallyfall.models.linear import LinearModel, fit_least_squares
 from tallyfall.operators.series import sold_and_planned
-from tallyfall.sources import Data, open_tables
+from tallyfall.operators.waterfall import open_raw_tables
+from tallyfall.sources import Data
 from tallyfall.sources.base import Tables
 from tallyfall.sources.scratch import materialize
 from tallyfall.sources.store import TableStore
@@ -32,14 +33,14 @@ _FEATURES = ("has_plan", "plan", *_SIGNALS, *(f"{signal}_without_plan" for signa
 
 
 def demand_model(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Train on the time before the last six months, and predict those months for all recently sold products.
+    """Train on all the time before the last six months, and predict those months for all recently sold products.
 
     Returns actual, planned and predicted units. The weights are saved, and so are both parties' root mean
     squared log errors.
     """
-    history = _History(open_tables(spark, data))
+    history = _History(open_raw_tables(spark, data))
     cut_off = history.last_sold - HORIZON
-    examples = materialize(history.examples([cut_off - 2 * HORIZON, cut_off - HORIZON, cut_off]))
+    examples = materialize(history.examples(history.first_sold, cut_off))
     miss = F.log1p("actual_units") - F.log1p("planned_units")
     model = fit_least_squares(examples.where(F.col("month") <= cut_off), _FEATURES, miss)
 
@@ -56,8 +57,8 @@ def demand_model(spark: SparkSession, data: Data, output: str | None = None) ->
 
 def predict_demand(spark: SparkSession, data: Data, model: str) -> DataFrame:
     """Predict the six months after the latest sale, as far as they are planned, with the saved ``model``."""
-    history = _History(open_tables(spark, data))
-    ahead = history.examples([history.last_sold]).where(F.col("month") <= history.last_planned)
+    history = _History(open_raw_tables(spark, data))
+    ahead = history.examples(history.last_sold, history.last_sold).where(F.col("month") <= history.last_planned)
     return _predict(ahead, LinearModel.from_table(TableStore(spark, model).current()[WEIGHTS])).drop("actual_units")
 
 
@@ -77,12 +78,14 @@ class _History:
 
     def __init__(self, tables: Tables):
         self._monthly = materialize(sold_and_planned(tables, ["product_code"]))
-        ends = (F.max(F.when(F.isnotnull(name), F.col("month"))) for name in ("sold_quantity", "forecast_quantity"))
-        self.last_sold, self.last_planned = (month or 0 for month in self._monthly.agg(*ends).first())
+        sold, planned = (F.when(F.isnotnull(name), F.col("month")) for name in ("sold_quantity", "forecast_quantity"))
+        ends = self._monthly.agg(F.min(sold), F.max(sold), F.max(planned)).first()
+        self.first_sold, self.last_sold, self.last_planned = (month or 0 for month in ends)
 
-    def examples(self, origins: list[int]) -> DataFrame:
+    def examples(self, earliest: int, latest: int) -> DataFrame:
         """For each origin month, the six months after it of every product that sold in the year up to it.
 
+        Origins go back from ``latest`` to ``earliest`` in steps of six, so every month between is predicted once.
         Sales after the origin appear as ``actual_units`` only, never in a feature.
         """
         offset, step = F.col("offset"), F.col("step")
@@ -90,7 +93,8 @@ class _History:
         steps, plan_offsets = range(1, HORIZON + 1), range(1 - _QUARTER, HORIZON + _QUARTER + 1)
 
         def recent(units: Column, months: int) -> Column:
-            return total(F.when(offset.between(1 - months, 0), F.log1p(units))) / months
+            known = F.greatest(F.least(F.col("origin") - self.first_sold + 1, F.lit(months)), F.lit(1))
+            return total(F.when(offset.between(1 - known, 0), F.log1p(units))) / known
 
         def listed(units: Column, offsets: range) -> Column:
             return F.array(*(or_zero(F.max(F.when(offset == months, units))) for months in offsets))
@@ -98,10 +102,14 @@ class _History:
         def plan_at(months: Column) -> Column:
             return F.col("plans")[months - plan_offsets.start]
 
+        first_reader = F.col("month") - plan_offsets[-1]
+        readers = F.sequence(
+            first_reader + F.pmod(latest - first_reader, HORIZON), F.col("month") + MONTHS_PER_YEAR - 1, F.lit(HORIZON)
+        )
         around_origin = (
-            self._monthly.withColumn("origin", F.explode(F.lit(origins)))
+            self._monthly.withColumn("origin", F.explode(readers))
+            .where(F.col("origin").between(earliest, latest))
             .withColumn("offset", F.col("month") - F.col("origin"))
-            .where(offset.between(1 - MONTHS_PER_YEAR, plan_offsets[-1]))
             .repartition("product_code")
             .groupBy("product_code", "origin")
             .agg(

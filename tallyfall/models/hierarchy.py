@@ -7,18 +7,22 @@ and what is planned for them next, and every level is a sum of those same shares
 The same method is replayed from a year earlier, and each level's errors in that replay give its ranges.
 """
 
+import datetime
+from collections import ChainMap
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyfall.functions.dates import MONTHS_PER_YEAR, first_day, month_index
+from tallyfall.functions.dates import MONTHS_PER_YEAR, date_literal, first_day, month_index
 from tallyfall.functions.numbers import or_zero, ratio
 from tallyfall.functions.predicates import all_present, first_label
 from tallyfall.functions.text import or_unknown
 from tallyfall.operators.forecasting import category_series, product_units, with_seasonal_trend
 from tallyfall.operators.joins import join_summary, union_all
 from tallyfall.operators.lookups import lowest_per_key, market_geography
+from tallyfall.operators.waterfall import open_raw_tables
 from tallyfall.schemas import CUSTOMERS, FORECASTS, MARKETS, PRODUCT_CUSTOMER, PRODUCTS, SALES
-from tallyfall.sources import Data, open_tables
+from tallyfall.sources import Data
 from tallyfall.sources.base import Tables
 from tallyfall.sources.scratch import materialize
 
@@ -42,7 +46,7 @@ _MONTHLY_DECAY = 0.7
 
 
 def hierarchical_demand_forecast(
-    spark: SparkSession, data: Data, coverage: float = 0.8, plan_months: int = 3
+    spark: SparkSession, data: Data, coverage: float = 0.8, plan_months: int = 3, as_of: str | None = None
 ) -> DataFrame:
     """Units for the twelve months after the latest sale, one row per ``level``, member and month.
 
@@ -51,9 +55,16 @@ def hierarchical_demand_forecast(
     they don't add up, and are null with less than fourteen months of sales. The planners are heeded for the
     first ``plan_months``. Codes that the dimensions lack fall under ``unknown``. Products yet to be launched
     are carried by the present ones of their category, and a category that has never sold is not forecast.
+
+    Only sales with a date, a product and a quantity count. With ``as_of``, a day such as 2022-08-31, later ones
+    are ignored, so that a mistyped date cannot move the forecast.
     """
-    tables = open_tables(spark, data)
-    last = tables[SALES].agg(or_zero(month_index(F.max("date")))).first()[0]
+    tables = open_raw_tables(spark, data)
+    sales = tables[SALES].where(all_present("date", "product_code", "sold_quantity"))
+    if as_of:
+        sales = sales.where(F.col("date") <= date_literal(datetime.date.fromisoformat(as_of)))
+    tables = ChainMap({SALES: sales}, tables)
+    last = sales.agg(or_zero(month_index(F.max("date")))).first()[0]
     categories = lowest_per_key(tables[PRODUCTS], ["product_code"], "category")
     parts = materialize(_member_parts(_placed_pairs(tables, categories, last, plan_months)))
 

@@ -12,9 +12,10 @@ from tallyfall.functions.predicates import all_present
 from tallyfall.models.linear import feature_vector
 from tallyfall.operators.joins import union_all
 from tallyfall.operators.lookups import lookup_table
+from tallyfall.operators.waterfall import open_raw_tables
 from tallyfall.schemas import POST_INVOICE, PRE_INVOICE, SALES
 from tallyfall.session import map_concurrently
-from tallyfall.sources import Data, open_tables
+from tallyfall.sources import Data
 from tallyfall.sources.base import Tables
 from tallyfall.sources.literals import literal_rows
 from tallyfall.sources.scratch import materialize
@@ -39,7 +40,7 @@ def customer_segments(spark: SparkSession, data: Data, output: str | None = None
 
     Segments are numbered from 1 by rising order size. Customers who lack one of the three traits are left out.
     """
-    profiles = materialize(_profiles(open_tables(spark, data)))
+    profiles = materialize(_profiles(open_raw_tables(spark, data)))
     with TableStore(spark, output).publish() as draft:
         draft.write(SCALING, _scaling(profiles))
         points = _standardised(profiles, draft[SCALING])
@@ -51,7 +52,7 @@ def customer_segments(spark: SparkSession, data: Data, output: str | None = None
 def assign_segments(spark: SparkSession, data: Data, model: str) -> DataFrame:
     """Put the customers of ``data`` into the segments saved at ``model``."""
     saved = TableStore(spark, model).current()
-    return _assign(_standardised(_profiles(open_tables(spark, data)), saved[SCALING]), saved[CENTRES])
+    return _assign(_standardised(_profiles(open_raw_tables(spark, data)), saved[SCALING]), saved[CENTRES])
 
 
 def _profiles(tables: Tables) -> DataFrame:

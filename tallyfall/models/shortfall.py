@@ -6,17 +6,20 @@ the line, and how it compares with the same pair's plan for the neighbouring mon
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfall.functions.dates import MONTHS_PER_YEAR, first_day
 from tallyfall.functions.numbers import or_zero, ratio
 from tallyfall.functions.predicates import all_present
 from tallyfall.models.linear import LinearModel, fit_logistic
+from tallyfall.operators.joins import join_summary
 from tallyfall.operators.lookups import lowest_per_key
+from tallyfall.operators.ranking import running_totals
 from tallyfall.operators.series import latest_month, sold_and_planned
+from tallyfall.operators.waterfall import open_raw_tables
 from tallyfall.schemas import PRODUCT_CUSTOMER, PRODUCTS, SALES
-from tallyfall.sources import Data, open_tables
+from tallyfall.sources import Data
 from tallyfall.sources.base import Tables
 from tallyfall.sources.scratch import materialize
 from tallyfall.sources.store import TableStore
@@ -34,27 +37,24 @@ _FEATURES = (*_RECORDS, "log_plan", "inverse_plan", "above_neighbours")
 # Every track record starts with this many lines of each outcome, which pulls short ones towards even odds.
 _PRIOR_LINES = 5
 
-_SCORED_PLACES = 4
-
 
 def shortfall_risk_model(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Train on the time before the last twelve months, and give each forecast line of those months its ``risk``.
 
-    The weights are learnt on the year before, from the track records as they stood at its start, just as the
+    The weights are learnt on all earlier years, each with the track records as they stood at its start, just as the
     held-out year is scored. The model is saved, and so is its held-out area under the ROC curve.
     """
-    tables = open_tables(spark, data)
+    tables = open_raw_tables(spark, data)
     month, last = F.col("month"), _last_sold_month(spark, tables)
     cut_off = last - MONTHS_PER_YEAR
     lines = materialize(_planned_lines(tables).where(month <= last))
 
-    year_before = cut_off - MONTHS_PER_YEAR
-    records = {name: materialize(rows) for name, rows in _track_records(lines.where(month <= year_before)).items()}
-    examples = _with_records(lines.where(month.between(year_before + 1, cut_off)), records)
+    past = lines.where(month <= cut_off).withColumn("years_ago", F.floor((cut_off - month) / MONTHS_PER_YEAR))
+    examples = _with_records(past, _yearly_records(past), "years_ago")
     model = fit_logistic(materialize(examples.select(*_FEATURES, "exceeded")), _FEATURES, F.col("exceeded"))
 
     with TableStore(spark, output).publish() as draft:
-        draft.write_all({WEIGHTS: model.to_table(spark), **_track_records(lines.where(month <= cut_off))})
+        draft.write_all({WEIGHTS: model.to_table(spark), **_track_records(past)})
         draft.write(RISKS, _score(lines.where(month > cut_off), model, draft))
         draft.write(SCORES, area_under_roc(draft[RISKS], "risk", "exceeded"))
     logger.info("held-out area under the ROC curve: %s", *draft[SCORES].first())
@@ -63,7 +63,7 @@ def shortfall_risk_model(spark: SparkSession, data: Data, output: str | None = N
 
 def predict_shortfall_risk(spark: SparkSession, data: Data, model: str) -> DataFrame:
     """The ``risk`` of each forecast line after the latest month with sales, from the saved ``model``."""
-    tables = open_tables(spark, data)
+    tables = open_raw_tables(spark, data)
     saved = TableStore(spark, model).current()
     open_lines = _planned_lines(tables).where(F.col("month") > _last_sold_month(spark, tables))
     return _score(open_lines, LinearModel.from_table(saved[WEIGHTS]), saved).drop("exceeded")
@@ -86,15 +86,34 @@ def _planned_lines(tables: Tables) -> DataFrame:
     ).join(lowest_per_key(tables[PRODUCTS], ["product_code"], "category"), "product_code", "left")
 
 
-def _track_records(past_lines: DataFrame) -> dict[str, DataFrame]:
+def _outcomes(lines: DataFrame, *keys: str) -> DataFrame:
     exceeded = F.col("exceeded")
-    log_odds = F.log((F.count_if(exceeded) + _PRIOR_LINES) / (F.count_if(~exceeded) + _PRIOR_LINES))
-    return {name: past_lines.groupBy(key).agg(log_odds.alias(name)) for name, key in _RECORDS.items()}
+    return lines.groupBy(*keys).agg(F.count_if(exceeded).alias("over"), F.count_if(~exceeded).alias("within"))
+
+
+def _log_odds(over: Column, within: Column) -> Column:
+    return F.log((over + _PRIOR_LINES) / (within + _PRIOR_LINES))
+
+
+def _track_records(past: DataFrame) -> dict[str, DataFrame]:
+    record = _log_odds(F.col("over"), F.col("within"))
+    return {name: _outcomes(past, key).select(key, record.alias(name)) for name, key in _RECORDS.items()}
+
 
+def _yearly_records(past: DataFrame) -> dict[str, DataFrame]:
+    """The track records at the start of each year; null in a key's first."""
 
-def _with_records(lines: DataFrame, records: Tables) -> DataFrame:
+    def yearly(name: str, key: str) -> DataFrame:
+        earlier = Window.partitionBy(key).orderBy(F.desc("years_ago")).rowsBetween(Window.unboundedPreceding, -1)
+        record = _log_odds(F.sum("over").over(earlier), F.sum("within").over(earlier))
+        return _outcomes(past, key, "years_ago").select(key, "years_ago", record.alias(name))
+
+    return {name: yearly(name, key) for name, key in _RECORDS.items()}
+
+
+def _with_records(lines: DataFrame, records: Tables, *period: str) -> DataFrame:
     for name, key in _RECORDS.items():
-        lines = lines.join(records[name], key, "left")
+        lines = join_summary(lines, records[name], [key, *period])
     plan = F.greatest("forecast_quantity", F.lit(0))
     return lines.fillna(0.0, list(_RECORDS)).withColumns({"log_plan": F.log1p(plan), "inverse_plan": 1 / (1 + plan)})
 
@@ -110,13 +129,11 @@ def _score(lines: DataFrame, model: LinearModel, records: Tables) -> DataFrame:
 
 
 def area_under_roc(scored: DataFrame, probability: str, outcome: str) -> DataFrame:
-    """One row with the chance that a true outcome has the higher probability, ties counting half.
-
-    Probabilities are compared to four places, so at most 10,001 rows are ever sorted.
-    """
-    levels = scored.groupBy(F.round(probability, _SCORED_PLACES).alias("level")).agg(
+    """One row with the exact chance that a true outcome has the higher probability, ties counting half."""
+    counts = scored.groupBy(F.lit(0).alias("all"), probability).agg(
         F.count_if(outcome).cast("double").alias("positives"), F.count_if(~F.col(outcome)).alias("negatives")
     )
-    beaten = F.sum("negatives").over(Window.orderBy("level")) - F.col("negatives") / 2
+    levels = running_totals(counts, ["all"], [probability], {"negatives": F.col("negatives")})
+    beaten = F.col("running_negatives") - F.col("negatives") / 2
     wins = levels.withColumn("wins", F.col("positives") * beaten)
     return wins.agg(ratio(F.sum("wins"), F.sum("positives") * F.sum("negatives")).alias("area_under_roc"))

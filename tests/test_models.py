@@ -3,11 +3,13 @@
 import math
 import random
 from collections import ChainMap
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyfall.functions.dates import first_day
 from tallyfall.models import demand, shortfall
 from tallyfall.models.costs import robust_cost_price_fit
 from tallyfall.models.demand import demand_model, predict_demand
@@ -32,6 +34,18 @@ def tripled_from(first_month):
     return lambda sales: sales.withColumn("sold_quantity", F.col("sold_quantity") * factor).repartition(5)
 
 
+def examples_given_to(monkeypatch, module, fit, train):
+    """The examples with which ``train`` calls a module's fitting function."""
+
+    def intercept(examples, *arguments):
+        raise InterruptedError(examples)
+
+    monkeypatch.setattr(module, fit, intercept)
+    with pytest.raises(InterruptedError) as stopped:
+        train()
+    return stopped.value.args[0]
+
+
 class TestDemandModel:
     @pytest.fixture(scope="class")
     @staticmethod
@@ -51,6 +65,14 @@ class TestDemandModel:
         again = demand_model(spark, with_sales(spark, large_sample, tripled_from("2022-03")))
         assert_same_rows(again.drop("actual_units"), trained[0].drop("actual_units"))
 
+    def test_learns_once_from_every_month_after_the_first_half_year(self, spark, small_sample, monkeypatch):
+        train = partial(demand_model, spark, small_sample)
+        examples = examples_given_to(monkeypatch, demand, "fit_least_squares", train)
+        labelled = examples.select("product_code", first_day("month").alias("month")).toPandas()
+        assert not labelled.duplicated().any()
+        months = sorted(set(labelled.month))
+        assert (months[0], months[-1], len(months)) == (day("2018-03"), day("2022-02"), 48)
+
     def test_scores_from_the_saved_weights(self, spark, large_sample, trained):
         predictions, location = trained
         until_then = with_sales(spark, large_sample, lambda sales: sales.where("date < '2022-03-01'"))
@@ -77,12 +99,19 @@ class TestShortfallRisk:
         area = (lines.risk.rank()[lines.exceeded].mean() - (positives + 1) / 2) / (len(lines) - positives)
         assert area > 0.75
         assert lines.risk.mean() == pytest.approx(lines.exceeded.mean(), abs=0.03)
-        assert open_tables(spark, location)[shortfall.SCORES].first()[0] == pytest.approx(area, abs=1e-3)
+        assert open_tables(spark, location)[shortfall.SCORES].first()[0] == pytest.approx(area, abs=1e-12)
 
     def test_never_sees_the_held_out_sales(self, spark, large_sample, trained):
         again = shortfall_risk_model(spark, with_sales(spark, large_sample, tripled_from("2021-09")))
         assert_same_rows(again.drop("exceeded"), trained[0].drop("exceeded"))
 
+    def test_learns_from_every_year_with_the_records_of_its_start(self, spark, monkeypatch):
+        lines = [(f"{year}-01", "P1", 1) for year in range(2017, 2022)]
+        tables = as_frames(spark, {SALES: [(*key, 2) for key in lines], FORECASTS: [(*key, 1) for key in lines]})
+        train = partial(shortfall_risk_model, spark, tables)
+        examples = examples_given_to(monkeypatch, shortfall, "fit_logistic", train)
+        assert_same_rows(examples.select("customer_record"), [(math.log((5 + earlier) / 5),) for earlier in range(4)])
+
     def test_scores_from_the_saved_model(self, spark, large_sample, trained):
         risks, location = trained
         until_then = with_sales(spark, large_sample, lambda sales: sales.where("date < '2021-09-01'"))
@@ -202,3 +231,15 @@ class TestHierarchicalForecast:
             errors = rows[["forecast_units", "units_year_before"]].sub(rows.units, axis=0).abs().sum()
             assert errors.forecast_units < 0.9 * errors.units_year_before
             assert rows.units.between(rows.lower_units, rows.upper_units).mean() >= 0.7
+
+
+def test_a_stray_date_does_not_move_the_hierarchical_forecast(spark):
+    sales = [(f"{2020 + month // 12}-{month % 12 + 1:02d}", "P1", 1, 10 + month) for month in range(26)]
+
+    def forecast(*strays, **options):
+        return hierarchical_demand_forecast(spark, as_frames(spark, {SALES: [*sales, *strays]}), **options).collect()
+
+    expected = forecast()
+    assert min(row.month_start for row in expected) == day("2022-03") and all(row.forecast_units for row in expected)
+    assert_same_rows(forecast(("2030-01", "P1", 1, None), ("1990-01", "P1", 1, None)), expected)
+    assert_same_rows(forecast(("2030-01", "P1", 1, 5), as_of="2022-02-28"), expected)
