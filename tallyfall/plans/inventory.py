@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfall.functions.dates import FISCAL_START_MONTH, fiscal_date, fiscal_year
-from tallyfall.operators.cleaning import normalize_fact
+from tallyfall.operators.cleaning import conform_tables, normalize_fact
 from tallyfall.operators.dataset import cleaned_tables
 from tallyfall.operators.joins import union_all
 from tallyfall.operators.periods import without_rows
 from tallyfall.operators.profiling import describe_tables
 from tallyfall.operators.ranking import top_k
-from tallyfall.schemas import FORECASTS, MONTHLY_TABLES, QUANTITIES, SALE_KEY, SALES
-from tallyfall.sources import Data, open_tables
+from tallyfall.operators.waterfall import open_raw_tables
+from tallyfall.schemas import FORECASTS, MONTHLY_TABLES, QUANTITIES, RAW_TABLES, SALE_KEY, SALES
+from tallyfall.sources import Data, open_as_stored, open_tables
 
 
 def normalize_facts(spark: SparkSession, data: Data) -> DataFrame:
     """Every sales and forecast row, without descriptive columns and with its fiscal year."""
-    tables = open_tables(spark, data)
+    tables = open_raw_tables(spark, data)
     return union_all(
         normalize_fact(tables[name], QUANTITIES[name])
         .withColumnRenamed(QUANTITIES[name], "quantity")
@@ -43,13 +44,14 @@ def fiscal_calendar(spark: SparkSession, data: Data, start_month: int = FISCAL_S
 def preview_sales(spark: SparkSession, data: Data, rows: int = 10) -> DataFrame:
     """The first sales by date, product, customer and quantity, whatever order they are stored in."""
     columns = [*SALE_KEY, "sold_quantity"]
-    sales = open_tables(spark, data)[SALES].select(*columns)
+    sales = open_raw_tables(spark, data)[SALES].select(*columns)
     return top_k(sales, [F.asc_nulls_last(name) for name in columns], rows, "row_position")
 
 
 def column_name_index(spark: SparkSession, data: Data) -> DataFrame:
-    """Each column name of the cleaned dataset, with the tables that have it. Only schemas are read."""
-    columns = describe_tables(cleaned_tables(without_rows(open_tables(spark, data))))
+    """Each column name of the cleaned dataset, with the tables that have it. Only the sources' schemas are read."""
+    sources = conform_tables(spark, open_as_stored(spark, data), RAW_TABLES)
+    columns = describe_tables(cleaned_tables(without_rows(sources)))
     return columns.groupBy("column_name").agg(
         F.count("*").cast("int").alias("table_count"),
         F.expr("listagg(table_name, ',') WITHIN GROUP (ORDER BY table_name)").alias("table_list"),

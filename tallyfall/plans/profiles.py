@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyfall.functions.predicates import first_label
 from tallyfall.operators.profiling import COLUMN, INTEGER_WIDTHS, ValueTally, holds_integers
+from tallyfall.operators.waterfall import open_raw_tables
 from tallyfall.schemas import (
     CUSTOMERS,
     FREIGHT,
@@ -17,7 +18,7 @@ from tallyfall.schemas import (
     RAW_TABLES,
     UNIT_COSTS,
 )
-from tallyfall.sources import Data, open_tables
+from tallyfall.sources import Data, open_as_stored
 
 _COUNTED_COLUMNS = {
     CUSTOMERS: ["customer", "market", "platform", "channel"],
@@ -29,7 +30,7 @@ _COUNTED_COLUMNS = {
 
 
 def _raw_summary(spark: SparkSession, data: Data) -> DataFrame:
-    tables = open_tables(spark, data)
+    tables = open_as_stored(spark, data)
     return ValueTally({name: tables[name] for name in RAW_TABLES}).summary()
 
 
@@ -42,7 +43,7 @@ def profile_tables(spark: SparkSession, data: Data) -> DataFrame:
 
 def value_counts(spark: SparkSession, data: Data) -> DataFrame:
     """How often each value occurs in the descriptive and key columns, ranked within its column."""
-    tables = open_tables(spark, data)
+    tables = open_raw_tables(spark, data)
     return ValueTally({name: tables[name].select(*columns) for name, columns in _COUNTED_COLUMNS.items()}).frequencies()
 
 
@@ -73,7 +74,7 @@ def suggest_types(spark: SparkSession, data: Data) -> DataFrame:
         unknown=values == 0,
         **{name: all_integers & holds_integers(width) for name, width in INTEGER_WIDTHS.items()},
         date=data_type == "date",
-        double=data_type.startswith("decimal"),
+        double=data_type.startswith("decimal") | data_type.isin("float", "double"),
         category=F.col("distinct_count") * 2 <= values,
         string=F.lit(True),
     )
