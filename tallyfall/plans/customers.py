@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfall.functions import each
-from tallyfall.functions.dates import first_day
+from tallyfall.functions.dates import first_day, month_index
 from tallyfall.functions.money import sum_of_ticks
 from tallyfall.functions.numbers import as_double, or_zero, percent, total
 from tallyfall.functions.predicates import all_present, first_label
@@ -12,7 +12,9 @@ from tallyfall.functions.text import or_unknown
 from tallyfall.operators.cleaning import normalize_fact
 from tallyfall.operators.lookups import market_geography, product_categories
 from tallyfall.operators.ranking import top_k_per_group
+from tallyfall.operators.series import fill_months
 from tallyfall.operators.totals import waterfall_totals
+from tallyfall.operators.waterfall import open_raw_tables, waterfall_rows
 from tallyfall.schemas import CUSTOMER_YEAR, MARKETS, PRODUCTS, SALE_KEY, SALES
 from tallyfall.sources import Data, open_tables
 from tallyfall.sources.scratch import materialize
@@ -99,7 +101,7 @@ def fiscal_year_to_date(spark: SparkSession, data: Data) -> DataFrame:
 
 def customer_category_lists(spark: SparkSession, data: Data) -> DataFrame:
     """The categories that each customer bought in each fiscal year, as one text, most units first."""
-    tables = open_tables(spark, data)
+    tables = open_raw_tables(spark, data)
     return (
         normalize_fact(tables[SALES].where(all_present(*SALE_KEY)))
         .groupBy(*CUSTOMER_YEAR, "product_code")
@@ -113,3 +115,44 @@ def customer_category_lists(spark: SparkSession, data: Data) -> DataFrame:
             F.expr("listagg(category, ',') WITHIN GROUP (ORDER BY units DESC, category)").alias("category_list"),
         )
     )
+
+
+def customer_cohort_retention(spark: SparkSession, data: Data) -> DataFrame:
+    """Follow each month's new customers: how many buy, lapse or return in every later month, and their net sales.
+
+    A customer is active in a month with a positive quantity, and belongs to the cohort of the first. Net sales
+    count whether or not the customer is active, so they include months with returns only.
+    """
+    month, cohort, active = F.col("month"), F.col("cohort"), F.col("active")
+    rows = waterfall_rows(open_tables(spark, data)).where(all_present("date", "customer_code"))
+    monthly = rows.groupBy("customer_code", month_index("date").alias("month")).agg(
+        (F.count_if(F.col("sold_quantity") > 0) > 0).alias("active"), F.sum("net_sales").alias("net_sales")
+    )
+    history = Window.partitionBy("customer_code").orderBy("month")
+    was_active = F.lag(F.when(active, month)).over(history).eqNullSafe(month - 1)
+    counts = {
+        "active_customers": F.count_if(active),
+        "returned_customers": F.count_if(active & ~F.col("was_active") & (month > cohort)),
+        "net_sales": total("net_sales"),
+    }
+    cells = materialize(
+        monthly.withColumns({"cohort": F.min(F.when(active, month)).over(history), "was_active": was_active})
+        .where(all_present("cohort"))
+        .groupBy("cohort", "month")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+    )
+
+    now, returned = F.col("active_customers"), F.col("returned_customers")
+    last = F.lit(cells.where(now > 0).agg(F.max("month")).first()[0]).cast("int")
+    in_order = Window.partitionBy("cohort").orderBy("month")
+    size = F.first(now).over(in_order)
+    return fill_months(cells.where(month <= last), "cohort", list(counts), last).select(
+        first_day("cohort").alias("cohort_month"),
+        first_day("month").alias("month_start"),
+        size.alias("cohort_customers"),
+        now,
+        or_zero(F.lag(now).over(in_order) + returned - now).alias("lapsed_customers"),
+        returned,
+        percent(now, size).alias("retention_pct"),
+        "net_sales",
+    )

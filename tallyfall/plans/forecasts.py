@@ -1,20 +1,19 @@
 """How good the planners' forecast is, and how simple methods compare with it."""
 
-import math
 from collections.abc import Callable
-from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfall.functions.dates import MONTHS_PER_YEAR, first_day, fiscal_year
-from tallyfall.functions.numbers import WIDE_INTEGER, as_double, or_zero, percent, total
+from tallyfall.functions.numbers import or_zero, percent
 from tallyfall.functions.predicates import all_present, first_label
 from tallyfall.operators.forecasting import category_series, product_units, with_seasonal_trend
 from tallyfall.operators.lookups import product_categories
 from tallyfall.operators.series import forecast_lines, latest_month, sold_and_planned
+from tallyfall.operators.waterfall import open_raw_tables
 from tallyfall.schemas import PRODUCT_CUSTOMER, PRODUCTS, SALES
-from tallyfall.sources import Data, open_tables
+from tallyfall.sources import Data
 
 
 def forecast_vs_actual(spark: SparkSession, data: Data) -> DataFrame:
@@ -22,7 +21,8 @@ def forecast_vs_actual(spark: SparkSession, data: Data) -> DataFrame:
 
     Forecasts beyond the latest month with sales are left out, since they cannot be judged yet.
     """
-    return forecast_lines(open_tables(spark, data)).select(first_day("month").alias("month_start"), "*").drop("month")
+    lines = forecast_lines(open_raw_tables(spark, data))
+    return lines.select(first_day("month").alias("month_start"), "*").drop("month")
 
 
 def forecast_accuracy_by_customer(spark: SparkSession, data: Data) -> DataFrame:
@@ -45,7 +45,7 @@ def forecast_accuracy_by_customer(spark: SparkSession, data: Data) -> DataFrame:
 
 def forecast_bias_runs(spark: SparkSession, data: Data, min_months: int = 6) -> DataFrame:
     """Unbroken stretches of ``min_months`` or more in which a customer's product was always over- or under-forecast."""
-    erring = forecast_lines(open_tables(spark, data)).where(F.col("forecast_error") != 0)
+    erring = forecast_lines(open_raw_tables(spark, data)).where(F.col("forecast_error") != 0)
     # Among a pair's months that err the same way, month minus rank stays constant until one is skipped.
     same_way = Window.partitionBy(*PRODUCT_CUSTOMER, "too_high").orderBy("month")
     return (
@@ -70,7 +70,7 @@ def forecast_backtest(spark: SparkSession, data: Data) -> DataFrame:
     The planners' forecast competes with last month's units, the mean of three months and last year's units.
     A tie goes to the earlier method in that order.
     """
-    tables = open_tables(spark, data)
+    tables = open_raw_tables(spark, data)
     age = latest_month(tables[SALES], ["product_code"]) - F.col("month")
     monthly = sold_and_planned(tables, ["product_code"]).withColumn("age", age).repartition("product_code")
 
@@ -111,42 +111,13 @@ def forecast_backtest(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def safety_stock(spark: SparkSession, data: Data, service_level: float = 0.95, lead_months: float = 1.0) -> DataFrame:
-    """The units to hold beyond the plan, per product, so that it lasts the lead time with chance ``service_level``.
-
-    It rests on the last twelve months' sales minus forecast, taken as normal and independent from month to
-    month: the stock covers their mean and the matching multiple of their standard deviation, and is never
-    negative. A month with neither sales nor forecast counts as exact.
-    """
-    tables = open_tables(spark, data)
-    age = latest_month(tables[SALES], ["product_code"]) - F.col("month")
-    excess = (or_zero("sold_quantity") - or_zero("forecast_quantity")).cast(WIDE_INTEGER)
-    sums = (
-        sold_and_planned(tables, ["product_code"])
-        .where(age.between(0, MONTHS_PER_YEAR - 1))
-        .groupBy("product_code")
-        .agg(total("sold_quantity").alias("sold"), F.sum(excess).alias("sum"), F.sum(excess * excess).alias("squares"))
-    )
-    scatter = F.col("squares") * MONTHS_PER_YEAR - F.col("sum") * F.col("sum")
-    mean = as_double("sum") / MONTHS_PER_YEAR
-    stddev = F.sqrt(as_double(scatter) / (MONTHS_PER_YEAR * (MONTHS_PER_YEAR - 1)))
-    cover = mean * lead_months + stddev * (NormalDist().inv_cdf(service_level) * math.sqrt(lead_months))
-    return sums.select(
-        "product_code",
-        (F.col("sold") / MONTHS_PER_YEAR).alias("monthly_units"),
-        mean.alias("mean_excess"),
-        stddev.alias("excess_stddev"),
-        F.ceil(F.greatest(cover, F.lit(0.0))).alias("safety_units"),
-    )
-
-
 def forecast_demand(spark: SparkSession, data: Data) -> DataFrame:
     """Each category's units in the last year of the data, forecast as trend times season from the time before.
 
     The forecast stands beside what was sold and what the planners expected. Less than two years of data
     give no rows.
     """
-    tables = open_tables(spark, data)
+    tables = open_raw_tables(spark, data)
     units = product_units(tables).join(product_categories(tables[PRODUCTS]), "product_code")
     sold, last_trained = F.col("sold_quantity"), F.col("last_month") - MONTHS_PER_YEAR
     series = category_series(units, tables[SALES]).where(last_trained - F.col("first_month") + 1 >= MONTHS_PER_YEAR)

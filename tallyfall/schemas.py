@@ -28,6 +28,8 @@ PRE_INVOICE = "pre_invoice_deductions"
 POST_INVOICE = "post_invoice_deductions"
 CORRECTIONS = "sales_corrections"
 PRICE_REVISIONS = "price_revisions"
+LEAD_TIMES = "supplier_lead_times"
+STOCK = "stock_on_hand"
 
 SALES_DATABASE = (CUSTOMERS, MARKETS, PRODUCTS, SALES, FORECASTS)
 FINANCE_DATABASE = (PRICES, UNIT_COSTS, FREIGHT, PRE_INVOICE, POST_INVOICE)
@@ -115,4 +117,6 @@ SCHEMAS = {
     PRICE_REVISIONS: _schema(
         revision_id=_LONG, revised_at=_INSTANT, product_code=_TEXT, fiscal_year=_INT, gross_price=_FIXED
     ),
+    LEAD_TIMES: _schema(date=_DATE, product_code=_TEXT, supplier_code=_LONG, lead_time_days=_INT, lot_size=_INT),
+    STOCK: _schema(date=_DATE, product_code=_TEXT, on_hand_quantity=_INT),
 }

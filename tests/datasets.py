@@ -16,6 +16,7 @@ from tallyfall.schemas import (
     CUSTOMERS,
     FORECASTS,
     FREIGHT,
+    LEAD_TIMES,
     MARKETS,
     POST_INVOICE,
     PRE_INVOICE,
@@ -25,6 +26,7 @@ from tallyfall.schemas import (
     SALE_KEY,
     SALES,
     SCHEMAS,
+    STOCK,
     UNIT_COSTS,
 )
 from tests.support import day
@@ -62,12 +64,12 @@ def _typed(value: object, data_type: pa.DataType) -> object:
 
 
 def as_frames(spark: SparkSession, rows: Rows) -> dict[str, DataFrame]:
-    """All twelve tables as DataFrames; those without rows are empty."""
+    """All tables as DataFrames; those without rows are empty."""
     return {name: spark.createDataFrame(as_arrow(name, rows.get(name, [])), SCHEMAS[name]) for name in SCHEMAS}
 
 
 def write_folder(folder: Path, rows: Rows, rows_per_group: int | None = None) -> str:
-    """Write all twelve tables as Parquet files, and return the folder's location."""
+    """Write all tables as Parquet files, and return the folder's location."""
     folder.mkdir(exist_ok=True)
     for name in SCHEMAS:
         pq.write_table(as_arrow(name, rows.get(name, [])), folder / f"{name}.parquet", rows_per_group)
@@ -190,4 +192,6 @@ def messy_rows(seed: int, density: float = 0.5) -> Rows:
         ),
         CORRECTIONS: corrections + corrections[::7],
         PRICE_REVISIONS: [(number, instant(), *spoil((*pick(product_years[::2]), amount()))) for number in range(40)],
+        LEAD_TIMES: table([key[:2] for key in traded[::3]], lambda: (1, pick([-1, 0, 10, 45]), pick([0, 7, 50]))),
+        STOCK: table([key[:2] for key in traded[::2]] + [("2023-01-31", "P1")], lambda: (quantity(),)),
     }
