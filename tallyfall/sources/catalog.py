@@ -1,11 +1,13 @@
 """A database in Spark's catalog."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfall.sources.base import Source
+from tallyfall.sources.scratch import scratch_folder
 
 
 class CatalogDatabase(Source):
@@ -13,16 +15,31 @@ class CatalogDatabase(Source):
 
     def __init__(self, spark: SparkSession, database: str):
         self._spark = spark
-        self._database = database
+        self.name = database
+
+    @classmethod
+    def ensure(cls, spark: SparkSession, database: str | None = None) -> "CatalogDatabase":
+        """The database, created if it is absent. Without a name, it is a new one in scratch space."""
+        name = database or f"tallyfall_{uuid.uuid4().hex}"
+        location = "" if database else f" LOCATION {scratch_folder(spark, 'database')!r}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{location}")
+        return cls(spark, name)
 
     def list_tables(self) -> list[str]:
-        return sorted(table.name for table in self._spark.catalog.listTables(self._database) if not table.isTemporary)
+        return sorted(table.name for table in self._spark.catalog.listTables(self.name) if not table.isTemporary)
 
     def read_table(self, name: str) -> DataFrame:
         return self._spark.table(self._qualified(name))
 
-    def create_table(self, name: str, rows: DataFrame, bucket_by: Sequence[str] = (), buckets: int = 256) -> None:
-        """Create a Parquet table that does not exist yet and fill it.
+    def create_table(
+        self,
+        name: str,
+        rows: DataFrame,
+        bucket_by: Sequence[str] = (),
+        buckets: int = 256,
+        partition_by: str | None = None,
+    ) -> None:
+        """Create a Parquet table that does not exist yet, in a new folder that outlives it, and fill it.
 
         Two tables with the same ``bucket_by`` columns and number of ``buckets`` join on those columns without
         a shuffle. Such a join reads a bucket in one task, so bucket only by keys that no value dominates.
@@ -33,7 +50,19 @@ class CatalogDatabase(Source):
             writer = grouped.write.bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
         else:
             writer = rows.write
-        writer.saveAsTable(self._qualified(name), format="parquet")
+        folder = f"{self._spark.catalog.getDatabase(self.name).locationUri}/{name}-{uuid.uuid4().hex}"
+        writer.saveAsTable(self._qualified(name), format="parquet", partitionBy=partition_by, path=folder)
+
+    def rename_over(self, name: str, target: str) -> None:
+        """Give a table the name ``target``, in place of any table or view that has it."""
+        if self._spark.catalog.tableExists(self._qualified(target)):
+            self.drop(target)
+        self._spark.sql(f"ALTER TABLE {self._qualified(name)} RENAME TO {self._qualified(target)}")
+
+    def drop(self, name: str) -> None:
+        """Take a table or view out of the catalog. The files of a table from ``create_table`` stay."""
+        kind = "VIEW" if self._spark.catalog.getTable(self._qualified(name)).tableType == "VIEW" else "TABLE"
+        self._spark.sql(f"DROP {kind} {self._qualified(name)}")
 
     def _qualified(self, name: str) -> str:
-        return f"{self._database}.`{name}`"
+        return f"{self.name}.`{name}`"
