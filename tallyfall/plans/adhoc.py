@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfall.operators.cleaning import with_fiscal_year, with_integer_customer
 from tallyfall.operators.dataset import EARLY_DEDUCTIONS, LATE_DEDUCTIONS
+from tallyfall.operators.waterfall import open_raw_tables
 from tallyfall.schemas import SCHEMAS
 from tallyfall.sources import Data, open_tables
 
@@ -47,4 +48,4 @@ def run_sql(spark: SparkSession, data: Data, statement: str) -> DataFrame:
 
 def sql_net_sales(spark: SparkSession, data: Data) -> DataFrame:
     """Each sale's three deduction amounts and its net sale, asked in SQL."""
-    return run_sql(spark, data, NET_SALES_STATEMENT)
+    return run_sql(spark, open_raw_tables(spark, data), NET_SALES_STATEMENT)

@@ -9,8 +9,9 @@ from tallyfall.functions.predicates import first_label
 from tallyfall.functions.series import level_periods, median_polish
 from tallyfall.functions.trend import centred_month, trend_slope
 from tallyfall.operators.series import monthly_rows, product_arrays, product_months, product_series
+from tallyfall.operators.waterfall import open_raw_tables
 from tallyfall.schemas import PRODUCT_CUSTOMER, SALES
-from tallyfall.sources import Data, open_tables
+from tallyfall.sources import Data
 
 # The Syntetos-Boylan cut-offs, in hundredths: mean months between demands, and squared variation of size.
 _INTERVAL_CUT_OFF = 132
@@ -23,7 +24,7 @@ def product_demand_series(spark: SparkSession, data: Data) -> DataFrame:
     year_before = F.lag("units", 12).over(history)
     entering = F.col("units") - F.coalesce("units_year_before", F.lit(0))
     return (
-        product_series(open_tables(spark, data)[SALES])
+        product_series(open_raw_tables(spark, data)[SALES])
         .withColumn("units_year_before", year_before)
         .select(
             "product_code",
@@ -44,7 +45,7 @@ def product_demand_patterns(spark: SparkSession, data: Data) -> DataFrame:
     month, units, first, last = F.col("month"), F.col("units").cast(WIDE_INTEGER), F.col("first"), F.col("last")
     demand_month, demand = F.when(F.col("units") > 0, month), F.when(F.col("units") > 0, units)
     sums = (
-        product_months(open_tables(spark, data)[SALES])
+        product_months(open_raw_tables(spark, data)[SALES])
         .withColumns({"first": F.min(demand_month).over(product), "last": F.max(demand_month).over(product)})
         .where(month.between(first, last))
         .groupBy("product_code", (last - first + 1).alias("life"))
@@ -78,7 +79,7 @@ def smoothed_demand_rate(spark: SparkSession, data: Data, alpha: float = 0.1) ->
     The recursion is unrolled into a weighted sum, so it is an ordinary aggregate.
     """
     demands = (
-        monthly_rows(open_tables(spark, data)[SALES], PRODUCT_CUSTOMER, "sold_quantity")
+        monthly_rows(open_raw_tables(spark, data)[SALES], PRODUCT_CUSTOMER, "sold_quantity")
         .groupBy(*PRODUCT_CUSTOMER, "month")
         .agg(F.sum("sold_quantity").alias("size"))
         .where(F.col("size") > 0)
@@ -105,7 +106,7 @@ def robust_seasonal_decomposition(spark: SparkSession, data: Data, min_months: i
     Medians leave a shock in the remainder, where means would smear it over its year and its month.
     Products with fewer than ``min_months`` are left out.
     """
-    long_enough = product_arrays(open_tables(spark, data)[SALES], min_months)
+    long_enough = product_arrays(open_raw_tables(spark, data)[SALES], min_months)
     effects = median_polish(F.col("units"), fiscal_month(first_day("first_month")), sweeps)
     months = long_enough.withColumn("effects", effects).select(
         "product_code", "first_month", F.posexplode(F.arrays_zip("units", "effects")).alias("place", "cell")
@@ -126,7 +127,7 @@ def demand_level_shifts(spark: SparkSession, data: Data, min_months: int = 6, ma
     periods = level_periods(F.col("units"), min_months, max_error_pct)
     start, months = F.col("start"), F.col("months")
     return (
-        product_arrays(open_tables(spark, data)[SALES])
+        product_arrays(open_raw_tables(spark, data)[SALES])
         .select("product_code", "first_month", F.inline(periods))
         .select(
             "product_code",

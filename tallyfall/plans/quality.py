@@ -12,7 +12,7 @@ from tallyfall.operators.joins import join_summary, union_all
 from tallyfall.operators.lookups import LOOKUPS, lookup_table, lowest_prices
 from tallyfall.operators.profiling import COLUMN, repeated_keys
 from tallyfall.operators.totals import yearly_quantities
-from tallyfall.operators.waterfall import unpriced_sales
+from tallyfall.operators.waterfall import open_raw_tables, unpriced_sales
 from tallyfall.schemas import (
     CUSTOMER_COPIES,
     CUSTOMER_YEAR,
@@ -30,14 +30,14 @@ from tallyfall.schemas import (
     SALES,
     UNIT_COSTS,
 )
-from tallyfall.sources import Data, open_tables
+from tallyfall.sources import Data
 from tallyfall.sources.base import Tables
 from tallyfall.sources.literals import literal_rows
 
 
 def duplicate_keys(spark: SparkSession, data: Data) -> DataFrame:
     """Every key that should be unique but repeats. A ``version_count`` of 1 means plain copies, more a conflict."""
-    tables = open_tables(spark, data)
+    tables = open_raw_tables(spark, data)
     return union_all(
         repeated_keys(with_integer_customer(tables[name]), keys).select(
             F.lit(name).alias("table_name"),
@@ -55,7 +55,7 @@ def lookup_coverage(spark: SparkSession, data: Data) -> DataFrame:
     Rows are counted per key on both sides and never joined, so the check stays cheap on the very data
     that would make the waterfall explode.
     """
-    tables = open_tables(spark, data)
+    tables = open_raw_tables(spark, data)
     sides = {name: lookup_table(tables, name) for name in LOOKUPS}
     sides |= {SALES: unpriced_sales(tables), PRODUCTS: tables[PRODUCTS]}
 
@@ -104,7 +104,7 @@ def redundant_column_check(spark: SparkSession, data: Data) -> DataFrame:
     For each of them, counts the rows that agree with a dimension row of their key, that differ from all
     such rows, and whose key the dimension lacks.
     """
-    tables = open_tables(spark, data)
+    tables = open_raw_tables(spark, data)
     dimensions = (
         (tables[PRODUCTS], "product_code", PRODUCT_COPIES),
         (tables[CUSTOMERS].withColumnRenamed("customer", "customer_name"), "customer_code", CUSTOMER_COPIES),
@@ -137,7 +137,7 @@ def _compare_copies(facts: DataFrame, dimension: DataFrame, key: str, columns: S
 
 def orphan_deductions(spark: SparkSession, data: Data) -> DataFrame:
     """The post-invoice deductions that no sale picks up, as they were delivered and with the reason."""
-    tables = open_tables(spark, data)
+    tables = open_raw_tables(spark, data)
     raw = tables[POST_INVOICE]
     deductions = with_integer_customer(raw.withColumn("raw_customer_code", F.col("customer_code")))
     orphans = join_summary(deductions, tables[SALES].select(*SALE_KEY).distinct(), SALE_KEY, "left_anti")
@@ -153,7 +153,7 @@ def misspelt_product_codes(spark: SparkSession, data: Data) -> DataFrame:
     ``listed_code`` it stands for, and with the dated sales that repairing it would bring back, valued at that
     product's lowest prices. A code that could stand for several listed ones is not guessed at.
     """
-    tables = open_tables(spark, data)
+    tables = open_raw_tables(spark, data)
     folded = F.upper(F.trim("product_code")).alias("folded_code")
     listed = (
         tables[PRODUCTS]
