@@ -33,15 +33,23 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_sample():
+def samples():
+    """The folder that holds the sample datasets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_sample(samples):
     """The folder of a few thousand realistic sales."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return f"{samples}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def large_sample():
+def large_sample(samples):
     """The folder of enough realistic sales to test estimates on."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{samples}/sf0.01"
 
 
 @pytest.fixture(scope="session")
