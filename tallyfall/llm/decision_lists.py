@@ -127,6 +127,7 @@ def _grow(measures: Measures, wanted: np.ndarray, rows: np.ndarray) -> tuple[Con
 
 
 def _best_cut(name: str, above: bool, values: np.ndarray, wanted: np.ndarray) -> tuple[float, Condition | None]:
+    """A cut in a wide gap counts up to double, as it is likelier to hold on new examples than a hair's breadth."""
     order = np.argsort(-values if above else values, kind="stable")
     values = values[order]
     cuts = np.flatnonzero(values[:-1] != values[1:])
@@ -134,6 +135,7 @@ def _best_cut(name: str, above: bool, values: np.ndarray, wanted: np.ndarray) ->
         return 0.0, None
     right = np.cumsum(wanted[order])[cuts]
     gains = right * np.log2(np.maximum(right, 1) / (cuts + 1) / wanted.mean())
+    gains *= 1 + np.diff(values)[cuts] / (values[-1] - values[0])
     cut = cuts[gains.argmax()]
     midpoint = (values[cut] + values[cut + 1]) / 2
     lower, upper = sorted(values[cut : cut + 2])
