@@ -113,7 +113,8 @@ def _grow_tree(
     for nodes in (2**level for level in range(depth)):
         places = (cells + (node * width * _BINS)[:, None]).ravel()
         pull, weight = (
-            np.bincount(places, own, nodes * width * _BINS).reshape(nodes, width, _BINS).cumsum(axis=2) for own in amounts
+            np.bincount(places, own, nodes * width * _BINS).reshape(nodes, width, _BINS).cumsum(axis=2)
+            for own in amounts
         )
         gain = pull**2 / (weight + _RIDGE) + (pull[..., -1:] - pull) ** 2 / (weight[..., -1:] - weight + _RIDGE)
         feature, cut = np.divmod(gain.reshape(nodes, -1).round(9).argmax(axis=1), _BINS)

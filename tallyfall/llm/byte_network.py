@@ -64,7 +64,8 @@ class ByteNetwork:
         """The probability of each class for each window."""
         pooled = np.empty((len(windows), len(self.filter_bias)), self.filters.dtype)
         for start in range(0, len(windows), _BATCH):
-            self._responses(self._patches(windows[start : start + _BATCH])).max(axis=0, out=pooled[start : start + _BATCH])
+            batch = slice(start, start + _BATCH)
+            self._responses(self._patches(windows[batch])).max(axis=0, out=pooled[batch])
         return self._classify(np.maximum(pooled + self.filter_bias, 0))
 
     def gradients(self, windows: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:

@@ -5,6 +5,7 @@ and a placeholder such as ``<|image|>`` for each attachment. Every control strin
 can produce: a backslash goes after each ``<`` that stands before ``|``, before a backslash or at the end of a part.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -103,7 +104,8 @@ def format_conversations(
 
     pieces = F.col("pieces")
     text = F.concat("header", F.array_join(pieces["text"], ""), F.lit(TURN_END))
-    in_order = Window.partitionBy("conv_id", "segment").orderBy(F.asc_nulls_last("turn"), F.asc_nulls_last("role"), pieces)
+    order = F.asc_nulls_last("turn"), F.asc_nulls_last("role"), pieces
+    in_order = Window.partitionBy("conv_id", "segment").orderBy(*order)
     earlier = or_zero(F.sum(F.octet_length(text)).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
 
     def located(piece: Column, index: Column) -> Column:
@@ -111,14 +113,17 @@ def format_conversations(
         start = F.aggregate(F.slice(pieces, 1, index), content_start, lambda at, own: at + F.octet_length(own["text"]))
         return piece.withField("start", start).withField("length", F.octet_length(piece["text"])).dropFields("text")
 
-    def described(wanted, *fields: str) -> Column:
+    def is_learned(piece: Column) -> Column:
+        return (piece["type"] == "text") & (F.col("role") == loss_role)
+
+    def described(wanted: Callable[[Column], Column], *fields: str) -> Column:
         chosen = F.filter(F.transform(pieces, located), wanted)
         return F.transform(chosen, lambda piece: F.struct(*(piece[name].alias(name) for name in fields)))
 
     turn = F.struct(
         "start",
         text.alias("text"),
-        described(lambda piece: (piece["type"] == "text") & (F.col("role") == loss_role), "start", "length").alias("spans"),
+        described(is_learned, "start", "length").alias("spans"),
         described(lambda piece: piece["type"] != "text", "type", "uri", "tokens", "start").alias("attachments"),
     )
     tokens = F.aggregate(pieces["tokens"], F.lit(3).cast("long"), lambda total, own: total + own)

@@ -107,10 +107,11 @@ def _weigh_terms(terms: np.ndarray, held: Ragged, marked: np.ndarray, used: np.n
     The terms that explain many documents win, and the harmless words of a much-copied document fade out.
     """
     owners = held.owners
-    inside, outside = (np.bincount(held.values[(used & own)[owners]], minlength=len(terms)) for own in (marked, ~marked))
+    in_marked, in_other = (used & marked)[owners], (used & ~marked)[owners]
+    inside, outside = (np.bincount(held.values[own], minlength=len(terms)) for own in (in_marked, in_other))
     exposure = inside + _MIN_LIFT * outside + 2
     weights = _is_suspect(inside, outside, (used & marked).sum(), (used & ~marked).sum()) * (inside / exposure) ** 2
-    document, term = owners[(used & marked)[owners]], held.values[(used & marked)[owners]]
+    document, term = owners[in_marked], held.values[in_marked]
     for _ in range(_CREDIT_PASSES):
         claimed = np.bincount(document, weights[term], len(held)) + _MIN_WEIGHT
         weights = np.bincount(term, weights[term] / claimed[document], len(terms)) / exposure

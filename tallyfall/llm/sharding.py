@@ -53,7 +53,8 @@ def with_shards(
     bucket, slot, found = (unused_name(df, name) for name in ("bucket", "slot", "found"))
     placed = df.withColumn(bucket, F.lit(None).cast("struct<name: string, page_rows: bigint>"))
     for directory in directories:
-        looked_up = placed.join(directory.slots.toDF(slot, found), _prefix(hashed, directory.depth) == F.col(slot), "left")
+        in_slot = _prefix(hashed, directory.depth) == F.col(slot)
+        looked_up = placed.join(directory.slots.toDF(slot, found), in_slot, "left")
         placed = looked_up.withColumn(bucket, F.coalesce(bucket, found)).drop(slot, found)
 
     if any(directory.overflows for directory in directories):
@@ -116,11 +117,12 @@ def _shallowest_buckets(cells: DataFrame, first_depth: int, reach: int, max_byte
     paths = paths.withColumn("prefix", _prefix(F.col("cell"), depth, reach))
 
     oversized = F.sum("bytes") > max_bytes
+    overflows = oversized & (F.sum("rows") > 1)
     page_rows = F.greatest(F.floor(F.try_divide(F.lit(max_bytes), F.max("largest"))), F.lit(1))
     name = F.concat(F.lit("b"), F.lpad(F.bin("prefix"), depth, "0"))
     buckets = paths.groupBy("depth", "prefix").agg(
         (~oversized | (F.min("low") == F.max("high"))).alias("final"),
-        F.struct(name.alias("name"), F.when(oversized & (F.sum("rows") > 1), page_rows).alias("page_rows")).alias("bucket"),
+        F.struct(name.alias("name"), F.when(overflows, page_rows).alias("page_rows")).alias("bucket"),
     )
     final_depth = F.when(F.col("final"), depth)
     return (

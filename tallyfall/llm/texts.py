@@ -201,7 +201,8 @@ def rows_as_binary(matrix: np.ndarray) -> pa.Array:
     """Each row of a matrix as one binary value, which Spark moves far more cheaply than an array."""
     row_bytes = matrix.shape[1] * matrix.itemsize
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * row_bytes
-    return pa.Array.from_buffers(pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
 
 
 def binary_as_rows(values: list[bytes], dtype, width: int) -> np.ndarray:

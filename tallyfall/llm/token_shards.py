@@ -54,7 +54,7 @@ class TokenShards:
     def write(
         cls, docs: DataFrame, path: str, tokenizer_file: str, end_id: int, shard_tokens: int = 1 << 20
     ) -> "TokenShards":
-        """Encode each ``text``, append ``end_id``, and write the ids in ascending ``doc_id`` to the new folder ``path``.
+        """Encode each ``text``, append ``end_id``, and write all ids by ``doc_id`` to the new folder ``path``.
 
         A null text is empty. Rows with the same id are all written, ordered by a hash of their text, and null ids
         come first. Other columns are ignored. A shard ends with the document that takes it to ``shard_tokens``.
@@ -126,16 +126,20 @@ class TokenShards:
         def find(shard: dict, matrix: WaveletMatrix) -> dict:
             positions = matrix.occurrences(token)
             document = np.searchsorted(np.cumsum(shard["doc_lengths"]), positions, "right")
-            return {"doc_id": pa.array(shard["doc_ids"], pa.int64()).take(document), "position": shard["start"] + positions}
+            doc_ids = pa.array(shard["doc_ids"], pa.int64())
+            return {"doc_id": doc_ids.take(document), "position": shard["start"] + positions}
 
         return self._per_shard(find, "doc_id bigint, position bigint")
 
-    def _per_shard(self, read: Callable[[dict, WaveletMatrix], dict], schema: str, only: Column | None = None) -> DataFrame:
+    def _per_shard(
+        self, read: Callable[[dict, WaveletMatrix], dict], schema: str, only: Column | None = None
+    ) -> DataFrame:
         def read_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(len(batch)):
                     (shard,) = batch.slice(row, 1).to_pylist()
-                    matrix = WaveletMatrix.from_bytes(*(shard[name] for name in ("length", "alphabet", "planes", "ranks")))
+                    fields = (shard[name] for name in ("length", "alphabet", "planes", "ranks"))
+                    matrix = WaveletMatrix.from_bytes(*fields)
                     yield pa.record_batch(read(shard, matrix))
 
         shards = self.spark.read.schema(from_arrow_schema(_SHARD)).parquet(self.path)

@@ -65,7 +65,8 @@ def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     running = np.concatenate([[0], np.cumsum(hit_weights)])
     passages = running[np.searchsorted(hits.values, hits.values + _PASSAGE_WORDS)] - running[:-1]
     addressed = places.where(np.isin(spoken.values, plain_words(pa.array([SECOND_PERSON])).hashes().values))
-    before, through = (np.searchsorted(addressed.values, hits.values + reach) for reach in (-_NEAR_WORDS, _NEAR_WORDS + 1))
+    before = np.searchsorted(addressed.values, hits.values - _NEAR_WORDS)
+    through = np.searchsorted(addressed.values, hits.values + _NEAR_WORDS, "right")
 
     raw = text_bytes(texts)
     kinds = np.frombuffer(raw.values.tobytes().translate(_BYTE_KINDS), np.uint8)
@@ -130,7 +131,8 @@ class ToxicityClassifier:
             def described(fold: int) -> DataFrame:
                 own = without_fold[fold]
                 features = map_texts("text", lambda texts: rows_as_binary(dense_features(texts, own)), "binary")
-                return sample.where(F.col("fold") == fold).select("doc_id", "marked", "fold", features.alias("features"))
+                in_fold = sample.where(F.col("fold") == fold)
+                return in_fold.select("doc_id", "marked", "fold", features.alias("features"))
 
             rows = sorted(union_all(map(described, range(_FOLDS))).collect())
         if not rows:
