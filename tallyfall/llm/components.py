@@ -1,13 +1,11 @@
 """Connected components of a graph of any size, by linking to the lowest neighbour and jumping over it (Liu and
 Tarjan, "Simple concurrent labeling algorithms for connected components", 2019)."""
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfall.operators.joins import join_summary
-from tallyfall.sources.scratch import materialize, materialized
+from tallyfall.sources.scratch import iterations, materialize
 
 _EDGES_PER_TASK = 1_000_000
 
@@ -18,16 +16,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     The component is the lowest id reached. Passes grow with the logarithm of a component's size, and none has more
     edges than the one before. Each is written to shared storage, and removed once the next is there.
     """
-    spark = links.sparkSession
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("lower"))
     edges = edges.where(F.col("node") != F.col("lower"))
-    count = edges.count()
-    with ExitStack() as copies:
-        moved = count
+    count = moved = edges.count()
+    with iterations(links.sparkSession) as keep:
         while moved:
-            with copies.pop_all():
-                closer = _closer_to_roots(edges).coalesce(1 + count // _EDGES_PER_TASK)
-                edges = copies.enter_context(materialized(spark, closer))
+            edges = keep(_closer_to_roots(edges).coalesce(1 + count // _EDGES_PER_TASK))
             count, moved = edges.agg(F.count("*"), F.count_if("moved")).first()
         return materialize(edges.select(F.col("node").alias("id"), F.col("lower").alias("component")))
 
