@@ -17,8 +17,8 @@ STEM_BYTES = (5, 7)
 # Signs that stand in for letters to get a word past a filter.
 _STAND_INS = bytes.maketrans(b"013457@", b"oieasta")
 
-# A term is suspect if so many marked documents have it, and it is so many times likelier in them than in others.
-_MIN_DOCUMENTS = 2
+# A term is suspect if marked documents have it so often, and so many times as often as the others do.
+_MIN_COUNT = 2
 _MIN_LIFT = 6
 
 _CREDIT_PASSES = 4
@@ -39,10 +39,13 @@ def _term_kinds(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield words.hashes(stem).values.view(np.int64), words.lengths > stem
 
 
-def _distinct_terms(texts: pa.Array) -> Ragged:
+def _document_terms(texts: pa.Array) -> Ragged:
+    """The terms of each text's distinct words. So a stem counts once for each of its forms, but repeats don't."""
     words = plain_words(texts)
-    terms = np.column_stack([hashes for hashes, _ in _term_kinds(words)])
-    return Ragged(terms.ravel(), words.starts.bounds * terms.shape[1]).distinct()
+    terms, present = map(np.column_stack, zip(*_term_kinds(words), strict=True))
+    is_first = np.zeros(len(terms), bool)
+    is_first[np.unique(terms[:, 0] + words.starts.owners, return_index=True)[1]] = True
+    return Ragged(terms.ravel(), words.starts.bounds * terms.shape[1]).where((present & is_first[:, None]).ravel())
 
 
 @dataclass(frozen=True)
@@ -71,7 +74,7 @@ def learn_lexicons(sample: DataFrame, folds: int, max_terms: int) -> tuple[Lexic
     driver.
     """
     marked_rows, other_rows = sample.agg(F.count_if("marked"), F.count_if(~F.col("marked"))).first()
-    listed = map_texts("text", lambda texts: _distinct_terms(texts).to_arrow(), "array<bigint>")
+    listed = map_texts("text", lambda texts: _document_terms(texts).to_arrow(), "array<bigint>")
     inside, outside = F.col("inside"), F.col("outside")
     suspects = (
         sample.select("marked", F.explode(listed).alias("term"))
@@ -84,7 +87,7 @@ def learn_lexicons(sample: DataFrame, folds: int, max_terms: int) -> tuple[Lexic
     terms = np.array(sorted(row.term for row in suspects.collect()), np.int64)
 
     def held_terms(texts: pa.Array) -> pa.Array:
-        own = _distinct_terms(texts)
+        own = _document_terms(texts)
         places = positions_in(terms, own.values).astype(np.int32)
         return Ragged(places, own.bounds).where(places >= 0).to_arrow()
 
@@ -98,7 +101,7 @@ def learn_lexicons(sample: DataFrame, folds: int, max_terms: int) -> tuple[Lexic
 
 
 def _is_suspect(inside, outside, marked_rows: int, other_rows: int):
-    return (inside >= _MIN_DOCUMENTS) & (inside * other_rows >= _MIN_LIFT * outside * marked_rows)
+    return (inside >= _MIN_COUNT) & (inside * other_rows >= _MIN_LIFT * outside * marked_rows)
 
 
 def _weigh_terms(terms: np.ndarray, held: Ragged, marked: np.ndarray, used: np.ndarray) -> Lexicon:
