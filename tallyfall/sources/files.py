@@ -22,6 +22,10 @@ class Folder:
         """The full location of an entry."""
         return f"{self.location}/{name}"
 
+    def uri(self, name: str) -> str:
+        """The location of an entry with its file system spelt out."""
+        return self._file_system.makeQualified(self._path(name)).toUri().toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the entry, or the folder itself, is there."""
         return self._file_system.exists(self._path(name))
@@ -53,11 +57,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """``create_bytes`` for UTF-8 text."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
         pending = self._path(f"{name}.{uuid.uuid4().hex}.pending")
         stream = self._file_system.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._file_system.rename(pending, self._path(name)):
