@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyfall.llm.workers import ship_library
+
 # A word is a run of anything but ASCII white space: as a pattern for Spark, and as a table by byte for NumPy.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WORD_BYTES = ~np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
@@ -128,12 +130,16 @@ def text_slices(texts: pa.Array, max_bytes: int = _SLICE_BYTES, max_rows: int =
 
 
 def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """A column with one result per text, from a function that is given the ``text_slices`` of each batch."""
+    """A column with one result per text, from a function that is given the ``text_slices`` of each batch.
+
+    Bytes that are not UTF-8 are read as replacement characters.
+    """
 
     def per_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part) for part in text_slices(texts)])
 
-    return F.arrow_udf(per_batch, result_type)(text)
+    ship_library()
+    return F.arrow_udf(per_batch, result_type)(F.make_valid_utf8(text))
 
 
 @dataclass(frozen=True)

@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyfall.llm.texts import Ragged, text_slices
 from tallyfall.llm.tokenizing import shared_encoder
 from tallyfall.llm.wavelet import WaveletMatrix
+from tallyfall.llm.workers import ship_library
 from tallyfall.operators.joins import cluster_by
 
 _SHARD = pa.schema(
@@ -80,7 +81,9 @@ class TokenShards:
                 yield pa.record_batch([[value] for value in row], schema=_SHARD)
                 offset += matrix.length
 
-        keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
+        ship_library()
+        text = F.make_valid_utf8("text").alias("text")
+        keyed = docs.select(F.col("doc_id").cast("long"), text, F.xxhash64("text").alias("tie"))
         shards = cluster_by(keyed, "doc_id", "tie").mapInArrow(write_run, from_arrow_schema(_SHARD))
         options = {"maxRecordsPerFile": 1, "compression": "zstd", "parquet.enable.dictionary": False}
         shards.write.options(**options).parquet(path)
@@ -142,6 +145,7 @@ class TokenShards:
                     matrix = WaveletMatrix.from_bytes(*fields)
                     yield pa.record_batch(read(shard, matrix))
 
+        ship_library()
         shards = self.spark.read.schema(from_arrow_schema(_SHARD)).parquet(self.path)
         # There is one run per writing task, so their totals are few enough to add up in order and to broadcast.
         runs = shards.groupBy("run").agg(F.sum("length").alias("total"))
