@@ -27,7 +27,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     A ``balanced`` sample gives every class an equal quota. Null ids and null labels are left out, and a repeated
     id counts once per label, with its least text. Ids are drawn first, so only the drawn texts are shuffled.
     """
-    known = labels.select("doc_id", F.col(label).alias("label")).dropna().distinct()
+    known = labels.select("doc_id", F.col(label).alias("label")).dropna()
     classes = known.groupBy("label").count().limit(MAX_CLASSES + 1).collect()
     if len(classes) > MAX_CLASSES:
         raise ConfigurationError(f"{label} has more than {MAX_CLASSES} different values")
@@ -37,6 +37,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
         rates = (F.lit(part) for value, count in classes for part in (value, max_rows / len(classes) / count))
         rate = F.create_map(*rates)[F.col("label")]
     draw = uniform("doc_id", F.lit("sample"))
-    drawn = known.where(draw < rate).orderBy(draw / rate, "label").limit(max_rows)
+    drawn = known.where(draw < rate).distinct().orderBy(draw / rate, "label").limit(max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
