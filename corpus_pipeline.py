@@ -5,13 +5,16 @@ empty and very long texts, repeated rows and further columns are handled as each
 table gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfall.llm.decontamination import Decontamination
 from tallyfall.llm.near_duplicates import NearDuplicates
 from tallyfall.llm.queries import TOXICITY_THRESHOLD, standard_mix, toxicity_classifier, write_checked_tokens
+from tallyfall.session import build_session
 from tallyfall.sources import open_tables
-from tallyfall.sources.scratch import materialize
+from tallyfall.sources.scratch import iterations
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +58,21 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """
     docs = open_tables(spark, sf_dir)["documents"]
     *preparing, (_, write) = STAGES
-    for _, stage in preparing:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return write(spark, docs, sf_dir, output)
+    with iterations(spark) as keep:
+        for _, stage in preparing:
+            docs = keep(stage(spark, docs, sf_dir))
+        return write(spark, docs, sf_dir, output)
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print what the shards hold."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token shards")
+    options = parser.parse_args()
+    written = run(build_session(), options.data, options.output)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
