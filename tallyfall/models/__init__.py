@@ -1,4 +1,4 @@
-"""Fitted models. Each takes ``(spark, data)``, learns on Spark from all the rows and returns its estimates.
+"""Fitted models. Each takes ``(spark, data)``, learns from all the history not held out, and returns estimates.
 
 Those with an ``output`` save what they learnt there as small tables, from which a second function scores new
 data without training again.
