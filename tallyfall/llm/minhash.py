@@ -13,6 +13,9 @@ from tallyfall.llm.texts import Ragged, scramble
 SKETCH_BITS = 1024
 SKETCH_WORDS = SKETCH_BITS // 64
 
+_BITS_PER_ELEMENT = 8
+_WORDS_AT_ONCE = 1 << 18
+
 
 def minhash_samples(sets: Ragged, count: int) -> np.ndarray:
     """For each set, its least element under ``count`` fixed permutations, as 64-bit keys.
@@ -59,3 +62,31 @@ def estimate_deviation(similarity: float, samples: int) -> float:
     decay = math.exp(-4 * flips / SKETCH_BITS)
     folding = max(SKETCH_BITS / 4 * (1 - decay) - flips * decay, 0) / decay / (2 * samples) ** 2
     return math.sqrt(similarity * (1 - similarity) / samples + folding)
+
+
+def whole_set_sketches(sets: Ragged) -> Ragged:
+    """Odd sketches in which every element flips one bit. Their words grow with the set, in powers of two."""
+    words = 2 ** np.ceil(np.log2(np.maximum(sets.sizes * _BITS_PER_ELEMENT / 64, 1))).astype(np.int64)
+    owners = sets.owners
+    bits = 64 * (np.cumsum(words) - words)[owners] + (sets.values.view(np.int64) & (64 * words - 1)[owners])
+    parity = np.zeros(words.sum(), np.uint64)
+    np.bitwise_xor.at(parity, bits >> 6, np.uint64(1) << (bits & 63).astype(np.uint64))
+    return Ragged.of_sizes(parity, words)
+
+
+def least_differences(sketches: list[bytes], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For pairs of ``whole_set_sketches``, a sure lower bound of the elements that only one of the two sets has.
+
+    Shared elements cancel, and every other one flips a single bit. The longer sketch is folded onto the shorter.
+    """
+    words = np.array([len(sketch) // 8 for sketch in sketches])
+    widths = np.minimum(words[left], words[right])
+    bounds = np.zeros(len(left), np.int64)
+    for width in np.unique(widths):
+        pairs = np.flatnonzero(widths == width)
+        nodes, places = np.unique([left[pairs], right[pairs]], return_inverse=True)
+        rows = (np.frombuffer(sketches[node], np.uint64).reshape(-1, width) for node in nodes)
+        folded = np.array([np.bitwise_xor.reduce(own) for own in rows])
+        for part in np.array_split(np.arange(len(pairs)), 1 + len(pairs) * width // _WORDS_AT_ONCE):
+            bounds[pairs[part]] = np.bitwise_count(folded[places[0, part]] ^ folded[places[1, part]]).sum(axis=1)
+    return bounds

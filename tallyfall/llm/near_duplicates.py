@@ -1,49 +1,33 @@
 """Near-duplicate groups from banded MinHash, screened by odd sketches and confirmed on whole shingle sets.
 
-Documents with equal sets are one node. Nodes that share a band are compared by sketch, in tiles of bounded size,
-in two sweeps. The first proposes only each node's nearest partners, which joins most of a large group in linear
-work. The second proposes every pair that still lies in two groups, so that no link is lost.
+Documents with equal sets are one node. Nodes that share a band are compared by sketch in two sweeps. The first
+proposes only each node's nearest partners, which joins most of a large group in linear work. The second proposes
+every pair that still lies in two groups and may be a link, so that none is lost.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfall.errors import ConfigurationError
 from tallyfall.llm import minhash
 from tallyfall.llm.components import connected_components
 from tallyfall.llm.frames import unused_name
-from tallyfall.llm.texts import (
-    binary_as_rows,
-    map_texts,
-    rows_as_binary,
-    scramble,
-    shared_count,
-    shingle_sets,
-    text_slices,
-)
+from tallyfall.llm.sketch_screen import SketchScreen
+from tallyfall.llm.texts import map_texts, rows_as_binary, scramble, shared_count, shingle_sets, text_slices
 from tallyfall.operators.joins import forget_partitioning, join_summary
 from tallyfall.operators.ranking import top_k_per_group
 from tallyfall.sources.scratch import materialize, workspace
 
-# The first sweep tries so many of a node's nearest partners below it, and as many above.
-_NEAREST_PARTNERS = 2
-
-# A sketch rules a pair out only if its estimate is so many standard deviations short of the threshold.
-_SCREEN_DEVIATIONS = 4.5
-
 # The bytes of text that one task compares at a time.
 _CELL_BYTES = 8 << 20
 
-_Choice = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
-
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -52,7 +36,7 @@ class NearDuplicates:
     Words are split at ASCII white space, with A to Z in lower case, and shingles are held as 64-bit hashes. A text
     of fewer words is one shingle; a null text or one without words is linked with nothing. The bands are cut from
     ``samples`` MinHash values so that a pair right at the threshold shares none with a probability of at most
-    ``miss_rate``. A tile compares blocks of about ``block_size`` nodes.
+    ``miss_rate``. A task compares blocks of about ``block_size`` sketches at a time.
 
     Rows with the same ``doc_id`` are one document, linked through any of its texts. Rows without one are linked
     with nothing and kept.
@@ -73,34 +57,34 @@ class NearDuplicates:
     def bands(self) -> int:
         return math.ceil(math.log(self.miss_rate) / math.log1p(-(self.threshold**self.band_rows)))
 
+    @property
+    def _share(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator()
+
     def groups(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles``, the lowest id it is connected to as ``component_id``, and ``kept``."""
+        docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+        screen = SketchScreen(self._share, self.samples, self.block_size)
         with workspace(docs.sparkSession) as keep:
             profiles = keep(self._profiles(docs))
             linkable = profiles.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
-            nodes = keep(
-                linkable.groupBy("fingerprint").agg(
-                    F.min("id").alias("id"), *(F.min_by(name, "id").alias(name) for name in ("bytes", "bands", "sketch"))
-                )
-            )
-            members = keep(_in_shared_buckets(nodes))
-            # The ids are hashed and the texts stream past them, so the corpus is never sorted.
-            suspects = forget_partitioning(members.select("id").distinct()).hint("shuffle_hash")
-            own_texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-            texts = keep(forget_partitioning(own_texts.join(suspects, "id", "semi")).distinct())
-
+            of_first = (F.min_by(name, "id").alias(name) for name in ("id", "bytes", "bands", "sketch"))
+            nodes = keep(linkable.groupBy("fingerprint").agg(*of_first))
             originals = nodes.select("fingerprint", F.col("id").alias("original"))
             copies = linkable.select("fingerprint", "id").join(originals, "fingerprint").select("id", "original")
-            first_links = self._confirmed(keep(self._nearest_pairs(members)), texts)
-            components = connected_components(keep(first_links.union(copies.where("id != original"))))
 
-            late_links = keep(self._confirmed(keep(self._pairs_across(members, components)), texts))
+            members = keep(_in_shared_buckets(nodes))
+            texts = keep(_having_ids(docs, "id", members.select("id").distinct(), "semi").distinct())
+            first_links = keep(self._confirmed(keep(screen.nearest_pairs(members)), texts))
+            components = connected_components(first_links.union(keep(copies.where("id != original"))))
+
+            labels = keep(self._whole_sketches(texts.join(components, "id", "left")))
+            late_links = keep(self._confirmed(keep(screen.pairs_across(members, labels)), texts))
             if not late_links.isEmpty():
                 components = connected_components(components.union(late_links))
 
-            labelled = profiles.select("id", "n_shingles").join(components, "id", "left")
             return materialize(
-                labelled.select(
+                profiles.join(components, "id", "left").select(
                     F.col("id").alias("doc_id"),
                     "n_shingles",
                     F.coalesce("component", "id").alias("component_id"),
@@ -112,16 +96,13 @@ class NearDuplicates:
         """The rows, unchanged, of the lowest ``doc_id`` of each group. Where that id repeats, one of its rows stays."""
         counted = self.groups(docs).dropna(subset="doc_id").groupBy("doc_id", "kept").count()
         affected = materialize(counted.where(~F.col("kept") | (F.col("count") > 1)))
-        key = unused_name(docs, "id")
-
-        def among(ids: DataFrame, how: str) -> DataFrame:
-            return docs.join(ids.select(F.col("doc_id").alias(key)).hint("shuffle_hash"), F.col("doc_id") == F.col(key), how)
-
-        untouched, repeated = among(affected, "anti"), affected.where("kept")
+        untouched = _having_ids(docs, "doc_id", affected.select("doc_id"), "anti")
+        repeated = affected.where("kept").select("doc_id")
         if repeated.isEmpty():
             return untouched
         place = unused_name(docs, "place")
-        return untouched.union(top_k_per_group(among(repeated, "semi"), ["doc_id"], ["text"], 1, place).drop(place))
+        firsts = top_k_per_group(_having_ids(docs, "doc_id", repeated, "semi"), ["doc_id"], ["text"], 1, place)
+        return untouched.union(firsts.drop(place))
 
     def _profiles(self, docs: DataFrame) -> DataFrame:
         def profile(texts: pa.Array) -> pa.Array:
@@ -134,82 +115,24 @@ class NearDuplicates:
             return pa.StructArray.from_arrays(fields, ["n_shingles", "fingerprint", "bands", "sketch"])
 
         kind = "struct<n_shingles: bigint, fingerprint: binary, bands: array<bigint>, sketch: binary>"
-        return docs.select(
-            F.col("doc_id").cast("long").alias("id"),
-            F.octet_length("text").cast("long").alias("bytes"),
-            map_texts("text", profile, kind).alias("profile"),
-        ).select("id", "bytes", "profile.*")
-
-    def _nearest_pairs(self, members: DataFrame) -> DataFrame:
-        """Each node's nearest partners among those that share a block of a bucket with it."""
-
-        def nearest_each_way(estimates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            partners = np.concatenate([np.triu(estimates).argmax(axis=0), np.tril(estimates).argmax(axis=0)])
-            return partners, np.tile(np.arange(len(estimates)), 2)
-
-        block = _block_of(F.ceil(F.col("count") / self.block_size))
-        tiled = members.withColumns({"component": F.col("id"), "block": block, "row": block, "column": block})
-        offers = self._screened(tiled, nearest_each_way).distinct().withColumn("below", F.col("left") < F.col("right"))
-        best = top_k_per_group(offers, ["right", "below"], [F.desc("estimate"), "left"], _NEAREST_PARTNERS)
-        return _each_pair_once(best)
-
-    def _pairs_across(self, members: DataFrame, components: DataFrame) -> DataFrame:
-        """All pairs that share a bucket but no component yet, and that their sketches don't rule out.
-
-        A bucket's largest component is its core, whose blocks never meet each other. So a bucket that one large
-        group fills costs its size times the blocks of strays, and nothing if it has none.
-        """
-        labelled = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        shares = labelled.groupBy("bucket", "component").agg(F.count("*").alias("nodes"))
-        mixed = shares.groupBy("bucket").agg(
-            F.max_by("component", F.struct("nodes", "component")).alias("core"),
-            F.ceil(F.max("nodes") / self.block_size).alias("core_blocks"),
-            F.ceil((F.sum("nodes") - F.max("nodes")) / self.block_size).alias("stray_blocks"),
-        )
-        in_core, strays, cores = F.col("component") == F.col("core"), F.col("stray_blocks"), F.col("core_blocks")
-        tiled = (
-            join_summary(labelled, mixed.where(strays > 0), ["bucket"], "inner")
-            .withColumn("block", F.when(in_core, strays + _block_of(cores)).otherwise(_block_of(strays)))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), strays + F.when(in_core, 0).otherwise(cores) - 1)))
-            .withColumns({"row": F.least("block", "other"), "column": F.greatest("block", "other")})
-        )
-        return _each_pair_once(self._screened(tiled, np.nonzero))
-
-    def _screened(self, tiled: DataFrame, choose: _Choice) -> DataFrame:
-        """Estimate the similarities of each tile from its sketches, and keep those chosen that may be links."""
-        least = self.threshold - _SCREEN_DEVIATIONS * minhash.estimate_deviation(self.threshold, self.samples)
-        by_bits = minhash.estimated_similarity(np.arange(minhash.SKETCH_BITS + 1), self.samples)
-        by_bits = np.where(by_bits >= least, np.maximum(by_bits, np.finfo(float).tiny), 0)
-
-        def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                nodes = batch["nodes"].flatten()
-                ids, owners, sizes, blocks = (nodes.field(name).to_numpy() for name in ("id", "component", "bytes", "block"))
-                sketches = binary_as_rows(nodes.field("sketch").to_pylist(), np.uint64, minhash.SKETCH_WORDS)
-                bounds = batch["nodes"].offsets.to_numpy()
-                found, count = [], 0
-                for tile, (row, column) in enumerate(zip(batch["row"].to_numpy(), batch["column"].to_numpy(), strict=True)):
-                    own = np.arange(bounds[tile], bounds[tile + 1]) - bounds[0]
-                    rows, columns = own[blocks[own] == row], own[blocks[own] == column]
-                    estimates = by_bits[minhash.differing_bits(sketches[rows], sketches[columns])]
-                    estimates[owners[rows, None] == owners[columns]] = 0
-                    found.append(_chosen_pairs(estimates, choose, rows, columns))
-                    count += len(found[-1][0])
-                    if count >= self.block_size**2 or tile == len(batch) - 1:
-                        left, right, estimate = map(np.concatenate, zip(*found, strict=True))
-                        fields = [ids[left], ids[right], sizes[left] + sizes[right], estimate]
-                        yield pa.record_batch(fields, ["left", "right", "bytes", "estimate"])
-                        found, count = [], 0
-
-        nodes = F.sort_array(F.collect_list(F.struct("id", "component", "bytes", "block", "sketch")))
-        tiles = tiled.groupBy("bucket", "row", "column").agg(nodes.alias("nodes")).where(F.size("nodes") > 1)
-        return tiles.mapInArrow(screen, "left bigint, right bigint, bytes bigint, estimate double")
+        profiled = docs.withColumn("profile", map_texts("text", profile, kind))
+        return profiled.select("id", F.octet_length("text").cast("long").alias("bytes"), "profile.*")
+
+    def _whole_sketches(self, labelled: DataFrame) -> DataFrame:
+        def sketch(texts: pa.Array) -> pa.Array:
+            sets = shingle_sets(texts, self.width)
+            sketches = minhash.whole_set_sketches(sets)
+            encoded = pa.array([sketches.row(row).tobytes() for row in range(len(sets))])
+            return pa.StructArray.from_arrays([sets.sizes, encoded], ["n_shingles", "whole_sketch"])
+
+        whole = map_texts("text", sketch, "struct<n_shingles: bigint, whole_sketch: binary>")
+        component = F.coalesce("component", "id").alias("component")
+        return labelled.withColumn("whole", whole).select("id", component, "whole.*")
 
     def _confirmed(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """The pairs whose whole sets reach the threshold. A text travels once to each cell that needs it."""
-        placed = _in_cells(pairs)
+        placed, share = _in_cells(pairs), self._share
         needed = placed.select(F.col("cell").alias("place"), F.explode(F.array("left", "right")).alias("id")).distinct()
-        share = Fraction(str(self.threshold))
 
         def confirm(own_pairs: pa.Table, own_texts: pa.Table) -> pa.Table:
             sets = defaultdict(list)
@@ -233,13 +156,11 @@ def _reaches(first: np.ndarray, second: np.ndarray, share: Fraction) -> bool:
     return shared * share.denominator >= share.numerator * (len(first) + len(second) - shared)
 
 
-def _chosen_pairs(
-    estimates: np.ndarray, choose: _Choice, rows: np.ndarray, columns: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    row, column = choose(estimates)
-    possible = estimates[row, column] > 0
-    row, column = row[possible], column[possible]
-    return rows[row], columns[column], estimates[row, column]
+def _having_ids(docs: DataFrame, column: str, ids: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join in which the ids are hashed and the texts stream past them, never being sorted."""
+    key = unused_name(docs, "wanted")
+    wanted = forget_partitioning(ids.toDF(key)).hint("shuffle_hash")
+    return forget_partitioning(docs.join(wanted, F.col(column) == F.col(key), how))
 
 
 def _in_shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -257,12 +178,3 @@ def _in_cells(pairs: DataFrame) -> DataFrame:
     salts = placed.groupBy("square").agg(F.ceil(F.sum("bytes") / _CELL_BYTES).alias("salts"))
     cell = F.col("square") + side * side * F.pmod(F.xxhash64("left", "right"), F.col("salts"))
     return join_summary(placed, salts, ["square"]).select("left", "right", cell.alias("cell"))
-
-
-def _block_of(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("id", "bucket"), blocks)
-
-
-def _each_pair_once(pairs: DataFrame) -> DataFrame:
-    ordered = pairs.groupBy(F.least("left", "right"), F.greatest("left", "right"))
-    return ordered.agg(F.max("bytes")).toDF("left", "right", "bytes")
