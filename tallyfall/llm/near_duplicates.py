@@ -12,15 +12,16 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfall.errors import ConfigurationError
+from tallyfall.functions import each
 from tallyfall.llm import minhash
 from tallyfall.llm.components import connected_components
 from tallyfall.llm.frames import unused_name
 from tallyfall.llm.sketch_screen import SketchScreen
-from tallyfall.llm.texts import map_texts, rows_as_binary, scramble, shared_count, shingle_sets, text_slices
+from tallyfall.llm.texts import Ragged, map_texts, rows_as_binary, scramble, shared_count, shingle_sets, text_slices
 from tallyfall.operators.joins import forget_partitioning, join_summary
 from tallyfall.operators.ranking import top_k_per_group
 from tallyfall.sources.scratch import materialize, workspace
@@ -28,6 +29,9 @@ from tallyfall.sources.scratch import materialize, workspace
 # The bytes of text that one task compares at a time.
 _CELL_BYTES = 8 << 20
 
+# A bucket is crowded once its separate groups would fill more than so many blocks.
+_CROWDED_BLOCKS = 4
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -79,6 +83,9 @@ class NearDuplicates:
             components = connected_components(first_links.union(keep(copies.where("id != original"))))
 
             labels = keep(self._whole_sketches(texts.join(components, "id", "left")))
+            crowded = keep(self._in_crowded_buckets(members, labels))
+            if not crowded.isEmpty():
+                members = keep(members.join(self._loners(crowded, texts), ["bucket", "id"], "anti"))
             late_links = keep(self._confirmed(keep(screen.pairs_across(members, labels)), texts))
             if not late_links.isEmpty():
                 components = connected_components(components.union(late_links))
@@ -127,7 +134,42 @@ class NearDuplicates:
 
         whole = map_texts("text", sketch, "struct<n_shingles: bigint, whole_sketch: binary>")
         component = F.coalesce("component", "id").alias("component")
-        return labelled.withColumn("whole", whole).select("id", component, "whole.*")
+        return labelled.withColumn("whole", whole).select("id", component, _text_hash(), "whole.*")
+
+    def _in_crowded_buckets(self, members: DataFrame, labels: DataFrame) -> DataFrame:
+        limit = _CROWDED_BLOCKS * self.block_size
+        large = members.where(F.col("count") > limit).select("bucket", "id").join(labels.drop("whole_sketch"), "id")
+        varied = large.groupBy("bucket").agg(F.approx_count_distinct("component").alias("groups"))
+        return join_summary(large, varied.where(F.col("groups") > limit), ["bucket"], "semi")
+
+    def _loners(self, crowded: DataFrame, texts: DataFrame) -> DataFrame:
+        """The members of crowded buckets that have too many shingles of their own to be linked within them.
+
+        Boilerplate fills a bucket with documents that are alike, but not alike enough. Counting their shingles
+        proves that in linear work, where comparing them would be quadratic.
+        """
+
+        def listed(own_texts: pa.Array) -> pa.Array:
+            sets = shingle_sets(own_texts, self.width)
+            return Ragged(sets.values.view(np.int64), sets.bounds).to_arrow()
+
+        unshared = (
+            _having_ids(texts, "id", crowded.select("id").distinct(), "semi")
+            .select("id", _text_hash(), map_texts("text", listed, "array<bigint>").alias("shingles"))
+            .withColumn("shingle", F.explode_outer("shingles"))
+            .groupBy("shingle")
+            .agg(F.count("*").alias("holders"), *each(F.min, ("id", "text_hash")))
+            .where(F.col("holders") == 1)
+            .groupBy("id", "text_hash")
+            .agg(F.count("*").alias("own"))
+        )
+        counted = crowded.join(unshared, ["id", "text_hash"], "left").fillna(0, "own")
+        smallest = crowded.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
+        most_shared = F.col("n_shingles") - F.col("own")
+        least_union = F.greatest("n_shingles", F.col("own") + F.col("smallest"))
+        falls_short = most_shared * self._share.denominator < least_union * self._share.numerator
+        judged = join_summary(counted, smallest, ["bucket"]).groupBy("bucket", "id")
+        return judged.agg(F.bool_and(falls_short).alias("alone")).where("alone")
 
     def _confirmed(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """The pairs whose whole sets reach the threshold. A text travels once to each cell that needs it."""
@@ -151,6 +193,11 @@ class NearDuplicates:
         return placed.groupBy("cell").cogroup(cells_of_texts).applyInArrow(confirm, "left bigint, right bigint")
 
 
+def _text_hash() -> Column:
+    """Tells apart the texts of a repeated id."""
+    return F.xxhash64("text").alias("text_hash")
+
+
 def _reaches(first: np.ndarray, second: np.ndarray, share: Fraction) -> bool:
     shared = shared_count(first, second)
     return shared * share.denominator >= share.numerator * (len(first) + len(second) - shared)

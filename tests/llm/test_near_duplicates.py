@@ -10,6 +10,7 @@ from tallyfall.errors import ConfigurationError
 from tallyfall.llm.components import connected_components
 from tallyfall.llm.near_duplicates import NearDuplicates
 from tallyfall.llm.queries import near_duplicate_groups
+from tallyfall.llm.sketch_screen import SketchScreen
 from tallyfall.sources.literals import literal_rows
 from tallyfall.statements import statement
 from tests.llm.corpus import (
@@ -85,6 +86,21 @@ def test_a_large_group_needs_only_a_few_exact_comparisons_per_document(spark, mo
     assert sum(compared) <= 4 * 1_500
 
 
+def test_documents_that_only_share_boilerplate_are_not_compared_pair_by_pair(spark, monkeypatch):
+    largest, pairs_across = [], SketchScreen.pairs_across
+
+    def measuring(self, members, labels):
+        largest.append(max(count for _, count in members.groupBy("bucket").count().collect()))
+        return pairs_across(self, members, labels)
+
+    monkeypatch.setattr(SketchScreen, "pairs_across", measuring)
+    texts = [f"{run_of(0, 100, 'shared')} {run_of(0, 14, f'own{number}x')}" for number in range(600)]
+    texts.append(f"{texts[7]} more")
+    found = NearDuplicates(block_size=8).groups(numbered(spark, texts)).where("NOT kept")
+    assert [(row.doc_id, row.component_id) for row in found.collect()] == [(600, 7)]
+    assert largest[0] <= 40
+
+
 def test_removal_keeps_one_row_per_group_with_all_its_columns(spark):
     text = prose(1, 100)
     rows = [(5, text), (5, text), (9, edited(text, 1, 1)), (None, text), (None, text), (1, None), (2, None), (3, "")]
