@@ -1,7 +1,6 @@
 """Two iterative methods over one monthly series, as Arrow-batched functions of an array column.
 
-These are the library's only Python functions on executors. They are shipped with the task, so executors
-need NumPy and PyArrow but not this package.
+They are shipped with the task, so executors need NumPy and PyArrow but not this package.
 """
 
 import sys
@@ -68,11 +67,30 @@ def level_periods(units: Column, min_months: int, max_error_pct: int) -> Column:
     @F.arrow_udf("array<struct<start: int, months: int, units: bigint>>")
     def periods(series: pa.Array) -> pa.Array:
         rows = series.to_numpy(zero_copy_only=False)
-        return pa.array([split_levels(row.tolist(), min_months, max_error_pct) for row in rows], pa.list_(period))
+        lengths = series.value_lengths().to_numpy()
+        found = [None] * len(rows)
+        for length in np.unique(lengths).tolist():
+            places = np.flatnonzero(lengths == length)
+            block = np.stack(rows[places])
+            for place, whole in zip(places, block.sum(axis=1).tolist(), strict=True):
+                found[place] = [(0, length, whole)]
+            for place in places[_may_split(block, min_months, max_error_pct)]:
+                found[place] = split_levels(rows[place].tolist(), min_months, max_error_pct)
+        return pa.array(found, pa.list_(period))
 
     return periods(units)
 
 
+def _may_split(series: np.ndarray, min_months: int, max_error_pct: int) -> np.ndarray:
+    """Try the first cut of equally long series all at once, in doubles. Near the threshold the answer is yes."""
+    n = series.shape[1]
+    shifted = series - series[:, :1]
+    centred = shifted - shifted.mean(axis=1, keepdims=True)
+    k = np.arange(min_months, n - min_months + 1)
+    gain = (centred.cumsum(axis=1)[:, k - 1] ** 2 * n / (k * (n - k))).max(axis=1, initial=0)
+    return 100 * gain > (100 - max_error_pct - 1e-6) * (centred**2).sum(axis=1)
+
+
 def split_levels(units: list[int], min_months: int, max_error_pct: int) -> list[tuple[int, int, int]]:
     """Binary segmentation on squared error, in integers so that ties and the threshold are exact.
 
