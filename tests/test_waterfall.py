@@ -119,7 +119,7 @@ def test_reports_give_the_same_from_a_prepared_dataset(spark, example, prepared,
 def test_reports_that_need_the_lookups_refuse_a_prepared_dataset(spark, prepared):
     with pytest.raises(SchemaError, match="raw tables"):
         gross_to_net_bridge(spark, prepared)
-    with pytest.raises(SchemaError, match="holds no table post_invoice_deductions"):
+    with pytest.raises(SchemaError, match="already priced"):
         orphan_deductions(spark, prepared)
 
 
