@@ -71,6 +71,13 @@ def write_shards(
     return df.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
+def rows_with_key(shards: DataFrame, value: object, key: str = "doc_id") -> DataFrame:
+    """The rows of written shards that have one key. Only the files of the bucket that its hash leads to are opened."""
+    wanted = F.lit(value).cast(shards.schema[key].dataType)
+    path = F.concat(F.lit("b"), F.lpad(F.bin(F.xxhash64(wanted)), 64, "0"))
+    return shards.where(path.startswith(F.substring_index("shard", "-", 1)) & F.col(key).eqNullSafe(wanted))
+
+
 def _prefix(bits: Column, depth: Column | int, length: int = _HASH_BITS) -> Column:
     return F.call_function("shiftright", bits, F.lit(length) - depth)
 

@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from tallyfall.llm.queries import document_shards
-from tallyfall.llm.sharding import with_shards, write_shards
+from tallyfall.llm.sharding import rows_with_key, with_shards, write_shards
 from tests.llm.corpus import ODD_TEXTS, assert_extras_kept, documents, numbered, with_extras
 from tests.support import assert_same_rows, final_plan
 
@@ -49,6 +49,16 @@ def test_each_shard_is_one_file_and_all_rows_come_back(spark, small_sample, outp
     assert_same_rows(spark.read.parquet(output).drop("shard"), spark.read.parquet(f"{small_sample}/documents.parquet"))
 
 
+def test_a_key_is_looked_up_in_its_own_bucket_only(spark, output):
+    shards = write_shards(numbered(spark, ["x" * 10] * 40), output, max_bytes=100)
+    own = shards.where("doc_id = 17").first()
+    for file in Path(output).glob("*/*.parquet"):
+        if file.parent.name != f"shard={own.shard}":
+            # Deliberately corrupted, so that opening any other shard would fail.
+            file.write_text("not parquet")
+    assert rows_with_key(shards, 17).collect() == [own]
+
+
 def test_no_rows_give_no_shard_and_a_few_give_one(spark, output):
     assert write_shards(numbered(spark, []), output).collect() == []
     assert {row.shard for row in with_shards(numbered(spark, ODD_TEXTS)).collect()} == {"b"}
