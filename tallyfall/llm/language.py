@@ -50,7 +50,7 @@ class LanguageIdentifier:
     ) -> "LanguageIdentifier":
         """Train on at most ``max_rows`` labelled documents with a letter, an equal quota for each language.
 
-        Each gives up to ``windows_per_text`` evenly spaced windows, and only those reach the driver.
+        Each gives up to ``windows_per_text`` evenly spaced windows, and only those are collected.
         """
 
         def spaced_windows(texts: pa.Array) -> pa.Array:

@@ -70,8 +70,8 @@ class Lexicon:
 def learn_lexicons(sample: DataFrame, folds: int, max_terms: int) -> tuple[Lexicon, list[Lexicon]]:
     """The lexicon of a bounded sample of ``doc_id, text, marked, fold``, and for each fold that of the others.
 
-    Spark counts all the terms. Only the ``max_terms`` most suspect ones, and which documents have them, reach the
-    driver.
+    Spark counts all the terms. Only the ``max_terms`` most suspect ones, and which documents have them, are
+    collected.
     """
     marked_rows, other_rows = sample.agg(F.count_if("marked"), F.count_if(~F.col("marked"))).first()
     listed = map_texts("text", lambda texts: _document_terms(texts).to_arrow(), "array<bigint>")

@@ -24,7 +24,7 @@ class QualityRules:
     def fit(self, docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 10_000) -> "QualityRules":
         """Learn the list from those of at most ``max_rows`` labelled documents that pass the fixed rules.
 
-        Label 1 means keep. Only the sample's measures reach the driver. Without examples, the list keeps everything.
+        Label 1 means keep. Only the sample's measures are collected. Without examples, the list keeps everything.
         """
         statistics = F.col("statistics")
         ratios = text_ratios(statistics)

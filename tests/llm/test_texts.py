@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tallyfall.llm import minhash
 from tallyfall.llm.frames import labelled_sample
-from tallyfall.llm.texts import Ragged, scramble, shared_count, shingle_sets, text_slices
+from tallyfall.llm.texts import Ragged, map_texts, scramble, shared_count, shingle_sets, text_slices
 from tests.llm.corpus import ODD_TEXTS, documents, shingle_set, words_of
 
 PIECES = ["a", "A", "b", "É", "é", "abcdefgh", "\x00", " ", " ", "\n", " "]
@@ -32,6 +32,13 @@ def test_slices_are_bounded_and_keep_every_text_whole():
     assert all(len(part) == 1 or (len(part) <= 4 and len("".join(part.to_pylist()).encode()) <= 64) for part in slices)
 
 
+def test_bytes_that_are_not_utf8_reach_python_as_replacement_characters(spark):
+    # Deliberately corrupted for this test.
+    broken = spark.sql("SELECT string(X'61FF62') AS text")
+    decoded = map_texts("text", lambda texts: pa.array(texts.to_pylist()), "string")
+    assert broken.select(decoded).first()[0] == "a\ufffdb"
+
+
 @pytest.mark.parametrize("similarity", [0.7, 0.8, 0.95])
 def test_odd_sketches_estimate_without_bias_and_as_precisely_as_promised(similarity):
     apart = round(100 * (1 - similarity))
