@@ -53,13 +53,13 @@ class TokenShards:
 
     @classmethod
     def write(
-        cls, docs: DataFrame, path: str, tokenizer_file: str, end_id: int, shard_tokens: int = 1 << 20
+        cls, docs: DataFrame, path: str, tokenizer_file: str, end_id: int, shard_tokens: int = 1 << 23
     ) -> "TokenShards":
         """Encode each ``text``, append ``end_id``, and write all ids by ``doc_id`` to the new folder ``path``.
 
         A null text is empty. Rows with the same id are all written, ordered by a hash of their text, and null ids
         come first. Other columns are ignored. A shard ends with the document that takes it to ``shard_tokens``.
-        Only the driver needs to see ``tokenizer_file``.
+        The executors need not see ``tokenizer_file``.
         """
         definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 

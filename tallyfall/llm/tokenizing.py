@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -9,10 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyfall.llm.texts import Ragged, text_bytes
+from tallyfall.llm.texts import Ragged, text_bytes, text_slices
 
-_REMEMBERED_BYTES = 24 << 20
+_REMEMBERED_BYTES = 48 << 20
 _PIECES_PER_CALL = 256
+_SPACED_WORD = r"^ \pL+$"
 
 # Beyond ASCII, white space starts with one of these bytes in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -42,7 +44,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._can_cut = self._tokenizer.normalizer is None and _splits_by_byte_pattern(self._tokenizer)
+        self._can_cut = _splits_by_byte_pattern(self._tokenizer) and " " not in "".join(self._added)
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary)))
         self._pieces = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
@@ -73,16 +77,29 @@ class Encoder:
         remembered = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
         places[remembered[remembered >= 0]] = np.flatnonzero(remembered >= 0)
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._pieces) + np.arange(len(new))
+        is_word = pc.match_substring_regex(distinct, _SPACED_WORD).to_numpy(zero_copy_only=False) & self._can_cut
+        words, others = np.flatnonzero((places < 0) & is_word), np.flatnonzero((places < 0) & ~is_word)
+        unknown = np.concatenate([words, others])
+        places[unknown] = len(self._pieces) + np.arange(len(unknown))
 
-        batches = (new.slice(start, _PIECES_PER_CALL) for start in range(0, len(new), _PIECES_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *map(self._from_library, batches)])
+        def batches(chosen: np.ndarray) -> Iterator[pa.Array]:
+            return text_slices(distinct.take(chosen), max_rows=_PIECES_PER_CALL)
+
+        new = distinct.take(unknown)
+        encoded = [*map(self._encode_words, batches(words)), *map(self._encode_singly, batches(others))]
+        ids = pa.concat_arrays([self._ids, *encoded])
         if self._pieces.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
             self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), ids
         return ids.take(places)
 
-    def _from_library(self, pieces: pa.Array) -> pa.ListArray:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words that each start with a space are encoded as one text, which is faster, and told apart by length."""
+        joined = text_bytes(words)
+        (encoding,) = self._tokenizer.encode_batch_fast([joined.values.tobytes().decode()], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.int32)
+        return Ragged(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), joined.bounds, "right")).to_arrow()
+
+    def _encode_singly(self, pieces: pa.Array) -> pa.ListArray:
         encodings = self._tokenizer.encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], self._ids.type)
 
@@ -95,4 +112,5 @@ def shared_encoder(definition: str) -> Encoder:
 
 def _splits_by_byte_pattern(tokenizer: Tokenizer) -> bool:
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
-    return splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
+    is_plain = tokenizer.normalizer is None and splitter.get("type") == "ByteLevel"
+    return is_plain and splitter["use_regex"] and not splitter["add_prefix_space"]

@@ -1,5 +1,6 @@
 """The wavelet matrix (Claude, Navarro and Ordonez, 2015): a sequence as bit-planes that can be searched in place."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,6 +10,9 @@ _BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * _BLOCK_WORDS
 _LOW_BITS = np.array([(1 << count) - 1 for count in range(65)], np.uint64)
 
+# Codes are moved so many at a time, which keeps the indices within the processor's cache.
+_SWEEP = 1 << 15
+
 
 @dataclass(frozen=True)
 class WaveletMatrix:
@@ -26,7 +30,8 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray) -> "WaveletMatrix":
-        counts = np.bincount(ids)
+        counts = np.zeros(ids.max(initial=0) + 1, np.int64)
+        np.add.at(counts, ids, 1)
         alphabet = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)].astype("<u4")
         code_of = np.zeros(len(counts), np.min_scalar_type(len(alphabet)))
         code_of[alphabet] = np.arange(len(alphabet))
@@ -38,7 +43,7 @@ class WaveletMatrix:
             ones = codes & (1 << levels - 1 - level) != 0
             packed = np.packbits(ones, bitorder="little")
             plane.reshape(-1).view(np.uint8)[: len(packed)] = packed
-            codes = np.concatenate([codes.compress(~ones), codes.compress(ones)])
+            codes = np.concatenate([codes[part].take(places) for part, places in _zeros_then_ones(ones)])
         ranks = np.pad(np.bitwise_count(planes).sum(axis=2).cumsum(axis=1), ((0, 0), (1, 0)))
         return cls(len(ids), alphabet, planes, ranks.astype("<u4"))
 
@@ -55,10 +60,10 @@ class WaveletMatrix:
         codes = np.zeros(self.length, np.min_scalar_type(len(self.alphabet)))
         for bit, plane in enumerate(self.planes[::-1]):
             ones = np.unpackbits(plane.view(np.uint8), count=self.length, bitorder="little").view(bool)
-            zeros = np.flatnonzero(~ones)
             moved, codes = codes, np.empty_like(codes)
-            codes[zeros] = moved[: len(zeros)]
-            codes[np.flatnonzero(ones)] = moved[len(zeros) :] | (1 << bit)
+            moved[self.length - np.count_nonzero(ones) :] |= 1 << bit
+            for part, places in _zeros_then_ones(ones):
+                codes[part][places], moved = moved[: len(places)], moved[len(places) :]
         return self.alphabet[codes]
 
     def access(self, positions: np.ndarray) -> np.ndarray:
@@ -118,5 +123,12 @@ class WaveletMatrix:
         return positions
 
 
+def _zeros_then_ones(ones: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The order in which a plane's codes go to the next, as stretches of the plane and places within them."""
+    for side in (~ones, ones):
+        for start in range(0, len(ones) + 1, _SWEEP):
+            yield slice(start, start + _SWEEP), np.flatnonzero(side[start : start + _SWEEP])
+
+
 def _shape(length: int, alphabet_size: int) -> tuple[int, int]:
     return max(alphabet_size - 1, 0).bit_length(), length // _BLOCK_BITS + 1

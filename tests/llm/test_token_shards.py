@@ -53,7 +53,7 @@ def test_a_full_memory_or_another_kind_of_tokenizer_changes_no_id(tokenizer_fold
         assert encoder.encode(pa.array([text])).row(0).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize("length", [0, 1, 511, 512, 513, 3_000])
+@pytest.mark.parametrize("length", [0, 1, 511, 512, 513, 70_000])
 @pytest.mark.parametrize("alphabet", [1, 2, 256, 300])
 def test_the_wavelet_matrix_answers_like_the_array(length, alphabet):
     ids = np.random.default_rng(0).permutation(np.arange(length) % alphabet) * 333 + 5
