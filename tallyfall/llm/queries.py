@@ -78,9 +78,9 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format rows of ``conv_id, turn, role, text``, and digest the turns and the loss mask as read back from that.
 
     Equal digests of the source prove that formatting lost and forged nothing. A digest is sequential, so unlike
-    the formatting, it gathers each conversation whole.
+    the formatting, it gathers each conversation whole. One shuffle by conversation serves both.
     """
-    formatted = format_conversations(conversations.withColumn("parts", text_parts("text")))
+    formatted = format_conversations(conversations.repartition("conv_id").withColumn("parts", text_parts("text")))
     parsed = formatted.withColumn("turns", parse_turns(F.col("text")))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     segment = F.struct(
