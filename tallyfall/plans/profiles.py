@@ -18,6 +18,7 @@ from tallyfall.schemas import (
     RAW_TABLES,
     UNIT_COSTS,
 )
+from tallyfall.session import map_concurrently
 from tallyfall.sources import Data, open_as_stored
 
 _COUNTED_COLUMNS = {
@@ -31,7 +32,8 @@ _COUNTED_COLUMNS = {
 
 def _raw_summary(spark: SparkSession, data: Data) -> DataFrame:
     tables = open_as_stored(spark, data)
-    return ValueTally({name: tables[name] for name in RAW_TABLES}).summary()
+    opened = map_concurrently(spark, lambda name: tables[name], RAW_TABLES)
+    return ValueTally(dict(zip(RAW_TABLES, opened, strict=True))).summary()
 
 
 def profile_tables(spark: SparkSession, data: Data) -> DataFrame:
