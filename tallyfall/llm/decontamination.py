@@ -8,7 +8,6 @@ shingles may be spread over the pieces in any way without making it harder to fi
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +19,9 @@ from tallyfall.errors import ConfigurationError
 from tallyfall.llm.frames import unused_name
 from tallyfall.llm.minhash import minhash_samples
 from tallyfall.llm.texts import BARE_WORD_BYTES, Ragged, map_texts, ranges, shared_count, shingle_sets
+from tallyfall.operators.joins import union_all
 from tallyfall.operators.ranking import running_totals
-from tallyfall.sources.scratch import materialize
+from tallyfall.sources.scratch import materialize, workspace
 
 MATCHES = "array<struct<item_id: bigint, shared_shingles: bigint, containment: double>>"
 
@@ -40,8 +40,8 @@ class Decontamination:
     a document of just those words; an item or a document without words, or an item without an id, matches nothing.
     Repeated items count once. An item right at the threshold is missed with a probability of at most ``miss_rate``.
 
-    The corpus is only scanned, never shuffled. The benchmark is broadcast in blocks of ``block_bytes``, plus at
-    most one item, and each further block costs one more pass.
+    The benchmark is broadcast in blocks of ``block_bytes``, plus at most one item. With one block, the corpus is
+    only scanned. Each further block costs one more scan, of which only the hits are stored and joined back.
     """
 
     width: int = 5
@@ -61,25 +61,39 @@ class Decontamination:
 
     def with_matches(self, docs: DataFrame, benchmark: DataFrame, name: str = "matches") -> DataFrame:
         """Add or replace the column ``name``: the items of ``benchmark`` that each ``text`` holds, as ``MATCHES``."""
-        docs = docs.withColumn(name, F.array().cast(MATCHES))
-        for number, block in enumerate(self._blocks(benchmark)):
-            docs = materialize(docs) if number else docs
-            docs = docs.withColumn(name, F.sort_array(F.concat(name, self._matches(block))))
-        return docs
+        blocks, none = self._blocks(benchmark), F.array().cast(MATCHES)
+        found = docs.withColumn(name, F.sort_array(self._matches(blocks[0])) if blocks else none)
+        if len(blocks) < 2:
+            return found
+        digest, further = (unused_name(found, own) for own in ("digest", "further"))
+        hits = self._hits(docs, blocks[1:]).toDF(digest, further)
+        joined = found.join(hits, _text_digest() == F.col(digest), "left")
+        return joined.withColumn(name, F.sort_array(F.concat(name, F.coalesce(further, none)))).drop(digest, further)
 
     def remove(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows, unchanged, that hold no item."""
         name = unused_name(docs, "matches")
         return self.with_matches(docs, benchmark, name).where(F.size(name) == 0).drop(name)
 
-    def _blocks(self, benchmark: DataFrame) -> Iterator[DataFrame]:
+    def _blocks(self, benchmark: DataFrame) -> list[DataFrame]:
         items = benchmark.select(F.col("item_id").cast("long"), "text", F.lit(0).alias("all")).dropna().distinct()
         cost = F.octet_length("text") + _ITEM_BYTES
         summed = running_totals(items, ["all"], ["item_id", "text"], {"cost": cost})
         block = F.floor((F.col("running_cost") - cost) / self.block_bytes)
         numbered = materialize(summed.select("item_id", "text", block.alias("block")))
-        for (number,) in sorted(numbered.select("block").distinct().collect()):
-            yield numbered.where(F.col("block") == number)
+        numbers = sorted(row.block for row in numbered.select("block").distinct().collect())
+        return [numbered.where(F.col("block") == number) for number in numbers]
+
+    def _hits(self, docs: DataFrame, blocks: list[DataFrame]) -> DataFrame:
+        """The ``digest`` and ``matches`` of each distinct text that has any. A task holds one block at a time."""
+
+        def in_block(block: DataFrame) -> DataFrame:
+            searched = docs.select("text", self._matches(block).alias("matches")).where(F.size("matches") > 0)
+            return searched.select(_text_digest().alias("digest"), "matches").distinct()
+
+        with workspace(docs.sparkSession) as keep:
+            hits = union_all(keep(in_block(block)) for block in blocks)
+            return materialize(hits.groupBy("digest").agg(F.flatten(F.collect_list("matches")).alias("matches")))
 
     def _matches(self, block: DataFrame) -> Column:
         index = block.sparkSession.sparkContext.broadcast(_ItemIndex(self, block.toArrow()))
@@ -144,5 +158,9 @@ class _ItemIndex:
         return np.divmod(np.unique(np.concatenate(pairs)), len(self._ids))
 
 
+def _text_digest() -> Column:
+    return F.unhex(F.sha2("text", 256))
+
+
 def _slots(keys: np.ndarray) -> np.ndarray:
     return keys.view(np.int64) & (_FILTER_SLOTS - 1)

@@ -58,6 +58,19 @@ def test_odd_items_and_texts(spark):
     assert_extras_kept(rows, "matches", "item_id")
 
 
+def test_further_blocks_store_their_hits_and_no_copy_of_the_corpus(spark):
+    items = [(number, prose(-1 - number, 12)) for number in range(3)]
+    every_item = " ".join(item for _, item in items)
+    clean = [prose(number, 50) for number in range(10, 30)]
+    texts = [*ODD_TEXTS, *clean, *[every_item] * 30, items[0][1], items[2][1]]
+    docs = with_extras(numbered(spark, texts), "digest", "further")
+    found = Decontamination(block_bytes=1).with_matches(docs, benchmark(spark, items))
+    rows = by_id(found)
+    assert [list(map(tuple, row.matches)) for row in rows] == brute_force(texts, items)
+    assert spark.read.parquet(*found.inputFiles()).count() == 2
+    assert_extras_kept(rows, "digest", "further")
+
+
 def test_empty_tables(spark):
     assert Decontamination().remove(numbered(spark, ODD_TEXTS), benchmark(spark, [])).count() == len(ODD_TEXTS)
     assert Decontamination().remove(numbered(spark, ODD_TEXTS), benchmark(spark, [(1, " ")])).count() == len(ODD_TEXTS)
