@@ -41,7 +41,7 @@ def with_shards(
     """Add each row's ``shard``: ``b`` and the bits of its bucket. ``size`` is the bytes of ``text`` unless given.
 
     No bit tells apart rows with one key, null included. If they exceed ``max_bytes`` they are dealt to overflow
-    pages, such as ``b0110-2``. So every shard fits, except that a single row beyond the limit is a shard of its
+    pages, such as ``b0110-3-2``. So every shard fits, except that a single row beyond the limit is a shard of its
     own. A null size is 0. Other columns pass through, but one named ``shard`` is replaced.
     """
     if max_bytes < 1:
@@ -58,7 +58,7 @@ def with_shards(
         placed = looked_up.withColumn(bucket, F.coalesce(bucket, found)).drop(slot, found)
 
     if any(directory.overflows for directory in directories):
-        return _with_pages(placed, bucket).drop(bucket)
+        return _with_pages(placed, bucket, _rows_that_fit(row_bytes, max_bytes)).drop(bucket)
     return placed.withColumn("shard", F.col(bucket)["name"]).drop(bucket)
 
 
@@ -82,6 +82,10 @@ def _prefix(bits: Column, depth: Column | int, length: int = _HASH_BITS) -> Colu
     return F.call_function("shiftright", bits, F.lit(length) - depth)
 
 
+def _rows_that_fit(row_bytes: Column, max_bytes: int) -> Column:
+    return F.greatest(F.floor(max_bytes / F.greatest(row_bytes, F.lit(1))), F.lit(1))
+
+
 def _split(rows: DataFrame, max_bytes: int) -> Iterator[_Directory]:
     """Split buckets until all fit. A pass settles many bits at once, and leaves the next only what is still too big."""
     with workspace(rows.sparkSession) as keep:
@@ -125,7 +129,7 @@ def _shallowest_buckets(cells: DataFrame, first_depth: int, reach: int, max_byte
 
     oversized = F.sum("bytes") > max_bytes
     overflows = oversized & (F.sum("rows") > 1)
-    page_rows = F.greatest(F.floor(F.try_divide(F.lit(max_bytes), F.max("largest"))), F.lit(1))
+    page_rows = _rows_that_fit(F.max("largest"), max_bytes)
     name = F.concat(F.lit("b"), F.lpad(F.bin("prefix"), depth, "0"))
     buckets = paths.groupBy("depth", "prefix").agg(
         (~oversized | (F.min("low") == F.max("high"))).alias("final"),
@@ -139,14 +143,23 @@ def _shallowest_buckets(cells: DataFrame, first_depth: int, reach: int, max_byte
     )
 
 
-def _with_pages(placed: DataFrame, bucket: str) -> DataFrame:
-    """Name the shards, numbering the rows of each overflowing bucket in range slices rather than in one task."""
+def _with_pages(placed: DataFrame, bucket: str, fitting: Column) -> DataFrame:
+    """Name the shards, numbering the rows of each overflowing bucket in range slices rather than in one task.
+
+    A bucket's ``page_rows`` suits its largest row, and ``fitting`` says how many of a row's own size fit. Rows share
+    a page only with those for which ``page_rows`` can be doubled equally often, so a page is over half full unless
+    it is the last of its size or its rows are empty.
+    """
     name, page_rows = F.col(bucket)["name"], F.col(bucket)["page_rows"]
+    doublings = F.length(F.bin(F.floor(fitting / page_rows))) - 1
     crowded = placed.where(page_rows.isNotNull()).select(
-        F.struct("*").alias("row"), name.alias("name"), F.monotonically_increasing_id().alias("arrival")
+        F.struct("*").alias("row"),
+        F.concat_ws("-", name, doublings).alias("chain"),
+        F.call_function("shiftleft", page_rows, doublings).alias("page_rows"),
+        F.monotonically_increasing_id().alias("arrival"),
     )
-    numbered = running_totals(materialize(crowded), ["name"], ["arrival"], {"rows": F.lit(1)})
-    number = unused_name(placed, "number")
-    paged = numbered.select("row.*", F.col("running_rows").alias(number))
-    paged = paged.withColumn("shard", F.concat_ws("-", name, F.floor((F.col(number) - 1) / page_rows))).drop(number)
+    numbered = running_totals(materialize(crowded), ["chain"], ["arrival"], {"rows": F.lit(1)})
+    page, number = unused_name(placed, "page"), F.floor((F.col("running_rows") - 1) / F.col("page_rows"))
+    paged = numbered.select("row.*", F.concat_ws("-", "chain", number).alias(page))
+    paged = paged.withColumn("shard", F.col(page)).drop(page)
     return placed.where(page_rows.isNull()).withColumn("shard", name).unionByName(paged)

@@ -30,7 +30,7 @@ def test_only_oversized_buckets_split_however_deep_they_must_go(spark):
 
 def test_a_hot_or_null_key_overflows_into_pages_that_fit(spark):
     rows = [(7, "x" * 30)] * 100 + [(None, "y" * size) for size in range(60)] + list(enumerate(ODD_TEXTS, start=10))
-    names = ("bucket", "slot", "found", "number", "name", "row", "hash")
+    names = ("bucket", "slot", "found", "number", "name", "row", "hash", "page", "chain")
     docs = with_extras(documents(spark, rows), *names)
     placed = with_shards(docs.withColumn("shard", F.lit(1)), max_bytes=200).collect()
     shards = defaultdict(list)
@@ -42,6 +42,14 @@ def test_a_hot_or_null_key_overflows_into_pages_that_fit(spark):
     assert_extras_kept(placed, *names)
 
 
+def test_one_long_row_does_not_scatter_a_hot_key_over_tiny_pages(spark):
+    sizes = [5_000, 900, *[10] * 300, *[150] * 8]
+    shards = defaultdict(list)
+    for row in with_shards(documents(spark, [(None, "x" * size) for size in sizes]), max_bytes=1_000).collect():
+        shards[row.shard].append(len(row.text))
+    assert sorted(map(sum, shards.values())) == [440, 600, 600, 640, 640, 640, 640, 900, 5_000]
+
+
 def test_each_shard_is_one_file_and_all_rows_come_back(spark, small_sample, output):
     listed = document_shards(spark, small_sample, output, max_bytes=100_000).groupBy("shard").sum("n_bytes").collect()
     assert len(listed) > 4 and all(size <= 100_000 for _, size in listed)
