@@ -5,13 +5,15 @@ and a placeholder such as ``<|image|>`` for each attachment. Every control strin
 can produce: a backslash goes after each ``<`` that stands before ``|``, before a backslash or at the end of a part.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfall.functions.numbers import or_zero
+from tallyfall.operators.ranking import running_totals
+from tallyfall.sources.scratch import materialize
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -74,17 +76,18 @@ class PartVisitor:
 def format_conversations(
     turns: DataFrame, visitor: PartVisitor | None = None, turns_per_segment: int = 1024, loss_role: str = "assistant"
 ) -> DataFrame:
-    """Format rows of ``conv_id, turn, role, parts`` into one row per ``conv_id`` and ``segment``.
+    """Format rows of ``conv_id, turn, role, parts`` into one row per ``conv_id``, ``segment`` and ``page``.
 
     - ``text``: the formatted turns, and ``n_turns``
     - ``loss_spans``: ``start`` and ``length``, in UTF-8 bytes, of each text part of ``loss_role``
     - ``attachments``: the ``type``, ``uri``, ``tokens`` and ``start`` of each placeholder, in order
     - ``expanded_tokens``: the tokens of all parts, and three for each turn's markers and role
 
-    A segment covers ``turns_per_segment`` turn numbers, so no task gathers an endless conversation; the segments'
-    texts in order are the whole. Rows without a turn number form the last segment, whose number is null. Rows with
-    the same number all count, ordered by role and then by content. A null role or text is empty, a null ``conv_id``
-    is a conversation of its own, and other columns are ignored.
+    A segment covers ``turns_per_segment`` turn numbers and a page of it at most so many rows, so no task gathers an
+    endless conversation; the pages' texts in order are the whole. Rows without a turn number form the last segment,
+    whose number is null. Rows with the same number all count, ordered by role and then by content. Only those two
+    cases give pages beyond 0. A null role or text is empty, a null ``conv_id`` is a conversation of its own, and
+    other columns are ignored.
     """
     visitor = visitor or PartVisitor()
 
@@ -105,7 +108,7 @@ def format_conversations(
     pieces = F.col("pieces")
     text = F.concat("header", F.array_join(pieces["text"], ""), F.lit(TURN_END))
     order = F.asc_nulls_last("turn"), F.asc_nulls_last("role"), pieces
-    in_order = Window.partitionBy("conv_id", "segment").orderBy(*order)
+    in_order = Window.partitionBy("conv_id", "segment", "page").orderBy(*order)
     earlier = or_zero(F.sum(F.octet_length(text)).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
 
     def located(piece: Column, index: Column) -> Column:
@@ -128,12 +131,14 @@ def format_conversations(
     )
     tokens = F.aggregate(pieces["tokens"], F.lit(3).cast("long"), lambda total, own: total + own)
     return (
-        rendered.withColumn("start", earlier)
-        .groupBy("conv_id", "segment")
+        _with_pages(rendered, order, turns_per_segment)
+        .withColumn("start", earlier)
+        .groupBy("conv_id", "segment", "page")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.sum(tokens).alias("expanded_tokens"))
         .select(
             "conv_id",
             "segment",
+            "page",
             F.size("turns").cast("long").alias("n_turns"),
             F.array_join("turns.text", "").alias("text"),
             F.flatten("turns.spans").alias("loss_spans"),
@@ -166,6 +171,21 @@ def masked_text(text: Column, spans: Column) -> Column:
     return unescape(F.array_join(F.flatten(F.transform(F.array(text.cast("binary")), cut)), ""))
 
 
+def _with_pages(turns: DataFrame, order: Sequence[Column], page_rows: int) -> DataFrame:
+    """Add each row's ``page``. Only segments with too many rows are numbered, in range slices over many tasks."""
+    key = F.struct("conv_id", "segment")
+    sizes = turns.groupBy("conv_id", "segment").count()
+    crowded = materialize(sizes.where(F.col("count") > page_rows).select(key.alias("key")))
+    paged = turns.withColumn("page", F.lit(0).cast("long"))
+    if crowded.isEmpty():
+        return paged
+    keyed = paged.withColumn("key", key)
+    tied = materialize(keyed.join(crowded, "key", "semi").withColumn("arrival", F.monotonically_increasing_id()))
+    numbered = running_totals(tied, ["key"], [*order, "arrival"], {"rows": F.lit(1)})
+    numbered = numbered.withColumn("page", F.floor((F.col("running_rows") - 1) / page_rows))
+    return keyed.join(crowded, "key", "anti").select(*paged.columns).union(numbered.select(*paged.columns))
+
+
 def _type_of(part: Column) -> Column:
     return F.coalesce(part["type"], F.lit("text"))
 

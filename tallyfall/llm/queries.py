@@ -86,6 +86,7 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     segment = F.struct(
         F.isnull("segment"),
         "segment",
+        "page",
         F.array_join(lines, "").alias("turns"),
         masked_text(F.col("text"), F.col("loss_spans")).alias("loss"),
     )

@@ -79,5 +79,20 @@ def test_a_long_conversation_is_cut_into_bounded_segments(spark):
     assert [turn.text for _, turns in segments for turn in turns] == list(map(str, range(25)))
 
 
+def test_many_tied_or_unnumbered_turns_are_cut_into_bounded_pages(spark):
+    texts = [f"{number // 2:02}" for number in range(25)]
+    rows = [(None, turn, "user", [{"text": text}]) for turn in (None, 3) for text in texts[::-1]]
+    formatted = format_conversations(literal_rows(spark, [*rows, (None, 10, "user", [])], TYPED_TURNS), None, 10)
+    pages = formatted.select("segment", "page", parse_turns(F.col("text")).alias("turns")).collect()
+    pages.sort(key=lambda own: (own.segment is None, own.segment, own.page))
+    assert [len(own.turns) for own in pages] == [10, 10, 5, 1, 10, 10, 5]
+    assert [turn.text for own in pages for turn in own.turns] == [*texts, "", *texts]
+
+
+def test_pages_are_digested_in_their_order(spark):
+    rows = [*((1, 0, "user", f"{number:04}") for number in range(1_024)), (1, 1, "assistant", "last")]
+    assert chat_digests(literal_rows(spark, rows[::-1], TURNS)).first()[:5] == digest(1, rows)
+
+
 def test_no_turns_give_no_rows(spark):
     assert chat_digests(literal_rows(spark, [], TURNS)).collect() == []
