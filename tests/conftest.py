@@ -27,7 +27,8 @@ def spark(tmp_path_factory):
             " -Dderby.stream.error.method=java.io.OutputStream.nullOutputStream"
         ),
     }
-    session = build_session("local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
