@@ -14,8 +14,8 @@ from tallyfall.functions.predicates import all_present
 from tallyfall.jobs.ingest import checked_sources
 from tallyfall.operators.cleaning import drop_descriptions, with_fiscal_year, with_integer_customer
 from tallyfall.operators.dataset import consolidated_tables, yearly_partitions
-from tallyfall.operators.joins import estimated_bytes, shuffle_partitions, union_all
-from tallyfall.operators.reconciliation import reconcile_counts
+from tallyfall.operators.joins import union_all
+from tallyfall.operators.reconciliation import count_rows, reconcile_counts
 from tallyfall.operators.waterfall import open_raw_tables
 from tallyfall.schemas import CUSTOMER_YEAR, FORECASTS, MONTHLY_TABLES, POST_INVOICE, SALES
 from tallyfall.session import map_concurrently
@@ -26,7 +26,8 @@ from tallyfall.sources.literals import literal_rows
 
 # Buckets are by the whole key, which spreads a large account. Within them the customer leads the sort order.
 _LEDGER_KEY = ["customer_code", "product_code", "date"]
-_BUCKET_BYTES = 128 << 20
+# One task sums and joins a whole bucket. Its memory follows the rows, however well their files are compressed.
+_BUCKET_ROWS = 500_000
 _MIN_BUCKETS = 4
 
 
@@ -78,13 +79,14 @@ def customer_ledger(spark: SparkSession, data: Data, database: str | None = None
     """Store sales, forecasts and post-invoice deductions for access by account, and summarise each account's year.
 
     The tables are partitioned by fiscal year and sorted by customer, so a lookup skips the rest. They share their
-    buckets, so sales meet their deductions without a shuffle.
+    buckets, so sales meet their deductions without a shuffle. Larger tables get more buckets, not larger ones.
     """
     source = open_raw_tables(spark, data)
     tables = {name: with_fiscal_year(with_integer_customer(drop_descriptions(source[name]))) for name in MONTHLY_TABLES}
-    wanted = math.ceil(estimated_bytes(tables[SALES]) / _BUCKET_BYTES)
+    wanted = max(math.ceil(max(count_rows(tables).values()) / _BUCKET_ROWS), _MIN_BUCKETS)
+    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
     target = CatalogDatabase.ensure(spark, database)
-    replace_tables(spark, target, tables, _LEDGER_KEY, max(min(wanted, shuffle_partitions(spark)), _MIN_BUCKETS))
+    replace_tables(spark, target, tables, _LEDGER_KEY, min(wanted, allowed))
     return ledger_summary(target)
 
 

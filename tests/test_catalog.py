@@ -4,6 +4,7 @@ import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfall.errors import ReconciliationError, SchemaError
 from tallyfall.jobs import catalog
@@ -61,3 +62,15 @@ def test_the_ledger_counts_pairs_and_its_layout_is_used(spark, database, configu
     assert not re.search(r"Exchange hashpartitioning\([^)]*product_code", final_plan(summary))
     lookup = final_plan(database[SALES].where("customer_code = 7 AND fiscal_year = 2020"))
     assert re.search(r"PartitionFilters: \[[^]]*= 2020.*PushedFilters: \[[^]]*EqualTo\(customer_code,7\)", lookup)
+
+
+@pytest.mark.parametrize("largest", [SALES, POST_INVOICE])
+def test_a_larger_ledger_gets_more_buckets_and_no_larger_ones(spark, database, monkeypatch, largest):
+    monkeypatch.setattr(catalog, "_BUCKET_ROWS", 100, raising=False)
+    keys = [("2020-08", f"P{number}", 7) for number in range(1_500)]
+    rows = {SALES: keys[:1], FORECASTS: keys[:1], POST_INVOICE: keys[:1], largest: keys}
+    sales, deductions = len(rows[SALES]), len(rows[POST_INVOICE])
+    summary = customer_ledger(spark, as_frames(spark, rows), database.name)
+    assert_same_rows(summary, [(7, 2020, sales, 1, deductions, 1, sales - 1, 0)])
+    tasks = database[largest].select(*SALE_KEY).distinct().select(F.spark_partition_id().alias("task"))
+    assert max(count for _, count in tasks.groupBy("task").count().collect()) < 150
