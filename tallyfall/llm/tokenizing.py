@@ -62,9 +62,11 @@ class Encoder:
     def _cuts(self, texts: pa.Array, raw: Ragged) -> np.ndarray:
         cut = np.zeros(len(raw.values) + 1, bool)
         if self._can_cut:
+            cut[raw.bounds] = True
             kinds = np.frombuffer(raw.values.tobytes().translate(_BYTE_KINDS), np.uint8)
             own, following = kinds[:-1], kinds[1:]
-            before_visible = following & _VISIBLE > 0
+            # White space that ends a text is one run, whatever the next text starts with.
+            before_visible = (following & _VISIBLE > 0) & ~cut[1:-1]
             cut[:-2] = before_visible & (own & _SPACE > 0)
             cut[1:-1] |= (before_visible & (own & _BREAK > 0)) | ((own & _LETTER > 0) & (following & _NO_LETTER > 0))
             for token in self._added:

@@ -44,6 +44,11 @@ def test_encoding_by_pieces_gives_the_librarys_ids(encoder, encode, texts):
     assert encoder.encode(pa.array(texts)).to_arrow().to_pylist() == list(map(encode, texts))
 
 
+@pytest.mark.parametrize("texts", [["\n\n", "a"], ["", "b\n\n", "", "a", ""], [""], ["a"]])
+def test_white_space_that_ends_a_text_is_not_cut_by_the_next_text(encoder, encode, texts):
+    assert encoder.encode(pa.array(texts)).to_arrow().to_pylist() == list(map(encode, texts))
+
+
 @pytest.mark.parametrize("name", [TOKENIZER_NAME, "word_bpe_49k.json"])
 def test_a_full_memory_or_another_kind_of_tokenizer_changes_no_id(tokenizer_folder, monkeypatch, name):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 5_000)
