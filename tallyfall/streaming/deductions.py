@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tallyfall.functions.dates import in_periods, month_start
 from tallyfall.functions.predicates import all_present
 from tallyfall.operators.cleaning import with_integer_customer
-from tallyfall.operators.joins import broadcast_if_few, only_matching, union_all
+from tallyfall.operators.joins import possibly_matching, union_all
 from tallyfall.operators.periods import distinct_periods
 from tallyfall.schemas import SALE_KEY
+from tallyfall.sources.scratch import workspace
 from tallyfall.sources.store import Draft, TableStore
 from tallyfall.streaming.runner import LiveTable, keep_current
 
@@ -25,7 +26,7 @@ def stream_deduction_match(
 
     A partner may come at any later time, so every row has to be kept. Spark's stream-stream join would hold
     them all in its state, where a hot key cannot be split. Here they are kept in a Parquet table by month.
-    A batch reads only its own months, and shuffles only the stored rows that have its keys.
+    A batch reads only its own months, and cuts the stored rows to its keys before they are shuffled.
     """
     sides = [
         sales.select(*SALE_KEY, "sold_quantity", F.lit(True).alias("is_sale")),
@@ -37,8 +38,9 @@ def stream_deduction_match(
         stored = draft[ARRIVALS]
         new = draft.append(ARRIVALS, batch.sortWithinPartitions("month_start", "customer_code"), "month_start")
         same_months = stored.where(in_periods("month_start", distinct_periods(new, "month_start")))
-        waiting = only_matching(same_months, broadcast_if_few(new), SALE_KEY)
-        draft.append(MATCHES, _pairs(new, waiting.union(new)).union(_pairs(waiting, new)))
+        with workspace(sales.sparkSession) as keep:
+            waiting = possibly_matching(same_months, new, SALE_KEY, keep)
+            draft.append(MATCHES, _pairs(new, waiting.union(new)).union(_pairs(waiting, new)))
 
     schemas = {MATCHES: arriving.select(*SALE_KEY, "sold_quantity", *_RATES).schema, ARRIVALS: arriving.schema}
     return keep_current(arriving, TableStore(sales.sparkSession, output), schemas, match, every)

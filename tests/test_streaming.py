@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyfall.operators import joins
 from tallyfall.plans.pnl import sales_pnl
-from tallyfall.schemas import CORRECTIONS, FORECASTS, POST_INVOICE, SALES
+from tallyfall.schemas import CORRECTIONS, CUSTOMERS, FORECASTS, POST_INVOICE, PRE_INVOICE, SALES
 from tallyfall.sources.files import Folder
 from tallyfall.sources.store import quarantine_of
 from tallyfall.streaming import runner
@@ -16,7 +17,7 @@ from tallyfall.streaming.corrections import stream_correction_state, stream_dail
 from tallyfall.streaming.deductions import stream_deduction_match
 from tallyfall.streaming.runner import arriving_files
 from tallyfall.streaming.sales import stream_category_revenue, stream_forecast_overruns, stream_sales_pnl
-from tests.datasets import EXAMPLE, as_arrow, as_frames, write_folder
+from tests.datasets import EXAMPLE, as_arrow, as_frames, messy_rows, write_folder
 from tests.support import assert_same_rows, day, rows_moved
 
 
@@ -155,6 +156,81 @@ def test_a_small_late_batch_moves_few_rows_of_a_large_table(spark, deliver, conf
     assert 0 < moved["written"] <= 50 and moved["shuffled"] <= 100
 
 
+def test_large_batches_shuffle_their_own_deductions_and_go_by_customer_once(
+    spark, deliver, configure, monkeypatch, tmp_path, output
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "_FEW_ROWS", 10)
+    customers = range(50)
+    keys = [("2021-01", f"P{number}", customer) for number in range(120) for customer in customers]
+    rows = {
+        SALES: [(*key, 9) for key in keys],
+        POST_INVOICE: [(*key, 0.1, 0) for key in keys],
+        PRE_INVOICE: [(customer, 2021, 0.2) for customer in customers],
+        CUSTOMERS: [(customer, "North") for customer in customers],
+    }
+    data = write_folder(tmp_path / "data", EXAMPLE | rows)
+    with rows_moved(spark) as moved:
+        streamed = stream_sales_pnl(deliver(SALES, *(rows[SALES][n::3] for n in range(3))), data, output).drained()
+    assert_same_rows(streamed, sales_pnl(spark, data))
+    # Deductions move once. Sales move by customer, by product and, as not even freight is broadcast here, by market.
+    assert moved["shuffled"] < 4.5 * len(keys) and moved["written"] < 3.5 * len(keys)
+
+
+@pytest.mark.parametrize("customer", [1, None])
+def test_large_batches_with_a_crowded_customer_give_the_whole_waterfall(
+    spark, deliver, configure, monkeypatch, tmp_path, output, customer
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "_FEW_ROWS", 10)
+    rows, hot = messy_rows(seed=2), [("2021-03", f"P{number}", customer) for number in range(1_000)]
+    rows[SALES] += [(*key, 9) for key in hot]
+    rows[POST_INVOICE] += [(*key, 0.1, 0) for key in hot]
+    data = write_folder(tmp_path / "data", rows)
+    sales = deliver(SALES, rows[SALES][::2], rows[SALES][1::2])
+    assert_same_rows(stream_sales_pnl(sales, data, output).drained(), sales_pnl(spark, data))
+
+
+@pytest.mark.parametrize("stream", ["matches", "overruns"])
+def test_a_batch_too_large_to_broadcast_leaves_other_keys_in_place(
+    spark, deliver, configure, monkeypatch, tmp_path, output, stream
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "_FEW_ROWS", 10)
+    keys = [("2021-01", f"P{number}", 1) for number in range(3_000)]
+    data = write_folder(tmp_path / "data", EXAMPLE | {FORECASTS: [(*key, 1) for key in keys]})
+    deductions = deliver(POST_INVOICE, keys)
+
+    def run(own_keys):
+        sales = deliver(SALES, [(*key, 9) for key in own_keys])
+        if stream == "matches":
+            return stream_deduction_match(sales, deductions, output).drained()
+        return stream_forecast_overruns(sales, data, output).drained()
+
+    run(keys[:100])
+    with rows_moved(spark) as moved:
+        result = run(keys[100:200])
+    assert_same_rows(result.select("product_code"), [key[1:2] for key in keys[:200]])
+    assert moved["shuffled"] < 1_000
+
+
+@pytest.mark.parametrize(("words", "most_rows"), [(1_000, 1_700), (1, 10_000)])
+def test_the_key_filter_loses_no_match_when_it_is_full_or_the_types_differ(spark, monkeypatch, words, most_rows):
+    monkeypatch.setattr(joins, "_FEW_ROWS", 10)
+    monkeypatch.setattr(joins, "_MOST_WORDS", words)
+    wanted = spark.range(1_000).selectExpr("int(id) AS id")
+    passed = joins.possibly_matching(spark.range(10_000), wanted, ["id"], lambda marks: marks).collect()
+    assert {row.id for row in passed} >= set(range(1_000)) and len(passed) <= most_rows
+
+
+def test_a_key_is_crowded_if_it_is_in_any_table_even_a_null(spark):
+    even = spark.range(1_000)
+    lopsided = [even.selectExpr(f"if(id < 500, {key}, id) AS id") for key in (7, "NULL")]
+    assert joins.crowded_in_any([even, even.limit(0)], "id") is None
+    crowded = even.union(lopsided[1]).where(joins.crowded_in_any([even, *lopsided], "id"))
+    assert {row.id for row in crowded.collect()} == {7, None}
+
+
 def test_folders_stay_few_over_many_batches_and_merging_revives_no_alert(spark, deliver, output, monkeypatch):
     monkeypatch.setattr(runner, "MAX_FOLDERS", 2)
     codes = [f"P{number}" for number in range(2_000)]
