@@ -4,6 +4,7 @@
 with few values, such as ``division`` or ``segment``: each year's values are ranked in one task.
 """
 
+from collections import UserDict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -20,6 +21,7 @@ from tallyfall.operators.statistics import correlation_matrix
 from tallyfall.operators.totals import matches, repeated, summed_lookup, waterfall_totals
 from tallyfall.schemas import PRODUCT_YEAR, PRODUCTS, UNIT_COSTS
 from tallyfall.sources.base import Tables
+from tallyfall.sources.scratch import materialize
 
 _SUMMED = ("cost_of_goods", "gross_sales", "net_sales", "net_profit")
 AMOUNTS = ("manufacturing_cost", *_SUMMED)
@@ -38,6 +40,20 @@ MIN_LABELLED_MILLIONS = 0.01
 MIN_LABELLED_SHARE = 3.0
 
 
+class SummedTables(UserDict):
+    """Tables for several category reports. Their waterfall is summed once, now, and the reports share the totals."""
+
+    def __init__(self, tables: Tables):
+        super().__init__(tables)
+        self.totals = materialize(waterfall_totals(tables, _SUMMED).drop("is_complete"))
+
+
+def _product_totals(tables: Tables, measures: Sequence[str]) -> DataFrame:
+    if isinstance(tables, SummedTables) and set(measures) <= set(_SUMMED):
+        return tables.totals
+    return waterfall_totals(tables, measures)
+
+
 def dense_sum(sums: DataFrame, measure: str, tables: Tables, by: str = "category") -> DataFrame:
     """Fill out sums per category and fiscal year to every listed category in each of their years, with 0."""
     entry = F.when(all_present(by), F.struct(by, measure))
@@ -64,7 +80,7 @@ def sum_by_category(
 
 def yearly_millions(tables: Tables, measure: str, by: str = "category") -> DataFrame:
     """``<measure>_millions``, to four places, for every fiscal year with sales and every listed category."""
-    sums = sum_by_category(waterfall_totals(tables, [measure]), tables[PRODUCTS], [measure], by, "fiscal_year", "left")
+    sums = sum_by_category(_product_totals(tables, [measure]), tables[PRODUCTS], [measure], by, "fiscal_year", "left")
     millions = to_millions(measure, places=4).alias(f"{measure}_millions")
     return dense_sum(sums, measure, tables, by).select("fiscal_year", by, millions)
 
@@ -93,7 +109,7 @@ def category_sums(tables: Tables, by: str = "category", weighted: bool = False)
     quantity; ``weighted`` multiplies it by the quantity instead. The unit cost is looked up anew, so a
     repeated cost key multiplies its sales once more. Each sum skips its own nulls.
     """
-    totals = waterfall_totals(tables, _SUMMED).join(summed_lookup(tables, UNIT_COSTS), PRODUCT_YEAR, "left")
+    totals = _product_totals(tables, _SUMMED).join(summed_lookup(tables, UNIT_COSTS), PRODUCT_YEAR, "left")
     spend = multiply("manufacturing_cost", to_ticks(F.col("sold_quantity" if weighted else "pnl_rows")))
     recosted = repeated(totals, _SUMMED, matches(UNIT_COSTS)).withColumn("manufacturing_cost", spend)
     sums = sum_by_category(recosted, tables[PRODUCTS], AMOUNTS, by, "fiscal_year")

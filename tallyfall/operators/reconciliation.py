@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyfall.errors import require_same_count
@@ -40,9 +40,17 @@ def count_rows(tables: Tables) -> dict[str, int]:
     return {name: counts.get(number, 0) for number, name in enumerate(names)}
 
 
-def reconcile_counts(sources: Tables, copies: Tables) -> dict[str, int]:
-    """Each source's number of rows, after making sure that its copy has as many."""
-    expected, found = count_rows(sources), count_rows({name: copies[name] for name in sources})
+def counted_by(counter: Observation, table: DataFrame) -> DataFrame:
+    """The same table. Writing it leaves its number of ``rows`` in ``counter``, which spares a scan to count them."""
+    return table.observe(counter, F.count("*").alias("rows"))
+
+
+def reconcile_counts(sources: Tables, copies: Tables, source_rows: dict[str, int] | None = None) -> dict[str, int]:
+    """Each source's number of rows, after making sure that its copy has as many.
+
+    The copies are always read back. The sources are counted unless their ``source_rows`` are known.
+    """
+    expected, found = source_rows or count_rows(sources), count_rows({name: copies[name] for name in sources})
     for name, rows in expected.items():
         require_same_count(name, rows, found[name])
     return expected

@@ -71,7 +71,7 @@ def final_plan(df: DataFrame) -> str:
 
 @contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
-    """Gives, once the block has ended, the rows that it has ``shuffled`` and ``written``, from Spark's event log."""
+    """Gives, once the block has ended, the rows it has ``read``, ``shuffled`` and ``written``, from the event log."""
     context, jvm, moved = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
@@ -89,6 +89,7 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
             log.stop()
         for line in Path(folder, "events").read_text(encoding="utf-8").splitlines():
             if task := json.loads(line).get("Task Metrics"):
+                moved["read"] += task["Input Metrics"]["Records Read"]
                 moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                 moved["written"] += task["Output Metrics"]["Records Written"]
 

@@ -2,8 +2,8 @@
 
 import pytest
 
-from tallyfall.errors import SchemaError
-from tallyfall.jobs import changes, refresh
+from tallyfall.errors import SchemaError, TallyfallError
+from tallyfall.jobs import changes, ingest, refresh
 from tallyfall.jobs.changes import merge_sales_corrections, restate_pnl_for_prices
 from tallyfall.jobs.ingest import consolidate_databases
 from tallyfall.jobs.prepare import conform_deductions, keyed_fact_layout, narrow_quantities, prepare_dataset
@@ -20,6 +20,7 @@ from tallyfall.schemas import (
     PRE_INVOICE,
     PRICE_REVISIONS,
     PRICES,
+    RAW_TABLES,
     SALES,
     SALES_DATABASE,
 )
@@ -27,7 +28,7 @@ from tallyfall.sources import open_tables
 from tallyfall.sources.store import TableStore, quarantine_of
 from tallyfall.statements import statement
 from tests.datasets import EXAMPLE, as_frames, messy_rows, write_folder
-from tests.support import assert_matches_sql, assert_same_rows, day, final_plan
+from tests.support import assert_matches_sql, assert_same_rows, day, final_plan, rows_moved
 
 
 def stop(*arguments):
@@ -95,6 +96,31 @@ def test_refresh_resumes_after_a_stop_and_restarts_for_new_data(spark, tmp_path,
     assert versions() == [2, 1, 1, 1]
 
 
+def test_refresh_counts_files_while_copying_them_and_sums_the_waterfall_once(spark, tmp_path, output):
+    sales = [*EXAMPLE[SALES], (None, None, None, None)] * 1_000
+    source = write_folder(tmp_path / "source", EXAMPLE | {SALES: sales})
+    with rows_moved(spark) as moved:
+        refresh_all_stages(spark, source, output)
+    # Each of the four stages reads the sales once, and the consolidated copy is counted.
+    assert moved["read"] < 5.5 * len(sales)
+    counts = TableStore(spark, f"{output}/consolidated").current().notes["source_rows"]
+    assert counts == {name: len(EXAMPLE.get(name, [])) for name in RAW_TABLES} | {SALES: len(sales)}
+    for name, report in open_tables(spark, f"{output}/reports").items():
+        assert_matches_sql(report, source, statement(name))
+
+
+def test_refresh_publishes_no_copy_that_lost_rows(spark, messy, output, monkeypatch):
+    consolidated_tables = ingest.consolidated_tables
+
+    def without_undated_sales(sources):
+        return consolidated_tables(sources | {SALES: sources[SALES].where("date IS NOT NULL")})
+
+    monkeypatch.setattr(ingest, "consolidated_tables", without_undated_sales)
+    with pytest.raises(TallyfallError, match=SALES):
+        refresh_all_stages(spark, messy, output)
+    assert TableStore(spark, f"{output}/consolidated").current().version == 0
+
+
 def test_the_cost_review_saves_its_supporting_reports(spark, small_sample, output):
     manufacturing_cost_review(spark, small_sample, output)
     saved = open_tables(spark, output)
