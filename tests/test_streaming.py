@@ -18,7 +18,7 @@ from tallyfall.streaming.deductions import stream_deduction_match
 from tallyfall.streaming.runner import arriving_files
 from tallyfall.streaming.sales import stream_category_revenue, stream_forecast_overruns, stream_sales_pnl
 from tests.datasets import EXAMPLE, as_arrow, as_frames, messy_rows, write_folder
-from tests.support import assert_same_rows, day, rows_moved
+from tests.support import assert_same_rows, day, final_plan, rows_moved
 
 
 @pytest.fixture
@@ -177,6 +177,42 @@ def test_large_batches_shuffle_their_own_deductions_and_go_by_customer_once(
     assert moved["shuffled"] < 4.5 * len(keys) and moved["written"] < 3.5 * len(keys)
 
 
+def test_large_batches_count_nothing_twice(spark, deliver, configure, monkeypatch, tmp_path, output):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "_FEW_ROWS", 10)
+    keys = [("2021-01", f"P{number}", customer) for number in range(120) for customer in range(50)]
+    rows = {
+        SALES: [(*key, 9) for key in keys],
+        POST_INVOICE: [(*key, 0.1, 0) for key in keys],
+        PRE_INVOICE: [(customer, 2021, 0.2) for customer in range(50)],
+    }
+    data = write_folder(tmp_path / "data", EXAMPLE | rows)
+    with rows_moved(spark) as moved:
+        stream_sales_pnl(deliver(SALES, *(rows[SALES][n::3] for n in range(3))), data, output).drained()
+    # Sales: stored, then read for months, key filter, crowds and join. Deductions: staged, measured, joined thrice.
+    assert moved["read"] < 10.5 * len(keys)
+
+
+def test_batches_without_rows_keys_or_deductions_give_the_whole_waterfall(
+    spark, deliver, configure, monkeypatch, tmp_path, output
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "_FEW_ROWS", 10)
+    keyless, undeducted = [(None, None, None, 1)] * 11, [("2021-07", "P1", 1, 1)] * 11 + [("2021-07", "P1", None, 1)]
+    data = write_folder(tmp_path / "data", EXAMPLE | {SALES: keyless + undeducted, CUSTOMERS: []})
+    streamed = stream_sales_pnl(deliver(SALES, [], keyless, undeducted), data, output).drained()
+    assert_same_rows(streamed, sales_pnl(spark, data))
+
+
+def test_a_customer_that_crowds_one_month_is_picked_out_at_the_scan(spark, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    spark.range(2_000).selectExpr("id DIV 100 AS month", "if(id < 50, 7, id) AS id").write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    monthly = joins.key_counts_by(rows, "id", "month")
+    assert joins.crowded_in_any([rows], "id", [sum(monthly.values(), joins.KeyCounts())]) is None
+    assert "EqualTo(id,7)" in final_plan(rows.where(joins.crowded_in_any([rows], "id", [monthly[0] + monthly[1]])))
+
+
 @pytest.mark.parametrize("customer", [1, None])
 def test_large_batches_with_a_crowded_customer_give_the_whole_waterfall(
     spark, deliver, configure, monkeypatch, tmp_path, output, customer
