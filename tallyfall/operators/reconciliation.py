@@ -56,7 +56,8 @@ def reconcile_counts(sources: Tables, copies: Tables, source_rows: dict[str, int
     return expected
 
 
-def require_parts_add_up(what: str, whole: DataFrame, *parts: DataFrame) -> None:
-    """Make sure that the parts hold as many rows together as the whole."""
-    counts = count_rows({"whole": whole, "parts": union_all(part.select() for part in parts)})
-    require_same_count(what, counts["whole"], counts["parts"])
+def require_parts_add_up(what: str, whole: DataFrame | int, *parts: DataFrame) -> None:
+    """Make sure that the parts hold as many rows together as the whole: a table, or its number of rows."""
+    uncounted = {} if isinstance(whole, int) else {"whole": whole}
+    counts = count_rows(uncounted | {"parts": union_all(part.select() for part in parts)})
+    require_same_count(what, counts.get("whole", whole), counts["parts"])

@@ -92,6 +92,7 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
                 moved["read"] += task["Input Metrics"]["Records Read"]
                 moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                 moved["written"] += task["Output Metrics"]["Records Written"]
+                moved |= Counter({"most shuffled to one task": task["Shuffle Read Metrics"]["Total Records Read"]})
 
 
 def day(text: str) -> datetime.date:

@@ -15,7 +15,7 @@ from tallyfall.operators.joins import cluster_by, join_summary
 from tallyfall.operators.lookups import LOOKUPS
 from tallyfall.plans.categories import profit_share_ranking, revenue_by_category
 from tallyfall.plans.pnl import gross_to_net_bridge, sales_pnl
-from tallyfall.schemas import CUSTOMERS, POST_INVOICE, PRE_INVOICE, PRICES, PRODUCTS, SALES, UNIT_COSTS
+from tallyfall.schemas import CUSTOMERS, FREIGHT, POST_INVOICE, PRE_INVOICE, PRICES, PRODUCTS, SALES, UNIT_COSTS
 from tallyfall.sources import open_tables
 from tallyfall.statements import statement
 from tests.datasets import EXAMPLE, as_frames, messy_rows, write_folder
@@ -84,6 +84,54 @@ def test_validation_spreads_a_hot_key_over_tasks(spark, lopsided, output):
     assert max(written) < sum(written) / 3
 
 
+def test_validation_shuffles_deductions_once_and_sales_three_times(spark, tmp_path, output):
+    rows = messy_rows(seed=4)
+    keys = [("2021-01", f"P{number}", customer) for number in range(100) for customer in range(100)]
+    rows[SALES] += [(*key, 9) for key in keys]
+    rows[POST_INVOICE] += [(*key, 0.1, 0) for key in keys]
+    folder = write_folder(tmp_path / "data", rows)
+    with rows_moved(spark) as moved:
+        result = commands()["validated_sales_pnl"](spark, folder, output)
+    assert moved["shuffled"] < 4.2 * len(rows[SALES])
+    assert_matches_sql(result, folder, statement("validated_sales_pnl"))
+
+
+@pytest.mark.parametrize(
+    ("table", "key"), [(SALES, ("2021-03", "P1", 1)), (SALES, (None, None, None)), (POST_INVOICE, ("2021-03", "P1", 3))]
+)
+def test_validation_gives_no_task_the_whole_of_a_crowded_key(spark, tmp_path, output, table, key):
+    crowd = [(*key, number, 0) for number in range(6_000)]
+    folder = write_folder(tmp_path / "data", EXAMPLE | {table: EXAMPLE[table] + crowd}, rows_per_group=1_000)
+    with rows_moved(spark) as moved:
+        result = commands()["validated_sales_pnl"](spark, folder, output)
+    assert moved["most shuffled to one task"] < 0.6 * len(crowd)
+    assert_matches_sql(result, folder, statement("validated_sales_pnl"))
+
+
+def test_validation_names_the_first_customer_lookup_that_fails(spark, output):
+    keys = [("2021-01", "P1", customer) for customer in (*range(1, 9), None)]
+    rows = {
+        SALES: [(*key, 1) for key in keys],
+        # Customer 8's two rows conflict although their rates add up to the same.
+        POST_INVOICE: [(*key, 0.1, 0.2) for key in keys * 2] + [(*keys[7], 0.2, 0.1)],
+        PRE_INVOICE: [(customer, 2021, 0.1) for customer in (1, 3, 4, 5, 6, 7, 8, None)] + [(3, 2021, 0.2)],
+        CUSTOMERS: [(1, "North"), (2, "North"), (4, None), (5, "North"), (5, "South"), (6, "East"), (7, "South")],
+        FREIGHT: [*EXAMPLE[FREIGHT], ("South", 2021, 0.01, 0.04)],
+    }
+    result = commands()["validated_sales_pnl"](spark, as_frames(spark, EXAMPLE | rows), output)
+    assert {row.customer_code: (row.status, row.failed_lookup) for row in result.collect()} == {
+        1: ("ok", None),
+        2: ("missing", PRE_INVOICE),
+        3: ("conflict", PRE_INVOICE),
+        4: ("missing", CUSTOMERS),
+        5: ("conflict", CUSTOMERS),
+        6: ("missing", FREIGHT),
+        7: ("conflict", FREIGHT),
+        8: ("conflict", POST_INVOICE),
+        None: ("incomplete_row", None),
+    }
+
+
 def test_five_crowded_lookups_still_give_one_scan_of_sales(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1"})
     crowded = (POST_INVOICE, PRE_INVOICE, CUSTOMERS, PRICES, UNIT_COSTS)
